@@ -25,21 +25,23 @@ def split_fields(line: Column) -> Column:
     """
 
     def unquoted(field: Column) -> Column:
-        inner = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+        inside, after = (F.regexp_extract(field, rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)', part) for part in (1, 2))
+        text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(field.startswith('"'), text).otherwise(field)
 
     raw_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f',((?:"{_INSIDE_QUOTES}"?)?[^,]*)'))
     return F.when(line.contains('"'), F.transform(raw_fields, unquoted)).otherwise(F.split(line, ","))
 
 
-def typed_value(field: Column, field_type: str) -> Column:
-    """The field as its dictionary type; null if it is empty or does not fit."""
-    if field_type not in FIELD_TYPES:
-        return F.nullif(field, F.lit(""))
-    return F.when(field.rlike(rf"\A(?:{_SPELLINGS[field_type]})\z"), field.try_cast(FIELD_TYPES[field_type]))
+def spark_type(field_type: str) -> str:
+    """The Spark type that holds a dictionary type."""
+    return FIELD_TYPES.get(field_type, "string")
 
 
 def is_invalid(field: Column, field_type: Column) -> Column:
     """Whether a non-empty field does not fit the dictionary type named in the column ``field_type``."""
-    misfits = (F.when(field_type == name, typed_value(field, name).isNull()) for name in FIELD_TYPES)
-    return (field != "") & F.coalesce(*misfits, F.lit(False))
+
+    def fits(name: str) -> Column:
+        return field.rlike(rf"\A(?:{_SPELLINGS[name]})\z") & field.try_cast(FIELD_TYPES[name]).isNotNull()
+
+    return (field != "") & F.coalesce(*(F.when(field_type == name, ~fits(name)) for name in FIELD_TYPES), F.lit(False))

@@ -1,5 +1,9 @@
-"""Giving every core a share of work that is heavy for its size in bytes."""
+"""Keeping every core busy where Spark would not do so by itself."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -12,3 +16,13 @@ def use_all_cores(scan: DataFrame, *unique_key: str) -> DataFrame:
     """Spread a scan that has fewer partitions than there are cores. A large input is left unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *unique_key)
+
+
+def together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions at the same time, so that the last tasks of one overlap with the others.
+
+    They stay in the caller's job group. Returns their results in order once all have ended, or raises the first error.
+    """
+    with ThreadPoolExecutor(len(actions)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

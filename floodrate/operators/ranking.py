@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from floodrate.operators.joins import join_groups
+from floodrate.operators.joins import broadcast_if_small, join_groups
 
 SLICES_PER_UNIT = 1024
 
@@ -21,8 +21,9 @@ RankFilter = Callable[[Column, Column, Column], Column]
 
 
 def magnitude_slice(number: Column) -> Column:
-    """Slices for a number: about 0.001 wide near zero, and 0.1% wide for large values."""
-    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * SLICES_PER_UNIT)
+    """Slices for a number: about 0.001 wide between -1 and 1, and 0.1% wide beyond."""
+    size = F.abs(number)
+    return F.floor(F.when(size <= 1, number).otherwise(F.signum(number) * (1 + F.log(size))) * SLICES_PER_UNIT)
 
 
 def with_ranks(
@@ -41,11 +42,9 @@ def with_ranks(
     if slices is None:
         ranked = _ranked_by_window(rows, keys, order, weight)
     else:
-        sliced, slice_keys = rows.withColumn("_slice", slices), [*keys, "_slice"]
-        sizes = sliced.groupBy(*slice_keys).agg(F.sum(weight).alias("_size"))
-        starts = with_ranks(sizes, keys, ["_slice"], F.col("_size"), None, needed).drop("_size")
-        rank = F.col("rank") + _weight_before(slice_keys, order, weight)
-        ranked = join_groups(sliced, starts, slice_keys).withColumn("rank", rank).drop("_slice")
+        sliced = rows.withColumn("_slice", slices)
+        started = join_groups(sliced, _slice_starts(sliced, keys, weight, needed), [*keys, "_slice"])
+        ranked = _ranked_in_slices(started, keys, order, weight)
     return ranked if needed is None else ranked.where(needed(F.col("rank"), F.col("rank") + weight, F.col("total")))
 
 
@@ -59,21 +58,55 @@ def percentiles(
 ) -> DataFrame:
     """Exact percentiles per group: the keys, the ``total`` number of non-null values and a column per fraction.
 
-    Each row counts ``weight`` times. Equal values are merged before the shuffle; ``few_values`` says that this
-    leaves every group small, so that it needs no slices.
+    Each row counts ``weight`` times. The values are read twice: once to count the slices, and once to sort the few
+    slices that hold a percentile. If groups are known to have ``few_values`` that differ, one reading does.
     """
-    counts = value_counts(values, keys, value, weight)
 
     def needed(start: Column, end: Column, total: Column) -> Column:
         positions = (F.floor(_position(fraction, total)) for fraction in fractions.values())
         return functools.reduce(operator.or_, (below.between(start - 1, end - 1) for below in positions))
 
-    slices = None if few_values else magnitude_slice(F.col(value))
-    ranked = with_ranks(counts, keys, [value], F.col("count"), slices, needed)
+    if few_values:
+        ranked = _ranked_by_window(value_counts(values, keys, value, weight), keys, [value], F.col("count"))
+    else:
+        sliced = values.where(F.col(value).isNotNull()).withColumn("_slice", magnitude_slice(F.col(value)))
+        starts = broadcast_if_small(_slice_starts(sliced, keys, F.col(weight) if weight else F.lit(1), needed))
+        counts = value_counts(join_groups(sliced, starts, [*keys, "_slice"]), starts.columns, value, weight)
+        ranked = _ranked_in_slices(counts, keys, [value], F.col("count"))
     columns = (percentile_of_ranked(F.col(value), fraction).alias(name) for name, fraction in fractions.items())
     return ranked.groupBy(*keys).agg(F.max("total").alias("total"), *columns)
 
 
+def enclosing_values(
+    values: DataFrame, keys: Sequence[str], value: str, weight: str, from_fraction: float, to_fraction: float
+) -> DataFrame:
+    """Per group, values ``low`` and ``high`` that lie outside or on two percentiles, from one reading and no sort."""
+    slices = values.groupBy(*keys, magnitude_slice(F.col(value)).alias("_slice")).agg(
+        F.sum(weight).alias("_size"), F.min(value).alias("low"), F.max(value).alias("high")
+    )
+
+    def needed(start: Column, end: Column, total: Column) -> Column:
+        return (end >= total * from_fraction - 1) & (start <= total * to_fraction + 1)
+
+    inside = with_ranks(slices, keys, ["_slice"], F.col("_size"), None, needed)
+    return inside.groupBy(*keys).agg(F.min("low").alias("low"), F.max("high").alias("high"))
+
+
+def thinned(counts: DataFrame, keys: Sequence[str], value: str, rank_error: float) -> DataFrame:
+    """Move the weight of ``value_counts`` onto at most about 1 / ``rank_error`` of each group's values.
+
+    Running counts are rounded to a stride, so the total stays and none moves by more than that share of it.
+    """
+    stride = f"(2 * floor(total * {rank_error}d) + 1)"
+
+    def rounded(running: str) -> str:
+        return f"if({running} = total, total, least(total, ({running} + {stride} div 2) div {stride} * {stride}))"
+
+    ranked = _ranked_by_window(counts, keys, [value], F.col("count"))
+    moved = ranked.withColumn("count", F.expr(f"{rounded('rank + count')} - {rounded('rank')}"))
+    return moved.where("count > 0").select(*counts.columns)
+
+
 def value_counts(values: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
     """One row per group and non-null value, with its (weighted) ``count``."""
     count = F.sum(weight) if weight else F.count("*")
@@ -95,6 +128,15 @@ def _position(fraction: float, total: Column) -> Column:
     return F.lit(Decimal(str(fraction))) * (total - 1)
 
 
+def _slice_starts(sliced: DataFrame, keys: Sequence[str], weight: Column, needed: RankFilter | None) -> DataFrame:
+    sizes = sliced.groupBy(*keys, "_slice").agg(F.sum(weight).alias("_size"))
+    return with_ranks(sizes, keys, ["_slice"], F.col("_size"), None, needed).drop("_size")
+
+
+def _ranked_in_slices(started: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column) -> DataFrame:
+    return started.withColumn("rank", F.col("rank") + _weight_before([*keys, "_slice"], order, weight)).drop("_slice")
+
+
 def _ranked_by_window(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column) -> DataFrame:
     group = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return rows.withColumns({"rank": _weight_before(keys, order, weight), "total": F.sum(weight).over(group)})

@@ -32,7 +32,7 @@ def with_neighbours(
 
     marked = mark_hot(rows, hot, keys)
     ordinary, crowded = (marked.where(test).drop("_rows") for test in ("_rows is null", "_rows is not null"))
-    return _within(ordinary, keys, order, carried).unionByName(_in_stretches(crowded, keys, order, carried))
+    return _within(ordinary, keys, order, carried).unionByName(_in_stretches(pin(crowded), keys, order, carried))
 
 
 def _within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carried: Column) -> DataFrame:

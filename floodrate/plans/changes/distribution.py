@@ -1,7 +1,6 @@
-"""The distribution of cost changes. Every function takes the result of ``terms.renewal_terms``."""
+"""The distribution of cost changes over the pairs of a ``Pairing``."""
 
 import itertools
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,39 +8,28 @@ from pyspark.sql import functions as F
 
 from floodrate.functions.costs import RATIO_CAP, capped_ratio
 from floodrate.operators.histogram import DEFAULT_BINS, Binning, is_finite
-from floodrate.operators.joins import broadcast_if_small, hot_keys
-from floodrate.operators.ranking import magnitude_slice, percentiles, with_ranks
-from floodrate.plans.changes import ladders
-from floodrate.plans.changes.ladders import match_ladders, ratio_to, runs_from, turning_point
-from floodrate.plans.changes.terms import BASE_YEAR, KEY, LATER_YEARS, STATE_YEAR, checked_years
+from floodrate.operators.joins import broadcast_if_small
+from floodrate.operators.ranking import enclosing_values, magnitude_slice, percentiles, with_ranks
+from floodrate.plans.changes.pairing import Pairing, cost_at, mean_change, mean_ratio, pair_count, run_totals
+from floodrate.plans.changes.terms import BASE_YEAR, KEY, STATE_YEAR
 from floodrate.workspace import pin
 
 # The estimates misplace at most this share of a group's pairs, whatever the data.
-RANK_ERROR = 0.005
+RANK_ERROR = 0.008
+PREVIEW_ERROR = 0.016
+
 REPORTED_PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 PREVIEW_PERCENTS = range(-100, RATIO_CAP * 100 + 1, 5)
 
-# Up to this length, listing a ladder's rungs costs less than searching it for a hundred or so turning points.
-LISTED_RUNGS = 1_000
-
 
-def change_histograms(
-    terms: DataFrame,
-    years: Sequence[int] = LATER_YEARS,
-    states: Sequence[str] = (),
-    bins: int = DEFAULT_BINS,
-    listed_rungs: int = LISTED_RUNGS,
-) -> DataFrame:
+def change_histograms(pairing: Pairing, states: Sequence[str] = (), bins: int = DEFAULT_BINS) -> DataFrame:
     """An exact histogram of the pairs' capped ratios for each state and later year.
 
     Every state that has terms is reported, as is each of ``states``, even without a single pair.
     """
-    binning = Binning(_ratio_extremes(terms, checked_years(years), states), STATE_YEAR, bins)
-    bin_starts = F.transform(
-        F.transform(F.sequence(F.lit(0), F.lit(bins - 1)), lambda index: binning.edge(index)),
-        lambda edge: turning_point(lambda cost: ratio_to(cost) < edge),
-    )
-    runs = runs_from(binning.attach(match_ladders(terms, years)), bin_starts, listed_rungs)
+    binning = Binning(_ratio_extremes(pairing.terms, pairing.years, states), STATE_YEAR, bins)
+    edges = F.transform(F.sequence(F.lit(0), F.lit(bins - 1)), lambda index: cost_at(binning.edge(index)))
+    runs = pairing.runs(cuts=edges, attach=binning.attach)
     return binning.count(runs, F.col("ratio"), F.col("pair_count")).withColumnRenamed("count", "pair_count")
 
 
@@ -66,68 +54,50 @@ def _ratio_extremes(terms: DataFrame, years: Sequence[int], states: Sequence[str
     return spans.groupBy(*STATE_YEAR).agg(F.min("low").alias("low"), F.max("high").alias("high"))
 
 
-def change_summary(terms: DataFrame, years: Sequence[int] = LATER_YEARS, listed_rungs: int = LISTED_RUNGS) -> DataFrame:
+def change_summary(pairing: Pairing) -> DataFrame:
     """Per state and later year: how many pairs got dearer, cheaper or capped, their means, and their exact median."""
     base, later, ratio = F.col("base_cost"), F.col("later_cost"), F.col("ratio")
-    matched = match_ladders(terms, years)
-    starts = F.array(turning_point(lambda cost: cost > base), turning_point(lambda cost: cost < base))
-    if not hot_keys(terms, [*KEY, "policy_year"], listed_rungs).isEmpty():
-        # Some ladder may be long. Estimates enclose the median, and only the rungs between them need telling apart.
-        matched = matched.join(broadcast_if_small(_around_median(terms, years)), STATE_YEAR)
-        enters = turning_point(lambda cost: ratio_to(cost) < F.col("low"))
-        leaves = turning_point(lambda cost: ratio_to(cost) > F.col("high"))
-        starts = F.concat(starts, F.sequence(enters, leaves))
-
-    def pairs_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("pair_count")).otherwise(0))
-
-    directions = {"increased_count": later > base, "decreased_count": later < base}
-    by_ratio = pin(
-        runs_from(matched, starts, listed_rungs)
-        .groupBy(*STATE_YEAR, "ratio")
-        .agg(*ladders.run_totals(), *(pairs_where(test).alias(name) for name, test in directions.items()))
-    )
+    classes = {"increased_count": later > base, "decreased_count": later < base, "capped_count": ratio == RATIO_CAP}
+    class_counts = (F.sum(F.when(test, F.col("pair_count")).otherwise(0)).alias(name) for name, test in classes.items())
+    by_ratio = pin(_runs_for_median(pairing).groupBy(*STATE_YEAR, "ranked_as").agg(*run_totals(), *class_counts))
     totals = by_ratio.groupBy(*STATE_YEAR).agg(
-        ladders.pair_count(),
-        *(F.sum(name).alias(name) for name in directions),
-        pairs_where(ratio == RATIO_CAP).alias("capped_count"),
-        ladders.mean_change(),
-        ladders.mean_ratio(),
+        pair_count(), *(F.sum(name).alias(name) for name in classes), mean_change(), mean_ratio()
     )
-    medians = percentiles(by_ratio, STATE_YEAR, "ratio", {"median_ratio": 0.5}, weight="pair_count")
+    medians = percentiles(by_ratio, STATE_YEAR, "ranked_as", {"median_ratio": 0.5}, weight="pair_count")
     return totals.join(medians.drop("total"), STATE_YEAR)
 
 
-def _around_median(terms: DataFrame, years: Sequence[int]) -> DataFrame:
-    """Ratios ``low`` and ``high`` that are sure to enclose the middle pairs of each state and year."""
-    estimates = estimated_percentiles(terms, years, {"low": 0.5 - 2 * RANK_ERROR, "high": 0.5 + 2 * RANK_ERROR})
-    # The margin beyond the rank error must cover the two ranks that interpolation can take away.
-    has_margin = F.col("pair_count") * RANK_ERROR >= 2
-    return estimates.select(
-        *STATE_YEAR,
-        F.when(has_margin, F.col("low")).otherwise(-math.inf).alias("low"),
-        F.when(has_margin, F.col("high")).otherwise(math.inf).alias("high"),
-    )
+def _runs_for_median(pairing: Pairing) -> DataFrame:
+    """Runs cut where the cost is unchanged, with a value ``ranked_as`` that has the same median as the ratio."""
+    unchanged = F.array(cost_at(F.lit(0)))
+    if not pairing.has_crowded_keys:
+        return pairing.runs(unchanged).withColumn("ranked_as", F.col("ratio"))
+
+    # An estimate encloses the median, and only the pairs inside its limits need to be told apart.
+    estimate, low, high = pairing.estimated_runs(RANK_ERROR), F.col("low"), F.col("high")
+    limits = enclosing_values(estimate, STATE_YEAR, "ratio", "pair_count", 0.5 - RANK_ERROR, 0.5 + RANK_ERROR)
+    limits = broadcast_if_small(limits)
+    runs = pairing.runs(unchanged, (cost_at(low), cost_at(high)), attach=lambda rows: rows.join(limits, STATE_YEAR))
+    ratio = F.col("ratio")
+    return runs.withColumn("ranked_as", F.when(ratio < low, low).when(ratio > high, high).otherwise(ratio))
 
 
-def estimated_percentiles(
-    terms: DataFrame, years: Sequence[int] = LATER_YEARS, fractions: Mapping[str, float] = REPORTED_PERCENTILES
-) -> DataFrame:
+def estimated_percentiles(pairing: Pairing, fractions: Mapping[str, float] = REPORTED_PERCENTILES) -> DataFrame:
     """Per state and later year, the exact number of pairs and percentiles of their ratio within ``RANK_ERROR``."""
-    estimates = percentiles(_coarse_runs(terms, years), STATE_YEAR, "ratio", fractions, weight="pair_count")
+    estimates = percentiles(pairing.estimated_runs(RANK_ERROR), STATE_YEAR, "ratio", fractions, weight="pair_count")
     return estimates.withColumnRenamed("total", "pair_count")
 
 
-def change_preview(terms: DataFrame, year: int = 1, percents: range = PREVIEW_PERCENTS) -> DataFrame:
-    """The share of one year's pairs whose change is at most each of ``percents``, within ``RANK_ERROR``.
+def change_preview(pairing: Pairing, percents: range = PREVIEW_PERCENTS) -> DataFrame:
+    """The share of all pairs whose change is at most each of ``percents``, within ``PREVIEW_ERROR``.
 
-    It takes one pass, as its thresholds are fixed beforehand. The shares are null without pairs.
+    The thresholds are fixed beforehand, so the pairs are gone through once. The shares are null without pairs.
     """
     ratio = F.col("ratio")
     nearest = F.rint((F.greatest(ratio * 100, F.lit(percents.start)) - percents.start) / percents.step).cast("int")
     percent = nearest * percents.step + percents.start
     first_reached = F.when(ratio <= percent / 100, percent).otherwise(percent + percents.step)
-    steps = _coarse_runs(terms, [year]).groupBy(first_reached.alias("percent")).agg(ladders.pair_count())
+    steps = pairing.estimated_runs(PREVIEW_ERROR).groupBy(first_reached.alias("percent")).agg(pair_count())
 
     def pairs_in(selection: str) -> Column:
         return F.expr(f"aggregate({selection}, 0L, (total, step) -> total + step.pair_count)")
@@ -141,20 +111,11 @@ def change_preview(terms: DataFrame, year: int = 1, percents: range = PREVIEW_PE
     )
 
 
-def _coarse_runs(terms: DataFrame, years: Sequence[int]) -> DataFrame:
-    return runs_from(match_ladders(terms, years), ladders.even_points(RANK_ERROR), int(1 / RANK_ERROR))
-
-
-def changes_by_base_decile(terms: DataFrame, years: Sequence[int] = LATER_YEARS) -> DataFrame:
-    """Mean changes per later year and decile of the pairs' base cost. Equal costs share the lowest decile they reach."""
+def changes_by_base_decile(pairing: Pairing) -> DataFrame:
+    """Mean changes per later year and decile of the pairs' base cost. Equal costs share the first decile they reach."""
     base = F.col("base_cost")
-    by_cost = ladders.pair_runs(terms, years).groupBy("policy_year", "base_cost").agg(*ladders.run_totals())
-    ranked = with_ranks(pin(by_cost), ["policy_year"], ["base_cost"], F.col("pair_count"), magnitude_slice(base))
+    by_cost = pin(pairing.runs().groupBy("policy_year", "base_cost").agg(*run_totals()))
+    ranked = with_ranks(by_cost, ["policy_year"], ["base_cost"], F.col("pair_count"), magnitude_slice(base))
     decile = F.expr("int(cast(rank AS decimal(20)) * 10 div total) + 1").alias("decile")
-    return ranked.groupBy("policy_year", decile).agg(
-        ladders.pair_count(),
-        F.min(base).alias("min_base_cost"),
-        F.max(base).alias("max_base_cost"),
-        ladders.mean_change(),
-        ladders.mean_ratio(),
-    )
+    extremes = F.min(base).alias("min_base_cost"), F.max(base).alias("max_base_cost")
+    return ranked.groupBy("policy_year", decile).agg(pair_count(), *extremes, mean_change(), mean_ratio())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from floodrate.operators.least_squares import least_squares
 from floodrate.operators.sampling import poisson_draw, uniform_draw
-from floodrate.plans.changes.ladders import pair_count, pair_runs, run_totals
+from floodrate.plans.changes.pairing import Pairing, pair_count, run_totals
 from floodrate.plans.changes.terms import KEY, LATER_YEARS
 from floodrate.plans.cohorts import SUBSIDIZED
 
@@ -29,7 +29,7 @@ def mean_ratio_intervals(
     for any amount of data.
     """
     bundle = F.pmod(F.xxhash64(F.lit(seed), *KEY), F.lit(KEY_BUNDLES)).alias("bundle")
-    bundles = pair_runs(terms, years).groupBy("policy_year", bundle).agg(*run_totals())
+    bundles = Pairing(terms, years).runs().groupBy("policy_year", bundle).agg(*run_totals())
 
     # Resample 0 takes every bundle once, and so is the data itself.
     is_original = F.col("resample") == 0
@@ -61,7 +61,7 @@ def change_regression(terms: DataFrame, years: Sequence[int] = LATER_YEARS) -> D
     }
     # The fit uses whole dollars, whose sums are exact, and converts that coefficient afterwards.
     units = {"intercept": 1, "base_cost": 1_000} | dict.fromkeys(flags, 1)
-    runs = pair_runs(terms.withColumns(flags), years, list(flags)).withColumn("intercept", F.lit(1))
+    runs = Pairing(terms.withColumns(flags), years, list(flags)).runs().withColumn("intercept", F.lit(1))
     fit = least_squares([F.col(name).cast("double") for name in units], F.col("pair_count"), F.col("ratio_sum"))
     fits = runs.groupBy("policy_year").agg(pair_count(), fit.alias("fit"))
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from floodrate.operators.histogram import DEFAULT_BINS
 from floodrate.plans.changes.distribution import change_histograms
+from floodrate.plans.changes.pairing import Pairing
 from floodrate.plans.changes.terms import LATER_YEARS, STATE_YEAR, renewal_terms
 from floodrate.plans.cohorts import DEFAULT_STATE, RENEWAL_COLUMNS
 from floodrate.sources.paths import join_path
-from floodrate.sources.sinks import write_partitioned
+from floodrate.sources.sinks import write_split
 from floodrate.sources.tables import read_policies
 
 
@@ -28,9 +29,10 @@ def publish_national_histograms(
     folders of these ``years``; a run for all states replaces everything. Returns this run's bins as stored.
     """
     terms = renewal_terms(read_policies(spark, policies_path, RENEWAL_COLUMNS), states)
-    histograms = change_histograms(terms, years, states or (), bins)
+    histograms = change_histograms(Pairing(terms, years), states or (), bins)
     path = join_path(output_dir, "change_histograms")
-    stored = write_partitioned(histograms, path, *STATE_YEAR, keep_other_folders=states is not None)
+    by_folder = histograms.repartition(spark.sparkContext.defaultParallelism, *STATE_YEAR)
+    stored = write_split(by_folder, path, *STATE_YEAR, keep_other_folders=states is not None)
     if states is None:
         return stored
     return stored.where(F.col("propertyState").isin(list(states)) & F.col("policy_year").isin(list(years)))

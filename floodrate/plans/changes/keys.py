@@ -17,6 +17,7 @@ from floodrate.operators.least_squares import solve, symmetric_sums
 from floodrate.operators.ranking import percentiles, value_counts
 from floodrate.plans.changes.terms import BASE_YEAR, KEY, LATER_YEARS, STATE_YEAR, renewal_terms
 from floodrate.plans.records.quality import distinct_records
+from floodrate.workspace import pin
 
 LAST_YEAR = LATER_YEARS[-1]
 
@@ -108,7 +109,7 @@ def yearly_growth(terms: DataFrame, last_year: int = LAST_YEAR) -> DataFrame:
         terms.where(cost > 0), lambda in_year: {"cost": mean_of(F.sum(in_year(cost)), F.count(in_year(cost)))}, last_year
     )
     growth = cap_ratio(F.col("later.cost") / F.col("years")[F.col("policy_year") - 1]["cost"] - 1)
-    counts = value_counts(keys.withColumn("growth", growth), STATE_YEAR, "growth")
+    counts = pin(value_counts(keys.withColumn("growth", growth), STATE_YEAR, "growth"))
     means = counts.groupBy(*STATE_YEAR).agg(
         F.sum("count").alias("key_count"), (F.sum(F.col("growth") * F.col("count")) / F.sum("count")).alias("mean_growth")
     )

@@ -1,4 +1,4 @@
-"""Cost changes listed pair by pair. Statistics over pairs do not start from these lists; see ``ladders``."""
+"""Cost changes listed pair by pair. Statistics over pairs do not start from these lists; see ``pairing``."""
 
 from collections.abc import Sequence
 

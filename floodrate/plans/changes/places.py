@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from floodrate.operators.components import connected_components
 from floodrate.operators.joins import lookup
-from floodrate.plans.changes.ladders import mean_ratio, pair_count, pair_runs
+from floodrate.plans.changes.pairing import Pairing, mean_ratio, pair_count
 from floodrate.plans.changes.terms import LATER_YEARS, checked_years
 from floodrate.plans.cohorts import has_values
 from floodrate.plans.rates.summary import TRACT_ZONE
@@ -32,7 +32,7 @@ def tract_trajectories(terms: DataFrame, years: Sequence[int] = LATER_YEARS) ->
         return F.sum(F.when(F.col("policy_year") == year, F.col(name)))
 
     years = checked_years(years)
-    return pair_runs(terms, years).groupBy(*STATE_TRACT).agg(
+    return Pairing(terms, years).runs().groupBy(*STATE_TRACT).agg(
         *(F.zeroifnull(total("pair_count", year)).alias(f"pairs_year_{year}") for year in years),
         *((total("ratio_sum", year) / total("pair_count", year)).alias(f"ratio_year_{year}") for year in years),
     )
@@ -40,7 +40,7 @@ def tract_trajectories(terms: DataFrame, years: Sequence[int] = LATER_YEARS) ->
 
 def steepest_tracts(terms: DataFrame, year: int = 4, top: int = 10, min_pairs: int = 5) -> DataFrame:
     """The ``top`` tracts of each state by mean ratio in ``year``, among those with at least ``min_pairs`` pairs."""
-    tracts = pair_runs(terms, [year]).groupBy(*STATE_TRACT).agg(pair_count(), mean_ratio())
+    tracts = Pairing(terms, [year]).runs().groupBy(*STATE_TRACT).agg(pair_count(), mean_ratio())
     steepness = F.round("mean_ratio", SIGNIFICANT_DECIMALS)
     rank = F.row_number().over(Window.partitionBy("propertyState").orderBy(steepness.desc(), "censusTract"))
     ranked = tracts.where(F.col("pair_count") >= min_pairs).select(
@@ -54,7 +54,7 @@ def rate_change_relation(terms: DataFrame, tract_means: DataFrame, years: Sequen
 
     Each group weighs the same. Correlation and slope are null unless both quantities vary.
     """
-    groups = pair_runs(terms, years, ["FloodZoneType"]).groupBy("policy_year", *TRACT_ZONE).agg(mean_ratio())
+    groups = Pairing(terms, years, ["FloodZoneType"]).runs().groupBy("policy_year", *TRACT_ZONE).agg(mean_ratio())
     x = F.col("AverageBasicBuildingRate")
     y = F.when(x.isNotNull(), F.col("mean_ratio"))
     both_vary = F.round(F.least(F.max(x) - F.min(x), F.max(y) - F.min(y)), SIGNIFICANT_DECIMALS + 3) > 0
@@ -75,13 +75,11 @@ def hotspot_regions(terms: DataFrame, year: int = 3, steep: Fraction = Fraction(
     A cell is hot if it has at least two pairs, of which at least half cost more than ``steep`` times their base in
     ``year``. Cells touch at sides and corners. A region is named after its southernmost, then westernmost cell.
     """
-
-    def is_steep(later_cost: Column) -> Column:
-        return later_cost * steep.denominator > F.col("base_cost").cast("double") * steep.numerator
-
-    place = ["latitude", "longitude"]
-    runs = pair_runs(terms.where(F.col("policyCost") > 0), [year], place, [is_steep]).where(has_values(*place))
-    steep_count = F.sum(F.when(is_steep(F.col("later_cost")), F.col("pair_count"))).alias("steep_count")
+    place, base = ["latitude", "longitude"], F.col("base_cost").cast("double")
+    pairing = Pairing(terms.where(F.col("policyCost") > 0), [year], place)
+    runs = pairing.runs(cuts=F.array(base * float(steep))).where(has_values(*place))
+    is_steep = F.col("later_cost") * steep.denominator > base * steep.numerator
+    steep_count = F.sum(F.when(is_steep, F.col("pair_count"))).alias("steep_count")
     cells = runs.groupBy(*place).agg(pair_count(), steep_count)
     row, column = (F.round(F.col(name) / CELL_DEGREES).cast("long") for name in place)
     hot = pin(cells.where("pair_count >= 2 and 2 * steep_count >= pair_count").withColumn("node", row * _CELLS_PER_ROW + column))

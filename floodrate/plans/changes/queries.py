@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floodrate.plans import cohorts
 from floodrate.plans.changes import distribution, inference, jobs, keys, pairs, places
+from floodrate.plans.changes.pairing import Pairing
 from floodrate.plans.changes.terms import renewal_terms
 from floodrate.plans.rates.summary import tract_means
 from floodrate.sources.tables import read_table, table_path
@@ -46,22 +47,22 @@ def rating_method_switch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_cost_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state and policy year, how many policies got dearer or cheaper, and by how much."""
-    return distribution.change_summary(_national_terms(spark, data_dir))
+    return distribution.change_summary(Pairing(_national_terms(spark, data_dir)))
 
 
 def approx_cost_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of cost change per state and policy year."""
-    return distribution.estimated_percentiles(_national_terms(spark, data_dir))
+    return distribution.estimated_percentiles(Pairing(_national_terms(spark, data_dir)))
 
 
 def approx_rate_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick estimate of the national cumulative distribution of first-year cost changes."""
-    return distribution.change_preview(_national_terms(spark, data_dir))
+    return distribution.change_preview(Pairing(_national_terms(spark, data_dir), years=[1]))
 
 
 def cost_change_by_base_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether cheap or expensive policies bear the larger increases, by national decile of base cost."""
-    return distribution.changes_by_base_decile(_national_terms(spark, data_dir))
+    return distribution.changes_by_base_decile(Pairing(_national_terms(spark, data_dir)))
 
 
 def pair_key_fanout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,19 +5,21 @@ own file's header here. Byte order marks and empty lines are ignored, and of a r
 """
 
 import io
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floodrate.functions.fields import is_invalid, split_fields, typed_value
+from floodrate.functions.fields import is_invalid, spark_type, split_fields
 from floodrate.functions.text import BYTE_ORDER_MARK, utf8_text
+from floodrate.operators.columns import computed_once
 from floodrate.operators.latest import latest_per_key
 from floodrate.operators.parallel import task_count
 from floodrate.sources.folders import CHUNK_BYTES, read_pieces
 
 EXTRACT_SUFFIX = ".csv"
+DELIVERY_ORDER = ["modified_at", "filename", "line_number"]
 
 # The dictionary describes the columns of one table. It is loaded into the query plan, so its size is checked.
 MAX_DICTIONARY_FIELDS = 2_000
@@ -68,68 +70,67 @@ def extract_lines(extracts: DataFrame, fields: Fields, block_bytes: int = CHUNK_
         pieces = read_pieces(extracts, lambda stream: _blocks(stream, block_bytes), "content binary, lines_skipped bigint")
         blocks = pieces.repartition(task_count(extracts.sparkSession), "filename", "lines_skipped")
 
-    filled = F.filter(
-        F.transform(F.split(utf8_text(F.col("content")), r"\r?(?:\n|\z)"), lambda line, index: _numbered(line, index)),
-        lambda item: item["line"] != "",
+    ended = F.concat(utf8_text(F.col("content")), F.lit("\n"))
+    places = F.transform(_texts(fields), lambda name: F.array_position("header", name).cast("int") - 1)
+    split = (
+        blocks.withColumn("lines", F.split(F.replace(ended, F.lit("\r\n"), F.lit("\n")), "\n"))
+        .withColumn("header_line", F.expr("get(array_remove(lines, ''), 0)"))
+        .withColumn("header", split_fields(F.col("header_line")))
     )
-    headed = (
-        blocks.select("filename", "modified_at", filled.alias("lines"))
-        .withColumn("header", split_fields(F.get("lines", 0)["line"]))
-        .withColumn("places", F.transform(_texts(fields), lambda name: F.array_position("header", name).cast("int") - 1))
-        .withColumn("width", F.size("header"))
+    header_number = F.array_position("lines", F.col("header_line"))
+    headed = computed_once(split, header_number=header_number, width=F.size("header"), places=places)
+    records = headed.select("*", F.posexplode_outer("lines").alias("index", "line"))
+    numbered = records.where("index >= header_number and line != ''").selectExpr(
+        "filename", "modified_at", "bigint(lines_skipped) + index + 1 AS line_number", "line", "width", "places"
     )
-    records = headed.select("filename", "modified_at", "width", "places", F.inline(F.slice("lines", 2, F.size("lines"))))
-    # Adding the values through a generator keeps later filters from being pushed down and splitting the line again.
-    return records.withColumn("values", F.explode(F.array(split_fields(F.col("line")))))
+    return computed_once(numbered, values=split_fields(F.col("line")))
 
 
 def typed_records(lines: DataFrame, fields: Fields) -> DataFrame:
-    """``extract_lines`` with a typed column per field. A line that must be rejected has a ``reason`` and its ``line``."""
-    raw = [F.get("values", F.col("places")[index]) for index in range(len(fields))]
-    typed = lines.select("*", *(typed_value(text, kind).alias(f"_{index}") for index, (text, kind) in enumerate(zip(raw, fields.values()))))
-
-    wrong_width = F.when(F.size("values") != F.col("width"), F.format_string("%d fields under a header of %d", F.size("values"), "width"))
-    misfits = (
-        F.when(F.isnull(f"_{index}") & (raw[index] != ""), f"{name} is not a valid {kind}")
+    """``extract_lines`` with a typed column per field. A line to be rejected has a ``reason`` and its ``line`` instead."""
+    faults = _texts(f"{name} is not a valid {kind}" for name, kind in fields.items())
+
+    def misfits(place: Column, kind: Column) -> Column:
+        return (place >= 0) & is_invalid(F.get("values", place), kind)
+
+    first_misfit = F.array_position(F.zip_with("places", _texts(fields.values()), misfits), True)
+    reason = F.when(
+        F.size("values") != F.col("width"), F.format_string("%d fields under a header of %d", F.size("values"), "width")
+    ).otherwise(F.get(faults, first_misfit.cast("int") - 1))
+    values = (
+        F.expr(f"nullif(if(reason is null, get(values, places[{index}]), null), '')").cast(spark_type(kind)).alias(name)
         for index, (name, kind) in enumerate(fields.items())
     )
-    return typed.withColumn("reason", F.coalesce(wrong_width, *misfits)).select(
-        "filename",
-        "modified_at",
-        "line_number",
-        *(F.col(f"_{index}").alias(name) for index, name in enumerate(fields)),
-        "reason",
-        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+    return computed_once(lines, reason=reason).select(
+        "filename", "modified_at", "line_number", *values, "reason", F.expr("if(reason is null, null, line) AS line")
     )
 
 
-def checked_values(lines: DataFrame, fields: Fields) -> DataFrame:
-    """One row per value of a dictionary field, and whether it is ``invalid``. Lines of the wrong width are left out."""
+def value_findings(lines: DataFrame, fields: Fields) -> DataFrame:
+    """Per field, the ``value_count`` and ``empty_count`` of its valid values, and a further row for each invalid one.
+
+    Only the latter have a ``filename``, ``line_number`` and ``value``. Lines of the wrong width are left out.
+    """
     whole = lines.where(F.size("values") == F.col("width"))
     present = whole.select("*", F.posexplode_outer("places").alias("field", "place")).where("place >= 0")
-    values = present.select(
-        "filename",
-        "line_number",
-        _texts(fields)[F.col("field")].alias("field_name"),
-        _texts(fields.values())[F.col("field")].alias("field_type"),
-        F.col("values")[F.col("place")].alias("value"),
+    value = F.col("values")[F.col("place")]
+    judged = present.withColumn("invalid", is_invalid(value, _texts(fields.values())[F.col("field")]))
+    details = {"filename": F.col("filename"), "line_number": F.col("line_number"), "value": value}
+    findings = judged.groupBy("field", *(F.when(F.col("invalid"), part).alias(name) for name, part in details.items())).agg(
+        F.count("*").alias("value_count"), F.count_if(value == "").alias("empty_count")
     )
-    return values.withColumn("invalid", is_invalid(F.col("value"), F.col("field_type")))
+    return findings.withColumn("field_name", _texts(fields)[F.col("field")]).drop("field")
 
 
 def newest_records(records: DataFrame) -> DataFrame:
     """One record per ``id``: that of the most recently modified file, then of the last file name and line."""
-    return latest_per_key(records.where(F.col("id").isNotNull()), ["id"], ["modified_at", "filename", "line_number"])
+    return latest_per_key(records.where(F.col("id").isNotNull()), ["id"], DELIVERY_ORDER)
 
 
-def _texts(texts) -> Column:
+def _texts(texts: Iterable[str]) -> Column:
     return F.lit(list(texts)).cast("array<string>")
 
 
-def _numbered(line: Column, index: Column) -> Column:
-    return F.struct((F.col("lines_skipped").cast("long") + index + 1).alias("line_number"), line.alias("line"))
-
-
 def _read_head(reader: io.BufferedReader) -> bytes:
     """The start of a file, up to and including its header line."""
     lines = [reader.readline().removeprefix(BYTE_ORDER_MARK)]

@@ -7,12 +7,12 @@ from pyspark.sql.types import DecimalType, DoubleType
 from floodrate.functions.text import utf8_text
 from floodrate.plans.cohorts import RATING_COLUMNS, rating_cohort
 from floodrate.plans.landing import audit, extracts, sync
-from floodrate.plans.landing.manifests import VALID, expectations, invalid_manifests, manifest_status
+from floodrate.plans.landing.manifests import VALID, expectations, invalid_plans, parse_manifests
 from floodrate.plans.rates.summary import rate_totals, summary_of_totals
 from floodrate.schemas import POLICIES
 from floodrate.sources.folders import list_files, with_content
 from floodrate.sources.paths import is_folder, join_path
-from floodrate.sources.sinks import write_parquet, write_split
+from floodrate.sources.sinks import write_parquet, write_split, write_tables
 from floodrate.workspace import pin
 
 # Outcome of a download plan.
@@ -33,12 +33,14 @@ def read_manifest_folder(spark: SparkSession, plans_dir: str) -> DataFrame:
     )
 
 
-def quarantine_manifests(manifests: DataFrame, output_dir: str) -> DataFrame:
-    """Set aside the download plans that cannot be used.
+def load_plans(manifests: DataFrame, output_dir: str) -> DataFrame:
+    """Check every download plan before use, and set aside those that cannot be used.
 
-    Writes and returns ``invalid_manifests``: each of them whole, with the reason.
+    Writes ``invalid_manifests``: each of them whole, with the reason. Returns all plans, parsed once.
     """
-    return write_parquet(invalid_manifests(manifests), join_path(output_dir, "invalid_manifests"))
+    plans = pin(parse_manifests(manifests))
+    write_parquet(invalid_plans(plans), join_path(output_dir, "invalid_manifests"))
+    return plans
 
 
 def audit_files(manifests: DataFrame, files: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:
@@ -47,8 +49,8 @@ def audit_files(manifests: DataFrame, files: DataFrame, output_dir: str, strict:
     Writes and returns ``audit``; invalid plans go to ``invalid_manifests``. If ``strict``, a checksum mismatch raises
     ``ChecksumMismatch`` once the report is written.
     """
-    quarantine_manifests(manifests, output_dir)
-    report = write_parquet(audit.audit_entries(expectations(manifests), files), join_path(output_dir, "audit"))
+    entries = expectations(load_plans(manifests, output_dir))
+    report = write_parquet(audit.audit_entries(entries, files), join_path(output_dir, "audit"))
     if strict:
         mismatches = report.where(F.col("verification") == "mismatch").orderBy("manifest_id", "entry_index")
         if first := mismatches.select(_mismatch_text(F.col("digest"))).first():
@@ -64,8 +66,9 @@ def sync_files(manifests: DataFrame, files: DataFrame, mirror: DataFrame, output
     """
     spark, downloads_dir = manifests.sparkSession, join_path(output_dir, "downloads")
     earlier = list_files(spark, downloads_dir) if is_folder(spark, downloads_dir) else None
-    planned = pin(sync.plan_downloads(expectations(manifests), files, mirror, earlier))
-    write_errors = sync.copy_downloads(planned, mirror, downloads_dir)
+    plans = pin(parse_manifests(manifests).drop("body"))
+    planned = pin(sync.plan_downloads(expectations(plans), files, mirror, earlier))
+    write_errors = pin(sync.copy_downloads(planned, mirror, downloads_dir))
 
     status = F.col("status")
     problem = (
@@ -73,29 +76,21 @@ def sync_files(manifests: DataFrame, files: DataFrame, mirror: DataFrame, output
         .when(status == "fetch_failed", F.format_string("%s: the mirror does not serve %s", "filename", "url"))
         .otherwise(F.col("write_error"))
     )
-    entries = planned.join(pin(write_errors), ["manifest_id", "entry_index"], "left").select(
+    entries = planned.join(write_errors, ["manifest_id", "entry_index"], "left").select(
         "manifest_id", "entry_index", "filename", "status", "bytes_written", problem.alias("problem")
     )
-    stored = write_parquet(entries, join_path(output_dir, "sync_entries"))
-
-    problems = stored.where("problem is not null").groupBy("manifest_id").agg(F.min_by("problem", "entry_index").alias("problem"))
-    outcomes = manifest_status(manifests).join(problems, "manifest_id", "left").select(
-        "manifest_id",
-        F.when(status != VALID, INVALID_PLAN).when(F.isnull("problem"), DONE).otherwise(FAILED_ENTRY).alias("outcome"),
-        F.when(status != VALID, status).otherwise(F.col("problem")).alias("problem"),
-    )
-    write_parquet(outcomes, join_path(output_dir, "sync_outcomes"))
-    return stored
+    return write_tables(output_dir, sync_entries=entries, sync_outcomes=_outcomes(plans, entries))["sync_entries"]
 
 
 def ingest_extracts(manifests: DataFrame, files: DataFrame, dictionary: DataFrame, output_dir: str) -> DataFrame:
     """Load the policy extracts that match a listed checksum, validating every line against the data dictionary.
 
     Replaces ``records``, in one pass: typed records go to ``outcome=accepted``, and the other lines with their file,
-    line number and reason to ``outcome=rejected``. Returns the accepted records as stored.
+    line number and reason to ``outcome=rejected``. Invalid plans go to ``invalid_manifests``. Returns the accepted
+    records as stored.
     """
     fields = extracts.dictionary_fields(dictionary)
-    verified = audit.verified_files(expectations(manifests), extracts.extracts_among(files))
+    verified = audit.verified_files(expectations(load_plans(manifests, output_dir)), extracts.extracts_among(files))
     records = extracts.typed_records(extracts.extract_lines(verified, fields), fields)
     outcome = F.when(F.isnull("reason"), "accepted").otherwise("rejected")
     stored = write_split(records.withColumn("outcome", outcome), join_path(output_dir, "records"), "outcome")
@@ -105,12 +100,11 @@ def ingest_extracts(manifests: DataFrame, files: DataFrame, dictionary: DataFram
 def summarize_extracts(manifests: DataFrame, files: DataFrame, dictionary: DataFrame, output_dir: str) -> DataFrame:
     """Go from downloads to the tract rate summary in one run: verify, load, and count each record once.
 
-    Writes ``invalid_manifests``, ``records`` and ``tract_summary``, each replacing earlier output, so a run that was
+    Writes the outputs of ``ingest_extracts`` and ``tract_summary``, each replacing earlier output, so a run that was
     stopped can simply be repeated. Returns the summary as stored.
     """
-    quarantine_manifests(manifests, output_dir)
     accepted = ingest_extracts(manifests, files, dictionary, output_dir)
-    needed = accepted.select("filename", "modified_at", "line_number", *policy_columns(accepted, ["id", *RATING_COLUMNS]))
+    needed = accepted.select(*extracts.DELIVERY_ORDER, *policy_columns(accepted, ["id", *RATING_COLUMNS]))
     summary = summary_of_totals(rate_totals(rating_cohort(extracts.newest_records(needed))))
     return write_parquet(summary, join_path(output_dir, "tract_summary"))
 
@@ -121,11 +115,16 @@ def validate_values(files: DataFrame, dictionary: DataFrame, output_dir: str) ->
     Writes ``invalid_values`` with the file, line and field of each, and returns the counts per dictionary field.
     """
     fields = extracts.dictionary_fields(dictionary)
-    values = extracts.checked_values(extracts.extract_lines(extracts.extracts_among(files), fields), fields)
-    invalid = write_parquet(values.where("invalid").drop("invalid"), join_path(output_dir, "invalid_values"))
-    seen = values.groupBy("field_name").agg(F.count("*").alias("value_count"), F.count_if(F.col("value") == "").alias("empty_count"))
-    faults = invalid.groupBy("field_name").agg(F.count("*").alias("invalid_count"), F.count_distinct("filename").alias("invalid_files"))
-    return dictionary.select("field_name", "field_type").join(seen, "field_name", "left").join(faults, "field_name", "left").fillna(0)
+    findings = pin(extracts.value_findings(extracts.extract_lines(extracts.extracts_among(files), fields), fields))
+    invalid = findings.where("value is not null").select("filename", "line_number", "field_name", "value")
+    write_parquet(invalid, join_path(output_dir, "invalid_values"))
+    counts = findings.groupBy("field_name").agg(
+        F.sum("value_count").alias("value_count"),
+        F.sum("empty_count").alias("empty_count"),
+        F.count("value").alias("invalid_count"),
+        F.count_distinct("filename").alias("invalid_files"),
+    )
+    return dictionary.select("field_name", "field_type").join(counts, "field_name", "left").fillna(0)
 
 
 def policy_columns(records: DataFrame, names: list[str]) -> list[Column]:
@@ -134,5 +133,16 @@ def policy_columns(records: DataFrame, names: list[str]) -> list[Column]:
     return [(F.col(name) if name in records.columns else F.lit(None)).try_cast(types[name]).alias(name) for name in names]
 
 
+def _outcomes(plans: DataFrame, entries: DataFrame) -> DataFrame:
+    first_problem = F.min_by("problem", "entry_index").alias("problem")
+    problems = entries.where("problem is not null").groupBy("manifest_id").agg(first_problem)
+    invalid = F.col("status") != VALID
+    return plans.join(problems, "manifest_id", "left").select(
+        "manifest_id",
+        F.when(invalid, INVALID_PLAN).when(F.isnull("problem"), DONE).otherwise(FAILED_ENTRY).alias("outcome"),
+        F.when(invalid, F.col("status")).otherwise(F.col("problem")).alias("problem"),
+    )
+
+
 def _mismatch_text(actual: Column) -> Column:
     return F.format_string("%s: expected digest %s, found %s", "filename", "expected", actual)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodrate.functions.digests import known_algorithm
+from floodrate.operators.columns import computed_once
 
 VALID = "valid"
 DEFAULT_ALGORITHM = "sha256"
@@ -14,37 +15,54 @@ _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _UNSAFE_PATH = r"\A/|(?:\A|/)\.\.(?:/|\z)"
 
 
-def manifest_status(manifests: DataFrame) -> DataFrame:
-    """Each manifest with its ``status``, its ``entry_count`` and the ``bad_entry_index`` of its first faulty entry."""
-    return _parsed(manifests).drop("entries")
+def parse_manifests(manifests: DataFrame) -> DataFrame:
+    """The *plans* that the other functions take: each manifest with its ``entries`` and a verdict on them.
 
+    The verdict is the ``status``, the ``entry_count`` and the ``bad_entry_index`` of the first faulty entry.
+    """
+    body = F.col("body")
+    shape = F.when(~_is_json(body), "not_json").when(~body.rlike(r"\A\s*\["), "not_array")
+    array = F.when(F.isnull("_shape"), body)
+    # Elements come back as text, in which a quoted object looks like a real one; with all strings emptied it does not.
+    outlines = _elements(F.regexp_replace(array, _JSON_STRING, '""'))
+    entries = F.transform(F.transform(_elements(array), lambda text: F.from_json(text, _ENTRY)), _with_defaults)
+    parsed = manifests.withColumn("_shape", shape).withColumn("entries", entries)
 
-def invalid_manifests(manifests: DataFrame) -> DataFrame:
+    first_fault = F.get(F.array_compact("_faults"), 0)
+    return computed_once(
+        parsed.withColumn("_faults", F.zip_with(outlines, "entries", _fault)),
+        status=F.coalesce("_shape", first_fault, F.lit(VALID)),
+        entry_count=F.array_size("entries"),
+        bad_entry_index=(F.array_position("_faults", first_fault) - 1).cast("int"),
+    ).drop("_shape", "_faults")
+
+
+def invalid_plans(plans: DataFrame) -> DataFrame:
     """The manifests that cannot be used, whole and with the reason in ``status``."""
-    return manifest_status(manifests).where(F.col("status") != VALID)
+    return plans.where(F.col("status") != VALID).drop("entries")
 
 
-def manifest_entries(manifests: DataFrame) -> DataFrame:
-    """One row per entry of each valid manifest, in its order and with defaults filled in."""
+def plan_entries(plans: DataFrame) -> DataFrame:
+    """One row per entry of each valid plan, in its order and with defaults filled in."""
     usable = F.when(F.col("status") == VALID, F.col("entries"))
-    rows = _parsed(manifests).select("manifest_id", F.posexplode(usable).alias("entry_index", "entry"))
+    rows = plans.select("manifest_id", F.posexplode(usable).alias("entry_index", "entry"))
     return rows.select("manifest_id", "entry_index", "entry.*")
 
 
-def expectations(manifests: DataFrame) -> DataFrame:
+def expectations(plans: DataFrame) -> DataFrame:
     """The entries with their ``expected`` lower-case digest, and the ``algorithm`` if it can be checked."""
     expected = F.lower("checksum")
     algorithm = F.when(expected.isNotNull(), known_algorithm(F.col("checksum_algorithm")))
-    return manifest_entries(manifests).select(
+    return plan_entries(plans).select(
         "manifest_id", "entry_index", "filename", "url", expected.alias("expected"), algorithm.alias("algorithm")
     )
 
 
-def conflicts(manifests: DataFrame) -> DataFrame:
+def conflicts(plans: DataFrame) -> DataFrame:
     """The files that entries list under several URLs, or with different checksums of the same algorithm."""
     claim = F.col("checksum").isNotNull()
     algorithm, checksum = F.when(claim, F.lower("checksum_algorithm")), F.lower("checksum")
-    files = manifest_entries(manifests).groupBy("filename").agg(
+    files = plan_entries(plans).groupBy("filename").agg(
         F.count("*").alias("entry_count"),
         F.count_distinct("manifest_id").alias("manifest_count"),
         F.count_distinct("url").alias("url_count"),
@@ -53,28 +71,6 @@ def conflicts(manifests: DataFrame) -> DataFrame:
     return files.where("checksum_conflict or url_count > 1")
 
 
-def _parsed(manifests: DataFrame) -> DataFrame:
-    body = F.col("body")
-    shape = F.when(~_is_json(body), "not_json").when(~body.rlike(r"\A\s*\["), "not_array")
-    array = F.when(F.isnull("_shape"), body)
-    # Elements come back as text, in which a quoted object looks like a real one; with all strings emptied it does not.
-    outlines = _elements(F.regexp_replace(array, _JSON_STRING, '""'))
-    entries = F.transform(F.transform(_elements(array), lambda text: F.from_json(text, _ENTRY)), _with_defaults)
-    first_fault = F.get(F.array_compact("_faults"), 0)
-    verdict = F.struct(
-        F.coalesce("_shape", first_fault, F.lit(VALID)).alias("status"),
-        F.array_size("entries").alias("entry_count"),
-        (F.array_position("_faults", first_fault) - 1).cast("int").alias("bad_entry_index"),
-    )
-    # Unpacking through a generator keeps filters on the verdict from being pushed down and parsing the text again.
-    return (
-        manifests.withColumn("_shape", shape)
-        .withColumn("entries", entries)
-        .withColumn("_faults", F.zip_with(outlines, "entries", _fault))
-        .select(*manifests.columns, "entries", F.inline(F.array(verdict)))
-    )
-
-
 def _elements(array_text: Column) -> Column:
     return F.from_json(array_text, "array<string>", _STRICT_JSON)
 

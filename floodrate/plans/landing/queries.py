@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodrate.functions.rates import RATES
-from floodrate.plans.landing import audit, extracts, jobs, manifests
+from floodrate.plans.landing import audit, extracts, jobs
+from floodrate.plans.landing.manifests import conflicts, expectations, parse_manifests, plan_entries
 from floodrate.sources.tables import read_table
 from floodrate.workspace import new_folder
 
@@ -30,21 +31,18 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
 def validate_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each download plan can be used, and why not. The invalid ones are written to a quarantine."""
-    plans = read_table(spark, data_dir, "manifests")
-    jobs.quarantine_manifests(plans, new_folder(spark, "manifests"))
-    return manifests.manifest_status(plans).select("manifest_id", "status", "entry_count", "bad_entry_index")
+    plans = jobs.load_plans(read_table(spark, data_dir, "manifests"), new_folder(spark, "manifests"))
+    return plans.select("manifest_id", "status", "entry_count", "bad_entry_index")
 
 
 def read_manifest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The targets of all valid download plans with their defaults filled in. Invalid plans are reported in a table."""
-    plans = read_table(spark, data_dir, "manifests")
-    jobs.quarantine_manifests(plans, new_folder(spark, "manifests"))
-    return manifests.manifest_entries(plans)
+    return plan_entries(jobs.load_plans(read_table(spark, data_dir, "manifests"), new_folder(spark, "manifests")))
 
 
 def manifest_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that download plans disagree about, which would be overwritten on every run."""
-    return manifests.conflicts(read_table(spark, data_dir, "manifests"))
+    return conflicts(parse_manifests(read_table(spark, data_dir, "manifests")))
 
 
 def file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +58,8 @@ def audit_landing_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unlisted_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leftovers in the download folder that no plan lists, and which of them are mere copies of listed files."""
-    plans, files = _tables(spark, data_dir, "manifests", "landed_files")
-    return audit.unlisted_files(manifests.expectations(plans), files)
+    manifests, files = _tables(spark, data_dir, "manifests", "landed_files")
+    return audit.unlisted_files(expectations(parse_manifests(manifests)), files)
 
 
 def sync_landing_area(spark: SparkSession, data_dir: str) -> DataFrame:

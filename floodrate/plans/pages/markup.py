@@ -16,10 +16,11 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _MAX_COLSPAN = 1_000
 
 # A few bytes of spans can describe an enormous grid. Such a page is reported as failed rather than ending its task.
-MAX_CELLS = 20_000_000
+MAX_IMPLIED_CELLS = 20_000_000
 
+# A comment, script, style, declaration, whole cell of plain text or single tag, and the text that follows it.
 _MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z) | (script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z) | [!?][^>]*>?
+    r"""<(?: !--.*?(?:-->|\Z) | (script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z) | [!?][^>]*>? | td>([^<]++)</td>
         | (/?)([a-z][^\s/>]*) ((?:[^>=]++ | =\s*+(?:"[^"]*" | '[^']*')?)*+) >? )
         ((?:[^<]++ | <(?![!?]|/?[a-z]))*+)""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
@@ -83,38 +84,45 @@ class _OpenTable:
             if self.cell is not None:
                 self.cell.append(text)
 
+    def add_plain_cell(self, text: str) -> None:
+        if self.row is not None and self.cell is None and self.hidden_level is None:
+            self.row.append(("td", [text], None))
+            self.text.append(text)
+        else:
+            self.start("td", {})
+            self.write(text)
+            self.end("td")
+
     def grids(self, depth: int) -> dict:
         header, body, footer = self.sections.values()
         if not header:
             leading = next((index for index, row in enumerate(body) if any(cell[0] == "td" for cell in row)), len(body))
             header, body = body[:leading], body[leading:]
         header, data = self._expand(header), self._expand(body + footer)
-        width = max((max(slots, default=-1) + 1 for slots in header + data), default=0)
-        _check_size(width * len(header + data))
-        if any(len(slots) < width for slots in header + data):
+        widths = list(map(len, header + data))
+        width = max(widths, default=0)
+        if _checked(width * len(widths) - sum(widths)):
             self.repairs.add("short_rows")
-        header, data = ([[slots.get(column, "") for column in range(width)] for slots in part] for part in (header, data))
+            header, data = ([row + [""] * (width - len(row)) for row in rows] for rows in (header, data))
         return {"header": header, "data": data, "depth": depth, "repairs": sorted(self.repairs)}
 
-    def _expand(self, rows: list[list[tuple]]) -> list[dict[int, str]]:
-        grid, covered = [{} for _ in rows], 0
+    def _expand(self, rows: list[list[tuple]]) -> list[list[str]]:
+        if not any(attributes for row in rows for _, _, attributes in row):
+            return [[_cell_text(pieces) for _, pieces, _ in row] for row in rows]
+        grid, implied = [{} for _ in rows], 0
         for top, row in enumerate(rows):
-            column = 0
+            left = 0
             for _, pieces, attributes in row:
-                while column in grid[top]:
-                    column += 1
-                text = _BREAKS.sub(" ", "".join(pieces).strip())
-                if not attributes:
-                    grid[top][column] = text
-                    continue
-                spanned = grid[top : top + _span(attributes, "rowspan")]
-                across = range(column, column + min(_span(attributes, "colspan"), _MAX_COLSPAN))
-                _check_size(covered := covered + len(spanned) * len(across))
-                for slots in spanned:
+                while left in grid[top]:
+                    left += 1
+                down = grid[top : top + _span(attributes, "rowspan")]
+                across = range(left, left + min(_span(attributes, "colspan"), _MAX_COLSPAN))
+                implied = _checked(implied + len(down) * len(across) - 1)
+                for slots in down:
                     if not slots.keys().isdisjoint(across):
                         self.repairs.add("overlapping_spans")
-                    slots.update({place: text for place in across if place not in slots})
-        return grid
+                    slots.update(dict.fromkeys((place for place in across if place not in slots), _cell_text(pieces)))
+        return [[slots.get(column, "") for column in range(max(slots, default=-1) + 1)] for slots in grid]
 
 
 def tables_in(page: str, lenient: bool = False) -> Iterator[dict]:
@@ -133,19 +141,23 @@ def tables_in(page: str, lenient: bool = False) -> Iterator[dict]:
             yield grids
 
     for match in _MARKUP.finditer(page):
-        _, closing, tag, attribute_text, text = match.groups("")
+        _, plain_cell, closing, tag, attributes, text = match.groups("")
         tag = tag.lower()
-        attributes = _attributes(attribute_text) if attribute_text else {}
-        if lenient and not nest and not closing and tag in _LEVELS:
+        if lenient and not nest and not closing and (plain_cell or tag in _LEVELS):
             nest.append(_OpenTable(False, "missing_table_tag"))
         if tag == "table" and not closing:
-            nest.append(_OpenTable(_is_hidden(attributes) or bool(nest) and nest[-1].hidden_level is not None))
-        elif tag == "table" and nest:
+            inside_hidden = bool(nest) and nest[-1].hidden_level is not None
+            nest.append(_OpenTable(inside_hidden or _is_hidden(_attributes(attributes))))
+        elif not nest:
+            continue
+        elif plain_cell:
+            nest[-1].add_plain_cell(unescape(plain_cell))
+        elif tag == "table":
             yield from finish()
-        elif closing and nest:
+        elif closing:
             nest[-1].end(tag)
-        elif tag and nest:
-            nest[-1].start(tag, attributes)
+        elif tag:
+            nest[-1].start(tag, _attributes(attributes))
         if text and nest:
             nest[-1].write(unescape(text))
     while nest:
@@ -153,6 +165,11 @@ def tables_in(page: str, lenient: bool = False) -> Iterator[dict]:
         yield from finish()
 
 
+def _cell_text(pieces: list[str]) -> str:
+    text = "".join(pieces).strip()
+    return text if text.isprintable() and "  " not in text else _BREAKS.sub(" ", text)
+
+
 def _attributes(text: str) -> dict[str, str]:
     """A tag's attributes, or none if it has neither a style nor a span. Of a repeated attribute the first counts."""
     lowered = text.lower()
@@ -165,11 +182,12 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     return "display:none" in attributes.get("style", "").replace(" ", "")
 
 
-def _span(attributes: dict[str, str], name: str) -> int:
-    digits = re.match(r"\s*([0-9]{1,9})", attributes.get(name, ""))
+def _span(attributes: dict[str, str] | None, name: str) -> int:
+    digits = attributes and re.match(r"\s*([0-9]{1,9})", attributes.get(name, ""))
     return max(int(digits[1]), 1) if digits else 1
 
 
-def _check_size(cells: int) -> None:
-    if cells > MAX_CELLS:
-        raise ValueError(f"the table expands to more than {MAX_CELLS} cells")
+def _checked(implied_cells: int) -> int:
+    if implied_cells > MAX_IMPLIED_CELLS:
+        raise ValueError(f"spans and padding would add more than {MAX_IMPLIED_CELLS} cells")
+    return implied_cells

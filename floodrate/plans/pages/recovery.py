@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodrate.functions.cells import clean_text, is_null_text, is_number
+from floodrate.operators.columns import computed_once
 from floodrate.plans.pages.tables import parse_pages, with_headers
 
 
@@ -35,10 +36,7 @@ def recovered_rows(pages: DataFrame) -> DataFrame:
 def _repair(tables: DataFrame, name: str, needed: Column, **mended: Column) -> DataFrame:
     """Where ``needed``, replace the ``mended`` grids and note the repair."""
     mended["repairs"] = F.array_append("repairs", name)
-    parts = ("header", "data", "repairs")
-    repaired = F.struct(*(mended.get(part, F.col(part)).alias(part) for part in parts))
-    # Unpacking through a generator keeps the optimizer from copying this step into every use of its result.
-    return tables.select("source", F.inline(F.array(F.when(needed, repaired).otherwise(F.struct(*parts)))))
+    return computed_once(tables, **{part: F.when(needed, new).otherwise(F.col(part)) for part, new in mended.items()})
 
 
 def _drop_blank_rows(tables: DataFrame) -> DataFrame:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floodrate.plans.cohorts import RATING_COLUMNS, rating_cohort
 from floodrate.plans.rates.summary import counts_by_month, counts_by_subsidy, tract_means
-from floodrate.sources.paths import join_path
-from floodrate.sources.sinks import write_parquet
+from floodrate.sources.sinks import write_tables
 from floodrate.sources.tables import read_policies
 
 
@@ -16,6 +15,5 @@ def publish_tract_summary(spark: SparkSession, policies_path: str, output_dir: s
     earlier output. Returns the summary as stored.
     """
     cohort = rating_cohort(read_policies(spark, policies_path, RATING_COLUMNS))
-    write_parquet(counts_by_month(cohort), join_path(output_dir, "monthly_counts"))
-    write_parquet(counts_by_subsidy(cohort), join_path(output_dir, "subsidy_counts"))
-    return write_parquet(tract_means(cohort), join_path(output_dir, "tract_summary"))
+    counts = {"monthly_counts": counts_by_month(cohort), "subsidy_counts": counts_by_subsidy(cohort)}
+    return write_tables(output_dir, tract_summary=tract_means(cohort), **counts)["tract_summary"]

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodrate.plans.records.quality import VALIDATED_COLUMNS, broken_rules
+from floodrate.plans.records.quality import VALIDATED_COLUMNS, split_by_validity
 from floodrate.sources.paths import join_path
-from floodrate.sources.sinks import write_csv, write_parquet, write_partitioned
+from floodrate.sources.sinks import write_csv, write_partitioned, write_tables
 from floodrate.sources.tables import read_policies
 
 UNKNOWN_STATE = "UNKNOWN"
@@ -45,7 +45,5 @@ def quarantine_policies(spark: SparkSession, policies_path: str, output_dir: str
     Every record is written to either ``accepted`` (unchanged) or ``rejected`` (whole, with its ``reasons``). Returns
     the rejected records as stored.
     """
-    judged = read_policies(spark, policies_path, VALIDATED_COLUMNS).withColumn("reasons", broken_rules())
-    usable = F.size("reasons") == 0
-    write_parquet(judged.where(usable).drop("reasons"), join_path(output_dir, "accepted"))
-    return write_parquet(judged.where(~usable), join_path(output_dir, "rejected"))
+    accepted, rejected = split_by_validity(read_policies(spark, policies_path, VALIDATED_COLUMNS))
+    return write_tables(output_dir, accepted=accepted, rejected=rejected)["rejected"]

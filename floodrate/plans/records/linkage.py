@@ -4,8 +4,8 @@ Two terms are linked if they describe the same *home*: the same tract, inception
 also linked by a *handover*: the same postal code, construction date and building cover, with one ending on the day
 the other starts. Handovers bridge redrawn tracts and reset inception dates. Null and '' match nothing.
 
-Links are never listed term by term. All terms of a home form one node, and the homes that meet at a handover are
-each tied to the first of them, so the graph has fewer edges than there are terms even if a key is shared by millions.
+Links are never listed term by term. All terms of a home form one node, and so does a handover, which is tied to each
+home that takes part in it. The graph thus has at most two edges per term, even if a key is shared by millions.
 """
 
 from pyspark.sql import DataFrame
@@ -39,12 +39,13 @@ def policy_histories(policies: DataFrame) -> DataFrame:
 
 def _handover_edges(terms: DataFrame) -> DataFrame:
     known = terms.where(has_text("reportedZipCode") & has_values(*_BUILDING))
-    ends = known.selectExpr(
-        "node", *_BUILDING, "stack(2, policyEffectiveDate, true, policyTerminationDate, false) AS (day, starts)"
-    ).where(has_values("day"))
+    both_ends = "stack(2, policyEffectiveDate, true, policyTerminationDate, false) AS (day, starts)"
+    ends = known.selectExpr("id", "node", *_BUILDING, both_ends).where(has_values("day"))
+    # Most handovers are one home renewing. Comparing hashes sets those aside without sorting the nodes' texts.
+    several_homes = F.min(F.xxhash64("node")) != F.max(F.xxhash64("node"))
     handovers = ends.groupBy(*_HANDOVER).agg(
-        (F.bool_or("starts") & ~F.bool_and("starts") & (F.min("node") != F.max("node"))).alias("links_homes"),
-        F.min("node").alias("first_node"),
+        (F.bool_or("starts") & ~F.bool_and("starts") & several_homes).alias("links_homes"),
+        F.min(F.when(F.col("starts"), F.col("id"))).alias("first_successor"),
     )
     tied = lookup(ends, handovers.where("links_homes"), _HANDOVER)
-    return tied.select(F.col("node").alias("a"), F.col("first_node").alias("b"))
+    return tied.select(F.col("node").alias("a"), F.concat(F.lit("to "), "first_successor").alias("b"))

@@ -16,8 +16,8 @@ LAST_STUDY_MONTH = date(2026, 3, 1)
 # A sketch of 2^14 hashes counts smaller groups exactly, and larger ones with a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
-# Estimated percentiles are off by at most one part in this many of the group's ranks.
-PERCENTILE_ACCURACY = 1_000
+# A KLL sketch of this size is exact for smaller groups, and otherwise within about 0.15% of the ranks.
+QUANTILE_SKETCH_SIZE = 2_000
 COST_PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 
@@ -107,22 +107,24 @@ def distinct_policy_estimates(policies: DataFrame) -> DataFrame:
 def cost_percentile_estimates(policies: DataFrame) -> DataFrame:
     """Estimated yearly percentiles of single-family cost for every tract, county and state and for the nation.
 
-    Each task sends on one summary of bounded size per area, so the nation costs no more than a county.
+    Costs, in whole dollars, are sketched once per tract and year, and wider areas merge those sketches. A sketch has
+    a bounded size, so the nation costs no more than a county.
     """
     tract = F.col("censusTract")
     priced = policies.where(
         is_single_family() & is_tract_code(tract) & has_values("policyEffectiveDate") & (F.col("policyCost") > 0)
     )
-    placed = priced.select(
-        F.inline(enclosing_areas(tract, "tract", "county", "state", "nation")),
-        F.year("policyEffectiveDate").alias("effective_year"),
-        F.col("policyCost").cast("double"),
+    tracts = priced.groupBy(tract, F.year("policyEffectiveDate").alias("effective_year")).agg(
+        F.kll_sketch_agg_bigint(F.col("policyCost").cast("long"), QUANTILE_SKETCH_SIZE).alias("sketch")
     )
+    placed = tracts.select("*", F.inline(enclosing_areas(tract, "tract", "county", "state", "nation")))
+    merged = F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE)
     areas = placed.groupBy("level", "area", "effective_year").agg(
-        F.count("*").alias("policy_count"),
-        F.percentile_approx("policyCost", list(COST_PERCENTILES.values()), PERCENTILE_ACCURACY).alias("costs"),
+        F.kll_sketch_get_n_bigint(merged).alias("policy_count"),
+        F.kll_sketch_get_quantile_bigint(merged, F.lit(list(COST_PERCENTILES.values()))).alias("costs"),
     )
-    return areas.withColumns({name: F.col("costs")[index] for index, name in enumerate(COST_PERCENTILES)}).drop("costs")
+    costs = {name: F.col("costs")[index].cast("double") for index, name in enumerate(COST_PERCENTILES)}
+    return areas.withColumns(costs).drop("costs")
 
 
 def policy_sample(policies: DataFrame, one_in: int = 50, seed: int = 0) -> DataFrame:

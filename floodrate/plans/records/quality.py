@@ -31,22 +31,24 @@ def distinct_records(policies: DataFrame) -> DataFrame:
     return copies.select(*map(quoted, policies.columns), "copy_count")
 
 
-def broken_rules() -> Column:
-    """The names of the validity rules that a policy record breaks, as an array that is empty for a usable record."""
+def split_by_validity(policies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The usable records unchanged, and the others with the ``reasons``: the names of all rules that they break."""
     effective, inception = F.col("policyEffectiveDate"), F.col("originalNBDate")
 
-    def fails(test: Column) -> Column:
-        return ~test.eqNullSafe(True)
+    def holds(test: Column) -> Column:
+        return test.eqNullSafe(True)
 
-    rules = {
-        "bad_tract": fails(is_tract_code(F.col("censusTract"))),
-        "no_zone": fails(F.col("ratedFloodZone") != ""),
+    faults = {
+        "bad_tract": ~holds(is_tract_code(F.col("censusTract"))),
+        "no_zone": ~holds(F.col("ratedFloodZone") != ""),
         "no_date": effective.isNull() | inception.isNull(),
-        "bad_term": F.col("policyTerminationDate") <= effective,
-        "late_inception": inception > effective,
-        "bad_cost": fails(F.col("policyCost") > 0),
+        "bad_term": holds(F.col("policyTerminationDate") <= effective),
+        "late_inception": holds(inception > effective),
+        "bad_cost": ~holds(F.col("policyCost") > 0),
     }
-    return F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
+    invalid = functools.reduce(operator.or_, faults.values())
+    reasons = F.array_compact(F.array(*(F.when(fault, name) for name, fault in faults.items())))
+    return policies.where(~invalid), policies.where(invalid).withColumn("reasons", reasons)
 
 
 def column_profile(table: DataFrame) -> DataFrame:

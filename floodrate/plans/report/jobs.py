@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from floodrate.plans.changes.distribution import change_histograms, change_summary
 from floodrate.plans.changes.keys import retention
+from floodrate.plans.changes.pairing import Pairing
 from floodrate.plans.changes.places import steepest_tracts
 from floodrate.plans.changes.terms import KEY, LATER_YEARS, STATE_YEAR, checked_years, renewal_terms
 from floodrate.plans.cohorts import RATING_COLUMNS, RENEWAL_COLUMNS, has_text, rating_cohort
 from floodrate.plans.rates.summary import TOTALS, TRACT_ZONE, mean_rates, rate_totals
 from floodrate.sources.batches import BATCH, AppendTable
 from floodrate.sources.paths import join_path
-from floodrate.sources.sinks import write_parquet
+from floodrate.sources.sinks import write_tables
 from floodrate.sources.tables import read_policies
 from floodrate.workspace import pin
 
@@ -34,6 +35,7 @@ def publish_report(
     rated = rating_cohort(policies).where(has_text("propertyState"))
     tracts = pin(rate_totals(rated, ["propertyState", *TRACT_ZONE]))
     terms = pin(renewal_terms(policies).select(*KEY, "policy_year", "policyCost"))
+    pairing = Pairing(terms, years)
 
     overviews = _overviews(spark, output_dir)
     edition = max(overviews.batches(), default=0) + 1
@@ -41,12 +43,12 @@ def publish_report(
         "state_rates": _rate_levels(tracts, "propertyState"),
         "zone_rates": _rate_levels(tracts, "propertyState", "FloodZoneType"),
         "tract_rates": _rate_levels(tracts, "propertyState", *TRACT_ZONE),
-        "cost_changes": change_summary(terms, years),
+        "cost_changes": change_summary(pairing),
         "retention": retention(terms, years[-1]),
         "steepest_tracts": steepest_tracts(terms, years[-1]),
-        "change_histograms": change_histograms(terms, years),
+        "change_histograms": change_histograms(pairing),
     }
-    stored = {name: write_parquet(rows, _section_path(output_dir, edition, name)) for name, rows in sections.items()}
+    stored = write_tables(_edition_dir(output_dir, edition), **sections)
     overviews.append(_overview(stored, years), edition)
     return overviews.read([edition]).drop(BATCH)
 
@@ -56,15 +58,15 @@ def read_section(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     editions = _overviews(spark, output_dir).batches()
     if not editions:
         raise FileNotFoundError(f"No complete edition in {output_dir}")
-    return spark.read.parquet(_section_path(output_dir, editions[-1], name))
+    return spark.read.parquet(join_path(_edition_dir(output_dir, editions[-1]), name))
 
 
 def _overviews(spark: SparkSession, output_dir: str) -> AppendTable:
     return AppendTable(spark, join_path(output_dir, "overview"))
 
 
-def _section_path(output_dir: str, edition: int, name: str) -> str:
-    return join_path(output_dir, "editions", str(edition), name)
+def _edition_dir(output_dir: str, edition: int) -> str:
+    return join_path(output_dir, "editions", str(edition))
 
 
 def _rate_levels(tracts: DataFrame, *keys: str) -> DataFrame:

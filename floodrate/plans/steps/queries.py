@@ -14,7 +14,7 @@ from floodrate.plans import cohorts
 from floodrate.plans.changes.pairs import term_pairs
 from floodrate.plans.changes.terms import BASE_YEAR, KEY, renewal_terms
 from floodrate.plans.landing.audit import audit_entries
-from floodrate.plans.landing.manifests import expectations
+from floodrate.plans.landing.manifests import expectations, parse_manifests
 from floodrate.plans.pages import tables
 from floodrate.plans.rates.summary import tract_means
 from floodrate.sources.sinks import write_parquet
@@ -183,8 +183,9 @@ def clean_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _audit(spark: SparkSession, data_dir: str, *findings: str) -> DataFrame:
-    entries, files = expectations(read_table(spark, data_dir, "manifests")), read_table(spark, data_dir, "landed_files")
-    return audit_entries(entries, files).select("manifest_id", "entry_index", "filename", *findings)
+    entries = expectations(parse_manifests(read_table(spark, data_dir, "manifests")))
+    audited = audit_entries(entries, read_table(spark, data_dir, "landed_files"))
+    return audited.select("manifest_id", "entry_index", "filename", *findings)
 
 
 def detect_stale_files(spark: SparkSession, data_dir: str) -> DataFrame:

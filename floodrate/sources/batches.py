@@ -18,12 +18,15 @@ BATCH = "batch"
 
 
 class AppendTable:
-    """A table that is the union of its batches. Read rows carry their batch number in the column ``batch``."""
+    """A table that is the union of its batches. Read rows carry their batch number in the column ``batch``.
 
-    def __init__(self, spark: SparkSession, path: str):
+    If its ``schema`` is declared, the table reads as empty until the first batch is stored.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
         self.path = str(path)
-        self._schema: StructType | None = None
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def batches(self) -> list[int]:
         """Numbers of the complete batches, ascending."""
@@ -32,7 +35,7 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: int, replace: bool = False) -> None:
         """Store ``rows`` as the given batch. A batch that is already complete is kept, unless told to ``replace``."""
-        self._schema = StructType([*rows.schema, StructField(BATCH, LongType())])
+        self._schema = rows.schema
         if replace or not matching_paths(self.spark, join_path(self._folder(batch), "_SUCCESS")):
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.parquet(self._folder(batch), mode="overwrite")
@@ -40,11 +43,11 @@ class AppendTable:
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of ``batches``, by default of all complete ones."""
         batches = self.batches() if batches is None else batches
-        if not batches:
-            raise FileNotFoundError(f"No complete batch in {self.path}")
-        reader = self.spark.read.option("basePath", self.path)
+        reader = self.spark.read.option("basePath", self.path) if batches else self.spark.read
         if self._schema is not None:
-            reader = reader.schema(self._schema)
+            reader = reader.schema(StructType([*self._schema, StructField(BATCH, LongType())]))
+        elif not batches:
+            raise FileNotFoundError(f"No complete batch in {self.path}")
         return reader.parquet(*map(self._folder, batches))
 
     def _folder(self, batch: int | str) -> str:
@@ -65,13 +68,14 @@ class UpsertTable:
         path: str,
         keys: Sequence[str],
         precedence: Sequence[str] = (BATCH,),
+        schema: StructType | str | None = None,
         compact_after: int = 32,
     ):
         self.keys = list(keys)
         self.precedence = list(precedence)
         self.compact_after = compact_after
-        self.snapshots = AppendTable(spark, join_path(path, "snapshots"))
-        self.changes = AppendTable(spark, join_path(path, "changes"))
+        self.snapshots = AppendTable(spark, join_path(path, "snapshots"), schema)
+        self.changes = AppendTable(spark, join_path(path, "changes"), schema)
 
     def next_batch(self) -> int:
         """The number after that of the last stored batch; 0 for a table that was never written."""

@@ -1,8 +1,13 @@
 """Parquet and CSV output. Each writer replaces its earlier output and returns the table as stored."""
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from floodrate.operators.parallel import together
+from floodrate.sources.paths import join_path
+
 # Standard CSV: quotes are doubled, a backslash is text, nothing is trimmed, and null is an empty field.
 CSV_FORMAT = {
     "header": True,
@@ -24,6 +29,13 @@ def write_parquet(table: DataFrame, path: str) -> DataFrame:
     return write_split(table, path)
 
 
+def write_tables(output_dir: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Write several Parquet tables at the same time, each under its name in ``output_dir``."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = (functools.partial(write_parquet, table, join_path(output_dir, name)) for name, table in tables.items())
+    return dict(zip(tables, together(spark, *writes)))
+
+
 def write_split(table: DataFrame, path: str, *folders: str, keep_other_folders: bool = False) -> DataFrame:
     """Write Parquet in folders by the values of the columns ``folders``, without a shuffle. Suits a few folders.
 

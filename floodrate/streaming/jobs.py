@@ -17,7 +17,7 @@ from floodrate.plans.changes.pairs import BASE_SIDE, LATER_SIDE, with_changes
 from floodrate.plans.changes.terms import BASE_YEAR, KEY, LATER_YEARS, base_and_later, renewal_terms
 from floodrate.plans.cohorts import DEFAULT_STATE, rating_cohort
 from floodrate.plans.landing.audit import file_verdicts
-from floodrate.plans.landing.manifests import expectations
+from floodrate.plans.landing.manifests import expectations, parse_manifests
 from floodrate.plans.pages.tables import cell_counts, typed_cells, typed_tables
 from floodrate.plans.rates.summary import TRACT_ZONE, rate_totals, summary_of_totals
 from floodrate.plans.updates.stores import PolicyStore
@@ -29,6 +29,12 @@ from floodrate.workspace import cached, pin
 # An update is late if it arrives more than this many hours after its release.
 ON_TIME_HOURS = 24
 
+PAIRS_SCHEMA = """propertyState string, censusTract string, originalNBDate date, base_id bigint, base_cost bigint,
+    later_id bigint, policy_year int, later_cost bigint, cost_change bigint, ratio double"""
+VERDICTS_SCHEMA = "filename string, entry_count bigint, ok_count bigint, mismatch_count bigint, verdict string"
+PAGE_LOG_SCHEMA = """source string, status string, reason string, headers array<string>, column_types array<string>,
+    cell_count bigint, null_cells bigint"""
+
 
 @dataclass(frozen=True)
 class RunningJob:
@@ -88,7 +94,8 @@ def follow_cost_changes(
 
     Terms wait in the table ``terms`` rather than in a stream-to-stream join, whose state for a key lives in one task.
     """
-    seen, pairs = (AppendTable(spark, join_path(output_dir, name)) for name in ("terms", "pairs"))
+    seen = AppendTable(spark, join_path(output_dir, "terms"))
+    pairs = AppendTable(spark, join_path(output_dir, "pairs"), PAIRS_SCHEMA)
 
     def store(arrived: DataFrame, batch: int) -> None:
         seen.append(arrived, batch)
@@ -107,7 +114,8 @@ def follow_cost_changes(
 
 def follow_landed_files(spark: SparkSession, manifests: DataFrame, files: Arrivals, output_dir: str) -> RunningJob:
     """Verify each file against the download plans as it lands, appending its verdict to ``verdicts``."""
-    entries, log = pin(expectations(manifests)), AppendTable(spark, join_path(output_dir, "verdicts"))
+    entries = pin(expectations(parse_manifests(manifests)))
+    log = AppendTable(spark, join_path(output_dir, "verdicts"), VERDICTS_SCHEMA)
     stream = files.read(spark, schemas.LANDED_FILES)
     query = files.start(stream, lambda landed, batch: log.append(file_verdicts(entries, landed), batch), output_dir)
     return RunningJob(query, lambda: log.read().drop(BATCH))
@@ -115,7 +123,8 @@ def follow_landed_files(spark: SparkSession, manifests: DataFrame, files: Arriva
 
 def follow_pages(spark: SparkSession, pages: Arrivals, output_dir: str) -> RunningJob:
     """Convert pages as they are published: their cleaned cells go to ``cells``, and each page's fate to ``page_log``."""
-    cells, log = (AppendTable(spark, join_path(output_dir, name)) for name in ("cells", "page_log"))
+    cells = AppendTable(spark, join_path(output_dir, "cells"))
+    log = AppendTable(spark, join_path(output_dir, "page_log"), PAGE_LOG_SCHEMA)
 
     def store(arrived: DataFrame, batch: int) -> None:
         with cached(typed_tables(arrived)) as tables:
@@ -127,7 +136,7 @@ def follow_pages(spark: SparkSession, pages: Arrivals, output_dir: str) -> Runni
 
 
 def _keep_current(arrivals: Arrivals, groups: DataFrame, keys: Sequence[str], output_dir: str, name: str) -> RunningJob:
-    table = UpsertTable(groups.sparkSession, join_path(output_dir, name), keys)
+    table = UpsertTable(groups.sparkSession, join_path(output_dir, name), keys, schema=groups.schema)
 
     def store(changed: DataFrame, batch: int) -> None:
         if batch >= table.next_batch():

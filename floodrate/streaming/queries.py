@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from floodrate.plans.cohorts import RATING_COLUMNS, RENEWAL_COLUMNS
 from floodrate.sources.paths import join_path
 from floodrate.sources.tables import read_table
 from floodrate.streaming import jobs
@@ -9,14 +10,16 @@ from floodrate.streaming.arrivals import Arrivals, replay
 from floodrate.workspace import new_folder
 
 
-def _replayed(spark: SparkSession, data_dir: str, table: str) -> tuple[Arrivals, str]:
+def _replayed(spark: SparkSession, data_dir: str, table: str, *columns: str) -> tuple[Arrivals, str]:
+    """A table's rows as arriving files, with all columns or just those that the job reads, and an output folder."""
     folder = new_folder(spark, f"stream-{table}")
-    return replay(read_table(spark, data_dir, table), join_path(folder, "arrivals")), join_path(folder, "output")
+    rows = read_table(spark, data_dir, table).select(*columns or "*")
+    return replay(rows, join_path(folder, "arrivals")), join_path(folder, "output")
 
 
 def stream_tract_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the tract rate summary as policy files land, and return it once all are in."""
-    return jobs.follow_tract_summary(spark, *_replayed(spark, data_dir, "policies")).result()
+    return jobs.follow_tract_summary(spark, *_replayed(spark, data_dir, "policies", *RATING_COLUMNS)).result()
 
 
 def stream_merge_policy_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +32,7 @@ def stream_merge_policy_updates(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_cost_change_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit Florida's cost changes as soon as both terms have arrived, and return all that were emitted."""
-    pairs = jobs.follow_cost_changes(spark, *_replayed(spark, data_dir, "policies")).result()
+    pairs = jobs.follow_cost_changes(spark, *_replayed(spark, data_dir, "policies", "id", *RENEWAL_COLUMNS)).result()
     return pairs.select("base_id", "later_id", "censusTract", "policy_year", "base_cost", "later_cost", "ratio")
 
 

@@ -33,6 +33,21 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     assert len(found) == len(wanted), f"extra: {found[len(wanted) :][:3]}, absent: {wanted[len(found) :][:3]}"
 
 
+def assert_near_rank(estimates: Sequence[float], fractions: Sequence[float], values: Iterable[float]) -> None:
+    """Estimated percentiles that ascend and are each within 1% of their rank."""
+    ordered = sorted(values)
+    assert list(estimates) == sorted(estimates)
+    for estimate, fraction in zip(estimates, fractions, strict=True):
+        lowest, highest = math.floor((fraction - 0.01) * len(ordered)) - 1, math.ceil((fraction + 0.01) * len(ordered))
+        assert ordered[max(lowest, 0)] <= estimate <= ordered[min(highest, len(ordered) - 1)]
+
+
+def final_plan(query: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution ended with."""
+    query.collect()
+    return query._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def _sort_key(row: tuple) -> tuple[str, str]:
     exact = [value for value in row if not isinstance(value, float)]
     return repr(exact), repr([round(value, 7) + 0.0 if isinstance(value, float) else 0 for value in row])

@@ -13,6 +13,8 @@ CSV_FORMAT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset this is the NUL character, which the reader would then drop from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "nullValue": "",
     "emptyValue": "",

@@ -1,6 +1,6 @@
 """The calendar of the study."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +29,11 @@ def policy_year(day: Column, anchor: date = POLICY_YEAR_ANCHOR, year_days: int =
     return F.floor(days_since_anchor(day, anchor) / year_days)
 
 
+def policy_year_start(year: int) -> date:
+    """The first day of a policy year."""
+    return POLICY_YEAR_ANCHOR + timedelta(days=year * POLICY_YEAR_DAYS)
+
+
 def month_number(day: Column) -> Column:
     """Calendar months since January 1970, so that months can be compared and subtracted as integers."""
     return (F.year(day) - 1970) * 12 + F.month(day) - 1

@@ -33,15 +33,14 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(raw_fields, unquoted)).otherwise(F.split(line, ","))
 
 
-def spark_type(field_type: str) -> str:
-    """The Spark type that holds a dictionary type."""
-    return FIELD_TYPES.get(field_type, "string")
+def parse_field(field: Column, field_type: str) -> Column:
+    """The field as a value of a dictionary type; null if it is empty or does not fit."""
+    if field_type not in FIELD_TYPES:
+        return F.when(field != "", field)
+    return F.when(field.rlike(rf"\A(?:{_SPELLINGS[field_type]})\z"), field.try_cast(FIELD_TYPES[field_type]))
 
 
 def is_invalid(field: Column, field_type: Column) -> Column:
     """Whether a non-empty field does not fit the dictionary type named in the column ``field_type``."""
-
-    def fits(name: str) -> Column:
-        return field.rlike(rf"\A(?:{_SPELLINGS[name]})\z") & field.try_cast(FIELD_TYPES[name]).isNotNull()
-
-    return (field != "") & F.coalesce(*(F.when(field_type == name, ~fits(name)) for name in FIELD_TYPES), F.lit(False))
+    unreadable = (F.when(field_type == name, parse_field(field, name).isNull()) for name in FIELD_TYPES)
+    return (field != "") & F.coalesce(*unreadable, F.lit(False))

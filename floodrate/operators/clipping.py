@@ -3,10 +3,12 @@
 import functools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floodrate.operators.joins import hot_keys, join_groups, mark_hot
+from floodrate.operators.joins import broadcast_if_small, hot_keys, join_groups, split_by_heat
 from floodrate.operators.ranking import value_counts
 from floodrate.workspace import pin
 
@@ -25,72 +27,66 @@ def clipped_means(
     Returns the keys, ``value_count``, ``kept_count``, ``passes`` (those that discarded something) and
     ``clipped_mean``. Equal values are merged first, which leaves nearly every group small whatever its row count.
     """
+    if sigmas < 1:
+        raise ValueError("Fewer than one deviation could discard all values of a group")
     counts = pin(value_counts(values.select(*keys, F.col(value).cast("double").alias("value")), keys, "value"))
     wide = pin(hot_keys(counts, keys, max_values_in_row))
     if wide.isEmpty():
         return _clip_in_rows(counts, keys, sigmas)
-    marked = mark_hot(counts, wide, keys)
-    small, large = (marked.where(test).drop("_rows") for test in ("_rows is null", "_rows is not null"))
+    small, large = split_by_heat(counts, wide, keys)
     return _clip_in_rows(small, keys, sigmas).unionByName(_clip_by_passes(large, keys, sigmas))
 
 
-def _is_kept(value: Column, size: Column, mean: Column, squares: Column, sigmas: float) -> Column:
-    deviation = F.sqrt(squares / F.greatest(size - 1, F.lit(1)))
-    return F.abs(value - mean) <= sigmas * deviation + TOLERANCE
-
-
 def _clip_in_rows(counts: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
-    def total(items: Column, term, then=None) -> Column:
-        """Sum ``term`` over the values; ``then`` receives the sum as a variable, so that it is computed once."""
-        return F.aggregate(items, F.lit(0.0), lambda so_far, item: so_far + item["count"] * term(item["value"]), then)
-
-    def size_and_mean(items: Column, then) -> Column:
-        return total(items, lambda _: 1, lambda size: total(items, lambda v: v / size, lambda mean: then(size, mean)))
-
-    def clip(state: Column, _: Column) -> Column:
-        items = state["items"]
-
-        def survivors(size: Column, mean: Column) -> Column:
-            def within(squares: Column) -> Column:
-                return F.filter(items, lambda item: _is_kept(item["value"], size, mean, squares, sigmas))
-
-            return total(items, lambda v: (v - mean) * (v - mean), within)
-
-        changed = F.size(items) < state["size_before"]
-        return F.when(changed, _state(size_and_mean(items, survivors), F.size(items), state["tries"] + 1)).otherwise(state)
-
-    groups = counts.groupBy(*keys).agg(
-        F.sum("count").alias("value_count"), F.sort_array(F.collect_list(F.struct("value", "count"))).alias("items")
-    )
-    # Every try but the last discards a distinct value, so one try per value always suffices.
-    start = _state(F.col("items"), F.size("items") + 1, F.lit(0))
-    clipped = groups.select(*keys, "value_count", F.inline(F.array(F.aggregate("items", start, clip))))
-    return clipped.select(
-        *keys,
-        "value_count",
-        total(F.col("items"), lambda _: 1).cast("long").alias("kept_count"),
-        (F.col("tries") - 1).alias("passes"),
-        size_and_mean(F.col("items"), lambda _, mean: mean).alias("clipped_mean"),
-    )
-
-
-def _state(items: Column, size_before: Column, tries: Column) -> Column:
-    return F.struct(items.alias("items"), size_before.alias("size_before"), tries.alias("tries"))
+    @F.arrow_udf("kept_count bigint, passes int, clipped_mean double")
+    def clip(groups: pa.Array) -> pa.Array:
+        return _clip_batch(groups, sigmas)
+
+    items = F.sort_array(F.collect_list(F.struct("value", "count")))
+    groups = counts.groupBy(*keys).agg(F.sum("count").alias("value_count"), clip(items).alias("clipped"))
+    return groups.select(*keys, "value_count", "clipped.*")
+
+
+def _clip_batch(groups: pa.ListArray, sigmas: float) -> pa.StructArray:
+    """Clip all groups of a batch side by side. A discarded value stays in place with a count of zero."""
+    group = groups.value_parent_indices().to_numpy()
+    value, count = (field.to_numpy() for field in groups.flatten().flatten())
+    sum_by_group = functools.partial(np.bincount, group, minlength=len(groups))
+    passes = np.zeros(len(groups), np.int32)
+    while True:
+        size = sum_by_group(count)
+        mean = sum_by_group(count * value) / size
+        distance = np.abs(value - mean[group])
+        deviation = np.sqrt(sum_by_group(count * distance**2) / np.maximum(size - 1, 1))
+        discarded = (count > 0) & (distance > sigmas * deviation[group] + TOLERANCE)
+        if not discarded.any():
+            break
+        passes += sum_by_group(discarded) > 0
+        count = np.where(discarded, 0, count)
+    return pa.StructArray.from_arrays([size.astype(np.int64), passes, mean], ["kept_count", "passes", "clipped_mean"])
 
 
 def _clip_by_passes(counts: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
-    value, count = F.col("value"), F.col("count")
+    is_kept = F.abs(F.col("value") - F.col("mean")) <= sigmas * F.col("deviation") + TOLERANCE
     history = []
-    remaining, before = counts, None
-    while (left := remaining.count()) != before:
-        means = remaining.groupBy(*keys).agg(F.sum(count).alias("size"), (F.sum(value * count) / F.sum(count)).alias("mean"))
-        centred = join_groups(remaining, pin(means), keys).groupBy(*keys, "size", "mean")
-        history.append(pin(centred.agg(F.sum(count * (value - F.col("mean")) ** 2).alias("squares"))))
-        kept = _is_kept(value, F.col("size"), F.col("mean"), F.col("squares"), sigmas)
-        remaining, before = pin(join_groups(remaining, history[-1], keys).where(kept).select(*counts.columns)), left
-    return functools.reduce(DataFrame.union, history).groupBy(*keys).agg(
+    remaining, rows_before = counts, None
+    while (rows := remaining.count()) != rows_before:
+        history.append(_moments(remaining, keys))
+        remaining = pin(join_groups(remaining, history[-1], keys).where(is_kept).select(*counts.columns))
+        rows_before = rows
+    all_passes = functools.reduce(DataFrame.union, history)
+    return all_passes.groupBy(*keys).agg(
         F.max("size").alias("value_count"),
         F.min("size").alias("kept_count"),
         (F.count_distinct("size") - 1).cast("int").alias("passes"),
         F.min_by("mean", "size").alias("clipped_mean"),
     )
+
+
+def _moments(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's ``size``, ``mean`` and sample ``deviation``. Taking the mean first keeps the latter accurate."""
+    value, count = F.col("value"), F.col("count")
+    means = counts.groupBy(*keys).agg(F.sum(count).alias("size"), (F.sum(value * count) / F.sum(count)).alias("mean"))
+    variance = F.sum(count * (value - F.col("mean")) ** 2) / F.greatest(F.col("size") - 1, F.lit(1))
+    centred = join_groups(counts, broadcast_if_small(means), keys)
+    return pin(centred.groupBy(*keys, "size", "mean").agg(F.sqrt(variance).alias("deviation")))

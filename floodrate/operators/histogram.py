@@ -66,4 +66,5 @@ class Binning:
         empty = self._spans.select(*group, F.explode(F.sequence(F.lit(0), F.lit(last))), F.lit(0))
         totals = counted.union(empty).groupBy(*group, "bin").agg(F.sum("count").alias("count"))
         upper_edge = F.when(index == last, self._high).otherwise(self.edge(index + 1))
-        return totals.select(*self.keys, "bin", self.edge(index).alias("lower_edge"), upper_edge.alias("upper_edge"), "count")
+        edges = self.edge(index).alias("lower_edge"), upper_edge.alias("upper_edge")
+        return totals.select(*self.keys, "bin", *edges, "count")

@@ -14,16 +14,20 @@ from floodrate.workspace import pin
 # key left out carries at most one part in MAX_HOT_KEYS of the work.
 MAX_HOT_KEYS = 10_000
 
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 100_000
 TILE_SIDE = 1_000
 
+# What a field is reckoned to take in a broadcast table, not counting its text.
+_FIELD_BYTES = 16
+
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join in which null keys match each other, as they do in ``groupBy``."""
     renamed = {key: f"_group_{key}" for key in keys}
-    same_group = functools.reduce(operator.and_, (F.col(key).eqNullSafe(F.col(name)) for key, name in renamed.items()))
-    return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
+    same_keys = (F.col(key).eqNullSafe(F.col(name)) for key, name in renamed.items())
+    joined = rows.join(groups.withColumnsRenamed(renamed), functools.reduce(operator.and_, same_keys), how)
+    return joined.drop(*renamed.values())
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -36,24 +40,29 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.hint("rebalance"), list(keys), how)
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Pin and count a narrow table, and mark it for broadcast only if it is within ``max_rows``.
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Pin and measure a flat table, and mark it for broadcast only if it is within ``max_bytes``.
 
     Adaptive execution decides only after the other side has been shuffled; this spares that shuffle.
     """
     pinned = pin(table)
-    return F.broadcast(pinned) if pinned.count() <= max_rows else pinned
+    return F.broadcast(pinned) if _size_in_bytes(pinned) <= max_bytes else pinned
+
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int, weight: str | None = None) -> DataFrame:
+    """``_key_hash`` and ``_rows`` of the at most ``MAX_HOT_KEYS`` largest keys with more than ``min_rows`` rows.
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
-    """``_key_hash`` and ``_rows`` of the at most ``MAX_HOT_KEYS`` largest keys with more than ``min_rows`` rows."""
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(F.count("*").alias("_rows"))
+    Each row counts once, or as often as its column ``weight`` says.
+    """
+    size = F.sum(weight) if weight else F.count("*")
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(size.alias("_rows"))
     return _heaviest(sizes.where(F.col("_rows") > min_rows), F.col("_rows"))
 
 
-def mark_hot(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the columns of a bounded list of hot keys to ``rows`` without a shuffle; they are null for other keys."""
-    return rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash"), "left").drop("_key_hash")
+def split_by_heat(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, and those of the ``hot_keys``."""
+    marked, is_hot = _mark_hot(rows, hot, keys), F.col("_rows").isNotNull()
+    return marked.where(~is_hot).drop("_rows"), marked.where(is_hot).drop("_rows")
 
 
 def salted_lookup(
@@ -63,20 +72,41 @@ def salted_lookup(
     spread_by: Sequence[str],
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
+    size: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key, cutting hot keys into pieces of about ``rows_per_salt``.
 
     A row's piece follows from its ``spread_by`` columns, so a retried task repeats the same choice. Only the table
-    rows of hot keys are copied. Finding them takes one further pass over the key columns of ``rows``.
+    rows of hot keys are copied. Finding them takes a further pass over the keys of ``rows``, unless the table has
+    counted each key's rows in its column ``size``.
     """
     _require_same_key_types(rows, table, keys)
-    hot = hot_keys(rows, keys, rows_per_salt)
+    hot = hot_keys(table if size else rows, keys, rows_per_salt, size)
     pieces = _pieces("_rows", rows_per_salt)
-    salted = mark_hot(rows, hot, keys).withColumn("_salt", _own_piece(spread_by, pieces)).drop("_rows")
-    copied = mark_hot(table, hot, keys).withColumn("_salt", _every_piece(pieces)).drop("_rows")
+    salted = _mark_hot(rows, hot, keys).withColumn("_salt", _own_piece(spread_by, pieces)).drop("_rows")
+    copied = _mark_hot(table, hot, keys).withColumn("_salt", _every_piece(pieces)).drop("_rows")
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def attach_summary(
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    size: str,
+    spread_by: Sequence[str],
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Give each row the ``summary`` of its group, without gathering the group in one task as a window would.
+
+    A summary that is measured to be small is broadcast. Otherwise the groups that its column ``size`` shows to be
+    large are salted.
+    """
+    summary = pin(summary)
+    if _size_in_bytes(summary) <= max_broadcast_bytes:
+        return rows.join(F.broadcast(summary), list(keys))
+    return salted_lookup(rows, summary, keys, spread_by, size=size)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_side: int = TILE_SIDE) -> DataFrame:
     """A many-to-many inner join that shares the output of a crowded key among tasks.
 
@@ -97,7 +127,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_side
     tile = [*keys, "_across", "_down"]
 
     def tiles(side: DataFrame, position: dict[str, Column]) -> DataFrame:
-        placed = mark_hot(side, hot, keys).withColumns(position).drop("_left_rows", "_right_rows")
+        placed = _mark_hot(side, hot, keys).withColumns(position).drop("_left_rows", "_right_rows")
         return placed.repartition(task_count(side.sparkSession), *tile)
 
     left_tiles = tiles(left, {"_across": _own_piece(left.columns, across), "_down": _every_piece(down)})
@@ -105,10 +135,21 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_side
     return left_tiles.join(right_tiles.hint("merge"), tile).drop("_across", "_down")
 
 
+def _size_in_bytes(table: DataFrame) -> int:
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary"))
+    row_bytes = sum(texts, F.lit(_FIELD_BYTES * len(table.columns)).cast("long"))
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
+
+
 def _heaviest(sizes: DataFrame, work: Column) -> DataFrame:
     return sizes.orderBy(work.desc(), "_key_hash").limit(MAX_HOT_KEYS)
 
 
+def _mark_hot(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the columns of the at most ``MAX_HOT_KEYS`` hot keys without a shuffle; they are null for other keys."""
+    return rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash"), "left").drop("_key_hash")
+
+
 def _pieces(size: str, rows_per_piece: int) -> Column:
     return F.greatest(F.ceil(F.col(size) / rows_per_piece), F.lit(1))
 

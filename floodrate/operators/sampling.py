@@ -4,13 +4,14 @@ import itertools
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from floodrate.operators.joins import broadcast_if_small, join_groups
 from floodrate.operators.ranking import with_ranks
 
 _MANTISSA_BITS = 53
-_SAMPLE_SLICES = 1 << 16
+_SAMPLE_SLICES = 1 << 12
 _LARGEST_POISSON_DRAW = 12
 
 
@@ -30,17 +31,25 @@ def poisson_draw(uniform: Column) -> Column:
 def stratified_sample(rows: DataFrame, strata: Sequence[str], identity: str, one_in: int, seed: int = 0) -> DataFrame:
     """Draw exactly ceil(n / ``one_in``) of the n rows of each stratum, adding ``stratum_size`` and ``weight``.
 
-    The rows with the lowest draws are taken. Only the low end of the draws is sliced finely: a large stratum fills
-    its sample there, so the rest of its rows are counted but never sorted.
+    The rows with the lowest draws are taken. A first pass counts the draws in narrow slices and finds the slice in
+    which each stratum's sample is full. The second keeps the rows up to that slice, so only they are shuffled.
     """
 
     def sample_size(stratum_size: Column) -> Column:
         return F.ceil(stratum_size / one_in)
 
-    drawn = rows.withColumn("_draw", uniform_draw(seed, identity))
-    slices = F.floor(F.least(F.col("_draw") * one_in / 2, F.lit(1.0)) * _SAMPLE_SLICES)
-    taken = with_ranks(
-        drawn, strata, ["_draw", identity], F.lit(1), slices, needed=lambda start, _, total: start < sample_size(total)
-    )
+    def fills_sample(start: Column, end: Column, total: Column) -> Column:
+        return (start < sample_size(total)) & (sample_size(total) <= end)
+
+    # Only a small stratum needs draws above twice the sampling rate, so those share the last slice.
+    draw_slice = F.floor(F.least(F.col("_draw") * one_in / 2, F.lit(1.0)) * _SAMPLE_SLICES)
+    drawn = rows.withColumn("_draw", uniform_draw(seed, identity)).withColumn("_slice", draw_slice)
+    slices = drawn.groupBy(*strata, F.col("_slice").alias("_last_slice")).count()
+    last_slices = with_ranks(slices, strata, ["_last_slice"], F.col("count"), None, fills_sample).drop("count")
+    candidates = join_groups(drawn, broadcast_if_small(last_slices), strata).where("_slice <= _last_slice")
+
     size = F.col("total")
+    place_in_slice = F.row_number().over(Window.partitionBy("_slice", *strata).orderBy("_draw", identity))
+    is_taken = (F.col("_slice") < F.col("_last_slice")) | (F.col("rank") + place_in_slice <= sample_size(size))
+    taken = candidates.withColumn("_taken", is_taken).where("_taken")
     return taken.select(*rows.columns, size.alias("stratum_size"), (size / sample_size(size)).alias("weight"))

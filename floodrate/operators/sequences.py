@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from floodrate.operators.joins import hot_keys, join_groups, mark_hot
+from floodrate.operators.joins import hot_keys, join_groups, split_by_heat
 from floodrate.operators.parallel import task_count
 from floodrate.workspace import pin
 
@@ -30,8 +30,7 @@ def with_neighbours(
     if hot.isEmpty():
         return _within(rows, keys, order, carried)
 
-    marked = mark_hot(rows, hot, keys)
-    ordinary, crowded = (marked.where(test).drop("_rows") for test in ("_rows is null", "_rows is not null"))
+    ordinary, crowded = split_by_heat(rows, hot, keys)
     return _within(ordinary, keys, order, carried).unionByName(_in_stretches(pin(crowded), keys, order, carried))
 
 

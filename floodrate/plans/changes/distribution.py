@@ -35,25 +35,35 @@ def change_histograms(pairing: Pairing, states: Sequence[str] = (), bins: int =
 
 def _ratio_extremes(terms: DataFrame, years: Sequence[int], states: Sequence[str]) -> DataFrame:
     """A key's extreme ratios pair an extreme later cost with an extreme base cost of either sign, or with zero."""
-    year, cost = F.col("policy_year"), F.col("policyCost")
-
-    def extremes(among: Column) -> list[Column]:
-        return [F.min(F.when(among, cost)), F.max(F.when(among, cost))]
-
-    base_costs = [end for sign in (cost < 0, cost == 0, cost > 0) for end in extremes((year == BASE_YEAR) & sign)]
-    later_costs = [F.struct(F.lit(n).alias("policy_year"), F.array(*extremes(year == n)).alias("ends")) for n in years]
-    keys = terms.groupBy(*KEY).agg(F.array(*base_costs).alias("base_costs"), F.array(*later_costs).alias("later_costs"))
-    corners = keys.select("*", F.explode(F.array_distinct("base_costs")).alias("base")).select("*", F.inline("later_costs"))
-    ratios = [capped_ratio(F.col("base"), F.col("ends")[end]) for end in (0, 1)]
-    ratios = [F.when(is_finite(ratio), ratio) for ratio in ratios]
-    spans = corners.select(*STATE_YEAR, F.least(*ratios).alias("low"), F.greatest(*ratios).alias("high"))
+    corners = (
+        _extreme_costs(terms, years)
+        .withColumn("base_cost", F.explode(F.array_distinct("base_costs")))
+        .select("propertyState", "base_cost", F.inline("later_years"))
+    )
+    ratios = [capped_ratio(F.col("base_cost"), F.col("later_costs")[end]) for end in (0, 1)]
+    finite = [F.when(is_finite(ratio), ratio) for ratio in ratios]
+    spans = corners.select(*STATE_YEAR, F.least(*finite).alias("low"), F.greatest(*finite).alias("high"))
     if states:
-        wanted = [F.struct(F.lit(state), F.lit(n)) for state, n in itertools.product(states, years)]
-        groups = terms.sparkSession.range(0, 1, 1, 1).select(F.inline(F.array(*wanted))).toDF(*STATE_YEAR)
+        wanted = [F.struct(F.lit(state), F.lit(year)) for state, year in itertools.product(states, years)]
+        groups = terms.sparkSession.tvf.inline(F.array(*wanted)).toDF(*STATE_YEAR)
         spans = spans.unionByName(groups, allowMissingColumns=True)
     return spans.groupBy(*STATE_YEAR).agg(F.min("low").alias("low"), F.max("high").alias("high"))
 
 
+def _extreme_costs(terms: DataFrame, years: Sequence[int]) -> DataFrame:
+    """Per key, the least and greatest of its ``base_costs`` of each sign and of each year's ``later_costs``."""
+    year, cost = F.col("policy_year"), F.col("policyCost")
+
+    def extremes(among: Column) -> Column:
+        return F.array(F.min(F.when(among, cost)), F.max(F.when(among, cost)))
+
+    base_costs = (extremes((year == BASE_YEAR) & sign) for sign in (cost < 0, cost == 0, cost > 0))
+    later_years = (F.struct(F.lit(n).alias("policy_year"), extremes(year == n).alias("later_costs")) for n in years)
+    return terms.groupBy(*KEY).agg(
+        F.concat(*base_costs).alias("base_costs"), F.array(*later_years).alias("later_years")
+    )
+
+
 def change_summary(pairing: Pairing) -> DataFrame:
     """Per state and later year: how many pairs got dearer, cheaper or capped, their means, and their exact median."""
     base, later, ratio = F.col("base_cost"), F.col("later_cost"), F.col("ratio")

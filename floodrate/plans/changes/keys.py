@@ -15,7 +15,7 @@ from floodrate.functions.dates import STUDY_START
 from floodrate.functions.rates import mean_of
 from floodrate.operators.least_squares import solve, symmetric_sums
 from floodrate.operators.ranking import percentiles, value_counts
-from floodrate.plans.changes.terms import BASE_YEAR, KEY, LATER_YEARS, STATE_YEAR, renewal_terms
+from floodrate.plans.changes.terms import BASE_YEAR, KEY, LATER_YEARS, STATE_YEAR, in_years, renewal_terms
 from floodrate.plans.records.quality import distinct_records
 from floodrate.workspace import pin
 
@@ -32,25 +32,38 @@ def key_years(terms: DataFrame, facts: YearFacts, last_year: int) -> DataFrame:
         named = facts(lambda column: F.when(F.col("policy_year") == year, column))
         return F.struct(*(fact.alias(name) for name, fact in named.items()))
 
-    years = F.array(*map(of_year, range(last_year + 1))).alias("years")
-    return terms.where(F.col("policy_year") <= last_year).groupBy(*KEY).agg(years)
+    years = range(BASE_YEAR, last_year + 1)
+    return terms.where(in_years(years)).groupBy(*KEY).agg(F.array(*map(of_year, years)).alias("years"))
 
 
-def _by_later_year(terms: DataFrame, facts: YearFacts, last_year: int) -> DataFrame:
+def by_later_year(terms: DataFrame, facts: YearFacts, last_year: int) -> DataFrame:
     """One row per key and later ``policy_year``, with the facts of that year in ``later`` and of year 0 in ``base``."""
-    keys = key_years(terms, facts, last_year)
-    rows = keys.select("*", F.col("years")[BASE_YEAR].alias("base"), F.posexplode_outer("years").alias("policy_year", "later"))
+    keys = key_years(terms, facts, last_year).withColumn("base", F.col("years")[BASE_YEAR])
+    rows = keys.select("*", F.posexplode_outer("years").alias("policy_year", "later"))
     return rows.where(F.col("policy_year") > BASE_YEAR)
 
 
-def _term_count(in_year: Callable[[Column], Column]) -> dict[str, Column]:
+def term_count(in_year: Callable[[Column], Column]) -> dict[str, Column]:
+    """The ``YearFacts`` that hold a key's number of ``terms``."""
     return {"terms": F.count(in_year(F.lit(1)))}
 
 
+def mean_cost(in_year: Callable[[Column], Column]) -> dict[str, Column]:
+    """The ``YearFacts`` that hold the mean ``cost`` of a key's terms, or null without any."""
+    cost = in_year(F.col("policyCost"))
+    return {"cost": mean_of(F.sum(cost), F.count(cost))}
+
+
+def base_and_later_means(terms: DataFrame, last_year: int = LAST_YEAR) -> DataFrame:
+    """Per key and later year, the mean ``base_cost`` and ``later_cost`` of its terms, where it has both."""
+    years = by_later_year(terms, mean_cost, last_year)
+    return years.selectExpr(*KEY, "policy_year", "base.cost AS base_cost", "later.cost AS later_cost").dropna()
+
+
 def key_fanout(terms: DataFrame, last_year: int = LAST_YEAR) -> DataFrame:
     """Per state and later year, how ambiguous the key is and how many pairs that produces."""
     m, n = F.col("base.terms"), F.col("later.terms")
-    return _by_later_year(terms, _term_count, last_year).where((m > 0) & (n > 0)).groupBy(*STATE_YEAR).agg(
+    return by_later_year(terms, term_count, last_year).where((m > 0) & (n > 0)).groupBy(*STATE_YEAR).agg(
         F.count("*").alias("matched_keys"),
         F.count_if(m * n == 1).alias("one_to_one_keys"),
         F.sum(m * n).alias("pair_count"),
@@ -59,22 +72,11 @@ def key_fanout(terms: DataFrame, last_year: int = LAST_YEAR) -> DataFrame:
     )
 
 
-def retention(terms: DataFrame, last_year: int = LAST_YEAR) -> DataFrame:
-    """Per state and later year, the base year's keys that are present again, and present without a gap."""
-    keys = _by_later_year(terms, _term_count, last_year).where("base.terms > 0")
-    counts = keys.groupBy(*STATE_YEAR).agg(
-        F.count("*").alias("base_keys"),
-        F.count_if(F.col("later.terms") > 0).alias("retained_keys"),
-        F.count_if(F.array_min(F.slice("years.terms", 1, F.col("policy_year") + 1)) > 0).alias("unbroken_keys"),
-    )
-    return counts.withColumn("retention", F.col("retained_keys") / F.col("base_keys"))
-
-
 def _unambiguous_pairs(terms: DataFrame, columns: Sequence[str], last_year: int) -> DataFrame:
     def facts(in_year: Callable[[Column], Column]) -> dict[str, Column]:
-        return _term_count(in_year) | {name: F.min(in_year(F.col(name))) for name in columns}
+        return term_count(in_year) | {name: F.min(in_year(F.col(name))) for name in columns}
 
-    return _by_later_year(terms, facts, last_year).where("base.terms = 1 and later.terms = 1")
+    return by_later_year(terms, facts, last_year).where("base.terms = 1 and later.terms = 1")
 
 
 def zone_transitions(terms: DataFrame, last_year: int = LAST_YEAR) -> DataFrame:
@@ -104,14 +106,12 @@ def one_to_one_changes(policies: DataFrame, last_year: int = LAST_YEAR) -> DataF
 
 def yearly_growth(terms: DataFrame, last_year: int = LAST_YEAR) -> DataFrame:
     """Per state and later year, the growth of each key's mean cost on the year just before: mean, median and p90."""
-    cost = F.col("policyCost")
-    keys = _by_later_year(
-        terms.where(cost > 0), lambda in_year: {"cost": mean_of(F.sum(in_year(cost)), F.count(in_year(cost)))}, last_year
-    )
+    keys = by_later_year(terms.where(F.col("policyCost") > 0), mean_cost, last_year)
     growth = cap_ratio(F.col("later.cost") / F.col("years")[F.col("policy_year") - 1]["cost"] - 1)
     counts = pin(value_counts(keys.withColumn("growth", growth), STATE_YEAR, "growth"))
     means = counts.groupBy(*STATE_YEAR).agg(
-        F.sum("count").alias("key_count"), (F.sum(F.col("growth") * F.col("count")) / F.sum("count")).alias("mean_growth")
+        F.sum("count").alias("key_count"),
+        (F.sum(F.col("growth") * F.col("count")) / F.sum("count")).alias("mean_growth"),
     )
     spread = percentiles(counts, STATE_YEAR, "growth", {"p50_growth": 0.5, "p90_growth": 0.9}, weight="count")
     return means.join(spread.drop("total"), STATE_YEAR)
@@ -138,6 +138,7 @@ def cost_index(terms: DataFrame, last_year: int = LAST_YEAR) -> DataFrame:
     states = keys.groupBy("propertyState").agg(
         F.array(*map(F.sum, seen)).alias("key_count"), F.array_prepend(solve(gram, moments), 0.0).alias("effect")
     )
-    rows = states.select("propertyState", F.posexplode(F.arrays_zip("key_count", "effect")).alias("policy_year", "year"))
+    by_year = F.posexplode(F.arrays_zip("key_count", "effect")).alias("policy_year", "year")
+    rows = states.select("propertyState", by_year)
     index = (F.exp("year.effect") * 100).alias("cost_index")
     return rows.where("year.key_count > 0").select(*STATE_YEAR, "year.key_count", index)

@@ -4,41 +4,26 @@ A key with m base terms and n later terms has m x n pairs, and in a large tract
 Analyses therefore work on *runs*: rows that each stand for one or more pairs and carry their count and sums.
 
 An ordinary key has at most a fixed number of terms, and each of its pairs is a run. For a *crowded* key no pairs are
-formed. Its later costs are kept as a *ladder*: the distinct amounts in ascending order, each *rung* with the running
-count and sum of terms. An analysis names the amounts at which a pair changes class for a given base cost, such as the
-bin edges. A binary search finds these *cuts* on the ladder, and the rungs between two cuts make one run whose count
-and sums are differences of the running totals. The result is exact.
+formed: equal terms are counted together, and ``ladders`` turns those counts into runs. The result is exact.
 
 Pairs with a null cost have no ratio, nor have those with a zero base and a negative later cost. They are left out.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodrate.functions.costs import RATIO_CAP
 from floodrate.operators.joins import broadcast_if_small
 from floodrate.operators.parallel import task_count
 from floodrate.operators.ranking import thinned
-from floodrate.plans.changes.terms import BASE_YEAR, KEY, LATER_YEARS, base_and_later, checked_years
+from floodrate.plans.changes.ladders import cut_ladders, with_ladders
+from floodrate.plans.changes.terms import BASE_YEAR, JOIN_KEY, KEY, LATER_YEARS, base_and_later, checked_years, in_years
 from floodrate.workspace import pin
 
 # Beyond this many terms of a key, its ladders are cheaper than its pairs.
-ORDINARY_KEY_TERMS = 400
-
-# A ladder spans at most this many dollars, which bounds its rungs; costs further apart go on separate ladders.
-LADDER_DOLLARS = 8_192
-
-# A crowded key's distinct base costs are shared among this many tasks. More terms do not make more distinct costs,
-# so the number need not grow with the data.
-SALTS = 16
-
-# Far more than the rounding error of a cut, and far less than the distance between two costs.
-_CUT_SLACK = 1e-4
-
-_RATIO = f"least(try_divide(later_cost - base_cost, base_cost), {RATIO_CAP}d) AS ratio"
-_RATIO_SUM = f"least(try_divide(change_sum, base_cost), {RATIO_CAP}d * pair_count) AS ratio_sum"
+ORDINARY_KEY_TERMS = 1_000
 
 
 class Pairing:
@@ -58,19 +43,16 @@ class Pairing:
         ordinary_key_terms: int | None = None,
     ):
         self.terms, self.years, self.traits = terms, checked_years(years), list(traits)
-        paired = terms.where(F.col("policy_year").isin(BASE_YEAR, *self.years) & F.col("policyCost").isNotNull())
-        paired = paired.select(*KEY, *traits, "policy_year", "policyCost", F.xxhash64(*KEY).alias("key_hash"))
-        sizes = paired.groupBy("key_hash").count()
         limit = ORDINARY_KEY_TERMS if ordinary_key_terms is None else ordinary_key_terms
-        crowded = broadcast_if_small(sizes.where(F.col("count") > limit).select("key_hash"))
+        priced = terms.where(in_years([BASE_YEAR, *self.years]) & F.col("policyCost").isNotNull())
+        priced = priced.withColumn("key_hash", F.xxhash64(*KEY))
+        crowded_keys = broadcast_if_small(priced.groupBy("key_hash").count().where(F.col("count") > limit))
 
-        self.has_crowded_keys = not crowded.isEmpty()
-        self._ordinary = paired.withColumn("count", F.lit(1).cast("long"))
+        self.has_crowded_keys = not crowded_keys.isEmpty()
+        self._ordinary = priced.withColumn("count", F.lit(1).cast("long"))
         if self.has_crowded_keys:
-            self._ordinary = self._ordinary.join(crowded, "key_hash", "left_anti")
-            base_traits = (F.when(F.col("policy_year") == BASE_YEAR, F.col(name)).alias(name) for name in traits)
-            alike = paired.join(crowded, "key_hash", "left_semi").groupBy(*KEY, *base_traits, "policy_year", "policyCost")
-            self._crowded = pin(alike.count())
+            self._ordinary = self._ordinary.join(crowded_keys, "key_hash", "left_anti")
+            self._crowded = pin(self._counted(priced.join(crowded_keys, "key_hash", "left_semi")))
 
     def runs(
         self,
@@ -85,7 +67,8 @@ class Pairing:
         """
         runs = attach(self._pair_up(self._ordinary))
         if self.has_crowded_keys:
-            runs = runs.unionByName(self._cut_ladders(F.array() if cuts is None else cuts, singly, attach))
+            all_cuts = F.array_append(F.array() if cuts is None else cuts, cost_at(F.lit(RATIO_CAP)))
+            runs = runs.unionByName(cut_ladders(attach(with_ladders(*self._sides(self._crowded))), all_cuts, singly))
         return _with_ratios(runs)
 
     def estimated_runs(self, rank_error: float) -> DataFrame:
@@ -97,36 +80,28 @@ class Pairing:
         if self.has_crowded_keys:
             signed = self._crowded.withColumn("sign", F.signum("policyCost"))
             few = thinned(signed, [*KEY, *self.traits, "policy_year", "sign"], "policyCost", rank_error / 2)
-            runs = runs.unionByName(self._pair_up(few.repartition(task_count(few.sparkSession), *KEY)))
+            runs = runs.unionByName(self._pair_up(few.repartition(task_count(few.sparkSession), *JOIN_KEY)))
         return _with_ratios(runs)
 
-    def _pair_up(self, terms: DataFrame) -> DataFrame:
-        base, later = base_and_later(terms, self.years)
-        base = base.selectExpr(*KEY, *self.traits, "base_cost", "count AS base_terms")
-        later = later.selectExpr(*KEY, "policy_year", "double(later_cost) AS later_cost", "count")
-        sums = ["base_terms * count AS pair_count", "base_terms * count * (later_cost - base_cost) AS change_sum"]
-        return base.join(later, KEY).selectExpr("*", *sums).drop("base_terms", "count")
+    def _counted(self, terms: DataFrame) -> DataFrame:
+        """One row with a ``count`` for all terms that pair alike. Only the traits of base terms matter."""
+        base_traits = (F.when(F.col("policy_year") == BASE_YEAR, F.col(name)).alias(name) for name in self.traits)
+        return terms.groupBy(*KEY, *base_traits, "policy_year", "policyCost").agg(
+            F.count("*").alias("count"), F.min("policyEffectiveDate").alias("policyEffectiveDate")
+        )
 
-    def _cut_ladders(
-        self, cuts: Column, singly: tuple[Column, Column] | None, attach: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        base, later = base_and_later(self._crowded, self.years)
-        base_costs = base.selectExpr(*KEY, *self.traits, "base_cost", "count AS base_terms")
-        salted = base_costs.withColumn("salt", F.pmod(F.hash("base_cost", *self.traits), F.lit(SALTS)))
-        copies = _ladders(later).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        tasks, place = task_count(base.sparkSession), [*KEY, "salt"]
-        matched = attach(salted.repartition(tasks, *place).join(copies.repartition(tasks, *place).hint("merge"), place))
-
-        bounds = [F.expr("array(0, size(costs))"), _bounds_at(F.array_append(cuts, cost_at(F.lit(RATIO_CAP))))]
-        if singly is not None:
-            lowest, highest = F.least(*singly) - _CUT_SLACK, F.greatest(*singly) + _CUT_SLACK
-            bounds.append(F.sequence(_rungs_below(lowest), _rungs_below(highest)))
-        runs = """inline(zip_with(slice(bounds, 1, size(bounds) - 1), slice(bounds, 2, size(bounds)), (low, high) ->
-            struct(costs[low] AS later_cost, base_terms * (terms[high] - terms[low]) AS pair_count,
-                base_terms * (dollars[high] - dollars[low] - double(base_cost) * (terms[high] - terms[low]))
-                AS change_sum)))"""
-        bounded = matched.withColumn("bounds", F.sort_array(F.array_distinct(F.concat(*bounds))))
-        return bounded.selectExpr("*", runs).drop("salt", "base_terms", "costs", "terms", "dollars", "bounds")
+    def _sides(self, counted: DataFrame) -> tuple[DataFrame, DataFrame]:
+        base, later = base_and_later(counted, self.years)
+        return (
+            base.select(*KEY, *self.traits, "base_cost", F.col("count").alias("base_terms")),
+            later.select(*KEY, "policy_year", F.col("later_cost").cast("double"), F.col("count").alias("later_terms")),
+        )
+
+    def _pair_up(self, counted: DataFrame) -> DataFrame:
+        base, later = self._sides(counted)
+        pairs = F.col("base_terms") * F.col("later_terms")
+        sums = {"pair_count": pairs, "change_sum": pairs * (F.col("later_cost") - F.col("base_cost"))}
+        return base.join(later, JOIN_KEY).withColumns(sums).drop("base_terms", "later_terms")
 
 
 def cost_at(ratio: Column) -> Column:
@@ -136,17 +111,17 @@ def cost_at(ratio: Column) -> Column:
 
 def pair_count() -> Column:
     """Aggregate runs to their number of pairs."""
-    return F.expr("sum(pair_count) AS pair_count")
+    return F.sum("pair_count").alias("pair_count")
 
 
 def mean_ratio() -> Column:
     """Aggregate runs to the mean capped ratio of their pairs."""
-    return F.expr("sum(ratio_sum) / sum(pair_count) AS mean_ratio")
+    return (F.sum("ratio_sum") / F.sum("pair_count")).alias("mean_ratio")
 
 
 def mean_change() -> Column:
     """Aggregate runs to the mean change of their pairs in dollars."""
-    return F.expr("sum(change_sum) / sum(pair_count) AS mean_change")
+    return (F.sum("change_sum") / F.sum("pair_count")).alias("mean_change")
 
 
 def run_totals() -> list[Column]:
@@ -155,36 +130,10 @@ def run_totals() -> list[Column]:
 
 
 def _with_ratios(runs: DataFrame) -> DataFrame:
-    return runs.where("base_cost != 0 or later_cost >= 0").selectExpr("*", _RATIO, _RATIO_SUM)
-
-
-def _ladders(later: DataFrame) -> DataFrame:
-    """The rungs' ``costs``, and the ``terms`` and ``dollars`` below each. No ladder mixes negative and other costs."""
-    cost, count, ladder = F.col("later_cost").cast("double"), F.col("count"), [*KEY, "policy_year", "band"]
-    rungs = later.withColumn("band", F.floor(cost / LADDER_DOLLARS))
-    upwards = Window.partitionBy(*ladder).orderBy("later_cost").rowsBetween(Window.unboundedPreceding, 0)
-    running = {"cost": cost, "terms": F.sum(count).over(upwards), "dollars": F.sum(count * cost).over(upwards)}
-    in_order = F.expr("sort_array(collect_list(struct(cost, terms, dollars))) AS rungs")
-    arrays = ["rungs.cost AS costs", *(f"array_prepend(rungs.{name}, 0) AS {name}" for name in ("terms", "dollars"))]
-    return rungs.withColumns(running).groupBy(*ladder).agg(in_order).selectExpr(*KEY, "policy_year", *arrays)
-
-
-def _rungs_below(amount: Column) -> Column:
-    """The number of the ladder's costs below ``amount``, by binary search."""
-    steps = F.lit([1 << power for power in reversed(range(31))])
-    fitting_steps = F.slice(steps, F.expr("-1 - int(log2(size(costs) + 0.5))"), 31)
-
-    def climb(below: Column, step: Column) -> Column:
-        return F.when(F.try_element_at("costs", below + step) < amount, below + step).otherwise(below)
-
-    return F.aggregate(fitting_steps, F.lit(0), climb)
-
-
-def _bounds_at(cuts: Column) -> Column:
-    """The rung indexes at which runs must end. A rung that lies on a cut becomes a run of its own."""
-
-    def around(cut: Column, below: Column) -> Column:
-        return F.array(below, F.when(F.get("costs", below) <= cut + _CUT_SLACK, below + 1).otherwise(below))
-
-    near = F.filter(cuts, lambda cut: cut.between(F.expr("costs[0] - 1"), F.expr("element_at(costs, -1) + 1")))
-    return F.flatten(F.zip_with(near, F.transform(near, lambda cut: _rungs_below(cut - _CUT_SLACK)), around))
+    """A zero base makes the quotient null, which ``least`` passes over, so such pairs get the cap."""
+    base, later, cap = F.col("base_cost"), F.col("later_cost"), F.lit(float(RATIO_CAP))
+    ratios = {
+        "ratio": F.least(F.try_divide(later - base, base), cap),
+        "ratio_sum": F.least(F.try_divide("change_sum", base), cap * F.col("pair_count")),
+    }
+    return runs.where((base != 0) | (later >= 0)).withColumns(ratios)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from floodrate.functions.costs import capped_ratio, cost_change
 from floodrate.functions.rates import uses_new_method
 from floodrate.operators.joins import tiled_join
-from floodrate.plans.changes.terms import KEY, LATER_YEARS, base_and_later
+from floodrate.plans.changes.terms import JOIN_KEY, KEY, LATER_YEARS, base_and_later
 from floodrate.plans.cohorts import has_text, has_values, is_single_family
 
 BASE_SIDE = [*KEY, "base_id", "base_cost"]
@@ -24,7 +24,7 @@ def with_changes(pairs: DataFrame) -> DataFrame:
 def term_pairs(terms: DataFrame, years: Sequence[int] = LATER_YEARS) -> DataFrame:
     """Every pair of a base term and a later term of the same key, with both ids and both costs."""
     base, later = base_and_later(terms, years)
-    pairs = tiled_join(base.select(*BASE_SIDE), later.select(*LATER_SIDE), KEY)
+    pairs = tiled_join(base.select(*BASE_SIDE), later.select(*LATER_SIDE), JOIN_KEY)
     return pairs.select("base_id", "later_id", *KEY, "policy_year", "base_cost", "later_cost")
 
 
@@ -57,7 +57,7 @@ def method_switches(policies: DataFrame) -> DataFrame:
         F.min("id").alias("id"), F.min_by("policyCost", "id").alias("cost")
     )
     # On equal days the new term sorts first, so whatever precedes the first new term is strictly earlier.
-    in_time = Window.partitionBy(*key).orderBy("day", F.desc("is_new"))
+    in_time = Window.partitionBy(*reversed(key)).orderBy("day", F.desc("is_new"))
     lined_up = days.withColumns(
         {"new_so_far": F.count_if("is_new").over(in_time), "old": F.lag(F.struct("day", "id", "cost")).over(in_time)}
     )

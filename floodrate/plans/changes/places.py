@@ -1,4 +1,4 @@
-"""Where costs rose. Functions take the result of ``terms.renewal_terms``."""
+"""Where costs rose. Functions take the result of ``terms.renewal_terms``, or a ``Pairing`` of it."""
 
 from collections.abc import Sequence
 from decimal import Decimal
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from floodrate.operators.components import connected_components
 from floodrate.operators.joins import lookup
 from floodrate.plans.changes.pairing import Pairing, mean_ratio, pair_count
-from floodrate.plans.changes.terms import LATER_YEARS, checked_years
+from floodrate.plans.changes.terms import LATER_YEARS
 from floodrate.plans.cohorts import has_values
 from floodrate.plans.rates.summary import TRACT_ZONE
 from floodrate.workspace import pin
@@ -20,27 +20,29 @@ STATE_TRACT = ["propertyState", "censusTract"]
 # Means that agree to this many decimals count as equal, so that the order of summation cannot decide anything.
 SIGNIFICANT_DECIMALS = 9
 
+PLACE = ["latitude", "longitude"]
 CELL_DEGREES = Decimal("0.1")
 # Wider than any row of the map grid, so that numbering the cells row by row never makes distant ones neighbours.
 _CELLS_PER_ROW = 100_000
 
 
-def tract_trajectories(terms: DataFrame, years: Sequence[int] = LATER_YEARS) -> DataFrame:
+def tract_trajectories(pairing: Pairing) -> DataFrame:
     """Per tract, the number of pairs and the mean ratio of each later year, side by side."""
 
     def total(name: str, year: int) -> Column:
         return F.sum(F.when(F.col("policy_year") == year, F.col(name)))
 
-    years = checked_years(years)
-    return Pairing(terms, years).runs().groupBy(*STATE_TRACT).agg(
+    years = pairing.years
+    return pairing.runs().groupBy(*STATE_TRACT).agg(
         *(F.zeroifnull(total("pair_count", year)).alias(f"pairs_year_{year}") for year in years),
         *((total("ratio_sum", year) / total("pair_count", year)).alias(f"ratio_year_{year}") for year in years),
     )
 
 
-def steepest_tracts(terms: DataFrame, year: int = 4, top: int = 10, min_pairs: int = 5) -> DataFrame:
-    """The ``top`` tracts of each state by mean ratio in ``year``, among those with at least ``min_pairs`` pairs."""
-    tracts = Pairing(terms, [year]).runs().groupBy(*STATE_TRACT).agg(pair_count(), mean_ratio())
+def steepest_tracts(pairing: Pairing, top: int = 10, min_pairs: int = 5) -> DataFrame:
+    """The ``top`` tracts of each state by mean ratio in the last paired year, among those with ``min_pairs`` pairs."""
+    last_year = pairing.runs().where(F.col("policy_year") == pairing.years[-1])
+    tracts = last_year.groupBy(*STATE_TRACT).agg(pair_count(), mean_ratio())
     steepness = F.round("mean_ratio", SIGNIFICANT_DECIMALS)
     rank = F.row_number().over(Window.partitionBy("propertyState").orderBy(steepness.desc(), "censusTract"))
     ranked = tracts.where(F.col("pair_count") >= min_pairs).select(
@@ -75,21 +77,28 @@ def hotspot_regions(terms: DataFrame, year: int = 3, steep: Fraction = Fraction(
     A cell is hot if it has at least two pairs, of which at least half cost more than ``steep`` times their base in
     ``year``. Cells touch at sides and corners. A region is named after its southernmost, then westernmost cell.
     """
-    place, base = ["latitude", "longitude"], F.col("base_cost").cast("double")
-    pairing = Pairing(terms.where(F.col("policyCost") > 0), [year], place)
-    runs = pairing.runs(cuts=F.array(base * float(steep))).where(has_values(*place))
-    is_steep = F.col("later_cost") * steep.denominator > base * steep.numerator
-    steep_count = F.sum(F.when(is_steep, F.col("pair_count"))).alias("steep_count")
-    cells = runs.groupBy(*place).agg(pair_count(), steep_count)
-    row, column = (F.round(F.col(name) / CELL_DEGREES).cast("long") for name in place)
-    hot = pin(cells.where("pair_count >= 2 and 2 * steep_count >= pair_count").withColumn("node", row * _CELLS_PER_ROW + column))
-
-    # Looking east and into the next row north finds every touch once.
-    neighbours = F.array(*(F.col("node") + step for step in (1, _CELLS_PER_ROW - 1, _CELLS_PER_ROW, _CELLS_PER_ROW + 1)))
-    candidates = hot.select(F.col("node").alias("a"), F.explode(neighbours).alias("b"))
-    touches = candidates.join(hot.select(F.col("node").alias("b")), "b", "left_semi")
-    members = hot.join(connected_components(touches), "node", "left").withColumn("region", F.coalesce("component", "node"))
+    row, column = (F.round(F.col(name) / CELL_DEGREES).cast("long") for name in PLACE)
+    cells = pin(_hot_cells(terms, year, steep).withColumn("node", row * _CELLS_PER_ROW + column))
+    labelled = cells.join(connected_components(_touches(cells)), "node", "left")
+    members = labelled.withColumn("region", F.coalesce("component", "node"))
     regions = members.groupBy("region").agg(
-        *(F.min_by(name, "node").alias(f"region_{name}") for name in place), F.count("*").alias("region_cells")
+        *(F.min_by(name, "node").alias(f"region_{name}") for name in PLACE), F.count("*").alias("region_cells")
     )
-    return lookup(members, regions, ["region"]).select(*place, "pair_count", *regions.drop("region").columns)
+    return lookup(members, regions, ["region"]).select(*PLACE, "pair_count", *regions.drop("region").columns)
+
+
+def _hot_cells(terms: DataFrame, year: int, steep: Fraction) -> DataFrame:
+    base = F.col("base_cost").cast("double")
+    pairing = Pairing(terms.where(F.col("policyCost") > 0), [year], PLACE)
+    runs = pairing.runs(cuts=F.array(base * float(steep))).where(has_values(*PLACE))
+    is_steep = F.col("later_cost") * steep.denominator > base * steep.numerator
+    cells = runs.groupBy(*PLACE).agg(pair_count(), F.sum(F.when(is_steep, F.col("pair_count"))).alias("steep_count"))
+    return cells.where("pair_count >= 2 and 2 * steep_count >= pair_count").drop("steep_count")
+
+
+def _touches(cells: DataFrame) -> DataFrame:
+    """Edges between neighbouring cells. Looking east and into the next row north finds every one of them once."""
+    steps = (1, _CELLS_PER_ROW - 1, _CELLS_PER_ROW, _CELLS_PER_ROW + 1)
+    neighbours = F.array(*(F.col("node") + step for step in steps))
+    candidates = cells.select(F.col("node").alias("a"), F.explode(neighbours).alias("b"))
+    return candidates.join(cells.select(F.col("node").alias("b")), "b", "left_semi")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from floodrate.plans import cohorts
-from floodrate.plans.changes import distribution, inference, jobs, keys, pairs, places
+from floodrate.plans.changes import distribution, inference, jobs, keys, pairs, places, turnover
 from floodrate.plans.changes.pairing import Pairing
 from floodrate.plans.changes.terms import renewal_terms
 from floodrate.plans.rates.summary import tract_means
@@ -72,7 +72,17 @@ def pair_key_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each state's base-year policies that is still present in later years."""
-    return keys.retention(_national_terms(spark, data_dir))
+    return turnover.retention(_national_terms(spark, data_dir))
+
+
+def cost_change_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the change in each state's mean cost is repricing, and how much is policies leaving or entering."""
+    return turnover.change_decomposition(_national_terms(spark, data_dir))
+
+
+def steep_increase_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each state's policies that have risen steeply in every year, and so are not yet at full price."""
+    return turnover.climbing_streaks(_national_terms(spark, data_dir))
 
 
 def flood_zone_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,12 +107,12 @@ def renewal_cost_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tract_cost_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tract's mean cost change in policy years 1 to 4 side by side, ready for mapping."""
-    return places.tract_trajectories(_national_terms(spark, data_dir))
+    return places.tract_trajectories(Pairing(_national_terms(spark, data_dir)))
 
 
 def top_increase_tracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten tracts of each state with the steepest mean cost increase by policy year 4."""
-    return places.steepest_tracts(_national_terms(spark, data_dir))
+    return places.steepest_tracts(Pairing(_national_terms(spark, data_dir), years=[4]))
 
 
 def legacy_rate_vs_cost_change(spark: SparkSession, data_dir: str) -> DataFrame:

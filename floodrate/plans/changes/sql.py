@@ -165,3 +165,27 @@ reached AS (
 SELECT latitude, longitude, pair_count, min([north, east])[1] AS region_latitude,
     min([north, east])[2] AS region_longitude, count(*) AS region_cells
 FROM reached GROUP BY latitude, longitude, pair_count"""
+
+_KEY_COSTS = f"""
+SELECT {_KEY}, policy_year, sum(policyCost)::DOUBLE / count(*) AS cost
+FROM ({RENEWAL_TERMS}) WHERE policyCost > 0 AND policy_year <= 4 GROUP BY ALL"""
+
+CHANGE_DECOMPOSITION = f"""
+WITH costs AS ({_KEY_COSTS}),
+base AS (SELECT {_KEY}, n::INT AS policy_year, cost AS b FROM costs, range(1, 5) years(n) WHERE costs.policy_year = 0),
+later AS (SELECT {_KEY}, policy_year, cost AS l FROM costs WHERE policy_year > 0)
+SELECT propertyState, policy_year, count(l - b) AS staying_keys, count(b) - count(l - b) AS leaving_keys,
+    count(l) - count(l - b) AS entering_keys, avg(b) AS base_mean, avg(l) AS later_mean, avg(l - b) AS repricing,
+    avg(b) FILTER (l > 0) - avg(b) AS leaving, avg(l) - avg(l) FILTER (b > 0) AS entering
+FROM base FULL JOIN later USING ({_KEY}, policy_year) GROUP BY ALL"""
+
+CLIMBING_STREAKS = f"""
+WITH RECURSIVE costs AS ({_KEY_COSTS}),
+tracked AS (
+    SELECT *, cost AS base_cost, true AS climbing FROM costs WHERE policy_year = 0
+    UNION ALL
+    SELECT costs.*, base_cost, climbing AND costs.cost * 100 >= tracked.cost * 115
+    FROM tracked JOIN costs USING ({_KEY}) WHERE costs.policy_year = tracked.policy_year + 1)
+SELECT propertyState, policy_year, count(*) AS tracked_keys, count(*) FILTER (climbing) AS climbing_keys,
+    climbing_keys / tracked_keys AS climbing_share, avg(cost / base_cost - 1) FILTER (climbing) AS climbers_ratio
+FROM tracked WHERE policy_year > 0 GROUP BY propertyState, policy_year"""

@@ -7,12 +7,15 @@ term of the base year (policy year 0) is paired with every later term of its key
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floodrate.functions.dates import policy_year_start
 from floodrate.plans.cohorts import renewal_cohort, with_zone_type
 
 KEY = ["propertyState", "censusTract", "originalNBDate"]
+# The key with its most telling column first, which settles nearly every comparison when a join sorts by it.
+JOIN_KEY = KEY[::-1]
 STATE_YEAR = ["propertyState", "policy_year"]
 BASE_YEAR = 0
 LATER_YEARS = (1, 2, 3, 4)
@@ -33,10 +36,16 @@ def checked_years(years: Sequence[int]) -> list[int]:
     return sorted(set(years))
 
 
+def in_years(years: Sequence[int]) -> Column:
+    """Whether a term is of one of these policy years. Its date is tested too, which lets Parquet skip data."""
+    effective = F.col("policyEffectiveDate")
+    in_period = (effective >= policy_year_start(min(years))) & (effective < policy_year_start(max(years) + 1))
+    return in_period & F.col("policy_year").isin(list(years))
+
+
 def base_and_later(terms: DataFrame, years: Sequence[int]) -> tuple[DataFrame, DataFrame]:
     """The terms of the base year with their ``base_cost``, and those of ``years`` with their ``later_cost``."""
-    year = F.col("policy_year")
     return (
-        terms.where(year == BASE_YEAR).withColumnsRenamed({"id": "base_id", "policyCost": "base_cost"}),
-        terms.where(year.isin(checked_years(years))).withColumnsRenamed({"id": "later_id", "policyCost": "later_cost"}),
+        terms.where(in_years([BASE_YEAR])).withColumnsRenamed({"id": "base_id", "policyCost": "base_cost"}),
+        terms.where(in_years(checked_years(years))).withColumnsRenamed({"id": "later_id", "policyCost": "later_cost"}),
     )

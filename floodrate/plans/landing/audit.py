@@ -50,7 +50,8 @@ def verified_files(entries: DataFrame, files: DataFrame) -> DataFrame:
     """The files whose content matches the checksum of at least one entry, each once."""
     claims = entries.where(F.col("algorithm").isNotNull()).select("filename", "algorithm", "expected").distinct()
     holds = (F.col("filename") == F.col("claimed")) & (F.col("digests")[F.col("algorithm")] == F.col("expected"))
-    return listed_files(claims, files).join(claims.withColumnRenamed("filename", "claimed"), holds, "left_semi").drop("digests")
+    digested = listed_files(claims, files)
+    return digested.join(claims.withColumnRenamed("filename", "claimed"), holds, "left_semi").drop("digests")
 
 
 def file_verdicts(entries: DataFrame, files: DataFrame) -> DataFrame:
@@ -83,4 +84,5 @@ def unlisted_files(entries: DataFrame, files: DataFrame) -> DataFrame:
     names = entries.select("filename").distinct().withColumn("listed", F.lit(True))
     known = pin(inventory(files, ["sha256"]).join(names, "filename", "left"))
     originals = known.where("listed and size_bytes > 0").groupBy("digest").agg(F.min("filename").alias("copy_of"))
-    return lookup(known.where("listed is null"), originals, ["digest"], "left").select("filename", "size_bytes", "copy_of")
+    unlisted = known.where("listed is null")
+    return lookup(unlisted, originals, ["digest"], "left").select("filename", "size_bytes", "copy_of")

@@ -4,23 +4,29 @@ Spark's CSV reader applies one header to all files and does not number lines, so
 own file's header here. Byte order marks and empty lines are ignored, and of a repeated header name the first counts.
 """
 
+import functools
 import io
 from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, DoubleType
 
-from floodrate.functions.fields import is_invalid, spark_type, split_fields
+from floodrate.functions.fields import is_invalid, parse_field, split_fields
 from floodrate.functions.text import BYTE_ORDER_MARK, utf8_text
 from floodrate.operators.columns import computed_once
 from floodrate.operators.latest import latest_per_key
 from floodrate.operators.parallel import task_count
+from floodrate.schemas import POLICIES
 from floodrate.sources.folders import CHUNK_BYTES, read_pieces
 
 EXTRACT_SUFFIX = ".csv"
 DELIVERY_ORDER = ["modified_at", "filename", "line_number"]
 
+# Files are dealt out to tasks in blocks of this many lines, so that one large file is parsed by many.
+BLOCK_LINES = 1_000
+
 # The dictionary describes the columns of one table. It is loaded into the query plan, so its size is checked.
 MAX_DICTIONARY_FIELDS = 2_000
 
@@ -44,7 +50,7 @@ def extracts_among(files: DataFrame) -> DataFrame:
 def schema_drift(extracts: DataFrame, fields: Fields) -> DataFrame:
     """Per distinct header line: its files, and the names that it has beyond the dictionary or lacks."""
     if "content" not in extracts.columns:
-        extracts = read_pieces(extracts, lambda stream: [{"content": _read_head(io.BufferedReader(stream))}], "content binary")
+        extracts = read_pieces(extracts, _head_only, "content binary")
     first_line = F.regexp_extract(utf8_text(F.col("content")), r"\A(?:\r?\n)*+([^\n]*?)\r?(?:\n|\z)", 1)
     headers = extracts.groupBy(first_line.alias("header_line")).agg(
         F.count("*").alias("file_count"), F.min("filename").alias("first_file")
@@ -58,52 +64,58 @@ def schema_drift(extracts: DataFrame, fields: Fields) -> DataFrame:
     )
 
 
-def extract_lines(extracts: DataFrame, fields: Fields, block_bytes: int = CHUNK_BYTES) -> DataFrame:
+def extract_lines(
+    extracts: DataFrame, fields: Fields, piece_bytes: int = CHUNK_BYTES, block_lines: int = BLOCK_LINES
+) -> DataFrame:
     """One row per record line: its file, ``line_number`` (from 1), ``line`` and ``values``, and facts of its header.
 
     ``width`` is the header's number of fields, and ``places`` gives the index of each of ``fields`` in it, or -1.
+    A file in a folder may have any size; it is streamed in pieces of about ``piece_bytes``.
     """
     if "content" in extracts.columns:
-        blocks = extracts.withColumn("lines_skipped", F.lit(0))
+        pieces = extracts.withColumn("lines_skipped", F.lit(0))
     else:
-        # A file in a folder may have any size, so it is streamed in blocks that are shared among the tasks.
-        pieces = read_pieces(extracts, lambda stream: _blocks(stream, block_bytes), "content binary, lines_skipped bigint")
-        blocks = pieces.repartition(task_count(extracts.sparkSession), "filename", "lines_skipped")
+        read = functools.partial(_pieces, piece_bytes=piece_bytes)
+        pieces = read_pieces(extracts, read, "content binary, lines_skipped bigint")
+    blocks = _blocks(pieces, block_lines).repartition(task_count(extracts.sparkSession), "filename", "first_line")
 
-    ended = F.concat(utf8_text(F.col("content")), F.lit("\n"))
     places = F.transform(_texts(fields), lambda name: F.array_position("header", name).cast("int") - 1)
-    split = (
-        blocks.withColumn("lines", F.split(F.replace(ended, F.lit("\r\n"), F.lit("\n")), "\n"))
-        .withColumn("header_line", F.expr("get(array_remove(lines, ''), 0)"))
-        .withColumn("header", split_fields(F.col("header_line")))
-    )
-    header_number = F.array_position("lines", F.col("header_line"))
-    headed = computed_once(split, header_number=header_number, width=F.size("header"), places=places)
-    records = headed.select("*", F.posexplode_outer("lines").alias("index", "line"))
-    numbered = records.where("index >= header_number and line != ''").selectExpr(
-        "filename", "modified_at", "bigint(lines_skipped) + index + 1 AS line_number", "line", "width", "places"
-    )
-    return computed_once(numbered, values=split_fields(F.col("line")))
+    headed = blocks.withColumn("header", split_fields(F.col("header_line")))
+    described = computed_once(headed, width=F.size("header"), places=places)
+    lines = described.select("*", F.posexplode_outer("lines").alias("index", "line")).where("line != ''")
+    numbered = lines.withColumn("line_number", F.col("first_line") + F.col("index"))
+    kept = numbered.select("filename", "modified_at", "line_number", "line", "width", "places")
+    return computed_once(kept, values=split_fields(F.col("line")))
+
+
+def _blocks(pieces: DataFrame, block_lines: int) -> DataFrame:
+    """The ``lines`` after each ``header_line`` in blocks, with the number of each block's ``first_line``."""
+    text = F.concat(utf8_text(F.col("content")), F.lit("\n"))
+    split = pieces.withColumn("all_lines", F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"))
+    headed = split.withColumn("header_line", F.get(F.array_remove("all_lines", ""), 0))
+    header_number = F.array_position("all_lines", F.col("header_line"))
+    starts = F.sequence(header_number + 1, F.size("all_lines").cast("long"), F.lit(block_lines))
+
+    def block(start: Column) -> Column:
+        lines = F.slice("all_lines", start.cast("int"), block_lines)
+        return F.struct((start + F.col("lines_skipped")).alias("first_line"), lines.alias("lines"))
+
+    return headed.select("filename", "modified_at", "header_line", F.inline(F.transform(starts, block)))
 
 
 def typed_records(lines: DataFrame, fields: Fields) -> DataFrame:
-    """``extract_lines`` with a typed column per field. A line to be rejected has a ``reason`` and its ``line`` instead."""
-    faults = _texts(f"{name} is not a valid {kind}" for name, kind in fields.items())
-
-    def misfits(place: Column, kind: Column) -> Column:
-        return (place >= 0) & is_invalid(F.get("values", place), kind)
-
-    first_misfit = F.array_position(F.zip_with("places", _texts(fields.values()), misfits), True)
-    reason = F.when(
-        F.size("values") != F.col("width"), F.format_string("%d fields under a header of %d", F.size("values"), "width")
-    ).otherwise(F.get(faults, first_misfit.cast("int") - 1))
-    values = (
-        F.expr(f"nullif(if(reason is null, get(values, places[{index}]), null), '')").cast(spark_type(kind)).alias(name)
-        for index, (name, kind) in enumerate(fields.items())
-    )
-    return computed_once(lines, reason=reason).select(
-        "filename", "modified_at", "line_number", *values, "reason", F.expr("if(reason is null, null, line) AS line")
-    )
+    """``extract_lines`` with a typed column per field. A line to be rejected also has a ``reason`` and its ``line``."""
+    count, width = F.size("values"), F.col("width")
+    faults = [F.when(count != width, F.format_string("%d fields under a header of %d", count, width))]
+    columns = []
+    for index, (name, kind) in enumerate(fields.items()):
+        text = F.expr(f"get(values, places[{index}])")
+        value = parse_field(text, kind)
+        columns.append(value.alias(name))
+        faults.append(F.when(value.isNull() & (text != ""), f"{name} is not a valid {kind}"))
+    reason = F.get(F.array_compact(F.array(*faults)), 0)
+    records = lines.select("filename", "modified_at", "line_number", *columns, reason.alias("reason"), "line")
+    return records.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
 
 
 def value_findings(lines: DataFrame, fields: Fields) -> DataFrame:
@@ -116,17 +128,42 @@ def value_findings(lines: DataFrame, fields: Fields) -> DataFrame:
     value = F.col("values")[F.col("place")]
     judged = present.withColumn("invalid", is_invalid(value, _texts(fields.values())[F.col("field")]))
     details = {"filename": F.col("filename"), "line_number": F.col("line_number"), "value": value}
-    findings = judged.groupBy("field", *(F.when(F.col("invalid"), part).alias(name) for name, part in details.items())).agg(
+    if_invalid = (F.when(F.col("invalid"), detail).alias(name) for name, detail in details.items())
+    findings = judged.groupBy("field", *if_invalid).agg(
         F.count("*").alias("value_count"), F.count_if(value == "").alias("empty_count")
     )
     return findings.withColumn("field_name", _texts(fields)[F.col("field")]).drop("field")
 
 
+def policy_columns(records: DataFrame, names: Iterable[str]) -> list[Column]:
+    """Policy columns of loaded records in their usual types, but with doubles for decimals. Absent ones are null."""
+    columns = []
+    for name in names:
+        loaded = F.col(name) if name in records.columns else F.lit(None)
+        usual_type = DoubleType() if isinstance(POLICIES[name], DecimalType) else POLICIES[name]
+        columns.append(loaded.try_cast(usual_type).alias(name))
+    return columns
+
+
 def newest_records(records: DataFrame) -> DataFrame:
     """One record per ``id``: that of the most recently modified file, then of the last file name and line."""
     return latest_per_key(records.where(F.col("id").isNotNull()), ["id"], DELIVERY_ORDER)
 
 
+def conflicting_records(records: DataFrame) -> DataFrame:
+    """The ids that were delivered with different values: how often, in which fields, and the file that prevails."""
+    fields = [name for name in records.columns if name not in ("id", *DELIVERY_ORDER)]
+    # Unlike the values themselves, their hashes tell null from everything else.
+    differing = (F.when(F.min(F.xxhash64(name)) != F.max(F.xxhash64(name)), name) for name in fields)
+    named = records.select(*policy_columns(records, ["id"]), *DELIVERY_ORDER, *fields).where(F.col("id").isNotNull())
+    deliveries = named.groupBy("id").agg(
+        F.count("*").alias("delivery_count"),
+        F.array_compact(F.array(*differing)).alias("differing_fields"),
+        F.max_by("filename", F.struct(*DELIVERY_ORDER)).alias("newest_file"),
+    )
+    return deliveries.where(F.size("differing_fields") > 0)
+
+
 def _texts(texts: Iterable[str]) -> Column:
     return F.lit(list(texts)).cast("array<string>")
 
@@ -139,10 +176,14 @@ def _read_head(reader: io.BufferedReader) -> bytes:
     return b"".join(lines)
 
 
-def _blocks(stream: pa.NativeFile, block_bytes: int) -> Iterator[dict]:
-    """Whole lines in blocks that each begin like the file itself, so that any task can read them on their own."""
+def _head_only(stream: pa.NativeFile) -> Iterator[dict]:
+    yield {"content": _read_head(io.BufferedReader(stream))}
+
+
+def _pieces(stream: pa.NativeFile, piece_bytes: int) -> Iterator[dict]:
+    """Whole lines in pieces that each begin like the file itself, so that they can be read on their own."""
     reader = io.BufferedReader(stream)
     head, skipped = _read_head(reader), 0
-    while block := reader.read(block_bytes) + reader.readline():
-        yield {"content": head + block, "lines_skipped": skipped}
-        skipped += block.count(b"\n")
+    while piece := reader.read(piece_bytes) + reader.readline():
+        yield {"content": head + piece, "lines_skipped": skipped}
+        skipped += piece.count(b"\n")

@@ -2,14 +2,12 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType
 
 from floodrate.functions.text import utf8_text
 from floodrate.plans.cohorts import RATING_COLUMNS, rating_cohort
 from floodrate.plans.landing import audit, extracts, sync
 from floodrate.plans.landing.manifests import VALID, expectations, invalid_plans, parse_manifests
 from floodrate.plans.rates.summary import rate_totals, summary_of_totals
-from floodrate.schemas import POLICIES
 from floodrate.sources.folders import list_files, with_content
 from floodrate.sources.paths import is_folder, join_path
 from floodrate.sources.sinks import write_parquet, write_split, write_tables
@@ -104,7 +102,7 @@ def summarize_extracts(manifests: DataFrame, files: DataFrame, dictionary: DataF
     stopped can simply be repeated. Returns the summary as stored.
     """
     accepted = ingest_extracts(manifests, files, dictionary, output_dir)
-    needed = accepted.select(*extracts.DELIVERY_ORDER, *policy_columns(accepted, ["id", *RATING_COLUMNS]))
+    needed = accepted.select(*extracts.DELIVERY_ORDER, *extracts.policy_columns(accepted, ["id", *RATING_COLUMNS]))
     summary = summary_of_totals(rate_totals(rating_cohort(extracts.newest_records(needed))))
     return write_parquet(summary, join_path(output_dir, "tract_summary"))
 
@@ -127,12 +125,6 @@ def validate_values(files: DataFrame, dictionary: DataFrame, output_dir: str) ->
     return dictionary.select("field_name", "field_type").join(counts, "field_name", "left").fillna(0)
 
 
-def policy_columns(records: DataFrame, names: list[str]) -> list[Column]:
-    """Policy columns of loaded records in their usual types, with rates as doubles; null if the dictionary lacks one."""
-    types = {name: DoubleType() if isinstance(POLICIES[name], DecimalType) else POLICIES[name] for name in names}
-    return [(F.col(name) if name in records.columns else F.lit(None)).try_cast(types[name]).alias(name) for name in names]
-
-
 def _outcomes(plans: DataFrame, entries: DataFrame) -> DataFrame:
     first_problem = F.min_by("problem", "entry_index").alias("problem")
     problems = entries.where("problem is not null").groupBy("manifest_id").agg(first_problem)

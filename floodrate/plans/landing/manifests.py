@@ -76,7 +76,11 @@ def _elements(array_text: Column) -> Column:
 
 
 def _is_json(text: Column) -> Column:
-    """Spark stops reading after the first value. The text is exactly one value if a marker can follow it in an array."""
+    """Whether the text is exactly one JSON value.
+
+    Spark ignores whatever follows a first value. So the text is put in an array before a marker that it cannot
+    itself contain, and passes only if the marker comes out as the second element.
+    """
     marker = F.sha2(text, 256)
     elements = _elements(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')))
     return F.get(elements, 1).eqNullSafe(marker)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodrate.functions.rates import RATES
-from floodrate.plans.landing import audit, extracts, jobs
+from floodrate.plans.landing import audit, extracts, jobs, sync
 from floodrate.plans.landing.manifests import conflicts, expectations, parse_manifests, plan_entries
 from floodrate.sources.tables import read_table
 from floodrate.workspace import new_folder
@@ -62,6 +62,12 @@ def unlisted_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.unlisted_files(expectations(parse_manifests(manifests)), files)
 
 
+def check_plans_against_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dead address and outdated checksum of the download plans, where a real run stops at a plan's first."""
+    manifests, mirror = _tables(spark, data_dir, "manifests", "remote_files")
+    return sync.check_mirror(expectations(parse_manifests(manifests)), mirror)
+
+
 def sync_landing_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the download plans against the publisher's mirror, and return what became of each entry."""
     inputs = _tables(spark, data_dir, "manifests", "landed_files", "remote_files")
@@ -84,10 +90,17 @@ def ingest_verified_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the extracts that passed their checksum into a typed table, and return its accepted lines."""
     inputs = _tables(spark, data_dir, "manifests", "landed_files", "policy_dictionary")
     accepted = jobs.ingest_extracts(*inputs, new_folder(spark, "ingest"))
-    return accepted.select("filename", F.col("line_number").cast("int"), *jobs.policy_columns(accepted, EXTRACT_COLUMNS))
+    columns = extracts.policy_columns(accepted, EXTRACT_COLUMNS)
+    return accepted.select("filename", F.col("line_number").cast("int"), *columns)
 
 
 def tract_summary_from_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify the downloads, load their policy records and publish the tract rate summary, which is returned."""
     inputs = _tables(spark, data_dir, "manifests", "landed_files", "policy_dictionary")
     return jobs.summarize_extracts(*inputs, new_folder(spark, "extract-summary"))
+
+
+def conflicting_extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that verified extracts disagree about, of which a summary silently takes the newest."""
+    inputs = _tables(spark, data_dir, "manifests", "landed_files", "policy_dictionary")
+    return extracts.conflicting_records(jobs.ingest_extracts(*inputs, new_folder(spark, "ingest")))

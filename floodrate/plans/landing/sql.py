@@ -26,7 +26,8 @@ SELECT manifest_id,
     bad_entry_index
 FROM manifests LEFT JOIN faults USING (manifest_id)"""
 
-MANIFEST_ENTRIES = f"SELECT * EXCLUDE (fault) FROM ({_ENTRIES}) QUALIFY count(fault) OVER (PARTITION BY manifest_id) = 0"
+MANIFEST_ENTRIES = f"""
+SELECT * EXCLUDE (fault) FROM ({_ENTRIES}) QUALIFY count(fault) OVER (PARTITION BY manifest_id) = 0"""
 
 CONFLICTS = f"""
 WITH entries AS ({MANIFEST_ENTRIES}),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from floodrate.functions.digests import digest_chunks
 from floodrate.operators.joins import lookup, salted_lookup
-from floodrate.plans.landing.audit import listed_files
+from floodrate.plans.landing.audit import audit_entries, listed_files
 from floodrate.sources.folders import Folder, with_digests, with_sizes
 from floodrate.sources.paths import qualified
 from floodrate.workspace import pin
@@ -27,8 +27,17 @@ COPY_CHECK = "sha256"
 COPIES_PER_TASK = 1_000
 
 _FILE = ["manifest_id", "filename"]
+_ENTRY = [*_FILE, "entry_index", "url", "expected", "algorithm"]
 # Errors that come from the name that a plan gives a file. Others are faults of the storage and fail the task.
-_NAME_ERRORS = {errno.EEXIST, errno.EINVAL, errno.EISDIR, errno.EBUSY, errno.ENAMETOOLONG, errno.ENOTDIR, errno.ENOTEMPTY}
+_NAME_ERRORS = {
+    errno.EBUSY,
+    errno.EEXIST,
+    errno.EINVAL,
+    errno.EISDIR,
+    errno.ENAMETOOLONG,
+    errno.ENOTDIR,
+    errno.ENOTEMPTY,
+}
 
 
 def own_path() -> Column:
@@ -36,27 +45,31 @@ def own_path() -> Column:
     return F.concat_ws("/", *_FILE)
 
 
-def plan_downloads(entries: DataFrame, files: DataFrame, mirror: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def check_mirror(entries: DataFrame, mirror: DataFrame) -> DataFrame:
+    """Per entry, how what the mirror serves compares with its checksum, in the terms of ``audit.audit_entries``."""
+    served = _available(mirror).withColumnRenamed("url", "filename")
+    audited = audit_entries(entries.withColumn("filename", F.col("url")), served)
+    return audited.withColumnRenamed("filename", "url").drop("present", "needs_download")
+
+
+def plan_downloads(
+    entries: DataFrame, files: DataFrame, mirror: DataFrame, earlier: DataFrame | None = None
+) -> DataFrame:
     """Each entry's ``status`` and ``bytes_written``, with the ``fetched`` digests of what it downloads.
 
     Every plan starts from the landed ``files``, overlaid with its own downloads in the file set ``earlier``.
     """
-    entries = pin(_with_held_digests(entries, files, earlier))
-    same_file = Window.partitionBy(*_FILE)
-    requests = entries.select(
-        "url",
-        F.bool_and(_is_cached(F.col("held"), F.struct("expected", "algorithm"))).over(same_file).alias("settled"),
-        F.array_append(F.collect_set("algorithm").over(same_file), COPY_CHECK).alias("algorithms"),
-    )
-    wanted = requests.where("not settled").select("url", F.explode("algorithms").alias("algorithm")).groupBy("url")
-    served = with_digests(with_sizes(_available(mirror)).join(wanted.agg(F.collect_set("algorithm").alias("algorithms")), "url"))
-    offered = lookup(entries, served.select("url", "size_bytes", F.col("digests").alias("fetched")), ["url"], "left")
-
-    status = F.col("status")
-    first_failure = F.min(F.when(status.isin(*FAILURES), F.col("entry_index"))).over(Window.partitionBy("manifest_id"))
-    stopped = _replay(offered).withColumn("status", F.when(F.col("entry_index") > first_failure, "skipped").otherwise(status))
-    written = F.when(status.isin(*FETCHES), F.col("size_bytes")).otherwise(0)
-    return stopped.withColumn("bytes_written", written).drop("size_bytes")
+    same_file, held, expected = Window.partitionBy(*_FILE), F.col("held"), F.col("expected")
+    satisfied = held.isNotNull() & (expected.isNull() | held[F.col("algorithm")].eqNullSafe(expected))
+    facts_of_file = {
+        "settled": F.bool_and(satisfied).over(same_file),
+        "algorithms": F.array_append(F.collect_set("algorithm").over(same_file), COPY_CHECK),
+    }
+    entries = pin(_with_held_digests(entries, files, earlier).withColumns(facts_of_file))
+    # A file that satisfies all of a plan's entries for it is never fetched, so their order does not matter.
+    settled = entries.where("settled").select(*_ENTRY, F.lit("cached").alias("status"))
+    unsettled = _with_status(_with_fetched_digests(entries.where("not settled"), mirror))
+    return _stop_at_first_failure(unsettled.unionByName(settled, allowMissingColumns=True))
 
 
 def copy_downloads(planned: DataFrame, mirror: DataFrame, downloads_dir: str) -> DataFrame:
@@ -89,35 +102,54 @@ def _with_held_digests(entries: DataFrame, files: DataFrame, earlier: DataFrame
     started = lookup(entries, landed, ["filename"], "left")
     if earlier is None:
         return started
-    own = listed_files(entries.withColumn("filename", own_path()), earlier).select(F.col("filename").alias("path"), "digests")
+    own = listed_files(entries.withColumn("filename", own_path()), earlier).selectExpr("filename AS path", "digests")
     resumed = started.withColumn("path", own_path()).join(own, "path", "left")
     return resumed.withColumn("held", F.coalesce("digests", "held")).drop("path", "digests")
 
 
-def _is_cached(held: Column, entry: Column) -> Column:
-    return held.isNotNull() & (entry["expected"].isNull() | held[entry["algorithm"]].eqNullSafe(entry["expected"]))
+def _with_fetched_digests(entries: DataFrame, mirror: DataFrame) -> DataFrame:
+    """Add the size and digests of what the mirror serves for each entry. Each served file is digested once."""
+    requests = entries.select("url", F.explode("algorithms").alias("algorithm"))
+    wanted = requests.groupBy("url").agg(F.collect_set("algorithm").alias("algorithms"))
+    served = with_digests(with_sizes(_available(mirror)).join(wanted, "url"))
+    offers = served.select("url", "size_bytes", F.col("digests").alias("fetched"))
+    return lookup(entries.select(*_ENTRY, "held"), offers, ["url"], "left")
 
 
-def _replay(offered: DataFrame) -> DataFrame:
-    """Walk through a plan's entries for one file, each seeing the digests of what the one before it left there."""
-    fields = ["entry_index", "url", "expected", "algorithm", "size_bytes", "fetched"]
+def _with_status(offered: DataFrame) -> DataFrame:
+    """Stream through a plan's entries for each file, every one seeing what the one before it left there."""
 
-    def advance(state: Column, entry: Column) -> Column:
-        cached, fetched = _is_cached(state["held"], entry), entry["fetched"]
-        status = (
-            F.when(cached, "cached")
-            .when(fetched.isNull(), "fetch_failed")
-            .when(fetched[entry["algorithm"]] != entry["expected"], "mismatch")
-            .otherwise("downloaded")
-        )
-        held = F.when(cached, state["held"]).otherwise(fetched)
-        return F.struct(held.alias("held"), F.array_append(state["statuses"], status).alias("statuses"))
-
-    in_order = F.array_sort(F.collect_list(F.struct(*fields)), lambda a, b: a["entry_index"] - b["entry_index"])
-    chains = offered.groupBy(*_FILE).agg(F.first("held").alias("held"), in_order.alias("entry"))
-    start = F.struct("held", F.array().cast("array<string>").alias("statuses"))
-    walked = chains.withColumn("status", F.aggregate("entry", start, advance)["statuses"])
-    return walked.select(*_FILE, F.inline(F.arrays_zip("entry", "status"))).select(*_FILE, "entry.*", "status")
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file, held = None, None
+        for batch in batches:
+            statuses = []
+            for entry in batch.to_pylist():
+                if file != (entry["manifest_id"], entry["filename"]):
+                    file, held = (entry["manifest_id"], entry["filename"]), entry["held"]
+                statuses.append(_status(entry, held))
+                if statuses[-1] in FETCHES:
+                    held = entry["fetched"]
+            yield batch.append_column("status", pa.array(statuses, pa.string()))
+
+    in_order = offered.repartition(*_FILE).sortWithinPartitions(*_FILE, "entry_index")
+    return in_order.mapInArrow(walk, offered.withColumn("status", F.lit("")).schema).drop("held")
+
+
+def _status(entry: dict, held: list[tuple[str, str]] | None) -> str:
+    claim = (entry["algorithm"], entry["expected"])
+    if held is not None and (entry["expected"] is None or claim in held):
+        return "cached"
+    if entry["fetched"] is None:
+        return "fetch_failed"
+    return "mismatch" if entry["algorithm"] and claim not in entry["fetched"] else "downloaded"
+
+
+def _stop_at_first_failure(entries: DataFrame) -> DataFrame:
+    status, index = F.col("status"), F.col("entry_index")
+    first_failure = F.min(F.when(status.isin(*FAILURES), index)).over(Window.partitionBy("manifest_id"))
+    stopped = entries.withColumn("status", F.when(index > first_failure, "skipped").otherwise(status))
+    written = F.when(status.isin(*FETCHES), F.col("size_bytes")).otherwise(0)
+    return stopped.withColumn("bytes_written", written).drop("size_bytes")
 
 
 def _write_checked(folder: Folder, copy: dict) -> str | None:

@@ -51,16 +51,10 @@ def _zone_sums(cells: DataFrame, value: str) -> DataFrame:
 
 
 def _solve_directly(cells: DataFrame, zones: list[str]) -> DataFrame:
+    """Add each cell's zone ``effect``. Two zones are linked by the tracts in which both occur."""
     index = (F.array_position(F.lit(zones).cast("array<string>"), F.col(ZONE)) - 1).cast("int")
-    tracts = cells.groupBy("censusTract").agg(
-        F.collect_list(F.struct(index.alias("zone"), "size", "level")).alias("cells"), F.sum("size").alias("policies")
-    )
-    meetings = tracts.selectExpr("*", "explode(cells) AS a").selectExpr("*", "explode(cells) AS b")
-    weight = F.expr("a.size / policies * b.size")
-    links = meetings.where("a.zone != b.zone").groupBy("a.zone", "b.zone").agg(F.sum(weight), F.sum(weight * F.expr("a.level - b.level")))
-
     gram, moments = np.zeros((len(zones), len(zones))), np.zeros(len(zones))
-    for zone, other, strength, difference in sorted(links.collect()):
+    for zone, other, strength, difference in sorted(_zone_links(cells.withColumn("zone", index)).collect()):
         gram[zone, zone] += strength
         gram[zone, other] -= strength
         moments[zone] += difference
@@ -68,22 +62,39 @@ def _solve_directly(cells: DataFrame, zones: list[str]) -> DataFrame:
     return cells.withColumn("effect", F.get(F.lit(effects.tolist()).cast("array<double>"), index))
 
 
+def _zone_links(cells: DataFrame) -> DataFrame:
+    """One row for any two linked zones. A tract has one cell per zone, so ``MAX_DIRECT_ZONES`` bounds its list."""
+    tracts = cells.groupBy("censusTract").agg(
+        F.collect_list(F.struct("zone", "size", "level")).alias("cells"), F.sum("size").alias("policies")
+    )
+    strength = F.col("a.size") / F.col("policies") * F.col("b.size")
+    return (
+        tracts.withColumn("a", F.explode("cells"))
+        .withColumn("b", F.explode("cells"))
+        .where("a.zone != b.zone")
+        .groupBy("a.zone", "b.zone")
+        .agg(F.sum(strength), F.sum(strength * (F.col("a.level") - F.col("b.level"))))
+    )
+
+
 def _solve_iteratively(cells: DataFrame) -> DataFrame:
-    """Conjugate gradients with one row of state per zone, scaled by the zones' sizes."""
-    scaled = F.col("residual") / F.col("policies")
+    """Add each cell's zone ``effect`` by conjugate gradients, with one row of state per zone."""
+    residual, direction, response = F.col("residual"), F.col("direction"), F.col("total")
+    scaled = residual / F.col("policies")
 
     def summed(rows: DataFrame, term: Column) -> float:
         return rows.agg(F.sum(term)).first()[0]
 
     start = _zone_sums(cells, "level").withColumnRenamed("total", "residual")
     state = pin(start.withColumns({"effect": F.lit(0.0), "direction": scaled}))
-    misfit, small_enough = summed(state, scaled * F.col("residual")), TOLERANCE**2 * summed(state, F.col("policies"))
+    misfit = summed(state, scaled * residual)
+    small_enough = TOLERANCE**2 * summed(state, F.col("policies"))
     while misfit > small_enough:
-        response = _zone_sums(lookup(cells, state.select(ZONE, "direction"), [ZONE]), "direction")
-        state = pin(state.join(response.drop("policies"), ZONE))
-        step = misfit / summed(state, F.col("direction") * F.col("total"))
-        moved = {"effect": F.col("effect") + step * F.col("direction"), "residual": F.col("residual") - step * F.col("total")}
+        responses = _zone_sums(lookup(cells, state.select(ZONE, "direction"), [ZONE]), "direction")
+        state = pin(state.join(responses.drop("policies"), ZONE))
+        step = misfit / summed(state, direction * response)
+        moved = {"effect": F.col("effect") + step * direction, "residual": residual - step * response}
         state = state.withColumns(moved).drop("total")
-        misfit_before, misfit = misfit, summed(state, scaled * F.col("residual"))
-        state = state.withColumn("direction", scaled + misfit / misfit_before * F.col("direction"))
+        misfit_before, misfit = misfit, summed(state, scaled * residual)
+        state = state.withColumn("direction", scaled + misfit / misfit_before * direction)
     return lookup(cells, state.select(ZONE, "effect"), [ZONE])

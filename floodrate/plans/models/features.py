@@ -1,14 +1,21 @@
-"""Numeric features of a policy term. None is ever null, so unknown and unseen values need no special care later."""
+"""What the models know about a policy term.
 
+A *trait* is a coarse fact with few possible values, or null if unknown. Terms with the same traits are alike to a
+model, so it can be fitted to their counts instead of the terms. *Features* are the traits as numbers without nulls.
+"""
+
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from floodrate.functions.geography import flood_zone_type
 from floodrate.plans.cohorts import SUBSIDIZED
 
 # The simplified flood zones in official use. Any other code falls in the models' common baseline.
 MAPPED_ZONES = ("A", "A99", "AE", "AH", "AO", "AR", "B", "C", "D", "V", "VE", "X")
+ZONE = "zone"
 
 # elevationDifference of a building that was never measured, and the height beyond which it makes no difference.
 NOT_MEASURED = 9999
@@ -17,30 +24,39 @@ MAX_FEET = 10
 # Homes built before flood maps came into force were not built to withstand floods.
 FLOOD_MAPS_IN_FORCE = date(1975, 1, 1)
 
-
-def flag(condition: Column) -> Column:
-    """1 where the condition holds, else 0."""
-    return condition.eqNullSafe(True).cast("double")
+# Logarithms are rounded to an eighth, so amounts within about 13% of each other share a trait.
+STEPS_PER_LOG = 8
 
 
-def with_gap_flag(value: Column) -> list[Column]:
-    """The value with 0 for null, and a flag that lets a model learn what null stands for."""
-    return [F.zeroifnull(value.cast("double")), flag(value.isNull())]
+def coarse_log(amount: Column | str) -> Column:
+    """The rounded logarithm of an amount; null unless it is above 0."""
+    return F.rint(F.log(amount) * STEPS_PER_LOG) / STEPS_PER_LOG
 
 
-def zone_features() -> list[Column]:
-    """A flag for each mapped zone, from ``FloodZoneType``."""
-    zone = F.upper(F.trim("FloodZoneType"))
-    return [flag(zone == name) for name in MAPPED_ZONES]
+def rating_traits() -> dict[str, Column]:
+    """The term's place among the ``MAPPED_ZONES``, and whether its rate is subsidized."""
+    zone = flood_zone_type(F.upper(F.trim("ratedFloodZone")))
+    return {
+        ZONE: F.array_position(F.lit(list(MAPPED_ZONES)), zone),
+        "subsidized": F.col("subsidizedRateType") == SUBSIDIZED,
+    }
 
 
-def building_features() -> list[Column]:
-    """The building's exposure to floods: its zone, elevation and age, and whether its rate is subsidized."""
+def building_traits() -> dict[str, Column]:
+    """The building's exposure to floods: its elevation, and whether it is older than the flood maps."""
     feet = F.col("elevationDifference")
-    elevation = F.when(feet != NOT_MEASURED, F.least(F.greatest(feet, F.lit(-MAX_FEET)), F.lit(MAX_FEET)))
-    return [
-        *zone_features(),
-        *with_gap_flag(elevation),
-        *with_gap_flag(F.col("originalConstructionDate") < FLOOD_MAPS_IN_FORCE),
-        flag(F.col("subsidizedRateType") == SUBSIDIZED),
-    ]
+    return {
+        "elevation": F.when(feet != NOT_MEASURED, F.least(F.greatest(feet, F.lit(-MAX_FEET)), F.lit(MAX_FEET))),
+        "predates_maps": F.col("originalConstructionDate") < FLOOD_MAPS_IN_FORCE,
+    }
+
+
+def features_of(traits: Iterable[str]) -> list[Column]:
+    """A flag for each zone. Any other trait gives its value with 0 for null, and a flag that tells null from 0."""
+    features = []
+    for name in traits:
+        if name == ZONE:
+            features += [F.col(name).eqNullSafe(place + 1) for place in range(len(MAPPED_ZONES))]
+        else:
+            features += [F.zeroifnull(F.col(name).cast("double")), F.isnull(name)]
+    return [feature.cast("double") for feature in features]

@@ -9,8 +9,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floodrate.operators.joins import lookup
+from floodrate.operators.joins import broadcast_if_small
 from floodrate.operators.ranking import magnitude_slice, with_ranks
+from floodrate.plans.models.features import features_of
+from floodrate.workspace import pin
 
 # A slight penalty keeps a fit unique when a feature is constant or rare.
 RIDGE = 1e-3
@@ -28,33 +30,35 @@ _LOG_LIMIT = math.log(1e15)
 
 
 def predict_amount(
-    rows: DataFrame, is_training: Column, amount: str, features: Sequence[Column], place: str = "censusTract"
+    rows: DataFrame, is_training: Column, amount: str, traits: Sequence[str], place: str = "censusTract"
 ) -> DataFrame:
     """Add a positive ``prediction`` of ``amount``, learned from the training rows in which it is above 0.
 
-    The logarithm of the amount is fitted to the features, and each value of the ``place`` column then gets an effect.
+    The logarithm of the amount is fitted to the ``traits``, and each value of the ``place`` column then gets an effect.
     """
-    described = rows.withColumn("_features", F.array(*features))
-    training = described.where(is_training & (F.col(amount) > 0)).withColumn("label", F.log(amount))
-    score = F.lit(0.0) if training.isEmpty() else _score(LinearRegression(solver="normal", regParam=RIDGE), training)
-
-    residual = _clamped(F.col("label") - score, RESIDUAL_LIMIT).cast(f"decimal({DECIMALS + 12}, {DECIMALS})")
-    effect = F.sum(residual).cast("double") / (F.count("*") + PRIOR_ROWS)
-    placed = lookup(described, training.groupBy(place).agg(effect.alias("_effect")), [place], "left")
+    training, label = rows.where(is_training & (F.col(amount) > 0)), F.log(amount)
+    # A fit to the mean of each kind of row, weighted by its count, has the same solution as a fit to the rows.
+    kinds = pin(training.groupBy(*traits).agg(F.avg(label).alias("label"), F.count("*").alias("count")))
+    score = F.lit(0.0) if kinds.isEmpty() else _score(LinearRegression(solver="normal"), kinds, traits)
+
+    # Residuals are summed as whole numbers, whose sum does not depend on their order.
+    residual = F.rint(_clamped(label - score, RESIDUAL_LIMIT) * 10**DECIMALS).cast("long")
+    effect = F.sum(residual) / 10**DECIMALS / (F.count("*") + PRIOR_ROWS)
+    effects = broadcast_if_small(training.groupBy(place).agg(effect.alias("_effect")))
     prediction = F.exp(_clamped(score + F.zeroifnull("_effect"), _LOG_LIMIT))
-    return placed.select(*rows.columns, prediction.alias("prediction"))
+    return rows.join(effects, place, "left").select(*rows.columns, prediction.alias("prediction"))
 
 
-def predict_probability(rows: DataFrame, is_training: Column, outcome: str, features: Sequence[Column]) -> DataFrame:
+def predict_probability(rows: DataFrame, is_training: Column, outcome: str, traits: Sequence[str]) -> DataFrame:
     """Add a ``prediction`` of the chance that ``outcome`` is true, by logistic regression on the training rows."""
-    described = rows.withColumn("_features", F.array(*features))
-    training = described.where(is_training).withColumn("label", F.col(outcome).cast("double"))
-    size, hits = training.agg(F.count("*"), F.count_if(outcome)).first()
+    label = F.col(outcome).cast("int").alias("label")
+    kinds = pin(rows.where(is_training).groupBy(*traits, label).count())
+    size, hits = kinds.selectExpr("zeroifnull(sum(count))", "zeroifnull(sum(count * label))").first()
     if 0 < hits < size:
-        chance = 1 / (1 + F.exp(-_score(LogisticRegression(regParam=RIDGE), training)))
+        chance = 1 / (1 + F.exp(-_score(LogisticRegression(), kinds, traits)))
     else:
         chance = F.lit((hits + 1) / (size + 2))
-    return described.select(*rows.columns, chance.alias("prediction"))
+    return rows.withColumn("prediction", chance)
 
 
 def area_under_roc(rows: DataFrame, outcome: str, score: str) -> DataFrame:
@@ -69,10 +73,14 @@ def area_under_roc(rows: DataFrame, outcome: str, score: str) -> DataFrame:
     )
 
 
-def _score(estimator: LinearRegression | LogisticRegression, training: DataFrame) -> Column:
-    model = estimator.fit(training.select("label", array_to_vector(F.col("_features")).alias("features")))
-    terms = (f"_features[{index}] * {weight:.{DECIMALS}f}d" for index, weight in enumerate(model.coefficients.toArray()))
-    return F.expr(" + ".join([f"{model.intercept:.{DECIMALS}f}d", *terms]))
+def _score(estimator: LinearRegression | LogisticRegression, kinds: DataFrame, traits: Sequence[str]) -> Column:
+    """Fit the ``label`` of ``kinds``, each weighing its ``count``, and return the fit as an expression of traits."""
+    features = features_of(traits)
+    examples = kinds.select("label", "count", array_to_vector(F.array(*features)).alias("features"))
+    model = estimator.setRegParam(RIDGE).setWeightCol("count").fit(examples)
+    weights = model.coefficients.toArray().round(DECIMALS).tolist()
+    terms = (feature * weight for feature, weight in zip(features, weights))
+    return sum(terms, F.lit(round(model.intercept, DECIMALS)))
 
 
 def _clamped(value: Column, limit: float) -> Column:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodrate.functions.dates import POLICY_YEAR_DAYS, days_since_anchor
@@ -10,8 +10,8 @@ from floodrate.functions.geography import is_tract_code
 from floodrate.functions.rates import mean_of, uses_new_method
 from floodrate.operators.joins import lookup
 from floodrate.operators.ranking import percentiles
-from floodrate.plans.cohorts import SUBSIDIZED, has_text, has_values, is_single_family, with_zone_type
-from floodrate.plans.models.features import building_features, flag, with_gap_flag, zone_features
+from floodrate.plans.cohorts import has_text, has_values, is_single_family
+from floodrate.plans.models.features import building_traits, coarse_log, rating_traits
 from floodrate.plans.models.fitting import predict_amount, predict_probability
 from floodrate.workspace import pin
 
@@ -22,23 +22,26 @@ RATE_TEST_YEAR = 2022
 # A rise on the term before of more than this factor makes holders think again.
 SHARP_RISE = 1.15
 
-_HOME = ["censusTract", "originalNBDate"]
+_HOME = ["originalNBDate", "censusTract"]
 
 
 def predict_costs(policies: DataFrame, holdout_start: date = HOLDOUT_START) -> DataFrame:
     """The ``predicted_cost`` of new-method single-family terms from ``holdout_start`` on, learned from earlier ones."""
     effective = F.col("policyEffectiveDate")
     years = days_since_anchor(effective) / POLICY_YEAR_DAYS
-    features = [
-        *building_features(),
-        *with_gap_flag(F.log("totalBuildingInsuranceCoverage")),
-        *with_gap_flag(F.log("totalContentsInsuranceCoverage")),
-        flag(F.col("primaryResidenceIndicator")),
-        flag(days_since_anchor(F.col("originalNBDate")) > 0),
-        F.log1p(F.greatest(years, F.lit(0.0))),
-    ]
-    predicted = predict_amount(_priced_by_new_method(policies), effective < holdout_start, "policyCost", features)
-    return predicted.where(effective >= holdout_start).select("id", "policyCost", F.col("prediction").alias("predicted_cost"))
+    traits = {
+        **rating_traits(),
+        **building_traits(),
+        "building_cover": coarse_log("totalBuildingInsuranceCoverage"),
+        "contents_cover": coarse_log("totalContentsInsuranceCoverage"),
+        "main_home": F.col("primaryResidenceIndicator"),
+        "sold_recently": days_since_anchor(F.col("originalNBDate")) > 0,
+        "time": coarse_log(1 + F.greatest(years, F.lit(0.0))),
+    }
+    described = _priced_by_new_method(policies).withColumns(traits)
+    predicted = predict_amount(described, effective < holdout_start, "policyCost", list(traits))
+    held_out = predicted.where(effective >= holdout_start)
+    return held_out.select("id", "policyCost", F.col("prediction").alias("predicted_cost"))
 
 
 def cost_errors(policies: DataFrame, predictions: DataFrame, holdout_start: date = HOLDOUT_START) -> DataFrame:
@@ -55,7 +58,7 @@ def cost_errors(policies: DataFrame, predictions: DataFrame, holdout_start: date
 
 def _priced_by_new_method(policies: DataFrame) -> DataFrame:
     priced = uses_new_method() & is_single_family() & has_values("policyEffectiveDate") & (F.col("policyCost") > 0)
-    return with_zone_type(policies.where(priced))
+    return policies.where(priced)
 
 
 def predict_lapses(
@@ -66,36 +69,48 @@ def predict_lapses(
     A term lapses unless another record of its tract and inception date starts on the day it ends. The model sees
     only terms that began and ended before the held-out year, and describes a term by itself and its predecessors.
     """
-    starts, ends, cost = F.col("policyEffectiveDate"), F.col("policyTerminationDate"), F.col("policyCost")
+    starts, ends = F.col("policyEffectiveDate"), F.col("policyTerminationDate")
     dated = policies.where(has_text("censusTract") & has_values("originalNBDate", "policyEffectiveDate"))
-    successors = dated.groupBy(*_HOME, starts.alias("policyTerminationDate")).agg(F.count("*").alias("successors"))
-    predecessors = dated.where((starts < ends) & (cost > 0)).groupBy(*_HOME, ends.alias("policyEffectiveDate")).agg(
-        F.count("*").alias("predecessors"), mean_of(F.sum(cost), F.count("*")).alias("cost_before")
-    )
-    terms = with_zone_type(dated.where(is_single_family() & (ends < holdout_end)))
-    terms = lookup(terms, successors, [*_HOME, "policyTerminationDate"], "left")
-    terms = lookup(terms, predecessors, [*_HOME, "policyEffectiveDate"], "left")
+    terms = _with_adjacent_terms(dated.where(is_single_family() & (ends < holdout_end)), dated)
 
-    years_held = F.year(starts) - F.year("originalNBDate")
-    features = [
-        *zone_features(),
-        flag(F.col("primaryResidenceIndicator")),
-        flag(F.col("subsidizedRateType") == SUBSIDIZED),
-        *with_gap_flag(F.log(cost)),
-        flag(cost > F.col("cost_before") * SHARP_RISE),
-        *(flag(condition) for condition in (years_held < 0, years_held == 0, years_held == 1)),
-        *(flag(F.col("predecessors") >= count) for count in (1, 2, 3, 5)),
-        flag(F.add_months(starts, 12) == ends),
-        flag(F.dayofmonth(starts) == F.dayofmonth("originalNBDate")),
-        flag(is_tract_code(F.col("censusTract"))),
-    ]
+    # A term that ends on its first day would otherwise count as its own successor.
     lapsed = F.zeroifnull("successors") <= (starts == ends).cast("int")
-    examples = pin(terms.select("id", starts, ends, lapsed.alias("lapsed"), F.array(*features).alias("traits")))
-    traits = [F.col("traits")[index] for index in range(len(features))]
-    predicted = predict_probability(examples, F.greatest(starts, ends) < holdout_start, "lapsed", traits)
+    traits = _lapse_traits()
+    examples = pin(terms.withColumns(traits).select("id", starts, ends, lapsed.alias("lapsed"), *traits))
+    predicted = predict_probability(examples, F.greatest(starts, ends) < holdout_start, "lapsed", list(traits))
     return predicted.where(ends >= holdout_start).select("id", "lapsed", F.col("prediction").alias("lapse_probability"))
 
 
+def _with_adjacent_terms(terms: DataFrame, others: DataFrame) -> DataFrame:
+    """Count the ``successors`` and ``predecessors`` of each term among ``others``, with the mean ``cost_before``."""
+    starts, ends, cost = "policyEffectiveDate", "policyTerminationDate", F.col("policyCost")
+    successors = others.groupBy(*_HOME, F.col(starts).alias(ends)).agg(F.count("*").alias("successors"))
+    predecessors = (
+        others.where((F.col(starts) < F.col(ends)) & (cost > 0))
+        .groupBy(*_HOME, F.col(ends).alias(starts))
+        .agg(F.count("*").alias("predecessors"), mean_of(F.sum(cost), F.count("*")).alias("cost_before"))
+    )
+    return lookup(lookup(terms, successors, [*_HOME, ends], "left"), predecessors, [*_HOME, starts], "left")
+
+
+def _lapse_traits() -> dict[str, Column]:
+    starts, cost = F.col("policyEffectiveDate"), F.col("policyCost")
+    years_held = F.year(starts) - F.year("originalNBDate")
+    return {
+        **rating_traits(),
+        "main_home": F.col("primaryResidenceIndicator"),
+        "cost_level": coarse_log(cost),
+        "sharp_rise": cost > F.col("cost_before") * SHARP_RISE,
+        "before_inception": years_held < 0,
+        "first_year": years_held == 0,
+        "second_year": years_held == 1,
+        "shared_key": F.least(F.zeroifnull("predecessors"), F.lit(5)),
+        "whole_year": F.add_months(starts, 12) == F.col("policyTerminationDate"),
+        "on_anniversary": F.dayofmonth(starts) == F.dayofmonth("originalNBDate"),
+        "sound_tract": is_tract_code(F.col("censusTract")),
+    }
+
+
 def impute_building_rates(cohort: DataFrame, test_year: int = RATE_TEST_YEAR) -> DataFrame:
     """The rating cohort's building rates with the missing ones estimated from zone, elevation, age and tract.
 
@@ -103,8 +118,9 @@ def impute_building_rates(cohort: DataFrame, test_year: int = RATE_TEST_YEAR) ->
     """
     observed = F.col("basicBuildingRate").cast("double")
     role = F.when(observed.isNull(), "missing").when(F.col("Year") == test_year, "test").otherwise("train")
-    rows = cohort.withColumns({"role": role, "observed_rate": observed})
-    return predict_amount(rows, F.col("role") == "train", "observed_rate", building_features()).select(
+    traits = rating_traits() | building_traits()
+    rows = cohort.withColumns({"role": role, "observed_rate": observed} | traits)
+    return predict_amount(rows, F.col("role") == "train", "observed_rate", list(traits)).select(
         "id",
         "role",
         "observed_rate",

@@ -36,7 +36,8 @@ def version_changes(pages: DataFrame) -> DataFrame:
         F.regexp_extract("source", _VERSIONED_SOURCE, 2).cast("int").alias("version"),
         F.filter(_definitions(), lambda definition: definition["field_name"].isNotNull()).alias("fields"),
     )
-    lined_up = with_neighbours(pin(versions).where("size(fields) > 0"), ["dataset"], ["version"], F.struct("version", "fields"))
+    defining = pin(versions).where("size(fields) > 0")
+    lined_up = with_neighbours(defining, ["dataset"], ["version"], F.struct("version", "fields"))
     mentions = lined_up.where("previous is not null").select(
         "dataset",
         "version",

@@ -98,7 +98,8 @@ def write_layout_tables(tables: DataFrame, output_dir: str) -> DataFrame:
         all_pages = (page for batch in batches for page in batch.to_pylist())
         for name, pages in itertools.groupby(all_pages, key=lambda page: page["layout"]):
             first = next(pages)
-            with folder.create(f"{name}/{part}") as stream, pq.ParquetWriter(stream, _combined([first]).schema) as writer:
+            schema = _combined([first]).schema
+            with folder.create(f"{name}/{part}") as stream, pq.ParquetWriter(stream, schema) as writer:
                 for some in itertools.batched(itertools.chain([first], pages), _PAGES_PER_BATCH):
                     writer.write_table(_combined(some))
                     yield pa.RecordBatch.from_pylist(some, arrow_described)

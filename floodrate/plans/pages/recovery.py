@@ -16,23 +16,33 @@ def recovered_rows(pages: DataFrame) -> DataFrame:
     frames. Blank rows, spacer columns and repeats of the header are then dropped, and a header written in plain cells
     is recognised. Sound pages come through with no repairs.
     """
-    filled = "aggregate(concat(t.header, t.data), 0, (n, r) -> n + size(array_remove(array_distinct(r), '')))"
-    fullest = f"array_min(transform(tables, (t, i) -> struct(-{filled}, t.depth, i AS i))).i"
-    tables = (
-        parse_pages(pages, lenient=True)
-        .where("size(tables) > 0")
-        .withColumn("choice", F.expr(fullest))
-        .selectExpr("source", "array_position(tables.depth, 0) - 1 != choice AS passed_over", "inline(array(tables[choice]))")
-    )
-    tables = _repair(tables, "layout_tables", F.col("passed_over"))
+    tables = _fullest_tables(parse_pages(pages, lenient=True))
     for step in (_drop_blank_rows, _drop_spacer_columns, _promote_header, _drop_repeated_headers):
         tables = step(tables)
-
-    named = with_headers(tables.withColumn("width", F.expr("size(concat(header, data)[0])")))
-    rows = named.select("*", F.posexplode(F.transform("data", lambda row: F.transform(row, clean_text))).alias("row_index", "values"))
+    named = with_headers(tables.withColumn("width", F.size(_all_rows()[0])))
+    cleaned = F.transform("data", lambda row: F.transform(row, clean_text))
+    rows = named.select("*", F.posexplode(cleaned).alias("row_index", "values"))
     return rows.select("source", "row_index", "headers", "values", "repairs")
 
 
+def _fullest_tables(parsed: DataFrame) -> DataFrame:
+    """Each page's table with the most different texts in its rows. Ties go to the outermost, then the first."""
+
+    def demerits(table: Column, index: Column) -> Column:
+        rows = F.concat(table["header"], table["data"])
+        filled = F.aggregate(rows, F.lit(0), lambda total, row: total + F.size(F.array_except(row, F.lit([""]))))
+        return F.struct(-filled, table["depth"], index.alias("index"))
+
+    chosen = parsed.where("size(tables) > 0").withColumn("choice", F.array_min(F.transform("tables", demerits)))
+    index, usual_index = F.col("choice.index"), F.array_position("tables.depth", 0) - 1
+    tables = chosen.select("source", (index != usual_index).alias("unusual"), F.inline(F.slice("tables", index + 1, 1)))
+    return _repair(tables, "layout_tables", F.col("unusual"))
+
+
+def _all_rows() -> Column:
+    return F.concat("header", "data")
+
+
 def _repair(tables: DataFrame, name: str, needed: Column, **mended: Column) -> DataFrame:
     """Where ``needed``, replace the ``mended`` grids and note the repair."""
     mended["repairs"] = F.array_append("repairs", name)
@@ -40,14 +50,23 @@ def _repair(tables: DataFrame, name: str, needed: Column, **mended: Column) -> D
 
 
 def _drop_blank_rows(tables: DataFrame) -> DataFrame:
-    grids = {part: F.expr(f"filter({part}, r -> array_max(r) != '')") for part in ("header", "data")}
-    return _repair(tables, "blank_rows", F.expr("exists(concat(header, data), r -> array_max(r) = '')"), **grids)
+    def has_text(row: Column) -> Column:
+        return F.array_max(row) != ""
+
+    grids = {part: F.filter(part, has_text) for part in ("header", "data")}
+    return _repair(tables, "blank_rows", ~F.forall(_all_rows(), has_text), **grids)
 
 
 def _drop_spacer_columns(tables: DataFrame) -> DataFrame:
-    used = "transform(concat(header, data)[0], (cell, c) -> exists(header, r -> r[c] != '') or exists(data, r -> r[c] != ''))"
-    grids = {part: F.expr(f"transform({part}, r -> filter(r, (cell, c) -> used[c]))") for part in ("header", "data")}
-    return _repair(tables.withColumn("used", F.expr(used)), "spacer_columns", F.array_contains("used", False), **grids)
+    def has_text(_: Column, index: Column) -> Column:
+        return F.exists("header", lambda row: row[index] != "") | F.exists("data", lambda row: row[index] != "")
+
+    def without_spacers(row: Column) -> Column:
+        return F.filter(row, lambda _, index: F.col("used")[index])
+
+    marked = tables.withColumn("used", F.transform(_all_rows()[0], has_text))
+    grids = {part: F.transform(part, without_spacers) for part in ("header", "data")}
+    return _repair(marked, "spacer_columns", F.array_contains("used", False), **grids)
 
 
 def _promote_header(tables: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from floodrate.plans.cohorts import RATING_COLUMNS, rating_cohort
-from floodrate.plans.rates.summary import counts_by_month, counts_by_subsidy, tract_means
+from floodrate.plans.rates.summary import means_and_counts
 from floodrate.sources.sinks import write_tables
 from floodrate.sources.tables import read_policies
 
@@ -15,5 +15,6 @@ def publish_tract_summary(spark: SparkSession, policies_path: str, output_dir: s
     earlier output. Returns the summary as stored.
     """
     cohort = rating_cohort(read_policies(spark, policies_path, RATING_COLUMNS))
-    counts = {"monthly_counts": counts_by_month(cohort), "subsidy_counts": counts_by_subsidy(cohort)}
-    return write_tables(output_dir, tract_summary=tract_means(cohort), **counts)["tract_summary"]
+    means, by_month, by_subsidy = means_and_counts(cohort)
+    stored = write_tables(output_dir, tract_summary=means, monthly_counts=by_month, subsidy_counts=by_subsidy)
+    return stored["tract_summary"]

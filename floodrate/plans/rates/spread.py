@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from floodrate.functions.rates import RATES
 from floodrate.operators.clipping import clipped_means
 from floodrate.operators.histogram import DEFAULT_BINS, histogram
-from floodrate.operators.joins import salted_lookup
+from floodrate.operators.joins import attach_summary
 from floodrate.operators.ranking import percentile_of_ranked, percentiles, value_counts, with_ranks
 from floodrate.plans.rates.summary import TRACT_ZONE
 
@@ -55,7 +55,8 @@ def rate_outliers(cohort: DataFrame, spreads: int = 3, min_group_size: int = 5)
     rate, q1, q3 = F.col("basicBuildingRate"), F.col("q1"), F.col("q3")
     rated = cohort.where(rate.isNotNull()).select("id", *TRACT_ZONE, "basicBuildingRate")
     quartiles = percentiles(rated, TRACT_ZONE, "basicBuildingRate", {"q1": 0.25, "q3": 0.75}, few_values=True)
-    judged = salted_lookup(rated, quartiles.where(F.col("total") >= min_group_size), TRACT_ZONE, spread_by=["id"])
+    large_enough = quartiles.where(F.col("total") >= min_group_size)
+    judged = attach_summary(rated, large_enough, TRACT_ZONE, size="total", spread_by=["id"])
     margin = (q3 - q1) * spreads
     return judged.where(~rate.between(q1 - margin, q3 + margin)).select(
         *rated.columns, F.col("total").alias("group_size"), q1.cast("double"), q3.cast("double")

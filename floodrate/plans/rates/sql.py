@@ -45,7 +45,8 @@ def histogram_of(values: str, groups: str, keys: str, count_name: str) -> str:
     same_group = " AND ".join(f"bins.{key} IS NOT DISTINCT FROM vals.{key}" for key in keys.split(", "))
     return f"""
     WITH vals AS ({values}),
-    extremes AS (SELECT bins.*, min(x) AS lo, max(x) AS hi FROM ({groups}) bins LEFT JOIN vals ON {same_group} GROUP BY ALL),
+    extremes AS (
+        SELECT bins.*, min(x) AS lo, max(x) AS hi FROM ({groups}) bins LEFT JOIN vals ON {same_group} GROUP BY ALL),
     spans AS (
         SELECT {keys}, coalesce(if(lo = hi, lo - 0.5, lo), 0) AS low, coalesce(if(lo = hi, hi + 0.5, hi), 1) AS high
         FROM extremes),

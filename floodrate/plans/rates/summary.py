@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from floodrate.functions.geography import enclosing_areas, is_tract_code
 from floodrate.functions.rates import RATE_MEANS, RATES, mean_of
-from floodrate.operators.joins import salted_lookup
+from floodrate.operators.joins import attach_summary
 from floodrate.plans.cohorts import SUBSIDIZED
+from floodrate.workspace import pin
 
 TRACT_ZONE = ["censusTract", "FloodZoneType"]
+MONTH = ["Year", "Month"]
+SUBSIDY = ["subsidizedRateType"]
 TOTALS = ["policy_count", *(f"{rate}_{part}" for rate in RATES for part in ("sum", "count"))]
 
 
@@ -20,8 +23,12 @@ def rate_totals(cohort: DataFrame, keys: Sequence[str] = TRACT_ZONE, weight: str
     Unlike means, totals can be added and subtracted, which rollups and incremental refreshes rely on. Each row
     counts ``weight`` times, given as a SQL expression.
     """
+    return cohort.groupBy(*keys).agg(*_sums(weight))
+
+
+def _sums(weight: str = "1") -> list[Column]:
     terms = ["1", *(term for rate in RATES for term in (rate, f"int({rate} is not null)"))]
-    return cohort.groupBy(*keys).agg(*(F.expr(f"sum({term} * {weight}) AS {name}") for term, name in zip(terms, TOTALS)))
+    return [F.expr(f"sum({term} * {weight}) AS {name}") for term, name in zip(terms, TOTALS)]
 
 
 def mean_rates() -> list[Column]:
@@ -40,23 +47,32 @@ def tract_means(cohort: DataFrame) -> DataFrame:
 
 
 def with_tract_means(cohort: DataFrame) -> DataFrame:
-    """Each policy's rates beside the means of its tract and zone.
-
-    The means are aggregated and joined back, because a window would sort the largest tract in one task.
-    """
+    """Each policy's rates beside the means of its tract and zone."""
     own_rates = cohort.select("id", *TRACT_ZONE, *RATES)
-    attached = salted_lookup(own_rates, tract_means(cohort), TRACT_ZONE, spread_by=["id"])
+    means = summary_of_totals(rate_totals(cohort))
+    attached = attach_summary(own_rates, means, TRACT_ZONE, size="policy_count", spread_by=["id"])
     return attached.select(*own_rates.columns, *RATE_MEANS.values())
 
 
 def counts_by_month(cohort: DataFrame) -> DataFrame:
     """Policies per effective month, in calendar order. Months without policies are absent."""
-    return cohort.groupBy("Year", "Month").count().orderBy("Year", "Month")
+    return cohort.groupBy(*MONTH).count().orderBy(*MONTH)
 
 
 def counts_by_subsidy(cohort: DataFrame) -> DataFrame:
     """Policies per subsidy type, in ascending order."""
-    return cohort.groupBy("subsidizedRateType").count().orderBy("subsidizedRateType")
+    return cohort.groupBy(*SUBSIDY).count().orderBy(*SUBSIDY)
+
+
+def means_and_counts(cohort: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``tract_means``, ``counts_by_month`` and ``counts_by_subsidy`` from a single reading of the cohort."""
+    groups = cohort.groupingSets([TRACT_ZONE, MONTH + SUBSIDY], *TRACT_ZONE, *MONTH, *SUBSIDY)
+    totals = pin(groups.agg((F.grouping("censusTract") == 0).alias("by_tract"), *_sums()))
+
+    def counts(keys: list[str]) -> DataFrame:
+        return totals.where("not by_tract").groupBy(*keys).agg(F.sum("policy_count").alias("count")).orderBy(*keys)
+
+    return totals.where("by_tract").select(*TRACT_ZONE, *mean_rates()), counts(MONTH), counts(SUBSIDY)
 
 
 def tract_coverage(cohort: DataFrame) -> DataFrame:

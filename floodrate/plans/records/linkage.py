@@ -4,48 +4,91 @@ Two terms are linked if they describe the same *home*: the same tract, inception
 also linked by a *handover*: the same postal code, construction date and building cover, with one ending on the day
 the other starts. Handovers bridge redrawn tracts and reset inception dates. Null and '' match nothing.
 
-Links are never listed term by term. All terms of a home form one node, and so does a handover, which is tied to each
-home that takes part in it. The graph thus has at most two edges per term, even if a key is shared by millions.
+Links are never listed term by term, so a key that millions of terms share costs no more than any other. Terms are
+summed up by home, and only the few handovers that involve several homes enter the search for connected components.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floodrate.functions.dates import days_since_anchor
+from floodrate.functions.geography import AREA_DIGITS, is_tract_code
 from floodrate.operators.components import connected_components
-from floodrate.operators.joins import lookup
+from floodrate.operators.joins import attach_summary, broadcast_if_small, lookup
 from floodrate.plans.cohorts import has_text, has_values
+from floodrate.workspace import pin
 
+_HOME_DATES = ["originalNBDate", "originalConstructionDate"]
 _BUILDING = ["reportedZipCode", "originalConstructionDate", "totalBuildingInsuranceCoverage"]
 _HANDOVER = [*_BUILDING, "day"]
+_BOTH_ENDS = "stack(2, policyEffectiveDate, true, policyTerminationDate, false) AS (day, starts)"
 
 
 def policy_histories(policies: DataFrame) -> DataFrame:
     """Per ``id``: its history's smallest id, number of terms and earliest effective date."""
-    known_home = has_text("censusTract") & has_values("originalNBDate", "originalConstructionDate")
-    home = F.concat_ws("|", "originalNBDate", "originalConstructionDate", "censusTract")
-    terms = policies.withColumn("node", F.when(known_home, home).otherwise(F.col("id").cast("string")))
-
-    components = connected_components(_handover_edges(terms))
-    members = lookup(terms.select("id", "node", "policyEffectiveDate"), components, ["node"], "left").select(
-        "id", "policyEffectiveDate", F.coalesce("component", "node").alias("history")
+    terms = policies.withColumn("home", _home())
+    chains = broadcast_if_small(_chains(_handovers_between_homes(terms)))
+    members = terms.join(chains, "home", "left").select(
+        "id", "policyEffectiveDate", F.coalesce("chain", "home").alias("history")
     )
     histories = members.groupBy("history").agg(
         F.min("id").alias("history_id"),
         F.count("*").alias("term_count"),
         F.min("policyEffectiveDate").alias("first_effective"),
     )
-    return lookup(members, histories, ["history"]).select("id", "history_id", "term_count", "first_effective")
+    attached = attach_summary(members, histories, ["history"], size="term_count", spread_by=["id"])
+    return attached.select("id", "history_id", "term_count", "first_effective")
+
+
+def tract_moves(policies: DataFrame) -> DataFrame:
+    """The tracts that homes were moved to when boundaries were redrawn, as far as renewals show it.
 
+    A renewal is a day on which terms with one postal code, inception date and construction date both end and start.
+    It counts as a move if all ending terms name one tract and all starting terms another. ``share`` is a part of all
+    moves out of ``from_tract``.
+    """
+    address, tract, starts = ["reportedZipCode", *_HOME_DATES], F.col("tract"), F.col("starts")
+    known = policies.where(is_tract_code(F.col("censusTract")) & has_text("reportedZipCode") & has_values(*_HOME_DATES))
+    ends = known.selectExpr(*address, "bigint(censusTract) AS tract", _BOTH_ENDS).where(has_values("day"))
+
+    def only_tract(among: Column) -> Column:
+        least, greatest = F.min(F.when(among, tract)), F.max(F.when(among, tract))
+        return F.when(least == greatest, least)
+
+    renewals = ends.groupBy(*address, "day").agg(only_tract(~starts).alias("old"), only_tract(starts).alias("new"))
+    old, new = (F.lpad(F.col(name).cast("string"), AREA_DIGITS["tract"], "0") for name in ("old", "new"))
+    moves = pin(
+        renewals.where("old != new")
+        .groupBy(old.alias("from_tract"), new.alias("to_tract"))
+        .agg(F.count("*").alias("move_count"), F.min("day").alias("first_move"), F.max("day").alias("last_move"))
+    )
+    totals = moves.groupBy("from_tract").agg(F.sum("move_count").alias("total"))
+    return lookup(moves, totals, ["from_tract"]).withColumn("share", F.col("move_count") / F.col("total")).drop("total")
 
-def _handover_edges(terms: DataFrame) -> DataFrame:
+
+def _home() -> Column:
+    """A text that names the term's home. A term whose home is not fully known is a home of its own."""
+    name = F.concat_ws("|", *(days_since_anchor(F.col(day)) for day in _HOME_DATES), "censusTract")
+    return F.when(has_text("censusTract") & has_values(*_HOME_DATES), name).otherwise(F.col("id").cast("string"))
+
+
+def _handovers_between_homes(terms: DataFrame) -> DataFrame:
+    """Each ``home`` with each ``handover`` that it shares with another, named by the first id that starts there."""
     known = terms.where(has_text("reportedZipCode") & has_values(*_BUILDING))
-    both_ends = "stack(2, policyEffectiveDate, true, policyTerminationDate, false) AS (day, starts)"
-    ends = known.selectExpr("id", "node", *_BUILDING, both_ends).where(has_values("day"))
-    # Most handovers are one home renewing. Comparing hashes sets those aside without sorting the nodes' texts.
-    several_homes = F.min(F.xxhash64("node")) != F.max(F.xxhash64("node"))
+    ends = known.selectExpr("id", "home", *_BUILDING, _BOTH_ENDS).where(has_values("day"))
+    # Most handovers are one home renewing. Comparing hashes sets those aside without sorting the homes' names.
+    several_homes = F.min(F.xxhash64("home")) != F.max(F.xxhash64("home"))
     handovers = ends.groupBy(*_HANDOVER).agg(
         (F.bool_or("starts") & ~F.bool_and("starts") & several_homes).alias("links_homes"),
-        F.min(F.when(F.col("starts"), F.col("id"))).alias("first_successor"),
+        F.min(F.when(F.col("starts"), F.col("id"))).alias("handover"),
     )
-    tied = lookup(ends, handovers.where("links_homes"), _HANDOVER)
-    return tied.select(F.col("node").alias("a"), F.concat(F.lit("to "), "first_successor").alias("b"))
+    linking = broadcast_if_small(handovers.where("links_homes").drop("links_homes"))
+    return pin(ends.join(linking, _HANDOVER).select("home", "handover").distinct())
+
+
+def _chains(ties: DataFrame) -> DataFrame:
+    """Each tied ``home`` with the ``chain`` of handovers that it belongs to, named like no home."""
+    firsts = ties.groupBy("home").agg(F.min("handover").alias("node"))
+    edges = lookup(ties, firsts, ["home"]).select(F.col("node").alias("a"), F.col("handover").alias("b"))
+    labelled = lookup(firsts, connected_components(edges), ["node"], "left")
+    return labelled.select("home", F.concat(F.coalesce("component", "node"), F.lit("+")).alias("chain"))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from floodrate.functions.dates import STUDY_START, month_number, month_start
+from floodrate.functions.dates import POLICY_YEAR_DAYS, STUDY_START, month_number, month_start
 from floodrate.functions.geography import enclosing_areas, flood_zone_type, is_tract_code
 from floodrate.functions.rates import mean_of, uses_new_method
 from floodrate.operators.sampling import stratified_sample
@@ -44,14 +44,43 @@ def in_force_by_month(policies: DataFrame, first: date = STUDY_START, last: date
         *(amount.alias(name) for name, amount in amounts.items()),
     )
     moves = terms.where("enters < leaves").selectExpr("*", "stack(2, enters, 1, leaves, -1) AS (month, sign)")
-    balances = moves.groupBy("censusTract", "month").agg(*(F.sum(F.col(name) * F.col("sign")).alias(name) for name in amounts))
+    net_amounts = (F.sum(F.col(name) * F.col("sign")).alias(name) for name in amounts)
+    balances = moves.groupBy("censusTract", "month").agg(*net_amounts)
 
     so_far = Window.partitionBy("censusTract").orderBy("month")
-    levels = balances.withColumns({"until": F.lead("month").over(so_far)} | {name: F.sum(name).over(so_far) for name in amounts})
+    running_sums = {name: F.sum(name).over(so_far) for name in amounts}
+    levels = balances.withColumns({"until": F.lead("month").over(so_far), **running_sums})
     months = levels.where("policy_count > 0").withColumn("month", F.explode(F.sequence("month", F.col("until") - 1)))
     return months.select("censusTract", month_start(F.col("month")).alias("month_start"), *amounts)
 
 
+def earned_by_year(
+    policies: DataFrame, first_year: int = STUDY_START.year, last_year: int = LAST_STUDY_MONTH.year
+) -> DataFrame:
+    """Per state and calendar year, the years of cover that were given and the part of the cost that they earned.
+
+    A term earns its cost evenly from its first day to its termination, and stops earning when it is cancelled.
+    """
+    starts, ends, year = F.col("policyEffectiveDate"), F.col("cover_ends"), F.col("calendar_year")
+    dated = has_values("policyEffectiveDate", "policyTerminationDate")
+    priced = policies.where(has_text("propertyState") & dated & (F.col("policyCost") > 0))
+    terms = priced.withColumn("cover_ends", F.least("policyTerminationDate", "cancellationDate"))
+
+    earliest, latest = F.greatest(F.year(starts), F.lit(first_year)), F.least(F.year(ends), F.lit(last_year))
+    by_year = terms.where(earliest <= latest).withColumn("calendar_year", F.explode(F.sequence(earliest, latest)))
+    year_starts, year_ends = (F.make_date(year + offset, F.lit(1), F.lit(1)) for offset in (0, 1))
+    covered = by_year.withColumn("days", F.datediff(F.least(ends, year_ends), F.greatest(starts, year_starts)))
+    daily_cost = F.col("policyCost") / F.datediff("policyTerminationDate", starts)
+    cover_years, earned = F.sum("days") / POLICY_YEAR_DAYS, F.sum(daily_cost * F.col("days"))
+    groups = covered.where("days > 0").groupBy("propertyState", "calendar_year")
+    return groups.agg(
+        F.count("*").alias("term_count"),
+        cover_years.alias("cover_years"),
+        earned.alias("earned_cost"),
+        (earned / cover_years).alias("cost_per_cover_year"),
+    )
+
+
 def cost_trend(policies: DataFrame) -> DataFrame:
     """Each state's mean single-family cost by month, with a trailing twelve months and the change on a year before."""
     priced = policies.where(
@@ -85,7 +114,9 @@ def distinct_policy_estimates(policies: DataFrame) -> DataFrame:
     A policy is a tract and inception date. Rows are sketched once per state and year, and the wider levels merge
     those sketches. A theta sketch keeps the smallest hashes, so repeats and row order do not move its estimate.
     """
-    dated = policies.where(has_text("propertyState", "censusTract") & has_values("originalNBDate", "policyEffectiveDate"))
+    dated = policies.where(
+        has_text("propertyState", "censusTract") & has_values("originalNBDate", "policyEffectiveDate")
+    )
     sketches = dated.groupBy("propertyState", F.year("policyEffectiveDate").alias("year")).agg(
         F.count("*").alias("terms"),
         F.theta_sketch_agg(F.xxhash64("censusTract", "originalNBDate"), DISTINCT_SKETCH_BITS).alias("sketch"),

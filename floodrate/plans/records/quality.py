@@ -68,7 +68,7 @@ def _profile_of_type(table: DataFrame, names: Sequence[str], data_type: DataType
     value, rows = F.col("value"), F.col("count")
     counts = table.unpivot([], list(map(quoted, names)), "column_name", "value").groupBy("column_name", "value").count()
     # A row of weight zero keeps each column in the profile of an empty table.
-    unseen = table.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(names)), F.lit(None).cast(data_type), F.lit(0))
+    unseen = table.sparkSession.tvf.explode(F.lit(names)).select("*", F.lit(None).cast(data_type), F.lit(0))
     is_empty = value == "" if isinstance(data_type, StringType) else F.lit(False)
     return counts.union(unseen).groupBy("column_name").agg(
         F.sum(rows).alias("row_count"),
@@ -102,7 +102,8 @@ def zone_audit(policies: DataFrame) -> DataFrame:
     """Per raw zone code and rating method: the simplified zone, and how many policies lack usable rates."""
     null_rates = sum(F.col(rate).isNull().cast("int") for rate in RATES)
     code = F.coalesce("ratedFloodZone", F.lit("")).alias("ratedFloodZone")
-    return policies.select(code, uses_new_method().alias("new_method"), *RATES).groupBy("ratedFloodZone", "new_method").agg(
+    rated = policies.select(code, uses_new_method().alias("new_method"), *RATES)
+    return rated.groupBy("ratedFloodZone", "new_method").agg(
         flood_zone_type(F.col("ratedFloodZone")).alias("FloodZoneType"),
         F.count("*").alias("policy_count"),
         F.count_if(all_rates_zero()).alias("all_zero_count"),

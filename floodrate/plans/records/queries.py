@@ -73,3 +73,13 @@ def stratified_policy_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_policy_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history that each term belongs to, followed across changed tracts and reset inception dates."""
     return linkage.policy_histories(read_table(spark, data_dir, "policies"))
+
+
+def tract_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which new tracts took over the homes of redrawn ones, for comparing tract figures across the redrawing."""
+    return linkage.tract_moves(read_table(spark, data_dir, "policies"))
+
+
+def earned_cost_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's years of cover and earned cost per calendar year, allowing for part years and cancellations."""
+    return portfolio.earned_by_year(read_table(spark, data_dir, "policies"))

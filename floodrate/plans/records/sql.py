@@ -102,3 +102,24 @@ links AS (SELECT a, b FROM one_way UNION SELECT b, a FROM one_way),
 reached AS (SELECT id, id AS other FROM policies UNION SELECT id, b FROM reached JOIN links ON a = other)
 SELECT reached.id, min(other) AS history_id, count(*) AS term_count, min(policyEffectiveDate) AS first_effective
 FROM reached JOIN policies ON policies.id = other GROUP BY ALL"""
+
+TRACT_MOVES = """
+WITH known AS (SELECT * FROM policies WHERE regexp_full_match(censusTract, '[0-9]{11}') AND reportedZipCode <> ''),
+renewals AS (
+    SELECT b.policyEffectiveDate AS day, min(a.censusTract) AS from_tract, min(b.censusTract) AS to_tract
+    FROM known a JOIN known b USING (reportedZipCode, originalNBDate, originalConstructionDate)
+    WHERE a.policyTerminationDate = b.policyEffectiveDate
+    GROUP BY reportedZipCode, originalNBDate, originalConstructionDate, day
+    HAVING count(DISTINCT (a.censusTract, b.censusTract)) = 1)
+SELECT from_tract, to_tract, count(*) AS move_count, min(day) AS first_move, max(day) AS last_move,
+    count(*) / sum(count(*)) OVER (PARTITION BY from_tract) AS share
+FROM renewals WHERE from_tract <> to_tract GROUP BY from_tract, to_tract"""
+
+EARNED_BY_YEAR = """
+WITH days AS (
+    SELECT id, propertyState, policyCost / (policyTerminationDate - policyEffectiveDate) AS daily_cost,
+        unnest(range(policyEffectiveDate, least(policyTerminationDate, cancellationDate), INTERVAL 1 DAY)) AS day
+    FROM policies WHERE propertyState <> '' AND policyCost > 0 AND policyEffectiveDate < policyTerminationDate)
+SELECT propertyState, year(day)::INT AS calendar_year, count(DISTINCT id) AS term_count, count(*) / 365 AS cover_years,
+    fsum(daily_cost) AS earned_cost, earned_cost / cover_years AS cost_per_cover_year
+FROM days WHERE year(day) BETWEEN 2021 AND 2026 GROUP BY 1, 2"""

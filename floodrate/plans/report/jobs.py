@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodrate.plans.changes.distribution import change_histograms, change_summary
-from floodrate.plans.changes.keys import retention
 from floodrate.plans.changes.pairing import Pairing
 from floodrate.plans.changes.places import steepest_tracts
 from floodrate.plans.changes.terms import KEY, LATER_YEARS, STATE_YEAR, checked_years, renewal_terms
+from floodrate.plans.changes.turnover import retention
 from floodrate.plans.cohorts import RATING_COLUMNS, RENEWAL_COLUMNS, has_text, rating_cohort
 from floodrate.plans.rates.summary import TOTALS, TRACT_ZONE, mean_rates, rate_totals
 from floodrate.sources.batches import BATCH, AppendTable
@@ -34,7 +34,7 @@ def publish_report(
     policies = read_policies(spark, policies_path, [*RATING_COLUMNS, *RENEWAL_COLUMNS])
     rated = rating_cohort(policies).where(has_text("propertyState"))
     tracts = pin(rate_totals(rated, ["propertyState", *TRACT_ZONE]))
-    terms = pin(renewal_terms(policies).select(*KEY, "policy_year", "policyCost"))
+    terms = pin(renewal_terms(policies).select(*KEY, "policyEffectiveDate", "policy_year", "policyCost"))
     pairing = Pairing(terms, years)
 
     overviews = _overviews(spark, output_dir)
@@ -45,7 +45,7 @@ def publish_report(
         "tract_rates": _rate_levels(tracts, "propertyState", *TRACT_ZONE),
         "cost_changes": change_summary(pairing),
         "retention": retention(terms, years[-1]),
-        "steepest_tracts": steepest_tracts(terms, years[-1]),
+        "steepest_tracts": steepest_tracts(pairing),
         "change_histograms": change_histograms(pairing),
     }
     stored = write_tables(_edition_dir(output_dir, edition), **sections)

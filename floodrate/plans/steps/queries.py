@@ -11,8 +11,9 @@ from floodrate.functions.cells import without_label
 from floodrate.functions.rates import RATES
 from floodrate.operators import histogram as binning
 from floodrate.plans import cohorts
+from floodrate.plans.changes.keys import base_and_later_means
 from floodrate.plans.changes.pairs import term_pairs
-from floodrate.plans.changes.terms import BASE_YEAR, KEY, renewal_terms
+from floodrate.plans.changes.terms import BASE_YEAR, KEY, in_years, renewal_terms
 from floodrate.plans.landing.audit import audit_entries
 from floodrate.plans.landing.manifests import expectations, parse_manifests
 from floodrate.plans.pages import tables
@@ -34,7 +35,8 @@ def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the policy columns that the two cohorts read."""
-    return parquet_scan(spark, data_dir).select(*dict.fromkeys(["id", *cohorts.RATING_COLUMNS, *cohorts.RENEWAL_COLUMNS]))
+    columns = dict.fromkeys(["id", *cohorts.RATING_COLUMNS, *cohorts.RENEWAL_COLUMNS])
+    return parquet_scan(spark, data_dir).select(*columns)
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +139,7 @@ def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def slice_policy_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key and cost of the renewal cohort's terms in the base year."""
     terms = renewal_terms(parquet_scan(spark, data_dir))
-    return terms.where(F.col("policy_year") == BASE_YEAR).select("id", *KEY, "policyCost")
+    return terms.where(in_years([BASE_YEAR])).select("id", *KEY, "policyCost")
 
 
 def pair_policy_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,23 +147,24 @@ def pair_policy_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return term_pairs(renewal_terms(parquet_scan(spark, data_dir)))
 
 
-def _per_pair(spark: SparkSession, data_dir: str, name: str, measure) -> DataFrame:
-    pairs = pair_policy_years(spark, data_dir).select("base_id", "later_id", "base_cost", "later_cost")
-    return pairs.withColumn(name, measure(F.col("base_cost"), F.col("later_cost")))
+def _per_key_and_year(spark: SparkSession, data_dir: str, measure: Column) -> DataFrame:
+    return base_and_later_means(renewal_terms(parquet_scan(spark, data_dir))).select("*", measure)
 
 
 def cost_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair's change in dollars."""
-    return _per_pair(spark, data_dir, "cost_change", costs.cost_change)
+    """The change in dollars of each key's mean cost from the base year to each later year."""
+    change = costs.cost_change(F.col("base_cost"), F.col("later_cost"))
+    return _per_key_and_year(spark, data_dir, change.alias("cost_change"))
 
 
 def cost_change_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair's relative change before the cap."""
-    return _per_pair(spark, data_dir, "uncapped_ratio", costs.change_ratio)
+    """The relative change of each key's mean cost before the cap."""
+    ratio = costs.change_ratio(F.col("base_cost"), F.col("later_cost"))
+    return _per_key_and_year(spark, data_dir, ratio.alias("uncapped_ratio"))
 
 
 def cap_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair's relative change before and after the cap."""
+    """The relative change of each key's mean cost before and after the cap."""
     return cost_change_ratio(spark, data_dir).withColumn("ratio", costs.cap_ratio(F.col("uncapped_ratio")))
 
 
@@ -174,7 +177,8 @@ def extract_first_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def strip_label_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of each data cell before and after a leading label is removed."""
     cells = tables.grid_cells(tables.first_tables(read_table(spark, data_dir, "html_pages")))
-    return cells.where("section = 'data'").drop("section").withColumn("stripped_text", without_label(F.col("cell_text")))
+    data_cells = cells.where("section = 'data'").drop("section")
+    return data_cells.withColumn("stripped_text", without_label(F.col("cell_text")))
 
 
 def clean_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:

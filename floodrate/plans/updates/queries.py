@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floodrate.plans.updates import jobs, versions
+from floodrate.plans.updates import contributions, jobs, versions
 from floodrate.sources.tables import read_table, table_path
 from floodrate.workspace import new_folder
 
@@ -11,6 +11,10 @@ def _paths(data_dir: str) -> tuple[str, str]:
     return table_path(data_dir, "policies"), table_path(data_dir, "policy_updates")
 
 
+def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "policies"), read_table(spark, data_dir, "policy_updates")
+
+
 def merge_policy_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the policies, merge all later releases into them, and return the stored table."""
     return jobs.merge_updates(spark, *_paths(data_dir), new_folder(spark, "merged"))
@@ -29,4 +33,9 @@ def refresh_tract_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revised_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which policy fields each release revised, filled in or blanked."""
-    return versions.revised_fields(read_table(spark, data_dir, "policies"), read_table(spark, data_dir, "policy_updates"))
+    return versions.revised_fields(*_tables(spark, data_dir))
+
+
+def zone_rates_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flood zone's mean rates as they stood after every release, to see whether the study's figures are final."""
+    return contributions.rates_by_release(*_tables(spark, data_dir))

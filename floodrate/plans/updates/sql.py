@@ -1,6 +1,6 @@
 """The effect of updates in plain DuckDB SQL, always recomputed from scratch."""
 
-from floodrate.plans.rates.sql import counted_summary_of
+from floodrate.plans.rates.sql import RATE_LIST, counted_summary_of, rate_means, rating_cohort_of
 from floodrate.plans.updates.versions import RECORD_COLUMNS
 
 _VERSIONS = """
@@ -37,3 +37,17 @@ steps AS MATERIALIZED (
 SELECT released_at::DATE AS release_date, column_name, count(*) FILTER (filled) AS filled_count,
     count(*) FILTER (cleared) AS cleared_count, count(*) FILTER (NOT filled AND NOT cleared) AS changed_count
 FROM ({_DIFFERENCES}) GROUP BY ALL"""
+
+RATES_BY_RELEASE = f"""
+WITH versions AS ({_VERSIONS}),
+members AS ({rating_cohort_of("versions")} AND NOT withdrawn),
+parts AS (SELECT id, version, struct_pack(censusTract, FloodZoneType, {RATE_LIST}) AS part FROM members),
+changes AS (
+    SELECT released_at::DATE AS release_date, part, lag(part) OVER (PARTITION BY id ORDER BY version) AS replaced
+    FROM versions LEFT JOIN parts USING (id, version) QUALIFY part IS DISTINCT FROM replaced),
+touched AS (SELECT DISTINCT unnest([part.FloodZoneType, replaced.FloodZoneType]) AS zone, release_date FROM changes)
+SELECT zone AS FloodZoneType, release_date, count(id) AS policy_count, {rate_means()}
+FROM touched LEFT JOIN members ON members.FloodZoneType = zone
+    AND coalesce(released_at::DATE, '-infinity') <= coalesce(release_date, '-infinity')
+    AND coalesce(release_date, '-infinity') < coalesce(valid_to::DATE, 'infinity')
+WHERE zone IS NOT NULL GROUP BY zone, release_date"""

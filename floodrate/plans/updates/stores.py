@@ -3,12 +3,11 @@
 Withdrawn records stay in them as markers. That is what stops an older update that arrives late from reviving one.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodrate.functions.rates import RATES
-from floodrate.plans.cohorts import all_of, blank_zero_rates, rating_rules, with_zone_type
 from floodrate.plans.rates.summary import TOTALS, TRACT_ZONE, rate_totals, summary_of_totals
+from floodrate.plans.updates.contributions import contributions, postings
 from floodrate.plans.updates.versions import (
     RELEASE_ORDER,
     live_records,
@@ -56,14 +55,14 @@ class TractSummaryStore:
 
     def create(self, policies: DataFrame) -> None:
         """Store the summary of the original records, unless that was done before."""
-        members = _contributions(original_versions(policies)).where("contributes is not null")
+        members = contributions(original_versions(policies)).where("contributes is not null")
         self._ledger.upsert(members.withColumn("replaces", F.when(F.lit(False), F.col("contributes"))), batch=0)
         self._totals.upsert(rate_totals(self._ledger.read().select("contributes.*")), batch=0)
 
     def apply(self, updates: DataFrame) -> None:
         """Apply a batch of updates. Those no newer than the ledger's version, replays included, change nothing."""
         self._post()
-        offered = winning_versions(_contributions(update_versions(updates)))
+        offered = winning_versions(contributions(update_versions(updates)))
         known = self._ledger.read(only=update_versions(updates)).select(
             "id", F.struct(*RELEASE_ORDER).alias("known_release"), F.col("contributes").alias("replaces")
         )
@@ -77,18 +76,8 @@ class TractSummaryStore:
 
     def _post(self) -> None:
         for batch in range(self._totals.next_batch(), self._ledger.next_batch()):
-            moved = self._ledger.changes.read([batch]).where("not contributes <=> replaces")
-            postings = moved.selectExpr("stack(2, 1, contributes, -1, replaces) AS (sign, part)").where("part is not null")
-            differences = rate_totals(postings.select("sign", "part.*"), weight="sign")
-            before = self._totals.read(only=postings.select("part.*"))
+            entries = postings(self._ledger.changes.read([batch]))
+            differences = rate_totals(entries, weight="sign")
+            before = self._totals.read(only=entries)
             sums = (F.sum(name).cast(before.schema[name].dataType).alias(name) for name in TOTALS)
             self._totals.upsert(before.unionByName(differences).groupBy(*TRACT_ZONE).agg(*sums), batch)
-
-
-def _contributions(versions: DataFrame) -> DataFrame:
-    """Each version with the group and cleaned rates that it adds to the summary; null if it adds nothing."""
-    return with_zone_type(blank_zero_rates(versions)).select("id", *RELEASE_ORDER, _contribution().alias("contributes"))
-
-
-def _contribution() -> Column:
-    return F.when(all_of([~F.col("withdrawn"), *rating_rules().values()]), F.struct(*TRACT_ZONE, *RATES))

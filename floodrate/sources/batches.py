@@ -97,17 +97,24 @@ class UpsertTable:
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current row of every key, or of the keys that occur in ``only``."""
         snapshot, changes = self._current_batches()
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if only is None else rows.join(only.select(*self.keys), self.keys, "left_semi")
+
         stored = self.snapshots.read([] if snapshot is None else [snapshot])
-        if only is not None:
-            rows = stored.unionByName(self.changes.read(changes)) if changes else stored
-            rows = rows.join(only.select(*self.keys), self.keys, "left_semi")
-            return (latest_per_key(rows, self.keys, self.precedence) if changes else rows).drop(BATCH)
-        return (self._overlay(stored, self.changes.read(changes)) if changes else stored).drop(BATCH)
+        if not changes:
+            return wanted(stored).drop(BATCH)
+        changed = self.changes.read(changes)
+        if only is None:
+            return self._overlay(stored, changed).drop(BATCH)
+        return latest_per_key(wanted(stored.unionByName(changed)), self.keys, self.precedence).drop(BATCH)
 
     def _overlay(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
+        """Only the changed keys are ranked. A stored row without precedence always loses, so it is not read again."""
         touched = changed.select(*self.keys)
-        contested = stored.join(touched, self.keys, "left_semi").unionByName(changed)
-        winners = latest_per_key(contested, self.keys, self.precedence)
+        has_precedence = " or ".join(f"{name} is not null" for name in self.precedence)
+        rivals = stored.where(has_precedence).join(touched, self.keys, "left_semi")
+        winners = latest_per_key(rivals.unionByName(changed), self.keys, self.precedence)
         return stored.join(touched, self.keys, "left_anti").unionByName(winners)
 
     def _current_batches(self) -> tuple[int | None, list[int]]:

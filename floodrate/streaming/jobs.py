@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from floodrate import schemas
 from floodrate.operators.joins import tiled_join
 from floodrate.plans.changes.pairs import BASE_SIDE, LATER_SIDE, with_changes
-from floodrate.plans.changes.terms import BASE_YEAR, KEY, LATER_YEARS, base_and_later, renewal_terms
+from floodrate.plans.changes.terms import BASE_YEAR, JOIN_KEY, KEY, LATER_YEARS, base_and_later, in_years, renewal_terms
 from floodrate.plans.cohorts import DEFAULT_STATE, rating_cohort
 from floodrate.plans.landing.audit import file_verdicts
 from floodrate.plans.landing.manifests import expectations, parse_manifests
@@ -50,7 +50,10 @@ class RunningJob:
 
 
 def follow_tract_summary(spark: SparkSession, policies: Arrivals, output_dir: str) -> RunningJob:
-    """Maintain ``tract_summary`` as policy files land. State is a few sums per group; only changed groups are written."""
+    """Maintain ``tract_summary`` as policy files land.
+
+    The state is a few sums per group, and only the groups that a batch changes are written.
+    """
     summary = summary_of_totals(rate_totals(rating_cohort(policies.read(spark, schemas.POLICIES))))
     return _keep_current(policies, summary, TRACT_ZONE, output_dir, "tract_summary")
 
@@ -99,16 +102,16 @@ def follow_cost_changes(
 
     def store(arrived: DataFrame, batch: int) -> None:
         seen.append(arrived, batch)
-        concerned = seen.read().join(seen.read([batch]).select(*KEY), KEY, "left_semi")
+        concerned = seen.read().join(seen.read([batch]).select(*KEY), JOIN_KEY, "left_semi")
         base, later = base_and_later(concerned, years)
         # New base terms meet all later terms, and old ones only the new later terms, so old pairs are never formed.
         is_new = F.col(BATCH) == batch
         base = base.select(*BASE_SIDE, is_new.alias("new_base"))
         later = later.select(*LATER_SIDE, F.explode(F.array_distinct(F.array(F.lit(True), ~is_new))).alias("new_base"))
-        pairs.append(with_changes(tiled_join(base, later, [*KEY, "new_base"])).drop("new_base"), batch)
+        pairs.append(with_changes(tiled_join(base, later, [*JOIN_KEY, "new_base"])).drop("new_base"), batch)
 
-    terms = renewal_terms(policies.read(spark, schemas.POLICIES), [state])
-    stream = terms.where(F.col("policy_year").isin(BASE_YEAR, *years)).select("id", *KEY, "policy_year", "policyCost")
+    terms = renewal_terms(policies.read(spark, schemas.POLICIES), [state]).where(in_years([BASE_YEAR, *years]))
+    stream = terms.select("id", *KEY, "policyEffectiveDate", "policy_year", "policyCost")
     return RunningJob(policies.start(stream, store, output_dir), lambda: pairs.read().drop(BATCH))
 
 
@@ -122,7 +125,7 @@ def follow_landed_files(spark: SparkSession, manifests: DataFrame, files: Arriva
 
 
 def follow_pages(spark: SparkSession, pages: Arrivals, output_dir: str) -> RunningJob:
-    """Convert pages as they are published: their cleaned cells go to ``cells``, and each page's fate to ``page_log``."""
+    """Convert pages as they are published. Cleaned cells go to ``cells``, and each page's status to ``page_log``."""
     cells = AppendTable(spark, join_path(output_dir, "cells"))
     log = AppendTable(spark, join_path(output_dir, "page_log"), PAGE_LOG_SCHEMA)
 

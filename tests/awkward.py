@@ -23,7 +23,9 @@ _BOUNDARY_DAYS = [
     date(2026, 3, 1),
     None,
 ]
-_CITIES = ["", " ", None, "null", "N/A", 'a "b", c', "back\\slash\\", "two\nlines", "cr\r\nlf", "cr\r", '""', "#1", "水辺"]
+_LINE_BREAKS = ["two\nlines", "cr\r\nlf", "cr\r"]
+_CITIES = ["", " ", None, "null", "N/A", 'a "b", c', "back\\slash\\", *_LINE_BREAKS, '""', "#1", "水辺"]
+_ODD_ZONES = [None, "", " ", "A00", "A30", "A31", "V30", "AHB", "AOB", "a01"]
 
 PAGES = {
     "empty.html": "",
@@ -35,11 +37,13 @@ PAGES = {
     "hidden_parts.html": """<table><tr><th>a<th style='display:none'>gone<th>b<tr style="display:none"><td>no<td>no
         <tr><td>x<span style="display: none">y<span>z</span>y</span>!<style>td{}</style>
         <td><img style="display:none">kept<br style="display:none">on</table>""",
-    "spacing.html": "<table><tr><td> a<br>b <td>c\n  d<td>e \n f<td>&nbsp;g&nbsp;&nbsp;h\ti<td>x &amp;amp; &#178;</table>",
+    "spacing.html": """<table><tr><td> a<br>b <td>c\n  d<td>e \n f<td>&nbsp;g&nbsp;&nbsp;h\ti
+        <td>x &amp;amp; &#178;</table>""",
     "spans.html": """<table><thead><tr><th rowspan=3>Id<th colspan="2">Rate<th></th><tr><th>Basic<th></thead>
         <tfoot><tr><td>All<td>9</tfoot><tbody><tr><td rowspan=2 colspan=2>wide<td>1<tr><td>2<td rowspan=2>tall
         <tr><td>short</tbody></table>""",
-    "nested.html": "<table><tr><th>a<th>b<tr><td>in <table><tr><td>north </td><th>south</th></tr></table> out<td>2</table>",
+    "nested.html": """<table><tr><th>a<th>b
+        <tr><td>in <table><tr><td>north </td><th>south</th></tr></table> out<td>2</table>""",
     "repeats.html": "<table><tr><th>a<th>a<th>a.1<th>A<th><th>a<th>source<th>Unnamed: 4<tr><td>1<td>2</table>",
     "header_only.html": "<table><thead><tr><th>Name<th>Type</thead></table>",
     "types.html": """<table><tr><th>int<th>gap<th>huge<th>real<th>truth<th>mixed<th>none<th>labelled
@@ -57,7 +61,8 @@ PAGES = {
         <tr><td>date<td>zone<td>repeat<tr><td>text<td>NA<td>unnamed<tr><td>text<td>gone<td>Description
         <tr><td><td>same<td></table>""",
     "fields.v3.html": "<table><tr><th>Name<th>Type<tr><td><td>text</table>",
-    "fields.v10.html": "<table><tr><th>Name<th>Type<th>Title<tr><td>zone<td>text<tr><td>1,000<td>bigint<tr><td>same</table>",
+    "fields.v10.html": """<table><tr><th>Name<th>Type<th>Title
+        <tr><td>zone<td>text<tr><td>1,000<td>bigint<tr><td>same</table>""",
     "fields.v011.html": "<table><tr><th>Name<th>Type<tr><td>padded<td>text</table>",
 }
 
@@ -152,8 +157,11 @@ def _policy(rng: random.Random) -> dict:
         "elevationDifference": mostly([-2, 0, 3], [None, 9999, -2_000_000_000]),
         "rateMethod": mostly(["1", "1", "RatingEngine"], [None, "", "ratingengine"]),
         "subsidizedRateType": mostly(["N", "P"], [None, "", "n"]),
-        "ratedFloodZone": mostly(["AE", "AE", "X", "A01"], [None, "", " ", "A00", "A30", "A31", "V30", "AHB", "AOB", "a01"]),
-        **{name: None if rate is None else Decimal(rate) / 1000 for name, rate in zip(RATES, mostly([rates], [[0] * 4]))},
+        "ratedFloodZone": mostly(["AE", "AE", "X", "A01"], _ODD_ZONES),
+        **{
+            name: None if rate is None else Decimal(rate) / 1000
+            for name, rate in zip(RATES, mostly([rates], [[0] * 4]))
+        },
         "totalBuildingInsuranceCoverage": mostly(list(range(10_000, 160_000, 10_000)), [None, 0, -5]),
         "totalContentsInsuranceCoverage": mostly([0, 20_000], [None, 5]),
         "policyCost": mostly(
@@ -188,14 +196,21 @@ def _extract(rng: random.Random) -> bytes:
         values = [rng.choice(_FIELD_VALUES[name][rng.random() < 0.08]) for name in header]
         lines.append(",".join(rng.choice([values] * 12 + [values[:-1], [*values, ""], []])))
     ending = rng.choice(["\n", "\r\n"])
-    return (rng.choice(["", "﻿"]) + ending.join(lines) + rng.choice(["", ending])).encode()
+    return (rng.choice(["", "\ufeff"]) + ending.join(lines) + rng.choice(["", ending])).encode()
 
 
 def _landing(rng: random.Random) -> dict[str, list[dict]]:
     names = [f"{prefix}{number}.csv" for number in range(10) for prefix in ("f", "_f", ".f", "sub/añ o")]
     served = {f"https://files.example/{name}": _extract(rng) for name in names}
-    landed = {name: rng.choice([content] * 5 + [b"", _extract(rng)]) for name, content in zip(names[5:], list(served.values())[5:])}
-    landed |= {"copy.CSV": landed[names[9]], "F9.csv": b"", "raw.bin": b"\xff\x00", "bad.csv": b",x\xff,id\n1,2,3\n", "7": b"7"}
+    delivered = list(zip(names, served.values()))[5:]
+    landed = {name: rng.choice([content] * 5 + [b"", _extract(rng)]) for name, content in delivered}
+    landed |= {
+        "copy.CSV": landed[names[9]],
+        "F9.csv": b"",
+        "raw.bin": b"\xff\x00",
+        "bad.csv": b",x\xff,id\n1,2,3\n",
+        "7": b"7",
+    }
 
     def entry(pool: list[str]) -> dict:
         name, algorithm = rng.choice(pool), rng.choice(ALGORITHMS)
@@ -209,11 +224,13 @@ def _landing(rng: random.Random) -> dict[str, list[dict]]:
         }
 
     plans = [[entry(pool) for _ in range(rng.randrange(9))] for pool in (rng.sample(names, 3) for _ in range(60))]
-    bodies = [json.dumps(plan, indent=rng.choice([None, 1])) for plan in plans] + ['[{"name": 7, "url": ""}]', *BROKEN_MANIFESTS]
-    unusable = [{"url": "error", "http_status": 503, "content": b"busy"}, {"url": "no body", "http_status": 200}]
+    bodies = [json.dumps(plan, indent=rng.choice([None, 1])) for plan in plans]
+    bodies += ['[{"name": 7, "url": ""}]', *BROKEN_MANIFESTS]
+    mirror = [{"url": url, "http_status": 200, "content": content} for url, content in served.items()]
+    mirror += [{"url": "error", "http_status": 503, "content": b"busy"}, {"url": "no body", "http_status": 200}]
     return {
         "manifests": [{"manifest_id": number, "body": body} for number, body in enumerate(bodies)],
-        "remote_files": [{"url": url, "http_status": 200, "content": content} for url, content in served.items()] + unusable,
+        "remote_files": mirror,
         "landed_files": [
             {"filename": name, "content": content, "modified_at": datetime(2026, 5, rng.randrange(1, 4))}
             for name, content in landed.items()

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from floodrate.sources.tables import TABLE_SCHEMAS, table_path
 
@@ -48,6 +49,12 @@ def final_plan(query: DataFrame) -> str:
     return query._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def largest_share(rows: DataFrame) -> float:
+    """The part of all rows that the busiest task produces."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def _sort_key(row: tuple) -> tuple[str, str]:
     exact = [value for value in row if not isinstance(value, float)]
     return repr(exact), repr([round(value, 7) + 0.0 if isinstance(value, float) else 0 for value in row])

@@ -35,7 +35,10 @@ def judge_manifest(body: str) -> tuple[str, int | None, int | None]:
 def plans_of(data_dir: str) -> dict[int, list[dict]]:
     """The entries of each valid manifest."""
     valid = [row for row in rows_of(data_dir, "manifests") if judge_manifest(row["body"])[0] == "valid"]
-    return {row["manifest_id"]: [entry | {"filename": _filename(entry)} for entry in json.loads(row["body"])] for row in valid}
+    return {
+        row["manifest_id"]: [entry | {"filename": _filename(entry)} for entry in json.loads(row["body"])]
+        for row in valid
+    }
 
 
 def landed_in(data_dir: str) -> dict[str, bytes]:
@@ -103,8 +106,10 @@ def records(content: bytes, types: dict[str, str]) -> Iterator[tuple[int, dict |
     lines = filled_lines(content)
     for number, line in lines[1:]:
         header, values = fields_of(lines[0][1]), fields_of(line)
-        known = (name for name in types if name in header)
-        yield number, {name: _parse(values[header.index(name)], types[name]) for name in known} if len(values) == len(header) else None
+        if len(values) == len(header):
+            yield number, {name: _parse(values[header.index(name)], types[name]) for name in types if name in header}
+        else:
+            yield number, None
 
 
 def verified_records(data_dir: str) -> Iterator[tuple[str, int, dict | None]]:
@@ -133,3 +138,10 @@ def _parse(text: str, field_type: str):
         except ValueError:
             return INVALID
     return text == "true" if field_type == "boolean" and text in ("true", "false") else INVALID
+
+
+def records_by_age(data_dir: str) -> list[tuple]:
+    """The accepted records that have an id, from the oldest delivery to the newest."""
+    modified = {row["filename"]: row["modified_at"] for row in rows_of(data_dir, "landed_files")}
+    named = [row for row in verified_records(data_dir) if row[2] and row[2].get("id") is not None]
+    return sorted(named, key=lambda row: (modified[row[0]], *row[:2]))

@@ -96,14 +96,15 @@ def first_table(html: str) -> Table | None:
     builder.close()
     for table in filter(_Element.is_shown, builder.tables):
         head, foot = ([row for part in table.parts(tag) for row in part.parts("tr")] for tag in ("thead", "tfoot"))
-        body = [row for part in table.parts("tbody", "tr") for row in ([part] if part.tag == "tr" else part.parts("tr"))]
+        body_parts = table.parts("tbody", "tr")
+        body = [row for part in body_parts for row in ([part] if part.tag == "tr" else part.parts("tr"))]
         if not head:
             head = list(itertools.takewhile(lambda row: not row.parts("td"), body))
             body = body[len(head) :]
         sections = [(_slots(rows), len(rows)) for rows in (head, body + foot)]
         if any(text for slots, _ in sections for text in slots.values()):
             width = 1 + max(column for slots, _ in sections for _, column in slots)
-            return Table(*([[slots.get((r, c), "") for c in range(width)] for r in range(height)] for slots, height in sections))
+            return Table(*(_grid(slots, height, width) for slots, height in sections))
     return None
 
 
@@ -116,7 +117,12 @@ def typed(cell: str, column_type: str):
     if cell in NULL_TEXTS:
         return None
     text = cell.replace(",", "") if _NUMBER.fullmatch(cell) else unlabelled(cell)
-    return {"string": str, "bigint": int, "double": float, "boolean": lambda word: word.lower() == "true"}[column_type](text)
+    readers = {"string": str, "bigint": int, "double": float, "boolean": lambda word: word.lower() == "true"}
+    return readers[column_type](text)
+
+
+def _grid(slots: dict[tuple[int, int], str], height: int, width: int) -> list[list[str]]:
+    return [[slots.get((row, column), "") for column in range(width)] for row in range(height)]
 
 
 def _slots(rows: list[_Element]) -> dict[tuple[int, int], str]:
@@ -125,16 +131,21 @@ def _slots(rows: list[_Element]) -> dict[tuple[int, int], str]:
         for cell in row.parts(*_CELLS):
             left = next(column for column in itertools.count() if (top, column) not in slots)
             down, across = (range(int(cell.attributes.get(span, 1))) for span in ("rowspan", "colspan"))
+            text = re.sub(r"[\r\n]+|\s{2,}", " ", cell.text().strip())
             for rows_down, columns_across in itertools.product(down, across):
-                slots.setdefault((top + rows_down, left + columns_across), re.sub(r"[\r\n]+|\s{2,}", " ", cell.text().strip()))
+                slots.setdefault((top + rows_down, left + columns_across), text)
     return slots
 
 
+def _is_bigint(cell: str) -> bool:
+    return bool(re.fullmatch(r"[+-]?[0-9][0-9,]*", cell)) and -(2**63) <= int(cell.replace(",", "")) < 2**63
+
+
 def _type_of(cells: list[str]) -> str:
     present = [cell for cell in cells if cell not in NULL_TEXTS]
     if not cells:
         return "string"
-    if all(re.fullmatch(r"[+-]?[0-9][0-9,]*", cell) and -(2**63) <= int(cell.replace(",", "")) < 2**63 for cell in cells):
+    if all(map(_is_bigint, cells)):
         return "bigint"
     if all(map(_NUMBER.fullmatch, present)):
         return "double"

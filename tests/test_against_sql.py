@@ -45,6 +45,8 @@ ANALYSES = {
     changes.one_to_one_cost_changes: changes_sql.ONE_TO_ONE_CHANGES,
     changes.year_over_year_cost_changes: changes_sql.YEARLY_GROWTH,
     changes.cohort_retention: changes_sql.RETENTION,
+    changes.cost_change_decomposition: changes_sql.CHANGE_DECOMPOSITION,
+    changes.steep_increase_streaks: changes_sql.CLIMBING_STREAKS,
     changes.legacy_rate_vs_cost_change: changes_sql.RATE_CHANGE_RELATION,
     changes.rating_method_switch: changes_sql.METHOD_SWITCHES,
     changes.cost_change_by_base_decile: changes_sql.CHANGES_BY_BASE_DECILE,
@@ -60,10 +62,13 @@ ANALYSES = {
     records.policies_in_force_by_month: records_sql.IN_FORCE_BY_MONTH,
     records.monthly_cost_trend: records_sql.COST_TREND,
     records.link_policy_histories: records_sql.POLICY_HISTORIES,
+    records.tract_crosswalk: records_sql.TRACT_MOVES,
+    records.earned_cost_by_year: records_sql.EARNED_BY_YEAR,
     updates.merge_policy_updates: updates_sql.MERGED_POLICIES,
     updates.policy_version_history: updates_sql.VERSION_HISTORY,
     updates.refresh_tract_summary: updates_sql.UPDATED_TRACT_SUMMARY,
     updates.revised_field_counts: updates_sql.REVISED_FIELDS,
+    updates.zone_rates_by_release: updates_sql.RATES_BY_RELEASE,
     landing.validate_manifests: landing_sql.MANIFEST_STATUS,
     landing.read_manifest_entries: landing_sql.MANIFEST_ENTRIES,
     landing.unlisted_landed_files: landing_sql.UNLISTED_FILES,

@@ -43,7 +43,8 @@ def test_unusable_columns_are_named_before_anything_is_written(spark, awkward_di
 def test_tract_summary_takes_timestamps_and_doubles_and_replaces_its_output(spark, sample_dir, awkward_dir, tmp_path):
     loose_types = {"policyEffectiveDate": "timestamp_ntz", "basicBuildingRate": "double", "occupancyType": "bigint"}
     policies = read_table(spark, awkward_dir, "policies").select(*RATING_COLUMNS)
-    policies.withColumns({name: F.col(name).cast(to) for name, to in loose_types.items()}).write.parquet(f"{tmp_path}/in")
+    loosely_typed = policies.withColumns({name: F.col(name).cast(to) for name, to in loose_types.items()})
+    loosely_typed.write.parquet(f"{tmp_path}/in")
 
     publish_tract_summary(spark, table_path(sample_dir, "policies"), str(tmp_path))
     assert cli.main(["tract-summary", f"{tmp_path}/in", str(tmp_path)]) == 0
@@ -57,7 +58,10 @@ def test_tract_summary_takes_timestamps_and_doubles_and_replaces_its_output(spar
 
 
 def test_counts_come_sorted(spark, sample_dir):
-    ordered = {rates.monthly_policy_counts: rates_sql.COUNTS_BY_MONTH, rates.subsidy_type_counts: rates_sql.COUNTS_BY_SUBSIDY}
+    ordered = {
+        rates.monthly_policy_counts: rates_sql.COUNTS_BY_MONTH,
+        rates.subsidy_type_counts: rates_sql.COUNTS_BY_SUBSIDY,
+    }
     for query, expected in ordered.items():
         assert list(map(tuple, query(spark, sample_dir).collect())) == run_sql(expected, sample_dir).fetchall()
 
@@ -110,7 +114,16 @@ def test_tract_means_take_one_shuffle_over_a_pruned_and_filtered_scan(spark, sam
     assert set(re.findall(r"(\w+):", plan.partition("ReadSchema: ")[2].splitlines()[0])) == set(RATING_COLUMNS)
 
 
-@pytest.mark.parametrize("query", [rates.attach_tract_means, changes.cost_change_pairs, changes.tract_cost_trajectories])
+def test_each_side_of_a_pairing_scans_only_its_own_dates(spark, sample_dir, configured):
+    with configured({"spark.sql.maxMetadataStringLength": 2000}):
+        plan = final_plan(changes.top_increase_tracts(spark, sample_dir))
+    assert "LessThan(policyEffectiveDate,2022-03-01)" in plan
+    assert "GreaterThanOrEqual(policyEffectiveDate,2025-02-28)" in plan
+
+
+@pytest.mark.parametrize(
+    "query", [rates.attach_tract_means, changes.cost_change_pairs, changes.tract_cost_trajectories]
+)
 def test_joins_are_equi_joins_without_python(spark, awkward_dir, query):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", final_plan(query(spark, awkward_dir)))
 

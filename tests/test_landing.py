@@ -18,7 +18,7 @@ from floodrate.sources.folders import CHUNK_BYTES, list_files
 from floodrate.sources.tables import read_table
 from tests import awkward
 from tests import plain_landing as plain
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, largest_share
 from tests.tables import files_in, rows_of, to_decimals, write_files, write_tables
 
 
@@ -26,6 +26,10 @@ def inputs(spark, data_dir, *names):
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def lines_of(files, **sizes):
+    return extracts.extract_lines(extracts.extracts_among(files), awkward.DICTIONARY, **sizes)
+
+
 @pytest.fixture(scope="module")
 def real_folder(spark, awkward_dir, tmp_path_factory):
     """The awkward landed files as a listed folder."""
@@ -37,9 +41,11 @@ def test_damaged_json_is_judged_as_by_the_standard_parser(spark):
     bodies = [*awkward.BROKEN_MANIFESTS, '[{"name": "../a", "name": "b", "url": "u"}]', "[NaN]", "[1,]", "\n[ ]\t"]
     for _ in range(1500):
         place = rng.randrange(len(intact) + 1)
-        bodies.append(intact[:place] + rng.choice(['"', *"[]{},:\\/ 0.-en\n", "", ""]) + intact[place + rng.randrange(3) :])
+        inserted = rng.choice(['"', *"[]{},:\\/ 0.-en\n", "", ""])
+        bodies.append(intact[:place] + inserted + intact[place + rng.randrange(3) :])
     judged = parse_manifests(spark.createDataFrame(list(enumerate(bodies)), "manifest_id bigint, body string"))
-    assert_rows(judged.drop("entries"), [(index, body, *plain.judge_manifest(body)) for index, body in enumerate(bodies)])
+    expected = [(index, body, *plain.judge_manifest(body)) for index, body in enumerate(bodies)]
+    assert_rows(judged.drop("entries"), expected)
 
 
 def test_audit(spark, any_dir):
@@ -49,7 +55,8 @@ def test_audit(spark, any_dir):
 def test_single_audit_steps(spark, awkward_dir):
     expected = list(plain.audit(awkward_dir))
     assert_rows(steps.detect_stale_files(spark, awkward_dir), [(*row[:4], row[5]) for row in expected])
-    assert_rows(steps.verify_checksums(spark, awkward_dir).drop("expected"), [(*row[:3], row[4], row[6]) for row in expected])
+    verified = steps.verify_checksums(spark, awkward_dir).drop("expected")
+    assert_rows(verified, [(*row[:3], row[4], row[6]) for row in expected])
 
 
 def test_audit_of_a_real_folder_sees_empty_and_hidden_files(spark, awkward_dir, tmp_path):
@@ -101,6 +108,38 @@ def test_sync(spark, any_dir):
     assert_rows(queries.sync_landing_area(spark, any_dir), plain.sync(any_dir, {}))
 
 
+def test_a_plan_that_keeps_replacing_one_file(spark, tmp_path, configured):
+    rng, versions = random.Random(1), {"old": b"1", "new": b"2"}
+
+    def entry(url, algorithm):
+        checksum = rng.choice([None, hashlib.new(algorithm, versions[url]).hexdigest()])
+        return {"name": "a", "url": url, "checksum": checksum, "checksum_algorithm": rng.choice([algorithm] * 9 + [""])}
+
+    plan = [entry(rng.choice(list(versions)), rng.choice(ALGORITHMS)) for _ in range(20_000)]
+    data_dir = write_tables(
+        tmp_path,
+        manifests=[{"manifest_id": 1, "body": json.dumps(plan)}],
+        remote_files=[{"url": url, "http_status": 200, "content": content} for url, content in versions.items()],
+    )
+    with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": 100}):
+        assert_rows(queries.sync_landing_area(spark, data_dir), plain.sync(data_dir, {}))
+
+
+def test_plans_are_checked_against_the_mirror_as_against_a_folder(spark, any_dir, tmp_path):
+    served = [row for row in rows_of(any_dir, "remote_files") if row["http_status"] == 200]
+    plans = {
+        manifest_id: [entry | {"filename": entry["url"]} for entry in entries]
+        for manifest_id, entries in plain.plans_of(any_dir).items()
+    }
+    as_folder = write_tables(
+        tmp_path,
+        manifests=[{"manifest_id": manifest_id, "body": json.dumps(plan)} for manifest_id, plan in plans.items()],
+        landed_files=[row | {"filename": row["url"]} for row in served if row["content"] is not None],
+    )
+    expected = [(*entry, digest, verification) for *entry, _, digest, _, verification in plain.audit(as_folder)]
+    assert_rows(queries.check_plans_against_mirror(spark, any_dir).drop("expected"), expected)
+
+
 def test_sync_writes_files_and_resumes_after_a_stop(spark, awkward_dir, tmp_path):
     tables, downloads = inputs(spark, awkward_dir, "manifests", "landed_files", "remote_files"), {}
     entries = jobs.sync_files(*tables, str(tmp_path)).collect()
@@ -111,7 +150,11 @@ def test_sync_writes_files_and_resumes_after_a_stop(spark, awkward_dir, tmp_path
     outcomes = [(plan, int(plan in failed) if plan in valid else 2) for plan in every_plan]
     assert_rows(spark.read.parquet(f"{tmp_path}/sync_outcomes").drop("problem"), outcomes)
 
-    survivors = {path: content if index % 4 else b"damaged" for index, (path, content) in enumerate(downloads.items()) if index % 3}
+    survivors = {
+        path: content if index % 4 else b"damaged"
+        for index, (path, content) in enumerate(downloads.items())
+        if index % 3
+    }
     write_files(tmp_path / "stopped" / "downloads", survivors)
     assert_rows(jobs.sync_files(*tables, str(tmp_path / "stopped")).drop("problem"), plain.sync(awkward_dir, survivors))
     assert files_in(tmp_path / "stopped" / "downloads") == survivors
@@ -119,9 +162,10 @@ def test_sync_writes_files_and_resumes_after_a_stop(spark, awkward_dir, tmp_path
 
 def test_a_name_that_no_file_can_have_fails_only_its_own_plan(spark, tmp_path):
     names = ["fine", "", "folder/", ".", "x" * 300, "nul\0"]
+    bodies = [json.dumps([{"name": name, "url": "u"}]) for name in names]
     data_dir = write_tables(
         tmp_path,
-        manifests=[{"manifest_id": plan, "body": json.dumps([{"name": name, "url": "u"}])} for plan, name in enumerate(names)],
+        manifests=[{"manifest_id": plan, "body": body} for plan, body in enumerate(bodies)],
         remote_files=[{"url": "u", "http_status": 200, "content": b"x"}],
     )
     jobs.sync_files(*inputs(spark, data_dir, "manifests", "landed_files", "remote_files"), f"{tmp_path}/out")
@@ -141,10 +185,10 @@ def test_schema_drift(spark, any_dir):
     for name, content in plain.landed_in(any_dir).items():
         if name.endswith(".csv"):
             headers[next((line for _, line in plain.filled_lines(content)), "")].append(name)
-    expected = [
-        (line, len(names), min(names), sorted(set(plain.fields_of(line)) - defined - {""}), sorted(defined - set(plain.fields_of(line))))
-        for line, names in headers.items()
-    ]
+    expected = []
+    for line, names in headers.items():
+        present = set(plain.fields_of(line)) - {""}
+        expected.append((line, len(names), min(names), sorted(present - defined), sorted(defined - present)))
     assert_rows(queries.extract_schema_drift(spark, any_dir), expected)
 
 
@@ -155,11 +199,12 @@ def test_value_validation(spark, any_dir, tmp_path):
             for field, value in (record or {}).items():
                 values[field].append((value, name, number))
     invalid = {field: [place for value, *place in values[field] if value is plain.INVALID] for field in types}
-    expected = [
-        (field, kind, len(values[field]), sum(value is None for value, *_ in values[field]), len(invalid[field]), len(dict(invalid[field])))
-        for field, kind in types.items()
-    ]
-    assert_rows(jobs.validate_values(*inputs(spark, any_dir, "landed_files", "policy_dictionary"), str(tmp_path)), expected)
+    expected = []
+    for field, kind in types.items():
+        empty = sum(value is None for value, *_ in values[field])
+        expected.append((field, kind, len(values[field]), empty, len(invalid[field]), len(dict(invalid[field]))))
+    tables = inputs(spark, any_dir, "landed_files", "policy_dictionary")
+    assert_rows(jobs.validate_values(*tables, str(tmp_path)), expected)
     written = spark.read.parquet(f"{tmp_path}/invalid_values").select("field_name", "filename", "line_number")
     assert_rows(written, [(field, *place) for field in types for place in invalid[field]])
 
@@ -182,7 +227,7 @@ def test_every_line_of_a_real_folder_is_accepted_or_quarantined(spark, awkward_d
 def test_a_real_folder_reads_like_the_table_of_its_files(spark, awkward_dir, real_folder):
     manifests, stored = inputs(spark, awkward_dir, "manifests", "landed_files")
     analyses = [
-        lambda files: extracts.extract_lines(extracts.extracts_among(files), awkward.DICTIONARY, block_bytes=100).drop("modified_at"),
+        lambda files: lines_of(files, piece_bytes=100).drop("modified_at"),
         lambda files: extracts.schema_drift(extracts.extracts_among(files), awkward.DICTIONARY),
         lambda files: audit.unlisted_files(expectations(parse_manifests(manifests)), files),
     ]
@@ -190,15 +235,34 @@ def test_a_real_folder_reads_like_the_table_of_its_files(spark, awkward_dir, rea
         assert_rows(analysis(real_folder), analysis(stored).collect())
 
 
+def test_one_large_extract_is_parsed_by_all_tasks(spark, tmp_path):
+    content = "\nid\n" + "".join(f"{number}\r\n" if number % 7 else "\n" for number in range(3, 2000))
+    data_dir = write_tables(tmp_path, landed_files=[{"filename": "a.csv", "content": content.encode()}])
+    lines = lines_of(read_table(spark, data_dir, "landed_files"), block_lines=10)
+    assert_rows(lines.select("line_number", "line"), [(number, str(number)) for number in range(3, 2000) if number % 7])
+    assert largest_share(lines) < 0.4
+
+
+def test_conflicting_records(spark, any_dir):
+    deliveries = collections.defaultdict(list)
+    for name, _, record in plain.records_by_age(any_dir):
+        deliveries[record["id"]].append((name, record))
+    expected = []
+    for record_id, own in deliveries.items():
+        values = {field: {record.get(field) for _, record in own} for _, first in own for field in first}
+        if differing := sorted(field for field in values if len(values[field]) > 1):
+            expected.append((record_id, len(own), differing, own[-1][0]))
+    assert_rows(queries.conflicting_extract_records(spark, any_dir), expected)
+
+
 def test_summary_from_extracts(spark, any_dir, tmp_path):
-    modified = {row["filename"]: row["modified_at"] for row in rows_of(any_dir, "landed_files")}
-    lines = sorted(plain.verified_records(any_dir), key=lambda row: (modified[row[0]], *row[:2]))
-    newest = {record["id"]: to_decimals(record) for _, _, record in lines if record and record.get("id") is not None}
+    newest = {record["id"]: to_decimals(record) for _, _, record in plain.records_by_age(any_dir)}
     loaded_dir = write_tables(tmp_path, policies=list(newest.values()))
     assert_matches_sql(queries.tract_summary_from_extracts(spark, any_dir), counted_summary_of("policies"), loaded_dir)
 
 
 def test_an_oversized_dictionary_is_refused(spark):
-    dictionary = spark.range(extracts.MAX_DICTIONARY_FIELDS + 1).selectExpr("string(id) AS field_name", "'text' AS field_type")
+    numbers = spark.range(extracts.MAX_DICTIONARY_FIELDS + 1)
+    dictionary = numbers.selectExpr("string(id) AS field_name", "'text' AS field_type")
     with pytest.raises(ValueError, match="at most"):
         extracts.dictionary_fields(dictionary)

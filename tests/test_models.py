@@ -39,7 +39,8 @@ def test_cost_model_beats_the_baseline_without_seeing_held_out_costs(spark, samp
     assert_rows(report.itertuples(index=False), [(len(later), error, baseline)])
 
     is_held_out = (F.col("policyEffectiveDate") >= predictions.HOLDOUT_START) & (F.col("policyCost") > 0)
-    blinded = predictions.predict_costs(replaced(read_table(spark, sample_dir, "policies"), "policyCost", 1, is_held_out))
+    policies = replaced(read_table(spark, sample_dir, "policies"), "policyCost", 1, is_held_out)
+    blinded = predictions.predict_costs(policies)
     assert_rows(blinded.drop("policyCost"), held_out.drop(columns="policyCost").itertuples(index=False))
 
 
@@ -134,7 +135,8 @@ def test_segments_are_converged_ordered_and_repeatable(spark, sample_dir, tmp_pa
     assert members.distance.to_numpy() == pytest.approx(distances[np.arange(len(points)), members.cluster])
     assert (distances.argmin(axis=1) == members.cluster).mean() >= 0.99
     assert (members.distance**2).sum() < 0.5 * ((points - points.mean(axis=0)) ** 2).sum()
-    assert np.stack(report.centre) == pytest.approx(centres) and list(report["size"]) == list(np.bincount(members.cluster))
+    assert np.stack(report.centre) == pytest.approx(centres)
+    assert list(report["size"]) == list(np.bincount(members.cluster))
     shuffled = tract_means(rating_cohort(read_table(spark, sample_dir, "policies"))).repartition(7)
     assert_rows(rate_segments(shuffled)[0], members.itertuples(index=False))
 

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from floodrate.operators.clipping import clipped_means
 from floodrate.operators.components import connected_components
 from floodrate.operators.histogram import histogram
-from floodrate.operators.joins import broadcast_if_small, lookup, salted_lookup, tiled_join
+from floodrate.operators.joins import attach_summary, broadcast_if_small, lookup, salted_lookup, tiled_join
 from floodrate.operators.least_squares import solve_system
 from floodrate.operators.parallel import together
 from floodrate.operators.ranking import percentiles, thinned
 from floodrate.operators.sequences import with_neighbours
-from tests.compare import assert_rows, final_plan
+from tests.compare import assert_rows, final_plan, largest_share
 
 NO_BROADCAST = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -27,11 +27,6 @@ NO_BROADCAST = {
 }
 
 
-def largest_share(rows):
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 def grouped(spark, groups):
     rows = [(key, value) for key, values in groups.items() for value in values]
     return spark.createDataFrame(rows, "key string, value double")
@@ -104,10 +99,20 @@ def test_lookup_lets_spark_split_a_hot_key_of_an_aggregate(spark, configured):
         assert "skew=true" in final_plan(lookup(rows, rows.groupBy("key").count(), ["key"]).agg(F.max("text")))
 
 
-def test_only_a_small_table_is_broadcast(spark, configured):
+def test_only_a_table_of_few_bytes_is_broadcast(spark, configured):
+    tables = [spark.range(10), spark.range(11), spark.range(1).withColumn("text", F.lit("x" * 200))]
+    with configured(NO_BROADCAST):
+        plans = [final_plan(spark.range(99).join(broadcast_if_small(table, max_bytes=160), "id")) for table in tables]
+    assert ["Broadcast" in plan for plan in plans] == [True, False, False]
+
+
+def test_a_summary_too_large_to_broadcast_is_salted_by_its_own_counts(spark, configured):
+    rows = spark.range(1_200_000).selectExpr("if(id % 4 > 0, 0, id % 1000) AS key", "id")
     with configured(NO_BROADCAST):
-        plans = [final_plan(spark.range(99).join(broadcast_if_small(spark.range(n), 10), "id")) for n in (10, 11)]
-    assert ["Broadcast" in plan for plan in plans] == [True, False]
+        joined = attach_summary(rows, rows.groupBy("key").count(), ["key"], "count", ["id"], max_broadcast_bytes=0)
+        found = joined.groupBy("key", "count").agg(F.count_distinct("id"))
+        assert_rows(found, [(0, 901_200, 901_200), *((key, 1_200, 1_200) for key in range(4, 1000, 4))])
+        assert largest_share(joined) < 0.3
 
 
 @pytest.mark.parametrize("rows_per_sort", [20, 10_000])

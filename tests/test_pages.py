@@ -99,7 +99,11 @@ def test_written_tables(spark, any_dir):
 
 def test_single_steps(spark, awkward_dir):
     rows = [(source, *row) for source, table in converted(awkward_dir) for row in enumerate(table.data)]
-    stripped = [(source, row, column, cell, unlabelled(cell)) for source, row, cells in rows for column, cell in enumerate(cells)]
+    stripped = [
+        (source, row, column, cell, unlabelled(cell))
+        for source, row, cells in rows
+        for column, cell in enumerate(cells)
+    ]
     assert_rows(steps.extract_first_table(spark, awkward_dir), rows)
     assert_rows(steps.strip_label_prefix(spark, awkward_dir), stripped)
     assert_rows(steps.clean_table_cells(spark, awkward_dir), typed_cells(awkward_dir))
@@ -109,7 +113,9 @@ def test_layouts(spark, any_dir):
     layouts = collections.defaultdict(dict)
     for source, table in converted(any_dir):
         layouts[tuple(table.names()), tuple(table.types())][source] = len(table.data)
-    expected = [(min(rows), list(names), list(kinds), len(rows), sum(rows.values())) for (names, kinds), rows in layouts.items()]
+    expected = [
+        (min(rows), list(names), list(kinds), len(rows), sum(rows.values())) for (names, kinds), rows in layouts.items()
+    ]
     assert_rows(queries.html_header_layouts(spark, any_dir), expected)
 
 
@@ -151,14 +157,17 @@ def test_known_grids(source, header, data):
     assert (table["header"], table["data"]) == (header, data)
 
 
-CONTENT = st.lists(st.sampled_from(["a", "1 < 2", " ", "\n", "&nbsp;", "<br>", "<b>", "</b>", "<i style='display:none'>", "</i>"]))
+CONTENT = st.lists(
+    st.sampled_from(["a", "1 < 2", " ", "\n", "&nbsp;", "<br>", "<b>", "</b>", "<i style='display:none'>", "</i>"])
+)
 CELL = st.tuples(
     st.sampled_from(["<td", "<th", "<TD"]),
     st.sampled_from([">", ">", " colspan=2>", " rowspan='3'>", ' title="a>b">', ' style="display: none">']),
     CONTENT.map("".join),
     st.sampled_from(["", "</td>", "<!-- <td>x -->"]),
 ).map("".join)
-ROW = st.tuples(st.sampled_from(["<tr>", "<tr>", "<thead><tr>", "<tbody><tr>", "<tfoot><tr>"]), st.lists(CELL).map("".join))
+ROW_START = st.sampled_from(["<tr>", "<tr>", "<thead><tr>", "<tbody><tr>", "<tfoot><tr>"])
+ROW = st.tuples(ROW_START, st.lists(CELL).map("".join))
 
 
 @given(st.lists(ROW.map("".join)))
@@ -166,7 +175,8 @@ ROW = st.tuples(st.sampled_from(["<tr>", "<tr>", "<thead><tr>", "<tbody><tr>", "
 def test_any_table_reads_as_with_the_standard_parser(rows):
     page = f"<table>{''.join(rows)}</table>"
     expected = first_table(page)
-    assert [(table["header"], table["data"]) for table in tables_in(page)] == ([(expected.header, expected.data)] if expected else [])
+    found = [(table["header"], table["data"]) for table in tables_in(page)]
+    assert found == ([(expected.header, expected.data)] if expected else [])
 
 
 def test_folder_is_converted_beside_its_pages(spark, tmp_path):
@@ -179,7 +189,8 @@ def test_folder_is_converted_beside_its_pages(spark, tmp_path):
     assert report["empty.html"] == "no_table" and report["_under.html"] == report[".dot.html"] == "converted"
     assert "sub/page.html" not in report and "upper.HTML" not in report
     assert files["a.v2.csv"] == b"0\n1\n" and files["a.csv"] == b'0\n"say ""hi"", twice"\n""\n'
-    assert pq.read_table(f"{folder}/repeats.parquet").column_names == ["a", "a.2", "a.1", "A", "Unnamed: 4", "a.3", "source", "Unnamed: 4.1"]
+    names = pq.read_table(f"{folder}/repeats.parquet").column_names
+    assert names == ["a", "a.2", "a.1", "A", "Unnamed: 4", "a.3", "source", "Unnamed: 4.1"]
     assert files["types.csv"].decode() == pd.read_parquet(f"{folder}/types.parquet").to_csv(index=False)
 
 
@@ -198,7 +209,8 @@ def test_failing_pages_do_not_stop_the_rest(spark, tmp_path):
     (tmp_path / "blocked.parquet" / "in the way").mkdir(parents=True)
     plain, vast = "<table><tr><td>1</table>", "<table><tr>" + "<td colspan=1000>x" * 30 + "<tr><td>y" * 1000
     report = jobs.convert_pages(pages_frame(spark, blocked=plain, vast=vast, fine=plain), str(tmp_path))
-    assert_rows(report.select("source", "status"), [("blocked.html", "failed"), ("vast.html", "failed"), ("fine.html", "converted")])
+    expected = [("blocked.html", "failed"), ("vast.html", "failed"), ("fine.html", "converted")]
+    assert_rows(report.select("source", "status"), expected)
     assert not list(tmp_path.glob("*.partial"))
 
 
@@ -217,14 +229,17 @@ def test_layout_tables_hold_every_row_under_distinct_names(spark, awkward_dir, t
 
 
 def test_broken_markup_gives_the_intended_rows(spark):
-    header, first, second = "<tr><th>Zone</th><th>Rate</th></tr>", "<tr><td>AE</td><td>1</td></tr>", "<tr><td>X</td><td>1</td></tr>"
+    header = "<tr><th>Zone</th><th>Rate</th></tr>"
+    first, second = "<tr><td>AE</td><td>1</td></tr>", "<tr><td>X</td><td>1</td></tr>"
     sound = f"<table>{header}{first}{second}</table>"
     pages = {
         "sound": sound,
         "layout_tables": f"<table><tr><td>Home</td></tr></table><table><tr><td>Menu</td><td>{sound}</td></tr></table>",
         "missing_table_tag": f"<div>{header}{first}{second}</table>",
-        "unclosed_or_misnested_tags": f"<table>{header}<tr><td><b><i>AE</b></i><td>1<tr><td>X</tr></td>".replace("X", "X<td>1"),
-        "overlapping_spans": f"<table>{header}<tr><td>AE</td><td rowspan=2>1</td></tr><tr><td colspan=2>X</td></tr></table>",
+        "unclosed_or_misnested_tags": f"<table>{header}<tr><td><b><i>AE</b></i><td>1<tr><td>X<td>1</tr></td>",
+        "overlapping_spans": (
+            f"<table>{header}<tr><td>AE</td><td rowspan=2>1</td></tr><tr><td colspan=2>X</td></tr></table>"
+        ),
         "blank_rows": f"<table>{header}{first}<tr><td colspan=2>&nbsp;</td></tr>{second}</table>",
         "spacer_columns": sound.replace("</th><th>", "</th><th></th><th>").replace("</td><td>", "</td><td></td><td>"),
         "header_in_plain_cells": sound.replace("th>", "td>"),

@@ -6,7 +6,6 @@ import random
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from floodrate.plans.rates.sql import ZONE_TYPE
 from floodrate.plans.records import jobs, portfolio, queries
@@ -18,7 +17,7 @@ from tests.tables import rows_of
 
 def test_any_text_survives_csv_for_spark_and_other_readers(spark, tmp_path):
     # Made-up text from the characters that CSV tools are known to damage.
-    rng, alphabet = random.Random(1), [*'a,"\\\n\r\t #\'水\0', "null", "﻿", " "]
+    rng, alphabet = random.Random(1), [*'a,"\\\n\r\t #\'水\0', "null", "\ufeff", "\u2028"]
     rows = [(n, *("".join(rng.choices(alphabet, k=rng.randrange(5))) for _ in "ab")) for n in range(4000)]
     stored = write_csv(spark.createDataFrame(rows, "n int, a string, b string"), str(tmp_path))
     assert_rows(stored, [(n, a or None, b or None) for n, a, b in rows])

@@ -1,4 +1,4 @@
-"""Run the main jobs, or any query over a data folder, from a shell or a scheduler."""
+"""Run the jobs, or any query over a data folder, from a shell or a scheduler."""
 
 import argparse
 import importlib
@@ -7,36 +7,90 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from floodrate import schemas
-from floodrate.plans.changes.jobs import publish_national_histograms
-from floodrate.plans.changes.terms import LATER_YEARS
+from floodrate.plans.changes import jobs as changes
 from floodrate.plans.landing import jobs as landing
-from floodrate.plans.pages.jobs import convert_folder
-from floodrate.plans.rates.jobs import publish_tract_summary
-from floodrate.plans.report.jobs import publish_report
-from floodrate.plans.updates.jobs import merge_updates
+from floodrate.plans.models import jobs as models
+from floodrate.plans.pages import jobs as pages
+from floodrate.plans.rates import jobs as rates
+from floodrate.plans.records import jobs as records
+from floodrate.plans.report import jobs as report
+from floodrate.plans.updates import jobs as updates
 from floodrate.session import build_session
-from floodrate.sources.folders import list_files
 from floodrate.sources.paths import join_path
 from floodrate.sources.sinks import write_parquet
-from floodrate.sources.tables import read_checked
+from floodrate.sources.tables import read_policies
+from floodrate.streaming import jobs as streaming
+from floodrate.streaming.arrivals import Arrivals
 
-_SUBJECTS = ("changes", "landing", "models", "pages", "rates", "records", "report", "steps", "updates")
+_SUBJECTS = ("rates", "changes", "report", "records", "updates", "pages", "landing", "models", "steps")
 QUERY_MODULES = [*(f"floodrate.plans.{subject}.queries" for subject in _SUBJECTS), "floodrate.streaming.queries"]
 
+# Each command's job. The job's parameters become the command's arguments, and its docstring the help.
+COMMANDS = {
+    "tract-summary": rates.publish_tract_summary,
+    "change-histograms": changes.publish_national_histograms,
+    "report": report.publish_report,
+    "partition": records.partition_policies,
+    "export-csv": records.export_policies,
+    "quarantine": records.quarantine_policies,
+    "merge-updates": updates.merge_updates,
+    "version-history": updates.publish_version_history,
+    "refresh-summary": updates.refresh_summary,
+    "convert-html": pages.convert_folder,
+    "dictionaries": pages.publish_field_definitions,
+    "check-pages": pages.check_pages,
+    "combine-pages": pages.combine_by_layout,
+    "audit": landing.audit_folder,
+    "sync": landing.sync_folder,
+    "ingest": landing.summarize_folder,
+    "model-costs": models.model_costs,
+    "model-lapses": models.model_lapses,
+    "impute-rates": models.impute_rates,
+    "segment-tracts": models.segment_tracts,
+    "follow-summary": streaming.follow_tract_summary,
+    "follow-changes": streaming.follow_cost_changes,
+    "follow-releases": streaming.follow_release_counts,
+    "follow-updates": streaming.follow_policy_updates,
+    "follow-files": streaming.follow_landed_files,
+    "follow-pages": streaming.follow_pages,
+}
+
+# Parameters that take a DataFrame, each with the reader for the path that the command line gives instead.
+_READERS = {"policies": read_policies, "pages": pages.read_pages, "manifests": landing.read_manifest_folder}
+
+# Parameters that have a default, each with the form of its option.
+_OPTIONS = {
+    "batches": {"type": int, "help": "number of batches to apply the updates in"},
+    "bins": {"type": int, "help": "number of bins per histogram"},
+    "clusters": {"type": int, "help": "number of segments"},
+    "infer_types": {"action": argparse.BooleanOptionalAction, "help": "give columns a type, or keep them as text"},
+    "output_dir": {"help": "default: the input folder"},
+    "state": {"help": "state code"},
+    "states": {"nargs": "+", "help": "state codes; default: all"},
+    "strict": {"action": "store_true", "help": "fail on a checksum mismatch"},
+    "years": {"nargs": "+", "type": int, "help": "later policy years"},
+}
+
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every ``query(spark, data_dir)`` of the library, by name."""
     return {
         name: function
         for module in QUERY_MODULES
-        for name, function in inspect.getmembers(importlib.import_module(module), inspect.isfunction)
-        if function.__module__ == module and not name.startswith("_")
+        for name, function in vars(importlib.import_module(module)).items()
+        if inspect.isfunction(function) and function.__module__ == module and not name.startswith("_")
     }
 
 
+def run_query(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> None:
+    """Run a query over a data folder and write its result as Parquet under the query's name."""
+    query = all_queries().get(name)
+    if query is None:
+        raise ValueError(f"No query is called {name}; the command 'list' shows them all")
+    write_parquet(query(spark, data_dir), join_path(output_dir, name))
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Unusable input is reported in one line, with exit code 1."""
     arguments = vars(_parser().parse_args(argv))
@@ -46,73 +100,43 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name}: {_purpose(query)}")
         return 0
     try:
-        result = job(build_session(), **arguments)
+        return _run(build_session(), job, arguments)
     except (FileNotFoundError, ValueError) as error:
         print(f"floodrate: {error}", file=sys.stderr)
         return 1
-    return result if isinstance(result, int) else 0
-
-
-def _audit(spark: SparkSession, plans_dir: str, landing_dir: str, output_dir: str, strict: bool) -> None:
-    """Report which files of the download plans are absent, stale or corrupt in a landing folder."""
-    manifests = landing.read_manifest_folder(spark, plans_dir)
-    landing.audit_files(manifests, list_files(spark, landing_dir), output_dir, strict)
-
 
-def _sync(spark: SparkSession, plans_dir: str, landing_dir: str, mirror_path: str, output_dir: str) -> int:
-    """Carry out the download plans from a mirror table. Exits with the worst outcome code of any plan."""
-    mirror = read_checked(spark, mirror_path, schemas.REMOTE_FILES)
-    manifests = landing.read_manifest_folder(spark, plans_dir)
-    landing.sync_files(manifests, list_files(spark, landing_dir), mirror, output_dir)
-    return spark.read.parquet(join_path(output_dir, "sync_outcomes")).agg(F.max("outcome")).first()[0] or 0
 
-
-def _ingest(spark: SparkSession, plans_dir: str, landing_dir: str, dictionary_path: str, output_dir: str) -> None:
-    """Verify the extracts in a landing folder, load their records and publish the tract rate summary."""
-    dictionary = read_checked(spark, dictionary_path, schemas.POLICY_DICTIONARY)
-    manifests = landing.read_manifest_folder(spark, plans_dir)
-    landing.summarize_extracts(manifests, list_files(spark, landing_dir), dictionary, output_dir)
-
-
-def _query(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> None:
-    """Run a query over a data folder and write its result as Parquet under the query's name."""
-    query = all_queries().get(name)
-    if query is None:
-        raise ValueError(f"No query is called {name}; the command 'list' shows them all")
-    write_parquet(query(spark, data_dir), join_path(output_dir, name))
+def _run(spark: SparkSession, job: Callable, arguments: dict) -> int:
+    inputs = {name: read(spark, arguments[name]) for name, read in _READERS.items() if name in arguments}
+    if "arrivals" in arguments:
+        inputs["arrivals"] = Arrivals(arguments["arrivals"], interval=arguments.pop("interval"))
+    if "spark" in inspect.signature(job).parameters:
+        inputs["spark"] = spark
+    result = job(**(arguments | inputs))
+    if isinstance(result, streaming.RunningJob):
+        result.query.awaitTermination()
+    return result if isinstance(result, int) else 0
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="floodrate", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(name: str, job: Callable, *positional: str) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=_purpose(job), description=inspect.getdoc(job))
-        options.set_defaults(job=job)
-        for argument in positional:
-            options.add_argument(argument)
-        return options
-
-    command("tract-summary", publish_tract_summary, "policies_path", "output_dir")
-    histograms = command("change-histograms", publish_national_histograms, "policies_path", "output_dir")
-    histograms.add_argument("--states", nargs="+", help="default: all states")
-    for options in (histograms, command("report", publish_report, "policies_path", "output_dir")):
-        options.add_argument("--years", nargs="+", type=int, default=LATER_YEARS, help="later policy years")
-    command("merge-updates", merge_updates, "policies_path", "updates_path", "output_dir")
-
-    convert = command("convert-html", convert_folder, "input_dir")
-    convert.add_argument("output_dir", nargs="?", help="default: the input folder")
-    convert.add_argument("--keep-text", dest="infer_types", action="store_false", help="do not infer column types")
-
-    audit = command("audit", _audit, "plans_dir", "landing_dir", "output_dir")
-    audit.add_argument("--strict", action="store_true", help="fail on a checksum mismatch")
-    command("sync", _sync, "plans_dir", "landing_dir", "mirror_path", "output_dir")
-    command("ingest", _ingest, "plans_dir", "landing_dir", "dictionary_path", "output_dir")
-
-    command("query", _query, "name", "data_dir", "output_dir")
+    for name, job in (COMMANDS | {"query": run_query}).items():
+        _describe(commands.add_parser(name, help=_purpose(job), description=inspect.getdoc(job)), job)
     commands.add_parser("list", help="List the queries and what each is for.").set_defaults(job=None)
     return parser
 
 
+def _describe(command: argparse.ArgumentParser, job: Callable) -> None:
+    command.set_defaults(job=job)
+    for name, parameter in inspect.signature(job).parameters.items():
+        if parameter.default is not parameter.empty:
+            command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, **_OPTIONS[name])
+        elif name != "spark":
+            command.add_argument(name)
+        if name == "arrivals":
+            command.add_argument("--interval", help="keep running with a batch this often, such as '10 minutes'")
+
+
 def _purpose(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floodrate.operators.joins import broadcast_if_small, hot_keys, join_groups, split_by_heat
+from floodrate.operators.joins import broadcast_if_small, join_groups, split_crowded
 from floodrate.operators.ranking import value_counts
 from floodrate.workspace import pin
 
@@ -30,11 +30,9 @@ def clipped_means(
     if sigmas < 1:
         raise ValueError("Fewer than one deviation could discard all values of a group")
     counts = pin(value_counts(values.select(*keys, F.col(value).cast("double").alias("value")), keys, "value"))
-    wide = pin(hot_keys(counts, keys, max_values_in_row))
-    if wide.isEmpty():
-        return _clip_in_rows(counts, keys, sigmas)
-    small, large = split_by_heat(counts, wide, keys)
-    return _clip_in_rows(small, keys, sigmas).unionByName(_clip_by_passes(large, keys, sigmas))
+    small, large = split_crowded(counts, keys, max_values_in_row)
+    clipped = _clip_in_rows(small, keys, sigmas)
+    return clipped if large is None else clipped.unionByName(_clip_by_passes(large, keys, sigmas))
 
 
 def _clip_in_rows(counts: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:

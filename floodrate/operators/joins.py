@@ -49,20 +49,22 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     return F.broadcast(pinned) if _size_in_bytes(pinned) <= max_bytes else pinned
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int, weight: str | None = None) -> DataFrame:
-    """``_key_hash`` and ``_rows`` of the at most ``MAX_HOT_KEYS`` largest keys with more than ``min_rows`` rows.
+def split_crowded(
+    rows: DataFrame, keys: Sequence[str], max_rows: int, counted: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of keys with more than ``max_rows`` rows, or None if there is no such key.
 
-    Each row counts once, or as often as its column ``weight`` says.
+    Keys are counted in ``rows`` itself, or in ``counted``, a table with about as many rows per key that is cheaper.
     """
-    size = F.sum(weight) if weight else F.count("*")
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(size.alias("_rows"))
-    return _heaviest(sizes.where(F.col("_rows") > min_rows), F.col("_rows"))
-
-
-def split_by_heat(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows of ordinary keys, and those of the ``hot_keys``."""
-    marked, is_hot = _mark_hot(rows, hot, keys), F.col("_rows").isNotNull()
-    return marked.where(~is_hot).drop("_rows"), marked.where(is_hot).drop("_rows")
+    key_hash = F.xxhash64(*keys)
+    sizes = (rows if counted is None else counted).groupBy(key_hash.alias("_key_hash")).count()
+    crowded = pin(sizes.where(F.col("count") > max_rows).select("_key_hash"))
+    if crowded.isEmpty():
+        return rows, None
+    if _size_in_bytes(crowded) <= MAX_BROADCAST_BYTES:
+        crowded = F.broadcast(crowded)
+    is_listed = key_hash == F.col("_key_hash")
+    return rows.join(crowded, is_listed, "left_anti"), rows.join(crowded, is_listed, "left_semi")
 
 
 def salted_lookup(
@@ -81,7 +83,10 @@ def salted_lookup(
     counted each key's rows in its column ``size``.
     """
     _require_same_key_types(rows, table, keys)
-    hot = hot_keys(table if size else rows, keys, rows_per_salt, size)
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    counted, count = (table, F.sum(size)) if size else (rows, F.count("*"))
+    sizes = counted.groupBy(key_hash).agg(count.alias("_rows"))
+    hot = _heaviest(sizes.where(F.col("_rows") > rows_per_salt), F.col("_rows"))
     pieces = _pieces("_rows", rows_per_salt)
     salted = _mark_hot(rows, hot, keys).withColumn("_salt", _own_piece(spread_by, pieces)).drop("_rows")
     copied = _mark_hot(table, hot, keys).withColumn("_salt", _every_piece(pieces)).drop("_rows")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from floodrate.operators.joins import hot_keys, join_groups, split_by_heat
+from floodrate.operators.joins import join_groups, split_crowded
 from floodrate.operators.parallel import task_count
 from floodrate.workspace import pin
 
@@ -26,12 +26,9 @@ def with_neighbours(
     are range-partitioned into stretches, which are numbered separately and then stitched together at their ends.
     They are looked for in ``crowding`` if given, a table with about as many rows per key that is cheaper to read.
     """
-    hot = pin(hot_keys(rows if crowding is None else crowding, keys, rows_per_sort))
-    if hot.isEmpty():
-        return _within(rows, keys, order, carried)
-
-    ordinary, crowded = split_by_heat(rows, hot, keys)
-    return _within(ordinary, keys, order, carried).unionByName(_in_stretches(pin(crowded), keys, order, carried))
+    ordinary, crowded = split_crowded(rows, keys, rows_per_sort, crowding)
+    numbered = _within(ordinary, keys, order, carried)
+    return numbered if crowded is None else numbered.unionByName(_in_stretches(pin(crowded), keys, order, carried))
 
 
 def _within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carried: Column) -> DataFrame:

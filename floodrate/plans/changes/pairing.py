@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodrate.functions.costs import RATIO_CAP
-from floodrate.operators.joins import broadcast_if_small
+from floodrate.operators.joins import split_crowded
 from floodrate.operators.parallel import task_count
 from floodrate.operators.ranking import thinned
 from floodrate.plans.changes.ladders import cut_ladders, with_ladders
@@ -45,14 +45,10 @@ class Pairing:
         self.terms, self.years, self.traits = terms, checked_years(years), list(traits)
         limit = ORDINARY_KEY_TERMS if ordinary_key_terms is None else ordinary_key_terms
         priced = terms.where(in_years([BASE_YEAR, *self.years]) & F.col("policyCost").isNotNull())
-        priced = priced.withColumn("key_hash", F.xxhash64(*KEY))
-        crowded_keys = broadcast_if_small(priced.groupBy("key_hash").count().where(F.col("count") > limit))
-
-        self.has_crowded_keys = not crowded_keys.isEmpty()
-        self._ordinary = priced.withColumn("count", F.lit(1).cast("long"))
-        if self.has_crowded_keys:
-            self._ordinary = self._ordinary.join(crowded_keys, "key_hash", "left_anti")
-            self._crowded = pin(self._counted(priced.join(crowded_keys, "key_hash", "left_semi")))
+        ordinary, crowded = split_crowded(priced, KEY, limit)
+        self.has_crowded_keys = crowded is not None
+        self._ordinary = ordinary.withColumn("count", F.lit(1).cast("long"))
+        self._crowded = pin(self._counted(crowded)) if self.has_crowded_keys else None
 
     def runs(
         self,

@@ -17,7 +17,6 @@ from floodrate.functions.fields import is_invalid, parse_field, split_fields
 from floodrate.functions.text import BYTE_ORDER_MARK, utf8_text
 from floodrate.operators.columns import computed_once
 from floodrate.operators.latest import latest_per_key
-from floodrate.operators.parallel import task_count
 from floodrate.schemas import POLICIES
 from floodrate.sources.folders import CHUNK_BYTES, read_pieces
 
@@ -77,7 +76,7 @@ def extract_lines(
     else:
         read = functools.partial(_pieces, piece_bytes=piece_bytes)
         pieces = read_pieces(extracts, read, "content binary, lines_skipped bigint")
-    blocks = _blocks(pieces, block_lines).repartition(task_count(extracts.sparkSession), "filename", "first_line")
+    blocks = _blocks(pieces, block_lines).repartition("filename", "first_line")
 
     places = F.transform(_texts(fields), lambda name: F.array_position("header", name).cast("int") - 1)
     headed = blocks.withColumn("header", split_fields(F.col("header_line")))

@@ -1,8 +1,13 @@
-"""Jobs over the download folder. ``manifests`` are rows of (``manifest_id``, ``body``); ``files`` is a file set."""
+"""Jobs over the download folder.
+
+The ``_folder`` jobs take paths. The others take ``manifests``, rows of (``manifest_id``, ``body``), and ``files``, a
+file set, so they also serve downloads that are kept in a table.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floodrate import schemas
 from floodrate.functions.text import utf8_text
 from floodrate.plans.cohorts import RATING_COLUMNS, rating_cohort
 from floodrate.plans.landing import audit, extracts, sync
@@ -11,6 +16,7 @@ from floodrate.plans.rates.summary import rate_totals, summary_of_totals
 from floodrate.sources.folders import list_files, with_content
 from floodrate.sources.paths import is_folder, join_path
 from floodrate.sources.sinks import write_parquet, write_split, write_tables
+from floodrate.sources.tables import read_checked
 from floodrate.workspace import pin
 
 # Outcome of a download plan.
@@ -21,6 +27,30 @@ class ChecksumMismatch(ValueError):
     """A landed file does not have the digest that a download plan lists for it."""
 
 
+def audit_folder(
+    spark: SparkSession, plans_dir: str, landing_dir: str, output_dir: str, strict: bool = False
+) -> DataFrame:
+    """Report which files of the download plans are absent, stale or corrupt in a landing folder."""
+    return audit_files(read_manifest_folder(spark, plans_dir), list_files(spark, landing_dir), output_dir, strict)
+
+
+def sync_folder(spark: SparkSession, plans_dir: str, landing_dir: str, mirror_path: str, output_dir: str) -> int:
+    """Carry out the download plans from a mirror table, and give the worst outcome code of any plan."""
+    mirror = read_checked(spark, mirror_path, schemas.REMOTE_FILES)
+    sync_files(read_manifest_folder(spark, plans_dir), list_files(spark, landing_dir), mirror, output_dir)
+    outcomes = spark.read.parquet(join_path(output_dir, "sync_outcomes"))
+    return outcomes.agg(F.max("outcome")).first()[0] or DONE
+
+
+def summarize_folder(
+    spark: SparkSession, plans_dir: str, landing_dir: str, dictionary_path: str, output_dir: str
+) -> DataFrame:
+    """Verify the extracts in a landing folder, load their records and publish the tract rate summary."""
+    dictionary = read_checked(spark, dictionary_path, schemas.POLICY_DICTIONARY)
+    manifests = read_manifest_folder(spark, plans_dir)
+    return summarize_extracts(manifests, list_files(spark, landing_dir), dictionary, output_dir)
+
+
 def read_manifest_folder(spark: SparkSession, plans_dir: str) -> DataFrame:
     """The .json files of a folder as manifests. The ``manifest_id`` is a hash of the name in ``manifest_file``."""
     plans = list_files(spark, plans_dir).where(F.col("filename").endswith(".json"))

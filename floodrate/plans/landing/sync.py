@@ -5,7 +5,6 @@ follows from digests alone, so every entry's outcome is worked out first, in par
 once, in its final version. Order only matters within one plan, whose size is that of a single input row.
 """
 
-import errno
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from floodrate.functions.digests import digest_chunks
 from floodrate.operators.joins import lookup, salted_lookup
 from floodrate.plans.landing.audit import audit_entries, listed_files
-from floodrate.sources.folders import Folder, with_digests, with_sizes
+from floodrate.sources.folders import Folder, UnusableName, with_digests, with_sizes
 from floodrate.sources.paths import qualified
 from floodrate.workspace import pin
 
@@ -28,16 +27,6 @@ COPIES_PER_TASK = 1_000
 
 _FILE = ["manifest_id", "filename"]
 _ENTRY = [*_FILE, "entry_index", "url", "expected", "algorithm"]
-# Errors that come from the name that a plan gives a file. Others are faults of the storage and fail the task.
-_NAME_ERRORS = {
-    errno.EBUSY,
-    errno.EEXIST,
-    errno.EINVAL,
-    errno.EISDIR,
-    errno.ENAMETOOLONG,
-    errno.ENOTDIR,
-    errno.ENOTEMPTY,
-}
 
 
 def own_path() -> Column:
@@ -156,9 +145,7 @@ def _write_checked(folder: Folder, copy: dict) -> str | None:
     try:
         with folder.create(copy["path"]) as stream:
             stream.write(copy["content"])
-    except (OSError, ValueError) as error:
-        if isinstance(error, OSError) and error.errno not in _NAME_ERRORS:
-            raise
+    except UnusableName as error:
         return str(error)
     stored = digest_chunks(folder.chunks(copy["path"]), [COPY_CHECK])[COPY_CHECK]
     if stored != copy["digest"]:

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from floodrate.plans.pages.tables import PAGE_SUFFIX, VALUE_COLUMNS
-from floodrate.sources.folders import Folder
+from floodrate.sources.folders import Folder, UnusableName
 from floodrate.sources.paths import qualified
 
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}
@@ -33,7 +33,7 @@ _PAGES_PER_BATCH = 1_000
 def write_page_files(tables: DataFrame, output_dir: str) -> DataFrame:
     """Write NAME.parquet and NAME.csv for each page NAME.html, and report its ``status`` and ``reason``.
 
-    The files are written when the report is computed. A page that cannot be written is reported as failed.
+    The files are written when the report is computed. A page whose name cannot be used is reported as failed.
     """
     location = qualified(tables.sparkSession, output_dir)
     report = pa.schema([(name, pa.string()) for name in ("source", "status", "reason")])
@@ -46,7 +46,7 @@ def write_page_files(tables: DataFrame, output_dir: str) -> DataFrame:
                     pq.write_table(table, stream)
                 with folder.create(f"{name}.csv") as stream:
                     stream.write(_as_csv(page["headers"], _columns(page)))
-            except (OSError, ValueError) as error:
+            except UnusableName as error:
                 return page | {"status": "failed", "reason": str(error)}
         return page
 

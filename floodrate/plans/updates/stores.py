@@ -31,9 +31,12 @@ class PolicyStore:
         self._versions.upsert(original_versions(policies), batch=0)
 
     def merge(self, updates: DataFrame) -> None:
-        """Apply updates in any order, and quarantine those without an id. Applying them again changes no record."""
+        """Apply updates in any order, and quarantine those without an id. Applying them again changes nothing."""
         batch = self._versions.next_batch()
-        self.quarantine.append(updates.where(F.col("id").isNull()), batch, replace=True)
+        without_id = updates.where(F.col("id").isNull())
+        if earlier := [number for number in self.quarantine.batches() if number < batch]:
+            without_id = without_id.join(self.quarantine.read(earlier), "update_id", "left_anti")
+        self.quarantine.append(without_id, batch, replace=True)
         self._versions.upsert(winning_versions(update_versions(updates)), batch)
 
     def read(self) -> DataFrame:

@@ -7,6 +7,7 @@ plays no part, and an update that was delivered twice counts once.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floodrate.operators.joins import broadcast_if_small
 from floodrate.operators.latest import latest_per_key
 from floodrate.operators.sequences import with_neighbours
 from floodrate.schemas import POLICIES
@@ -40,9 +41,14 @@ def live_records(winners: DataFrame) -> DataFrame:
 
 
 def version_history(policies: DataFrame, updates: DataFrame) -> DataFrame:
-    """Every version of every record, numbered from 1, with the time in which it was the published one."""
-    versions = _in_release_order(policies, updates, carried=F.col("released_at"))
-    return versions.select(
+    """Every version of every record, numbered from 1, with the time in which it was the published one.
+
+    Most records are never updated. They skip the sort, and the shuffle too as long as the updated ids are few.
+    """
+    updated_ids = _updated_ids(updates)
+    untouched = original_versions(policies.join(updated_ids, "id", "left_anti")).withColumn("position", F.lit(1))
+    revised = _in_release_order(policies.join(updated_ids, "id", "left_semi"), updates, carried=F.col("released_at"))
+    return revised.unionByName(untouched, allowMissingColumns=True).select(
         "id",
         F.col("position").cast("int").alias("version"),
         "update_id",
@@ -59,7 +65,7 @@ def revised_fields(policies: DataFrame, updates: DataFrame) -> DataFrame:
 
     Withdrawals, and updates that follow one or start a record, have nothing to compare and are not counted.
     """
-    updated = policies.join(updates.select("id"), "id", "left_semi")
+    updated = policies.join(_updated_ids(updates), "id", "left_semi")
     versions = _in_release_order(updated, updates, carried=F.struct("withdrawn", *RECORD_COLUMNS))
     comparisons = ", ".join(
         f"'{name}', previous.{name} <=> {name}, isnull(previous.{name}), isnull({name})" for name in RECORD_COLUMNS
@@ -75,6 +81,10 @@ def revised_fields(policies: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def _updated_ids(updates: DataFrame) -> DataFrame:
+    return broadcast_if_small(updates.select("id").distinct())
+
+
 def _in_release_order(policies: DataFrame, updates: DataFrame, carried: Column) -> DataFrame:
     released = update_versions(updates)
     versions = original_versions(policies).unionByName(released.distinct())

@@ -110,9 +110,9 @@ class UpsertTable:
         return latest_per_key(wanted(stored.unionByName(changed)), self.keys, self.precedence).drop(BATCH)
 
     def _overlay(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
-        """Only the changed keys are ranked. A stored row without precedence always loses, so it is not read again."""
+        """Only changed keys are ranked. A stored row with a null precedence always loses, so it is not read again."""
         touched = changed.select(*self.keys)
-        has_precedence = " or ".join(f"{name} is not null" for name in self.precedence)
+        has_precedence = " and ".join(f"{name} is not null" for name in self.precedence)
         rivals = stored.where(has_precedence).join(touched, self.keys, "left_semi")
         winners = latest_per_key(rivals.unionByName(changed), self.keys, self.precedence)
         return stored.join(touched, self.keys, "left_anti").unionByName(winners)

@@ -7,7 +7,9 @@ A *file set* is a DataFrame with one row per ``filename`` that has either the by
 ``list_files``, the ``folder`` that holds them. The ``with_`` functions work on both kinds.
 """
 
+import errno
 import functools
+import os
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -30,6 +32,21 @@ CHUNK_BYTES = 4 << 20
 _LISTING = "filename string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz"
 _LISTING_BATCH_ROWS = 10_000
 
+# Errors that come from the name of a file. Others are faults of the storage, which fail the task so that it is retried.
+_NAME_ERRORS = {
+    errno.EBUSY,
+    errno.EEXIST,
+    errno.EINVAL,
+    errno.EISDIR,
+    errno.ENAMETOOLONG,
+    errno.ENOTDIR,
+    errno.ENOTEMPTY,
+}
+
+
+class UnusableName(ValueError):
+    """No file can be stored under a name, however often that is tried."""
+
 
 class Folder:
     """Access from inside a task to the files below a qualified folder path."""
@@ -61,20 +78,22 @@ class Folder:
         """Write a file that appears under ``name`` only once it is whole. A retried task simply writes it again."""
         target = self._path(name)
         parent = posixpath.dirname(target)
-        self.file_system.create_dir(parent)
         unfinished = posixpath.join(parent, f".{uuid.uuid4().hex}.partial")
         try:
+            self.file_system.create_dir(parent)
             with self.file_system.open_output_stream(unfinished, compression=None) as stream:
                 yield stream
             self.file_system.move(unfinished, target)
-        except BaseException:
+        except BaseException as error:
             with suppress(OSError):
                 self.file_system.delete_file(unfinished)
+            if isinstance(error, OSError) and error.errno in _NAME_ERRORS:
+                raise UnusableName(f"{name!r} cannot be written: {os.strerror(error.errno)}") from error
             raise
 
     def _path(self, name: str) -> str:
-        if name.startswith("/") or ".." in name.split("/"):
-            raise ValueError(f"{name!r} leaves the folder")
+        if name.startswith("/") or ".." in name.split("/") or "\0" in name:
+            raise UnusableName(f"{name!r} is no path within the folder")
         return posixpath.join(self.root, name)
 
 

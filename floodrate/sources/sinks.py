@@ -25,6 +25,9 @@ CSV_FORMAT = {
 # A CSV file whose values hold line breaks cannot be split on reading, so files are kept to one task's worth.
 CSV_ROWS_PER_FILE = 1_000_000
 
+# Spark reads the folder of this one text as null.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def write_parquet(table: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table."""
@@ -41,12 +44,13 @@ def write_tables(output_dir: str, **tables: DataFrame) -> dict[str, DataFrame]:
 def write_split(table: DataFrame, path: str, *folders: str, keep_other_folders: bool = False) -> DataFrame:
     """Write Parquet in folders by the values of the columns ``folders``, without a shuffle. Suits a few folders.
 
-    With ``keep_other_folders`` only those that ``table`` has rows for are replaced.
+    Those values must not be null or empty. With ``keep_other_folders`` only the folders that ``table`` has rows for
+    are replaced.
     """
     writer = table.write.option("partitionOverwriteMode", "dynamic" if keep_other_folders else "static")
     writer.parquet(path, mode="overwrite", partitionBy=list(folders) or None)
     stored = table.sparkSession.read.schema(table.schema).parquet(path)
-    return stored.select(*map(quoted, table.columns)) if folders else stored
+    return stored.fillna(_NULL_FOLDER, folders).select(*map(quoted, table.columns)) if folders else stored
 
 
 def write_partitioned(table: DataFrame, path: str, *folders: str, keep_other_folders: bool = False) -> DataFrame:

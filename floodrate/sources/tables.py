@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from floodrate import schemas
@@ -26,6 +27,10 @@ def read_checked(
         return schemas.require_columns(spark.read.parquet(str(path)), schema, required)
     except schemas.SchemaError as error:
         raise schemas.SchemaError(f"{path}: {error}") from None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise FileNotFoundError(f"No Parquet data at {path}") from None
+        raise
 
 
 def read_policies(spark: SparkSession, path: str, required: Iterable[str] | None = None) -> DataFrame:

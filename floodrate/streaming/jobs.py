@@ -49,18 +49,18 @@ class RunningJob:
         return self.read()
 
 
-def follow_tract_summary(spark: SparkSession, policies: Arrivals, output_dir: str) -> RunningJob:
+def follow_tract_summary(spark: SparkSession, arrivals: Arrivals, output_dir: str) -> RunningJob:
     """Maintain ``tract_summary`` as policy files land.
 
     The state is a few sums per group, and only the groups that a batch changes are written.
     """
-    summary = summary_of_totals(rate_totals(rating_cohort(policies.read(spark, schemas.POLICIES))))
-    return _keep_current(policies, summary, TRACT_ZONE, output_dir, "tract_summary")
+    summary = summary_of_totals(rate_totals(rating_cohort(arrivals.read(spark, schemas.POLICIES))))
+    return _keep_current(arrivals, summary, TRACT_ZONE, output_dir, "tract_summary")
 
 
-def follow_release_counts(spark: SparkSession, updates: Arrivals, output_dir: str) -> RunningJob:
+def follow_release_counts(spark: SparkSession, arrivals: Arrivals, output_dir: str) -> RunningJob:
     """Maintain ``release_counts``: how completely and how late each release arrives, counting each update once."""
-    deliveries = updates.read(spark, schemas.POLICY_UPDATES).select(
+    deliveries = arrivals.read(spark, schemas.POLICY_UPDATES).select(
         "update_id",
         F.to_date("released_at").alias("release_date"),
         F.to_date("received_at").alias("received_date"),
@@ -75,20 +75,20 @@ def follow_release_counts(spark: SparkSession, updates: Arrivals, output_dir: st
         F.count_if("late").alias("late_count"),
         F.sum(F.zeroifnull("policyCost")).alias("total_cost"),
     )
-    return _keep_current(updates, counts, days, output_dir, "release_counts")
+    return _keep_current(arrivals, counts, days, output_dir, "release_counts")
 
 
-def follow_policy_updates(spark: SparkSession, policies: DataFrame, updates: Arrivals, output_dir: str) -> RunningJob:
+def follow_policy_updates(spark: SparkSession, policies: DataFrame, arrivals: Arrivals, output_dir: str) -> RunningJob:
     """Apply updates to the stored policy table as they arrive. It is created from ``policies`` on the first start."""
     store = PolicyStore(spark, output_dir)
     store.create(policies)
-    stream = updates.read(spark, schemas.POLICY_UPDATES)
-    return RunningJob(updates.start(stream, lambda rows, _: store.merge(rows), output_dir), store.read)
+    stream = arrivals.read(spark, schemas.POLICY_UPDATES)
+    return RunningJob(arrivals.start(stream, lambda rows, _: store.merge(rows), output_dir), store.read)
 
 
 def follow_cost_changes(
     spark: SparkSession,
-    policies: Arrivals,
+    arrivals: Arrivals,
     output_dir: str,
     state: str = DEFAULT_STATE,
     years: Sequence[int] = LATER_YEARS,
@@ -110,21 +110,21 @@ def follow_cost_changes(
         later = later.select(*LATER_SIDE, F.explode(F.array_distinct(F.array(F.lit(True), ~is_new))).alias("new_base"))
         pairs.append(with_changes(tiled_join(base, later, [*JOIN_KEY, "new_base"])).drop("new_base"), batch)
 
-    terms = renewal_terms(policies.read(spark, schemas.POLICIES), [state]).where(in_years([BASE_YEAR, *years]))
+    terms = renewal_terms(arrivals.read(spark, schemas.POLICIES), [state]).where(in_years([BASE_YEAR, *years]))
     stream = terms.select("id", *KEY, "policyEffectiveDate", "policy_year", "policyCost")
-    return RunningJob(policies.start(stream, store, output_dir), lambda: pairs.read().drop(BATCH))
+    return RunningJob(arrivals.start(stream, store, output_dir), lambda: pairs.read().drop(BATCH))
 
 
-def follow_landed_files(spark: SparkSession, manifests: DataFrame, files: Arrivals, output_dir: str) -> RunningJob:
+def follow_landed_files(spark: SparkSession, manifests: DataFrame, arrivals: Arrivals, output_dir: str) -> RunningJob:
     """Verify each file against the download plans as it lands, appending its verdict to ``verdicts``."""
     entries = pin(expectations(parse_manifests(manifests)))
     log = AppendTable(spark, join_path(output_dir, "verdicts"), VERDICTS_SCHEMA)
-    stream = files.read(spark, schemas.LANDED_FILES)
-    query = files.start(stream, lambda landed, batch: log.append(file_verdicts(entries, landed), batch), output_dir)
+    stream = arrivals.read(spark, schemas.LANDED_FILES)
+    query = arrivals.start(stream, lambda landed, batch: log.append(file_verdicts(entries, landed), batch), output_dir)
     return RunningJob(query, lambda: log.read().drop(BATCH))
 
 
-def follow_pages(spark: SparkSession, pages: Arrivals, output_dir: str) -> RunningJob:
+def follow_pages(spark: SparkSession, arrivals: Arrivals, output_dir: str) -> RunningJob:
     """Convert pages as they are published. Cleaned cells go to ``cells``, and each page's status to ``page_log``."""
     cells = AppendTable(spark, join_path(output_dir, "cells"))
     log = AppendTable(spark, join_path(output_dir, "page_log"), PAGE_LOG_SCHEMA)
@@ -134,7 +134,7 @@ def follow_pages(spark: SparkSession, pages: Arrivals, output_dir: str) -> Runni
             cells.append(typed_cells(tables), batch)
             log.append(cell_counts(tables), batch)
 
-    query = pages.start(pages.read(spark, schemas.HTML_PAGES), store, output_dir)
+    query = arrivals.start(arrivals.read(spark, schemas.HTML_PAGES), store, output_dir)
     return RunningJob(query, lambda: log.read().drop(BATCH))
 
 

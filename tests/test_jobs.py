@@ -21,7 +21,7 @@ from floodrate.plans.steps import queries as steps
 from floodrate.schemas import SchemaError
 from floodrate.sources.tables import read_table, table_path
 from tests.compare import assert_matches_sql, assert_rows, final_plan, run_sql
-from tests.tables import files_in, in_year, terms, write_files, write_tables
+from tests.tables import files_in, in_year, terms, write_files, write_table, write_tables
 
 
 @pytest.mark.parametrize(
@@ -92,6 +92,25 @@ def test_commands_over_real_folders(spark, tmp_path, capsys):
     assert cli.main(["convert-html", f"{tmp_path}/absent"]) == 1
 
 
+def test_a_missing_table_is_reported_in_one_line(spark, tmp_path, capsys):
+    assert cli.main(["tract-summary", f"{tmp_path}/absent", str(tmp_path)]) == 1
+    assert f"floodrate: No Parquet data at {tmp_path}/absent" in capsys.readouterr().err
+
+
+def test_commands_read_the_paths_given_for_tables_and_streams(spark, tmp_path):
+    # A made-up data dictionary.
+    folder = write_files(tmp_path / "pages", {"a.html": b"<table><tr><th>Name<th>Type<tr><td>007<td>text</table>"})
+    assert cli.main(["convert-html", folder, "--output-dir", f"{tmp_path}/out", "--no-infer-types"]) == 0
+    assert (tmp_path / "out" / "a.csv").read_text() == "Name,Type\n007,text\n"
+    assert cli.main(["dictionaries", folder, f"{tmp_path}/out"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/out/field_definitions").first().field_name == "007"
+
+    for name, term in {"later": in_year(2, 150), "base": in_year(0, 100)}.items():
+        write_table(tmp_path / "arrivals" / f"{name}.parquet", "policies", terms(term))
+        assert cli.main(["follow-changes", f"{tmp_path}/arrivals", f"{tmp_path}/out", "--years", "2"]) == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/pairs").select("policy_year", "ratio"), [(2, 0.5)])
+
+
 def test_any_query_runs_by_name(spark, awkward_dir, tmp_path, capsys):
     assert cli.main(["list"]) == 0 and "tract_rate_summary: Publish" in capsys.readouterr().out
     assert cli.main(["query", "no_such_query", awkward_dir, str(tmp_path)]) == 1
@@ -131,3 +150,12 @@ def test_joins_are_equi_joins_without_python(spark, awkward_dir, query):
 def test_pages_are_parsed_once(spark, awkward_dir):
     for query in (pages.html_label_cleanup, steps.clean_table_cells):
         assert final_plan(query(spark, awkward_dir)).count("MapInArrow") == 1
+
+
+def test_any_state_survives_as_a_folder_name(spark, tmp_path):
+    states = ["__HIVE_DEFAULT_PARTITION__", "null", "..", "*", "{a,b}", "a:b", "%41", "007", "_x", "a\n"]
+    data_dir = write_tables(tmp_path, policies=terms(*({"propertyState": state} for state in states)))
+    totals = partition_policies(spark, table_path(data_dir, "policies"), str(tmp_path))
+    histograms = changes.national_rate_change_distribution(spark, data_dir)
+    assert_rows(totals.select("state"), zip(states))
+    assert_rows(histograms.select("propertyState").distinct(), zip(states))

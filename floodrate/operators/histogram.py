@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floodrate.operators.joins import broadcast_if_small, join_groups
+from floodrate.operators.joins import hint_if_small, join_groups
+from floodrate.workspace import pin
 
 DEFAULT_BINS = 100
 
@@ -45,11 +46,12 @@ class Binning:
             F.coalesce(F.col("low") - margin, F.lit(0.0)).alias("_low"),
             F.coalesce(F.col("high") + margin, F.lit(1.0)).alias("_high"),
         )
-        self._spans = broadcast_if_small(spans)
+        self._spans = pin(spans)
+        self._spans_to_join = hint_if_small(self._spans)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Give each row the bins of its group, which ``edge`` and ``count`` then refer to."""
-        return join_groups(rows, self._spans, self.keys)
+        return join_groups(rows, self._spans_to_join, self.keys)
 
     def edge(self, index: Column) -> Column:
         """The lower edge of the bin with this index."""

@@ -45,7 +45,11 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
 
     Adaptive execution decides only after the other side has been shuffled; this spares that shuffle.
     """
-    pinned = pin(table)
+    return hint_if_small(pin(table), max_bytes)
+
+
+def hint_if_small(pinned: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``broadcast_if_small`` for a table that is pinned already."""
     return F.broadcast(pinned) if _size_in_bytes(pinned) <= max_bytes else pinned
 
 
@@ -61,10 +65,8 @@ def split_crowded(
     crowded = pin(sizes.where(F.col("count") > max_rows).select("_key_hash"))
     if crowded.isEmpty():
         return rows, None
-    if _size_in_bytes(crowded) <= MAX_BROADCAST_BYTES:
-        crowded = F.broadcast(crowded)
-    is_listed = key_hash == F.col("_key_hash")
-    return rows.join(crowded, is_listed, "left_anti"), rows.join(crowded, is_listed, "left_semi")
+    listed, is_listed = hint_if_small(crowded), key_hash == F.col("_key_hash")
+    return rows.join(listed, is_listed, "left_anti"), rows.join(listed, is_listed, "left_semi")
 
 
 def salted_lookup(

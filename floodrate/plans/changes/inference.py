@@ -11,7 +11,7 @@ from floodrate.plans.changes.pairing import Pairing, pair_count, run_totals
 from floodrate.plans.changes.terms import KEY, LATER_YEARS
 from floodrate.plans.cohorts import SUBSIDIZED
 
-RESAMPLES = 400
+RESAMPLES = 1_000
 KEY_BUNDLES = 2_048
 
 
@@ -34,14 +34,17 @@ def mean_ratio_intervals(
     # Resample 0 takes every bundle once, and so is the data itself.
     is_original = F.col("resample") == 0
     times = F.when(is_original, 1).otherwise(poisson_draw(F.col("draw")))
-    weighted = (
-        bundles.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+    sums = (F.sum(F.col(name) * F.col("times")).alias(name) for name in ("pair_count", "ratio_sum"))
+    resampled = (
+        bundles.repartition(terms.sparkSession.sparkContext.defaultParallelism, "bundle")
+        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
         .withColumn("draw", uniform_draw(seed, "bundle", "resample"))
         .withColumn("times", times)
+        .groupBy("policy_year", "resample")
+        .agg(*sums)
     )
-    sums = (F.sum(F.col(name) * F.col("times")).alias(name) for name in ("pair_count", "ratio_sum"))
     mean = F.try_divide("ratio_sum", "pair_count")
-    return weighted.groupBy("policy_year", "resample").agg(*sums).groupBy("policy_year").agg(
+    return resampled.groupBy("policy_year").agg(
         F.max(F.when(is_original, F.col("pair_count"))).alias("pair_count"),
         F.max(F.when(is_original, mean)).alias("mean_ratio"),
         F.percentile(F.when(~is_original, mean), (1 - confidence) / 2).alias("lower_bound"),

@@ -1,6 +1,10 @@
 """Who stays, who leaves, and what that does to costs. Functions take the result of ``terms.renewal_terms``."""
 
-from pyspark.sql import DataFrame
+import itertools
+import operator
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodrate.plans.changes.keys import LAST_YEAR, by_later_year, mean_cost, term_count
@@ -48,11 +52,10 @@ def climbing_streaks(terms: DataFrame, last_year: int = LAST_YEAR, percent: int
 
     ``climbers_ratio`` is the mean change of the latter since the base year, uncapped.
     """
-    year, costs = F.col("policy_year"), F.col("years.cost")
-    earlier, following = F.slice(costs, 1, year), F.slice(costs, 2, year)
-    rises = F.zip_with(earlier, following, lambda before, after: after * 100 >= before * (100 + percent))
-    keys = _costs_by_year(terms, last_year).withColumn("rises", F.array_compact(rises))
-    tracked = keys.where(F.size("rises") == year).withColumn("climbing", F.array_min("rises"))
+    costs = [F.col("years")[year]["cost"] for year in range(last_year + 1)]
+    rises = [after * 100 >= before * (100 + percent) for before, after in itertools.pairwise(costs)]
+    keys = _costs_by_year(terms, last_year).withColumn("climbing", _in_every_year_so_far(rises))
+    tracked = keys.where(_in_every_year_so_far(rise.isNotNull() for rise in rises))
     return tracked.groupBy(*STATE_YEAR).agg(
         F.count("*").alias("tracked_keys"),
         F.count_if("climbing").alias("climbing_keys"),
@@ -61,5 +64,9 @@ def climbing_streaks(terms: DataFrame, last_year: int = LAST_YEAR, percent: int
     )
 
 
+def _in_every_year_so_far(yearly_tests: Iterable[Column]) -> Column:
+    return F.element_at(F.array(*itertools.accumulate(yearly_tests, operator.and_)), F.col("policy_year"))
+
+
 def _costs_by_year(terms: DataFrame, last_year: int) -> DataFrame:
     return by_later_year(terms.where(F.col("policyCost") > 0), mean_cost, last_year)

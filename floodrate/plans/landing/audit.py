@@ -16,6 +16,8 @@ from floodrate.workspace import pin
 
 INVENTORY_ALGORITHMS = ("sha256", "md5", "sha3_256")
 
+_CLAIM = ["filename", "algorithm", "expected"]
+
 
 def listed_files(entries: DataFrame, files: DataFrame) -> DataFrame:
     """The files that some entry lists, with the ``digests`` that their entries ask for."""
@@ -48,27 +50,39 @@ def audit_entries(entries: DataFrame, files: DataFrame) -> DataFrame:
 
 def verified_files(entries: DataFrame, files: DataFrame) -> DataFrame:
     """The files whose content matches the checksum of at least one entry, each once."""
-    claims = entries.where(F.col("algorithm").isNotNull()).select("filename", "algorithm", "expected").distinct()
+    claims = entries.where(F.col("algorithm").isNotNull()).select(*_CLAIM).distinct()
     holds = (F.col("filename") == F.col("claimed")) & (F.col("digests")[F.col("algorithm")] == F.col("expected"))
     digested = listed_files(claims, files)
     return digested.join(claims.withColumnRenamed("filename", "claimed"), holds, "left_semi").drop("digests")
 
 
-def file_verdicts(entries: DataFrame, files: DataFrame) -> DataFrame:
-    """Per file: how many entries list it, how many of their checksums it meets and fails, and the ``verdict``."""
-    audited = audit_entries(entries.join(files.select("filename"), "filename", "left_semi"), files)
-    counts = audited.groupBy("filename").agg(
-        F.count("*").alias("entry_count"),
-        F.count_if(F.col("verification") == "ok").alias("ok_count"),
-        F.count_if(F.col("verification") == "mismatch").alias("mismatch_count"),
+def claim_counts(entries: DataFrame) -> DataFrame:
+    """The ``count`` of entries that list each file with the same ``algorithm`` and ``expected`` digest."""
+    return entries.groupBy(*_CLAIM).count()
+
+
+def file_verdicts(claims: DataFrame, files: DataFrame) -> DataFrame:
+    """Per file: how many entries list it, how many of their checksums it meets and fails, and the ``verdict``.
+
+    A file's few digests are looked up among the ``claim_counts``, so it does not matter how often it is listed.
+    """
+    listings = claims.groupBy("filename").agg(
+        F.collect_set("algorithm").alias("algorithms"),
+        F.sum("count").alias("entry_count"),
+        F.sum(F.when(F.col("algorithm").isNotNull(), F.col("count"))).alias("checked_count"),
     )
+    listed = files.join(listings, "filename", "left").withColumn("algorithms", F.coalesce("algorithms", F.array()))
+    totals = ["filename", "entry_count", "checked_count"]
+    digests = with_digests(listed).select(*totals, F.explode_outer("digests").alias("algorithm", "expected"))
+    met = digests.join(claims, _CLAIM, "left").groupBy(*totals).agg(F.sum("count").alias("ok_count")).fillna(0)
+    counts = met.withColumn("mismatch_count", F.col("checked_count") - F.col("ok_count")).drop("checked_count")
     verdict = (
         F.when(F.col("entry_count") == 0, "unlisted")
         .when(F.col("ok_count") > 0, "ok")
         .when(F.col("mismatch_count") > 0, "mismatch")
         .otherwise("unchecked")
     )
-    return files.select("filename").join(counts, "filename", "left").fillna(0).withColumn("verdict", verdict)
+    return counts.withColumn("verdict", verdict)
 
 
 def inventory(files: DataFrame, algorithms: Sequence[str] = INVENTORY_ALGORITHMS) -> DataFrame:

@@ -16,7 +16,7 @@ from floodrate.sources.sinks import write_csv, write_parquet
 
 def read_pages(spark: SparkSession, input_dir: str) -> DataFrame:
     """The files directly in a folder as (``source``, ``html``). Only pages are read; other files have no text."""
-    files = list_files(spark, input_dir, recursive=False).select("filename", "folder")
+    files = list_files(spark, input_dir, recursive=False).drop("modified_at")
     wanted = is_page(F.col("filename"))
     pages = with_content(files.where(wanted)).select("filename", utf8_text(F.col("content")))
     return pages.union(files.where(~wanted).select("filename", F.lit(""))).toDF("source", "html")

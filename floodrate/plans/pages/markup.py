@@ -1,52 +1,58 @@
-"""The one step of table extraction that runs in Python: from a page's markup to grids of cell texts.
+"""The one step of table extraction that runs in Python: finding the tables and cells in a page's markup.
 
 Nesting and spans need a walk through the tags in order. Naming, typing and cleaning are Spark expressions.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
+from floodrate.plans.pages.grids import Cell, lay_out
+
 # How deep each element lies in a table. Anything else lies within a cell.
 _TABLE, _SECTION, _ROW, _CELL, _INLINE = range(5)
 _LEVELS = dict.fromkeys(("caption", "thead", "tbody", "tfoot"), _SECTION) | {"tr": _ROW, "td": _CELL, "th": _CELL}
 
-# Elements that have no end tag, and the widest span, as the HTML standard defines them.
+# Elements that have no end tag, as the HTML standard defines them.
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-_MAX_COLSPAN = 1_000
-
-# A few bytes of spans can describe an enormous grid. Such a page is reported as failed rather than ending its task.
-MAX_IMPLIED_CELLS = 20_000_000
 
-# A comment, script, style, declaration, whole cell of plain text or single tag, and the text that follows it.
 _MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z) | (script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z) | [!?][^>]*>? | td>([^<]++)</td>
-        | (/?)([a-z][^\s/>]*) ((?:[^>=]++ | =\s*+(?:"[^"]*" | '[^']*')?)*+) >? )
-        ((?:[^<]++ | <(?![!?]|/?[a-z]))*+)""",
+    r"""<(?:
+          !--.*?(?:-->|\Z)                                                     # a comment,
+        | (script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)                           # a script or style,
+        | [!?][^>]*>?                                                          # a declaration,
+        | td>((?:[^<]++ | <(a|b|em|i|span|strong)                              # a cell of text and plain formatting,
+            (?:\ (?:class|href)="[^"<>]*+")*+ >[^<]*+</\3>)++)</td>
+        | (/?)([a-z][^\s/>]*) ((?:[^>=]++ | =\s*+(?:"[^"]*"|'[^']*')?)*+) >?   # or a tag with its attributes,
+        ) ((?:[^<]++ | <(?![!?]|/?[a-z]))*+)                                   # and the text that follows
+    """,
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
+_PLAIN_TAG = re.compile("<[^>]*>")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_BREAKS = re.compile(r"[\r\n]+|\s{2,}")
 
 
 class _OpenTable:
     """A table being read. An element that starts or ends closes whatever is still open at its level or below."""
 
     def __init__(self, hidden: bool, *repairs: str):
-        self.sections = {"thead": [], "tbody": [], "tfoot": []}
+        self.sections: dict[str, list[list[Cell]]] = {"thead": [], "tbody": [], "tfoot": []}
         self.section, self.row, self.cell = "tbody", None, None
-        self.inline, self.text, self.repairs = [], [], set(repairs)
+        self.inline_tags, self.inline_counts = [], Counter()
+        self.text, self.repairs = [], set(repairs)
         self.hidden_level = _TABLE if hidden else None
 
     def start(self, tag: str, attributes: dict[str, str]) -> None:
-        level = _LEVELS.get(tag, _INLINE + len(self.inline))
+        level = _LEVELS.get(tag, _INLINE + len(self.inline_tags))
         if level < _INLINE:
             self.close(level, expected=self.cell is None)
         elif tag in _VOID:
             self.write("\n" if tag == "br" and not _is_hidden(attributes) else "")
             return
         else:
-            self.inline.append(tag)
+            self.inline_tags.append(tag)
+            self.inline_counts[tag] += 1
         if self.hidden_level is not None:
             return
         if attributes and _is_hidden(attributes):
@@ -64,15 +70,17 @@ class _OpenTable:
     def end(self, tag: str) -> None:
         if tag in _LEVELS:
             self.close(_LEVELS[tag], expected=self.cell is None or _LEVELS[tag] == _CELL)
-        elif tag in self.inline:
-            self.close(_INLINE + len(self.inline) - 1 - self.inline[::-1].index(tag), expected=self.inline[-1] == tag)
+        elif self.inline_counts[tag]:
+            depth = next(depth for depth in reversed(range(len(self.inline_tags))) if self.inline_tags[depth] == tag)
+            self.close(_INLINE + depth, expected=self.inline_tags[-1] == tag)
 
     def close(self, level: int, expected: bool) -> None:
         if not expected:
             self.repairs.add("unclosed_or_misnested_tags")
         if self.hidden_level is not None and self.hidden_level >= level:
             self.hidden_level = None
-        del self.inline[max(level - _INLINE, 0) :]
+        while self.inline_tags and _INLINE + len(self.inline_tags) > level:
+            self.inline_counts[self.inline_tags.pop()] -= 1
         if level <= _CELL:
             self.cell = None
             self.row = self.row if level > _ROW else None
@@ -84,46 +92,19 @@ class _OpenTable:
             if self.cell is not None:
                 self.cell.append(text)
 
-    def add_plain_cell(self, text: str) -> None:
-        if self.row is not None and self.cell is None and self.hidden_level is None:
-            self.row.append(("td", [text], None))
-            self.text.append(text)
+    def add_plain_cell(self, markup: str) -> None:
+        """Take the most common kind of cell in one step instead of tag by tag."""
+        pieces = _PLAIN_TAG.split(markup) if "<" in markup else [markup]
+        if "&" in markup:
+            pieces = list(map(unescape, pieces))
+        if self.row is not None and self.cell is None and self.hidden_level is None and not self.inline_tags:
+            self.row.append(("td", pieces, {}))
+            self.text += pieces
         else:
             self.start("td", {})
-            self.write(text)
+            self.write("".join(pieces))
             self.end("td")
 
-    def grids(self, depth: int) -> dict:
-        header, body, footer = self.sections.values()
-        if not header:
-            leading = next((index for index, row in enumerate(body) if any(cell[0] == "td" for cell in row)), len(body))
-            header, body = body[:leading], body[leading:]
-        header, data = self._expand(header), self._expand(body + footer)
-        widths = list(map(len, header + data))
-        width = max(widths, default=0)
-        if _checked(width * len(widths) - sum(widths)):
-            self.repairs.add("short_rows")
-            header, data = ([row + [""] * (width - len(row)) for row in rows] for rows in (header, data))
-        return {"header": header, "data": data, "depth": depth, "repairs": sorted(self.repairs)}
-
-    def _expand(self, rows: list[list[tuple]]) -> list[list[str]]:
-        if not any(attributes for row in rows for _, _, attributes in row):
-            return [[_cell_text(pieces) for _, pieces, _ in row] for row in rows]
-        grid, implied = [{} for _ in rows], 0
-        for top, row in enumerate(rows):
-            left = 0
-            for _, pieces, attributes in row:
-                while left in grid[top]:
-                    left += 1
-                down = grid[top : top + _span(attributes, "rowspan")]
-                across = range(left, left + min(_span(attributes, "colspan"), _MAX_COLSPAN))
-                implied = _checked(implied + len(down) * len(across) - 1)
-                for slots in down:
-                    if not slots.keys().isdisjoint(across):
-                        self.repairs.add("overlapping_spans")
-                    slots.update(dict.fromkeys((place for place in across if place not in slots), _cell_text(pieces)))
-        return [[slots.get(column, "") for column in range(max(slots, default=-1) + 1)] for slots in grid]
-
 
 def tables_in(page: str, lenient: bool = False) -> Iterator[dict]:
     """The visible tables that have text, each as it ends: ``header`` and ``data`` rows, ``depth`` and ``repairs``.
@@ -131,17 +112,8 @@ def tables_in(page: str, lenient: bool = False) -> Iterator[dict]:
     A nested table also stays the text of its cell. If ``lenient``, rows outside any table are taken to start one.
     """
     nest: list[_OpenTable] = []
-
-    def finish() -> Iterator[dict]:
-        table = nest.pop()
-        if nest:
-            nest[-1].write("".join(table.text))
-        grids = table.grids(depth=len(nest))
-        if any(map(any, grids["header"] + grids["data"])):
-            yield grids
-
     for match in _MARKUP.finditer(page):
-        _, plain_cell, closing, tag, attributes, text = match.groups("")
+        _, plain_cell, _, closing, tag, attributes, text = match.groups("")
         tag = tag.lower()
         if lenient and not nest and not closing and (plain_cell or tag in _LEVELS):
             nest.append(_OpenTable(False, "missing_table_tag"))
@@ -151,9 +123,9 @@ def tables_in(page: str, lenient: bool = False) -> Iterator[dict]:
         elif not nest:
             continue
         elif plain_cell:
-            nest[-1].add_plain_cell(unescape(plain_cell))
+            nest[-1].add_plain_cell(plain_cell)
         elif tag == "table":
-            yield from finish()
+            yield from _finish_innermost(nest)
         elif closing:
             nest[-1].end(tag)
         elif tag:
@@ -162,12 +134,16 @@ def tables_in(page: str, lenient: bool = False) -> Iterator[dict]:
             nest[-1].write(unescape(text))
     while nest:
         nest[-1].repairs.add("unclosed_or_misnested_tags")
-        yield from finish()
+        yield from _finish_innermost(nest)
 
 
-def _cell_text(pieces: list[str]) -> str:
-    text = "".join(pieces).strip()
-    return text if text.isprintable() and "  " not in text else _BREAKS.sub(" ", text)
+def _finish_innermost(nest: list[_OpenTable]) -> Iterator[dict]:
+    table = nest.pop()
+    if nest:
+        nest[-1].write("".join(table.text))
+    header, data = lay_out(*table.sections.values(), table.repairs)
+    if any(map(any, header + data)):
+        yield {"header": header, "data": data, "depth": len(nest), "repairs": sorted(table.repairs)}
 
 
 def _attributes(text: str) -> dict[str, str]:
@@ -180,14 +156,3 @@ def _attributes(text: str) -> dict[str, str]:
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "display:none" in attributes.get("style", "").replace(" ", "")
-
-
-def _span(attributes: dict[str, str] | None, name: str) -> int:
-    digits = attributes and re.match(r"\s*([0-9]{1,9})", attributes.get(name, ""))
-    return max(int(digits[1]), 1) if digits else 1
-
-
-def _checked(implied_cells: int) -> int:
-    if implied_cells > MAX_IMPLIED_CELLS:
-        raise ValueError(f"spans and padding would add more than {MAX_IMPLIED_CELLS} cells")
-    return implied_cells

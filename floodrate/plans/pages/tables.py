@@ -19,9 +19,6 @@ from floodrate.plans.pages.markup import tables_in
 PAGE_SUFFIX = ".html"
 VALUE_COLUMNS = [f"{name}_value" for name in COLUMN_TYPES]
 
-# Formatting around plain text changes no cell. Spark removes it, which leaves a third as many tags for Python.
-_FORMATTING = r"""<(a|b|em|i|span|strong)(?: (?:class|href)="[^"<>]*+")*+>([^<>]*+)</\1>"""
-
 _GRID = "array<array<string>>"
 _PARSED = f"""source string, error string,
     tables array<struct<header: {_GRID}, data: {_GRID}, depth: int, repairs: array<string>>>"""
@@ -49,7 +46,7 @@ def parse_pages(pages: DataFrame, lenient: bool = False) -> DataFrame:
             yield from pa.Table.from_pylist([parse(**page) for page in batch.to_pylist()], arrow_schema).to_batches()
 
     wanted = use_all_cores(pages.where(is_page(F.col("source"))).select("source", "html"), "source")
-    return wanted.withColumn("html", F.regexp_replace("html", _FORMATTING, "$2")).mapInArrow(parse_batches, schema)
+    return wanted.mapInArrow(parse_batches, schema)
 
 
 def first_tables(pages: DataFrame) -> DataFrame:

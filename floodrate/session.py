@@ -4,27 +4,36 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+STARTUP_SETTINGS = {
+    # Jobs cut lineage with reliable checkpoints, which Spark should remove once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression slows down the building of large plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+# These apply unless the cluster or the caller has chosen a value.
+RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot join partition is worth a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join partitions that prove this small are hashed instead of sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
-    # Jobs cut lineage with reliable checkpoints, which Spark should remove once nothing refers to them.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression takes longer than planning the query.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM never compiles a method longer than this, so Spark had better split such code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streaming state is never expired, because no row counts as too late, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(name: str = "floodrate", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; master and resources are left to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = {*dict(spark.sparkContext.getConf().getAll()), *(settings or ())}
+    for setting, value in RECOMMENDED_SETTINGS.items():
+        if setting not in chosen:
+            spark.conf.set(setting, value)
+    return spark

@@ -9,6 +9,7 @@ A *file set* is a DataFrame with one row per ``filename`` that has either the by
 
 import errno
 import functools
+import math
 import os
 import posixpath
 import uuid
@@ -23,12 +24,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from floodrate.functions.digests import ARROW_DIGESTS_TYPE, DIGESTS_TYPE, digest_chunks, digests_of
-from floodrate.operators.parallel import task_count
 from floodrate.sources.paths import is_folder, qualified
 from floodrate.workspace import pin
 
 CHUNK_BYTES = 4 << 20
 
+# The bytes of files that one task should read, and how many bytes the opening of a file counts as.
+TASK_BYTES = 128 << 20
+OPENING_BYTES = 64 << 10
+
 _LISTING = "filename string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz"
 _LISTING_BATCH_ROWS = 10_000
 
@@ -158,8 +162,10 @@ def read_pieces(files: DataFrame, read: Callable[[pa.NativeFile], Iterable[dict]
 
 
 def _spread(files: DataFrame) -> DataFrame:
-    """A listing is tiny next to the files that it names, so left alone Spark would give it to a single task."""
-    return files.repartition(task_count(files.sparkSession), "filename")
+    """Partition a listing by the size of the files that it names. By its own size it would go to a single task."""
+    work = files.agg(F.sum(F.zeroifnull("size_bytes") + OPENING_BYTES)).first()[0] or 0
+    tasks = max(math.ceil(work / TASK_BYTES), files.sparkSession.sparkContext.defaultParallelism)
+    return files.repartition(tasks, "filename")
 
 
 def _digest_files(folders: pa.Array, names: pa.Array, algorithms: pa.Array) -> pa.Array:

@@ -16,7 +16,7 @@ from floodrate.operators.joins import tiled_join
 from floodrate.plans.changes.pairs import BASE_SIDE, LATER_SIDE, with_changes
 from floodrate.plans.changes.terms import BASE_YEAR, JOIN_KEY, KEY, LATER_YEARS, base_and_later, in_years, renewal_terms
 from floodrate.plans.cohorts import DEFAULT_STATE, rating_cohort
-from floodrate.plans.landing.audit import file_verdicts
+from floodrate.plans.landing.audit import claim_counts, file_verdicts
 from floodrate.plans.landing.manifests import expectations, parse_manifests
 from floodrate.plans.pages.tables import cell_counts, typed_cells, typed_tables
 from floodrate.plans.rates.summary import TRACT_ZONE, rate_totals, summary_of_totals
@@ -117,10 +117,10 @@ def follow_cost_changes(
 
 def follow_landed_files(spark: SparkSession, manifests: DataFrame, arrivals: Arrivals, output_dir: str) -> RunningJob:
     """Verify each file against the download plans as it lands, appending its verdict to ``verdicts``."""
-    entries = pin(expectations(parse_manifests(manifests)))
+    claims = pin(claim_counts(expectations(parse_manifests(manifests))))
     log = AppendTable(spark, join_path(output_dir, "verdicts"), VERDICTS_SCHEMA)
     stream = arrivals.read(spark, schemas.LANDED_FILES)
-    query = arrivals.start(stream, lambda landed, batch: log.append(file_verdicts(entries, landed), batch), output_dir)
+    query = arrivals.start(stream, lambda landed, batch: log.append(file_verdicts(claims, landed), batch), output_dir)
     return RunningJob(query, lambda: log.read().drop(BATCH))
 
 

@@ -2,6 +2,7 @@
 
 import json
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -118,6 +119,11 @@ def test_any_query_runs_by_name(spark, awkward_dir, tmp_path, capsys):
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/subsidy_type_counts"), rates_sql.COUNTS_BY_SUBSIDY, awkward_dir)
 
 
+def test_the_catalogue_lists_every_query():
+    catalogue = (Path(__file__).parents[1] / "QUERIES.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == sorted(cli.all_queries())
+
+
 def test_working_storage_is_the_shared_folder(spark):
     assert workspace.new_folder(spark, "run").startswith(spark.conf.get("spark.checkpoint.dir"))
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

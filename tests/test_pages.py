@@ -2,6 +2,7 @@
 
 import collections
 import itertools
+import random
 import re
 
 import pandas as pd
@@ -179,6 +180,20 @@ def test_any_table_reads_as_with_the_standard_parser(rows):
     assert found == ([(expected.header, expected.data)] if expected else [])
 
 
+def test_countless_unclosed_and_stray_tags_do_not_stall_a_page():
+    page = "<table><tr><td>" + "<b>x" * 200_000 + "</i>" * 200_000 + "</b>" * 100_000
+    assert [table["data"] for table in tables_in(page)] == [[["x" * 200_000]]]
+
+
+def test_plain_cells_read_the_same_in_one_step_as_tag_by_tag():
+    """A space in the end tag changes nothing in HTML, but keeps a cell from being taken in one step."""
+    rng = random.Random(1)
+    pieces = ["<b>", "</b>", "<b>", "</b>", "<td>", "</td>", "<", ">", "&", "amp", ";", "td", "<!--", "--", "a", " "]
+    for _ in range(20_000):
+        page = f"<table><tr><td>x{''.join(rng.choices(pieces, k=rng.randrange(13)))}</td>"
+        assert list(tables_in(page)) == list(tables_in(page.replace("</td>", "</td >")))
+
+
 def test_folder_is_converted_beside_its_pages(spark, tmp_path):
     pages = {source: html.encode() for source, html in awkward.PAGES.items()}
     folder = write_files(tmp_path / "my pages", pages | {"a.csv": b"from an earlier run"})

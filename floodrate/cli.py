@@ -30,6 +30,7 @@ QUERY_MODULES = [*(f"floodrate.plans.{subject}.queries" for subject in _SUBJECTS
 COMMANDS = {
     "tract-summary": rates.publish_tract_summary,
     "change-histograms": changes.publish_national_histograms,
+    "draw-histograms": changes.draw_histograms,
     "report": report.publish_report,
     "partition": records.partition_policies,
     "export-csv": records.export_policies,

@@ -35,7 +35,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     Spark broadcasts the table if it proves small and otherwise splits the hot partitions of ``rows``. It can only
     split when both sides come straight from a shuffle, which a table just grouped by ``keys`` does not; the
-    rebalance restores that. Unlike ``salted_lookup`` this reads ``rows`` once.
+    rebalance restores that. Unlike ``salted_lookup`` this need not know the hot keys beforehand.
     """
     return rows.join(table.hint("rebalance"), list(keys), how)
 
@@ -69,30 +69,40 @@ def split_crowded(
     return rows.join(listed, is_listed, "left_anti"), rows.join(listed, is_listed, "left_semi")
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], work: Column, work_per_piece: int) -> DataFrame:
+    """For ``salted_lookup``: the keys whose rows add up to more ``work`` than one piece should hold."""
+    totals = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(F.sum(work).alias("_work"))
+    pieces = totals.select("_key_hash", _pieces("_work", work_per_piece).alias("_pieces"))
+    return _heaviest(pieces.where("_pieces > 1"), F.col("_pieces"))
+
+
 def salted_lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
+    hot: DataFrame,
     spread_by: Sequence[str],
     how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
-    size: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` with one row per key, cutting hot keys into pieces of about ``rows_per_salt``.
+    """Join ``rows`` to a ``table`` with one row per key, cutting the ``hot_keys`` into pieces.
 
     A row's piece follows from its ``spread_by`` columns, so a retried task repeats the same choice. Only the table
-    rows of hot keys are copied. Finding them takes a further pass over the keys of ``rows``, unless the table has
-    counted each key's rows in its column ``size``.
+    rows of hot keys are copied.
     """
     _require_same_key_types(rows, table, keys)
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    counted, count = (table, F.sum(size)) if size else (rows, F.count("*"))
-    sizes = counted.groupBy(key_hash).agg(count.alias("_rows"))
-    hot = _heaviest(sizes.where(F.col("_rows") > rows_per_salt), F.col("_rows"))
-    pieces = _pieces("_rows", rows_per_salt)
-    salted = _mark_hot(rows, hot, keys).withColumn("_salt", _own_piece(spread_by, pieces)).drop("_rows")
-    copied = _mark_hot(table, hot, keys).withColumn("_salt", _every_piece(pieces)).drop("_rows")
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    pieces, place = F.coalesce("_pieces", F.lit(1)), [*keys, "_salt"]
+    salted = _mark_hot(rows, hot, keys).withColumn("_salt", _own_piece(spread_by, pieces)).drop("_pieces")
+    copied = _mark_hot(table, hot, keys).withColumn("_salt", _every_piece(pieces)).drop("_pieces")
+    return spread_join(salted, copied, place, how, tasks).drop("_salt")
+
+
+def spread_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", tasks: int | None = None
+) -> DataFrame:
+    """A join whose keys stay spread over all ``tasks``, even if its input is small enough to broadcast or coalesce."""
+    tasks = tasks or task_count(left.sparkSession)
+    return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), list(keys), how)
 
 
 def attach_summary(
@@ -111,7 +121,7 @@ def attach_summary(
     summary = pin(summary)
     if _size_in_bytes(summary) <= max_broadcast_bytes:
         return rows.join(F.broadcast(summary), list(keys))
-    return salted_lookup(rows, summary, keys, spread_by, size=size)
+    return salted_lookup(rows, summary, keys, hot_keys(summary, keys, F.col(size), ROWS_PER_SALT), spread_by)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_side: int = TILE_SIDE) -> DataFrame:
@@ -131,15 +141,13 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_side
     hot = _heaviest(sizes.where(work > tile_side**2), work)
 
     across, down = _pieces("_left_rows", tile_side), _pieces("_right_rows", tile_side)
-    tile = [*keys, "_across", "_down"]
 
     def tiles(side: DataFrame, position: dict[str, Column]) -> DataFrame:
-        placed = _mark_hot(side, hot, keys).withColumns(position).drop("_left_rows", "_right_rows")
-        return placed.repartition(task_count(side.sparkSession), *tile)
+        return _mark_hot(side, hot, keys).withColumns(position).drop("_left_rows", "_right_rows")
 
     left_tiles = tiles(left, {"_across": _own_piece(left.columns, across), "_down": _every_piece(down)})
     right_tiles = tiles(right, {"_across": _every_piece(across), "_down": _own_piece(right.columns, down)})
-    return left_tiles.join(right_tiles.hint("merge"), tile).drop("_across", "_down")
+    return spread_join(left_tiles, right_tiles, [*keys, "_across", "_down"]).drop("_across", "_down")
 
 
 def _size_in_bytes(table: DataFrame) -> int:

@@ -1,6 +1,6 @@
 """Small least-squares fits, one per group. Spark sums the normal equations; tasks solve them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 RANK_TOLERANCE = 1e-12
 
 
-def symmetric_sums(size: int, entry) -> Column:
+def symmetric_sums(size: int, entry: Callable[[int, int], Column]) -> Column:
     """Aggregate a symmetric matrix, flattened by rows, whose element (i, j) is the sum of ``entry(i, j)``."""
     sums = {(i, j): F.sum(entry(i, j)) for i in range(size) for j in range(i, size)}
     return F.array(*(sums[min(i, j), max(i, j)] for i in range(size) for j in range(size)))

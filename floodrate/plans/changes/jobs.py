@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from floodrate.operators.histogram import DEFAULT_BINS
 from floodrate.plans.changes.distribution import change_histograms
+from floodrate.plans.changes.figures import histogram_figures
 from floodrate.plans.changes.pairing import Pairing
 from floodrate.plans.changes.terms import LATER_YEARS, STATE_YEAR, renewal_terms
 from floodrate.plans.cohorts import DEFAULT_STATE, RENEWAL_COLUMNS
+from floodrate.sources.folders import write_files
 from floodrate.sources.paths import join_path
 from floodrate.sources.sinks import write_split
 from floodrate.sources.tables import read_policies
@@ -51,3 +53,20 @@ def publish_state_histograms(
     Replaces that state's folders of these ``years`` in ``change_histograms``, and returns its bins as stored.
     """
     return publish_national_histograms(spark, policies_path, output_dir, [state], years, bins).drop("propertyState")
+
+
+def draw_histograms(
+    spark: SparkSession,
+    policies_path: str,
+    output_dir: str,
+    states: Sequence[str] | None = None,
+    years: Sequence[int] = LATER_YEARS,
+    bins: int = DEFAULT_BINS,
+) -> DataFrame:
+    """Publish the histograms of cost changes, and a picture of each.
+
+    Writes ``change_histograms`` and ``figures/STATE_year_N.svg``, replacing earlier ones. Returns the pictures.
+    """
+    figures = histogram_figures(publish_national_histograms(spark, policies_path, output_dir, states, years, bins))
+    write_files(figures.withColumnRenamed("svg", "content"), join_path(output_dir, "figures"))
+    return figures

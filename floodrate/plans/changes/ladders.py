@@ -12,7 +12,7 @@ For a base cost of 100 the cap cuts the ladder at 300, which gives a run of 3 -
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from floodrate.operators.parallel import task_count
+from floodrate.operators.joins import spread_join
 from floodrate.plans.changes.terms import KEY
 
 # A ladder spans at most this many dollars, which bounds its rungs; costs further apart go on separate ladders.
@@ -32,8 +32,7 @@ def with_ladders(base: DataFrame, later: DataFrame) -> DataFrame:
     """Put each distinct base cost beside each ladder made of its key's distinct ``later`` costs."""
     salted = base.withColumn("salt", F.pmod(F.hash(*base.columns), F.lit(SALTS)))
     copies = _ladders(later).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    tasks, place = task_count(base.sparkSession), [*KEY, "salt"]
-    return salted.repartition(tasks, *place).join(copies.repartition(tasks, *place).hint("merge"), place).drop("salt")
+    return spread_join(salted, copies, [*KEY, "salt"]).drop("salt")
 
 
 def cut_ladders(rows: DataFrame, cuts: Column, singly: tuple[Column, Column] | None = None) -> DataFrame:

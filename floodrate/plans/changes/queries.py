@@ -25,6 +25,11 @@ def national_rate_change_distribution(spark: SparkSession, data_dir: str) -> Dat
     return jobs.publish_national_histograms(spark, table_path(data_dir, "policies"), new_folder(spark, "histograms"))
 
 
+def cost_change_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw every state's histograms of cost changes as SVG files, and return the pictures."""
+    return jobs.draw_histograms(spark, table_path(data_dir, "policies"), new_folder(spark, "figures"))
+
+
 def renewal_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Florida's long-standing single-family policies, with each term placed in its policy year."""
     return cohorts.renewal_cohort(read_table(spark, data_dir, "policies"), [cohorts.DEFAULT_STATE])

@@ -17,6 +17,7 @@ from floodrate.functions.fields import is_invalid, parse_field, split_fields
 from floodrate.functions.text import BYTE_ORDER_MARK, utf8_text
 from floodrate.operators.columns import computed_once
 from floodrate.operators.latest import latest_per_key
+from floodrate.operators.parallel import task_count
 from floodrate.schemas import POLICIES
 from floodrate.sources.folders import CHUNK_BYTES, read_pieces
 
@@ -50,7 +51,7 @@ def schema_drift(extracts: DataFrame, fields: Fields) -> DataFrame:
     """Per distinct header line: its files, and the names that it has beyond the dictionary or lacks."""
     if "content" not in extracts.columns:
         extracts = read_pieces(extracts, _head_only, "content binary")
-    first_line = F.regexp_extract(utf8_text(F.col("content")), r"\A(?:\r?\n)*+([^\n]*?)\r?(?:\n|\z)", 1)
+    first_line = F.regexp_extract(utf8_text(F.col("content")), r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)", 1)
     headers = extracts.groupBy(first_line.alias("header_line")).agg(
         F.count("*").alias("file_count"), F.min("filename").alias("first_file")
     )
@@ -76,7 +77,7 @@ def extract_lines(
     else:
         read = functools.partial(_pieces, piece_bytes=piece_bytes)
         pieces = read_pieces(extracts, read, "content binary, lines_skipped bigint")
-    blocks = _blocks(pieces, block_lines).repartition("filename", "first_line")
+    blocks = _blocks(pieces, block_lines).repartition(task_count(extracts.sparkSession), "filename", "first_line")
 
     places = F.transform(_texts(fields), lambda name: F.array_position("header", name).cast("int") - 1)
     headed = blocks.withColumn("header", split_fields(F.col("header_line")))
@@ -89,8 +90,9 @@ def extract_lines(
 
 def _blocks(pieces: DataFrame, block_lines: int) -> DataFrame:
     """The ``lines`` after each ``header_line`` in blocks, with the number of each block's ``first_line``."""
-    text = F.concat(utf8_text(F.col("content")), F.lit("\n"))
-    split = pieces.withColumn("all_lines", F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"))
+    text = F.replace(utf8_text(F.col("content")), F.lit("\r\n"), F.lit("\n"))
+    # An empty last line gives even a file of nothing but a header a block to start.
+    split = pieces.withColumn("all_lines", F.split(F.concat(text, F.lit("\n")), "\n"))
     headed = split.withColumn("header_line", F.get(F.array_remove("all_lines", ""), 0))
     header_number = F.array_position("all_lines", F.col("header_line"))
     starts = F.sequence(header_number + 1, F.size("all_lines").cast("long"), F.lit(block_lines))

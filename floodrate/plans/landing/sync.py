@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floodrate.functions.digests import digest_chunks
-from floodrate.operators.joins import lookup, salted_lookup
+from floodrate.operators.joins import hot_keys, lookup, salted_lookup
 from floodrate.plans.landing.audit import audit_entries, listed_files
-from floodrate.sources.folders import Folder, UnusableName, with_digests, with_sizes
+from floodrate.sources.folders import TASK_BYTES, Folder, UnusableName, file_work, tasks_for, with_digests, with_sizes
 from floodrate.sources.paths import qualified
 from floodrate.workspace import pin
 
@@ -23,7 +23,6 @@ FETCHES = ("downloaded", "mismatch")
 
 # Every copy is read back and compared with the mirror under this algorithm, whatever its plan lists.
 COPY_CHECK = "sha256"
-COPIES_PER_TASK = 1_000
 
 _FILE = ["manifest_id", "filename"]
 _ENTRY = [*_FILE, "entry_index", "url", "expected", "algorithm"]
@@ -67,10 +66,9 @@ def copy_downloads(planned: DataFrame, mirror: DataFrame, downloads_dir: str) ->
     A file appears under its name only once it is whole. The files are written when the result is computed.
     """
     location = qualified(planned.sparkSession, downloads_dir)
-    last = F.max(F.struct("entry_index", "url", F.col("fetched")[COPY_CHECK].alias("digest"))).alias("last")
-    finals = planned.where(F.col("status").isin(*FETCHES)).groupBy(*_FILE).agg(last)
-    targets = finals.select("manifest_id", own_path().alias("path"), "last.*")
-    copies = salted_lookup(targets, _available(mirror), ["url"], ["path"], rows_per_salt=COPIES_PER_TASK)
+    targets = _final_downloads(planned)
+    popular = hot_keys(targets, ["url"], file_work(), TASK_BYTES)
+    copies = salted_lookup(targets, _available(mirror), ["url"], popular, ["path"], tasks=tasks_for(targets))
     errors = pa.schema({"manifest_id": pa.int64(), "entry_index": pa.int32(), "write_error": pa.string()})
 
     def copy_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,6 +139,13 @@ def _stop_at_first_failure(entries: DataFrame) -> DataFrame:
     return stopped.withColumn("bytes_written", written).drop("size_bytes")
 
 
+def _final_downloads(planned: DataFrame) -> DataFrame:
+    size, digest = F.col("bytes_written").alias("size_bytes"), F.col("fetched")[COPY_CHECK].alias("digest")
+    fetches = planned.where(F.col("status").isin(*FETCHES))
+    finals = fetches.groupBy(*_FILE).agg(F.max(F.struct("entry_index", "url", size, digest)).alias("last"))
+    return finals.select("manifest_id", own_path().alias("path"), "last.*")
+
+
 def _write_checked(folder: Folder, copy: dict) -> str | None:
     try:
         with folder.create(copy["path"]) as stream:

@@ -35,6 +35,7 @@ def rate_segments(tract_means: DataFrame, clusters: int = 5, seed: int = 0) -> t
     centres = pin(in_order.select(F.posexplode("clusters").alias("cluster", "found")).select("cluster", "found.*"))
 
     distance = F.expr("sqrt(aggregate(zip_with(point, centre, (a, b) -> (a - b) * (a - b)), 0d, (sum, x) -> sum + x))")
+    # There is one centre per cluster, whatever the size of the data.
     members = labelled.join(F.broadcast(centres), "label").select(*TRACT_ZONE, "cluster", distance.alias("distance"))
     return members, centres.select("cluster", "size", "centre")
 

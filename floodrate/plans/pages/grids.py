@@ -3,8 +3,8 @@
 import re
 
 # A cell's tag, the pieces of its text and its attributes.
-type Cell = tuple[str, list[str], dict[str, str]]
-type Grid = list[list[str]]
+Cell = tuple[str, list[str], dict[str, str]]
+Grid = list[list[str]]
 
 # The widest span that the HTML standard allows.
 MAX_COLSPAN = 1_000

@@ -18,7 +18,7 @@ from contextlib import contextmanager, suppress
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,7 +29,7 @@ from floodrate.workspace import pin
 
 CHUNK_BYTES = 4 << 20
 
-# The bytes of files that one task should read, and how many bytes the opening of a file counts as.
+# The bytes of files that one task should handle, and how many bytes the opening of a file counts as.
 TASK_BYTES = 128 << 20
 OPENING_BYTES = 64 << 10
 
@@ -161,11 +161,34 @@ def read_pieces(files: DataFrame, read: Callable[[pa.NativeFile], Iterable[dict]
     return _spread(files).mapInArrow(load, StructType([*files.schema, *added])).drop("folder")
 
 
+def write_files(files: DataFrame, folder: str) -> int:
+    """Store each row's ``content`` in ``folder`` under its ``filename``, and return the number of files."""
+    location = qualified(files.sparkSession, folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        root = Folder(location)
+        for batch in batches:
+            for file in batch.to_pylist():
+                with root.create(file["filename"]) as stream:
+                    stream.write(file["content"])
+            yield batch.select(["filename"])
+
+    return files.select("filename", F.col("content").cast("binary")).mapInArrow(write, "filename string").count()
+
+
+def file_work() -> Column:
+    """What reading or writing a file of ``size_bytes`` costs, in bytes. No file occupies more than one task."""
+    return F.least(F.zeroifnull("size_bytes") + OPENING_BYTES, F.lit(TASK_BYTES))
+
+
+def tasks_for(files: DataFrame) -> int:
+    """How many tasks should share the files of a listing. Going by its own size, Spark would give it to just one."""
+    work = files.agg(F.sum(file_work())).first()[0] or 0
+    return max(math.ceil(work / TASK_BYTES), files.sparkSession.sparkContext.defaultParallelism)
+
+
 def _spread(files: DataFrame) -> DataFrame:
-    """Partition a listing by the size of the files that it names. By its own size it would go to a single task."""
-    work = files.agg(F.sum(F.zeroifnull("size_bytes") + OPENING_BYTES)).first()[0] or 0
-    tasks = max(math.ceil(work / TASK_BYTES), files.sparkSession.sparkContext.defaultParallelism)
-    return files.repartition(tasks, "filename")
+    return files.repartition(tasks_for(files), "filename")
 
 
 def _digest_files(folders: pa.Array, names: pa.Array, algorithms: pa.Array) -> pa.Array:

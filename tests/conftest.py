@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import chdir, contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
@@ -14,18 +14,18 @@ from tests.tables import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    session = build_session(
-        "floodrate-tests",
-        {
-            "spark.master": "local[4]",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.sql.shuffle.partitions": "4",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.sql.ui.retainedExecutions": "10",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    settings = {
+        "spark.master": "local[4]",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    # Started away from the repository, Python workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("floodrate-tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -5,6 +5,7 @@ import math
 import random
 from datetime import date
 from decimal import Decimal
+from xml.etree import ElementTree
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from floodrate.plans.changes.distribution import change_histograms, change_summa
 from floodrate.plans.changes.terms import renewal_terms
 from floodrate.sources.tables import read_table, table_path
 from tests.compare import assert_matches_sql, assert_near_rank, assert_rows, run_sql
-from tests.tables import in_year, terms, write_tables
+from tests.tables import files_in, in_year, terms, write_tables
 
 PAIR_STATISTICS = {
     queries.national_rate_change_distribution: sql.NATIONAL_CHANGE_HISTOGRAMS,
@@ -100,6 +101,22 @@ def test_a_rerun_for_some_states_leaves_the_others(spark, tmp_path):
     assert_rows(stored, [*florida, ("TX", 1, 0, -0.5, 0.0, 0), ("TX", 1, 1, 0.0, 0.5, 1)])
 
 
+def test_pictures_show_every_bin_to_scale(spark, awkward_dir, tmp_path):
+    figures = jobs.draw_histograms(spark, table_path(awkward_dir, "policies"), str(tmp_path)).collect()
+    assert files_in(tmp_path / "figures") == {figure.filename: figure.svg.encode() for figure in figures}
+    shown = []
+    for state, year, _, svg in figures:
+        bars = ElementTree.fromstring(svg).findall("{*}svg/{*}g")
+        counts = [int(bar.findtext("{*}title").split()[0]) for bar in bars]
+        to_scale = [count / max(*counts, 1) for count in counts]
+        assert [float(bar.find("{*}rect").get("height")) for bar in bars] == pytest.approx(to_scale, abs=1e-4)
+        assert [bar.get("transform") for bar in bars] == [f"translate({index})" for index in range(100)]
+        shown += [(state, year, *counted) for counted in enumerate(counts)]
+    bins = f"SELECT propertyState, policy_year, bin, pair_count FROM ({sql.NATIONAL_CHANGE_HISTOGRAMS})"
+    assert_rows(shown, run_sql(bins, awkward_dir).fetchall())
+    assert_rows(queries.cost_change_figures(spark, awkward_dir), figures)
+
+
 def test_estimated_percentiles(spark, paired_dir):
     pairs = run_sql(f"SELECT propertyState, policy_year, ratio FROM ({sql.FINITE_PAIRS})", paired_dir).df()
     groups = dict(iter(pairs.groupby(["propertyState", "policy_year"])))

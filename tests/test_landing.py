@@ -243,6 +243,15 @@ def test_one_large_extract_is_parsed_by_all_tasks(spark, tmp_path):
     assert largest_share(lines) < 0.4
 
 
+def test_a_carriage_return_alone_ends_no_line(spark, tmp_path):
+    # Made-up files that were cut off in the middle of a line end.
+    contents = {"header.csv": b"id\r", "record.csv": b"id\r\n1\r\n2\r"}
+    stored = spark.createDataFrame(list(contents.items()), "filename string, content binary")
+    for files in (stored.withColumn("modified_at", F.lit(None)), list_files(spark, write_files(tmp_path, contents))):
+        assert_rows(lines_of(files).select("line_number", "line"), [(2, "1"), (3, "2\r")])
+        assert_rows(extracts.schema_drift(files, {}).select("header_line"), [("id",), ("id\r",)])
+
+
 def test_conflicting_records(spark, any_dir):
     deliveries = collections.defaultdict(list)
     for name, _, record in plain.records_by_age(any_dir):

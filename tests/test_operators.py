@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from floodrate.operators.clipping import clipped_means
 from floodrate.operators.components import connected_components
 from floodrate.operators.histogram import histogram
-from floodrate.operators.joins import attach_summary, broadcast_if_small, lookup, salted_lookup, tiled_join
+from floodrate.operators.joins import attach_summary, broadcast_if_small, hot_keys, lookup, salted_lookup, tiled_join
 from floodrate.operators.least_squares import solve_system
 from floodrate.operators.parallel import together
 from floodrate.operators.ranking import percentiles, thinned
@@ -81,12 +81,13 @@ def test_tiled_join_is_whole_and_spreads_a_crowded_key(spark, configured):
 def test_salted_lookup_is_whole_and_spreads_a_hot_key(spark, configured):
     rows = spark.range(6000).selectExpr("if(id < 4000, 0, nullif(id % 100, 99)) AS key", "id")
     table = spark.range(50).selectExpr("id AS key", "-id AS found")
-    with configured(NO_BROADCAST):
-        joined = salted_lookup(rows, table, ["key"], ["id"], "left", rows_per_salt=100)
+    hot = hot_keys(rows, ["key"], F.lit(1), work_per_piece=100)
+    with configured({"spark.sql.shuffle.partitions": 16}):
+        joined = salted_lookup(rows, table, ["key"], hot, ["id"], "left")
         assert_rows(joined, rows.join(table, "key", "left").collect())
         assert largest_share(joined) < 0.2
     with pytest.raises(TypeError):
-        salted_lookup(rows, table.withColumn("key", F.col("key").cast("int")), ["key"], ["id"])
+        salted_lookup(rows, table.withColumn("key", F.col("key").cast("int")), ["key"], hot, ["id"])
 
 
 def test_lookup_lets_spark_split_a_hot_key_of_an_aggregate(spark, configured):

@@ -30,7 +30,7 @@ def histogram_figures(histograms: DataFrame) -> DataFrame:
     """Per state and year of ``distribution.change_histograms``: a ``filename`` and the picture's text in ``svg``."""
     count = F.col("pair_count")
     height = F.round(F.zeroifnull(F.try_divide(count, F.max(count).over(Window.partitionBy(*STATE_YEAR)))), 4)
-    bar = F.format_string(_BAR, "bin", F.round(1 - height, 4), height, count, _percent(F.col("lower_edge")))
+    bar = F.format_string(_BAR, "bin", count, _percent(F.col("lower_edge")), F.round(1 - height, 4), height)
 
     state, year = F.url_encode("propertyState"), F.col("policy_year")
     bars = F.array_join(F.sort_array(F.collect_list(F.struct("bin", "bar")))["bar"], "\n")

@@ -66,6 +66,7 @@ _OPTIONS = {
     "bins": {"type": int, "help": "number of bins per histogram"},
     "clusters": {"type": int, "help": "number of segments"},
     "infer_types": {"action": argparse.BooleanOptionalAction, "help": "give columns a type, or keep them as text"},
+    "labels": {"nargs": "*", "help": "column labels to remove from the start of cells"},
     "output_dir": {"help": "default: the input folder"},
     "state": {"help": "state code"},
     "states": {"nargs": "+", "help": "state codes; default: all"},

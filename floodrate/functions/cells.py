@@ -75,9 +75,14 @@ def column_type(cells: Column) -> Column:
     )
 
 
-def clean_text(cell: Column) -> Column:
-    """The cell as text that casts to its column's type: null if missing, without thousands commas or a label."""
-    return F.when(is_null_text(cell), None).when(is_number(cell), _without_commas(cell)).otherwise(without_label(cell))
+def clean_texts(cells: Column, labels: Sequence[str] = LABELS) -> Column:
+    """An array of cells as texts that cast to their type: null if missing, and without thousands commas or a label."""
+
+    def clean(cell: Column) -> Column:
+        text = F.when(is_number(cell), _without_commas(cell)).otherwise(without_label(cell, labels))
+        return F.when(~is_null_text(cell), text)
+
+    return F.transform(cells, clean)
 
 
 def _without_commas(cell: Column) -> Column:

@@ -66,7 +66,7 @@ def area_under_roc(rows: DataFrame, outcome: str, score: str) -> DataFrame:
     levels = rows.groupBy(F.lit(outcome).alias("outcome"), score).agg(
         F.count_if(outcome).alias("hits"), F.count_if(~F.col(outcome)).alias("misses")
     )
-    ranked = with_ranks(levels, ["outcome"], [score], F.col("misses"), magnitude_slice(F.col(score)))
+    ranked = with_ranks(pin(levels), ["outcome"], [score], F.col("misses"), magnitude_slice(F.col(score)))
     return ranked.selectExpr(
         "zeroifnull(sum(hits + misses)) AS rows",
         "try_divide(sum(hits * (rank + misses / 2)), double(sum(hits)) * sum(misses)) AS auc",

@@ -1,10 +1,12 @@
 """Jobs that turn published HTML pages into stored tables. Pages come from ``read_pages`` or from a table."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floodrate.functions.cells import LABELS
 from floodrate.functions.text import utf8_text
 from floodrate.plans.pages.dictionaries import field_definitions
 from floodrate.plans.pages.outputs import write_layout_tables, write_page_files
@@ -23,21 +25,27 @@ def read_pages(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def convert_folder(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, infer_types: bool = True
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    infer_types: bool = True,
+    labels: Sequence[str] = LABELS,
 ) -> DataFrame:
     """Convert the first table of each page in a folder to typed Parquet and to CSV, by default beside the page.
 
     Subfolders are not read. A missing folder is an error; an empty one is not. Returns the conversion report.
     """
-    return convert_pages(read_pages(spark, input_dir), output_dir or input_dir, infer_types)
+    return convert_pages(read_pages(spark, input_dir), output_dir or input_dir, infer_types, labels)
 
 
-def convert_pages(pages: DataFrame, output_dir: str, infer_types: bool = True) -> DataFrame:
+def convert_pages(
+    pages: DataFrame, output_dir: str, infer_types: bool = True, labels: Sequence[str] = LABELS
+) -> DataFrame:
     """Write NAME.parquet and NAME.csv for each page NAME.html, replacing earlier ones.
 
     A page that fails does not stop the others. ``conversion_report`` gets each page's status, and is returned.
     """
-    report = write_page_files(typed_tables(pages, infer_types), output_dir)
+    report = write_page_files(typed_tables(pages, infer_types, labels), output_dir)
     return write_parquet(report, join_path(output_dir, "conversion_report"))
 
 

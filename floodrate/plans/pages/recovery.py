@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floodrate.functions.cells import clean_text, is_null_text, is_number
+from floodrate.functions.cells import clean_texts, is_null_text, is_number
 from floodrate.operators.columns import computed_once
 from floodrate.plans.pages.tables import parse_pages, with_headers
 
@@ -20,7 +20,7 @@ def recovered_rows(pages: DataFrame) -> DataFrame:
     for step in (_drop_blank_rows, _drop_spacer_columns, _promote_header, _drop_repeated_headers):
         tables = step(tables)
     named = with_headers(tables.withColumn("width", F.size(_all_rows()[0])))
-    cleaned = F.transform("data", lambda row: F.transform(row, clean_text))
+    cleaned = F.transform("data", lambda row: clean_texts(row))
     rows = named.select("*", F.posexplode(cleaned).alias("row_index", "values"))
     return rows.select("source", "row_index", "headers", "values", "repairs")
 

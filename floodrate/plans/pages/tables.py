@@ -4,7 +4,7 @@ Pages are rows of (``source``, ``html``). A table stays within its page's row as
 so nothing here shuffles, and no page affects another.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from floodrate.functions.cells import COLUMN_TYPES, clean_text, column_type, is_null_text, label_of
+from floodrate.functions.cells import COLUMN_TYPES, LABELS, clean_texts, column_type, is_null_text, label_of
 from floodrate.operators.parallel import use_all_cores
 from floodrate.plans.pages.markup import tables_in
 
@@ -107,7 +107,7 @@ def with_types(tables: DataFrame, infer_types: bool = True) -> DataFrame:
     return by_column.withColumn("column_types", F.transform("cells", type_of))
 
 
-def typed_tables(pages: DataFrame, infer_types: bool = True) -> DataFrame:
+def typed_tables(pages: DataFrame, infer_types: bool = True, labels: Sequence[str] = LABELS) -> DataFrame:
     """Per page: ``status``, ``reason``, ``data_rows``, ``headers``, ``column_types`` and the cleaned ``values``.
 
     Each element of ``values`` is one column, with an array for each of ``VALUE_COLUMNS``; only the array of the
@@ -118,7 +118,7 @@ def typed_tables(pages: DataFrame, infer_types: bool = True) -> DataFrame:
         arrays = (F.when(type_name == name, cells).otherwise(F.array()).cast(f"array<{name}>") for name in COLUMN_TYPES)
         return F.struct(*(array.alias(name) for array, name in zip(arrays, VALUE_COLUMNS)))
 
-    cleaned = F.transform("cells", lambda cells: F.transform(cells, clean_text))
+    cleaned = F.transform("cells", lambda cells: clean_texts(cells, labels))
     return with_types(with_headers(first_tables(pages)), infer_types).select(
         "source",
         "status",

@@ -26,6 +26,8 @@ PAIR_STATISTICS = {
     queries.cost_change_by_base_decile: sql.CHANGES_BY_BASE_DECILE,
     queries.legacy_rate_vs_cost_change: sql.RATE_CHANGE_RELATION,
     queries.increase_hotspot_regions: sql.HOTSPOT_REGIONS,
+    queries.tract_cost_trajectories: sql.TRACT_TRAJECTORIES,
+    queries.top_increase_tracts: sql.STEEPEST_TRACTS,
 }
 
 
@@ -147,7 +149,9 @@ def test_bootstrap_agrees_with_the_clustered_standard_error(spark, sample_dir):
     assert_rows(queries.bootstrap_change_intervals(spark, sample_dir), intervals)
 
 
-def test_regression(spark, data_dir):
+@pytest.mark.parametrize("ordinary_key_terms", [10, pairing.ORDINARY_KEY_TERMS])
+def test_regression(spark, data_dir, monkeypatch, ordinary_key_terms):
+    monkeypatch.setattr(pairing, "ORDINARY_KEY_TERMS", ordinary_key_terms)
     traits = """1 AS intercept, base_cost / 1000 AS base_cost, ratedFloodZone[1] IN ('A', 'V') AS high_risk,
         coalesce(subsidizedRateType = 'P', false) AS subsidized, primaryResidenceIndicator IS TRUE AS "primary" """
     pairs = f"SELECT policy_year, ratio, {traits} FROM ({sql.FINITE_PAIRS}) JOIN policies ON id = base_id"

@@ -4,7 +4,9 @@ Pages are rows of (``source``, ``html``). A table stays within its page's row as
 so nothing here shuffles, and no page affects another.
 """
 
+import gc
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -43,7 +45,9 @@ def parse_pages(pages: DataFrame, lenient: bool = False) -> DataFrame:
 
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from pa.Table.from_pylist([parse(**page) for page in batch.to_pylist()], arrow_schema).to_batches()
+            with _cycle_collector_paused():
+                parsed = pa.Table.from_pylist([parse(**page) for page in batch.to_pylist()], arrow_schema)
+            yield from parsed.to_batches()
 
     wanted = use_all_cores(pages.where(is_page(F.col("source"))).select("source", "html"), "source")
     return wanted.mapInArrow(parse_batches, schema)
@@ -177,3 +181,13 @@ def label_counts(tables: DataFrame) -> DataFrame:
 def _per_column(tables: DataFrame, **arrays: str) -> DataFrame:
     zipped = F.arrays_zip(*(F.col(array).alias(name) for name, array in arrays.items()))
     return tables.select("source", F.posexplode(zipped).alias("col_index", "of")).select("source", "col_index", "of.*")
+
+
+@contextmanager
+def _cycle_collector_paused() -> Iterator[None]:
+    """Parsing makes millions of small lists but no cycles, and searching them for cycles would double its time."""
+    gc.disable()
+    try:
+        yield
+    finally:
+        gc.enable()

@@ -37,6 +37,19 @@ def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGE
     return labels
 
 
+def lowest_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """Within one task: for each of the nodes 0 to ``nodes`` - 1, the lowest that the edges (``a``, ``b``) lead to.
+
+    Each root is hooked under the lowest root it touches and the trees are flattened, until no edge joins two trees.
+    """
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _simple_graph(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("a") != F.col("b"))
     return pin(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
@@ -57,15 +70,9 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook each root under the lowest root it touches and flatten the trees, until no edge joins two trees."""
     edges = list(batches)
     if not edges:
         return
     nodes = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in edges]).dictionary_encode()
-    a, b = np.split(nodes.indices.to_numpy(), 2)
-    root = np.arange(len(nodes.dictionary))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
+    root = lowest_reachable(*np.split(nodes.indices.to_numpy(), 2), len(nodes.dictionary))
     yield pa.record_batch({"node": nodes.dictionary, "component": nodes.dictionary.take(root)})

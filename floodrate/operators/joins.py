@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from floodrate.operators.parallel import task_count
 from floodrate.workspace import pin
@@ -41,7 +42,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Pin and measure a flat table, and mark it for broadcast only if it is within ``max_bytes``.
+    """Pin and measure a table, and mark it for broadcast only if it is within ``max_bytes``.
 
     Adaptive execution decides only after the other side has been shuffled; this spares that shuffle.
     """
@@ -112,16 +113,17 @@ def attach_summary(
     size: str,
     spread_by: Sequence[str],
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    how: str = "inner",
 ) -> DataFrame:
     """Give each row the ``summary`` of its group, without gathering the group in one task as a window would.
 
     A summary that is measured to be small is broadcast. Otherwise the groups that its column ``size`` shows to be
-    large are salted.
+    large are salted. With ``how="left"``, rows whose group has no summary stay.
     """
     summary = pin(summary)
     if _size_in_bytes(summary) <= max_broadcast_bytes:
-        return rows.join(F.broadcast(summary), list(keys))
-    return salted_lookup(rows, summary, keys, hot_keys(summary, keys, F.col(size), ROWS_PER_SALT), spread_by)
+        return rows.join(F.broadcast(summary), list(keys), how)
+    return salted_lookup(rows, summary, keys, hot_keys(summary, keys, F.col(size), ROWS_PER_SALT), spread_by, how)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_side: int = TILE_SIDE) -> DataFrame:
@@ -151,11 +153,23 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_side
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary"))
-    row_bytes = sum(texts, F.lit(_FIELD_BYTES * len(table.columns)).cast("long"))
+    row_bytes = sum(_field_bytes(table[place], field.dataType) for place, field in enumerate(table.schema))
     return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def _field_bytes(value: Column, kind: DataType) -> Column:
+    own = F.lit(_FIELD_BYTES).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            return own + F.zeroifnull(F.octet_length(value))
+        case StructType():
+            return sum((_field_bytes(value[field.name], field.dataType) for field in kind), own)
+        case ArrayType():
+            items = F.aggregate(value, own, lambda total, item: total + _field_bytes(item, kind.elementType))
+            return F.coalesce(items, own)
+    return own
+
+
 def _heaviest(sizes: DataFrame, work: Column) -> DataFrame:
     return sizes.orderBy(work.desc(), "_key_hash").limit(MAX_HOT_KEYS)
 

@@ -71,6 +71,12 @@ class Folder:
         """Open a file for reading its raw bytes."""
         return self.file_system.open_input_file(self._path(name))
 
+    def mapped(self, name: str) -> pa.Buffer:
+        """A whole file for random access: mapped into memory if the folder is mounted, and fetched otherwise."""
+        is_mounted = isinstance(self.file_system, fs.LocalFileSystem)
+        with pa.memory_map(self._path(name)) if is_mounted else self.open(name) as stream:
+            return stream.read_buffer()
+
     def chunks(self, name: str) -> Iterator[bytes]:
         """The bytes of a file, a bounded piece at a time."""
         with self.open(name) as stream:

@@ -1,5 +1,6 @@
 """Working storage that every executor can reach and that outlives the loss of any of them."""
 
+import gc
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -37,6 +38,15 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def release_unused(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files and checkpoints that no DataFrame refers to any more.
+
+    It notices them only when garbage is collected, which an idle coordinating process may not do for half an hour.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the few actions of a block. Lost parts are recomputed from lineage."""

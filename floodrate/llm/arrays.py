@@ -1,0 +1,24 @@
+"""Building blocks for SQL expressions that work through a whole text within its row."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` evaluated once even if ``body`` uses it for every element of an array."""
+    return F.transform(F.array(value), body)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element combined with all before it, by doubling. Appending to an array would take quadratic time."""
+
+    def double(totals: Column, power: Column) -> Column:
+        step = F.pow(F.lit(2), power).cast("int")
+        return F.transform(totals, lambda own, i: F.when(i >= step, combine(totals[i - step], own)).otherwise(own))
+
+    def scan(items: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(items) + 1).cast("int")), items, double)
+
+    return let(values, scan)

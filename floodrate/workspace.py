@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from floodrate.sources.paths import join_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,6 +48,21 @@ def release_unused(spark: SparkSession) -> None:
     spark._jvm.System.gc()
 
 
+@contextmanager
+def transient_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete each query's shuffle files as soon as it ends, for the steps of a job that store their result.
+
+    Otherwise the files of all steps pile up until garbage happens to be collected. The setting is the session's, so it
+    also applies to queries that other threads run meanwhile.
+    """
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the few actions of a block. Lost parts are recomputed from lineage."""

@@ -1,9 +1,10 @@
 """An exact Jaccard self-join over word shingles, by prefix filtering under several global orders.
 
-1. Each text is reduced to a *sketch*: the digest of its set and its prefix under each order. Equal sets are one node.
-2. Nodes with the same shingle in their first prefix form a *bucket*, and each bucket elects a leader.
+1. Texts with equal sets become one node, and ``sifting`` sets aside the nodes that are mostly unique.
+2. The first order puts the rarest shingles first. Nodes with the same shingle in that prefix form a *bucket*, and each
+   bucket elects a leader.
 3. A member is a candidate for its leader if their prefixes also meet under every other order. Only then are the two
-   texts fetched and compared. That joins a group of near copies in linear time, however large it is.
+   sets brought together and compared. That joins a group of near copies in linear time, however large it is.
 4. Members that are still apart are filtered and compared with the rest of their bucket in bounded tiles, so no link
    that matters is missed.
 
@@ -13,33 +14,29 @@ so null and repeated ids are harmless, and repeated rows link. An empty corpus g
 64-bit hashes.
 """
 
-import dataclasses
 import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from floodrate.llm.batches import bounded, lists_of, offsets_of, run_offsets
-from floodrate.llm.corpus import keep_one_per_group, least_count_to_fit, row_key, smallest_id_first, whole_text
-from floodrate.llm.shingles import ORDERS, Similarity
+from floodrate.llm.batches import bounded
+from floodrate.llm.corpus import keep_one_per_group, row_key, smallest_id_first, whole_text
+from floodrate.llm.shingles import HASH_ORDERS, Similarity
+from floodrate.llm.sifting import sift
 from floodrate.llm.tiles import compare_tiles, deal_into_tiles
 from floodrate.operators.components import connected_components, lowest_reachable
 from floodrate.operators.joins import attach_summary, broadcast_if_small, hint_if_small, lookup
-from floodrate.workspace import pin
-
-# The most shingles that are moved to the end of the first order. They travel with the tasks; no link depends on them.
-MAX_COMMON_SHINGLES = 1 << 20
+from floodrate.workspace import pin, transient_shuffles
 
 # A side of a tile holds about this many shingles. Each text counts for some more, which bounds a tile's pairs.
 TILE_SHINGLES = 300_000
 _SHINGLES_PER_TEXT = 256
 
-_CENSUS_BYTES = 8 << 20
-_OTHER_PREFIXES = [f"prefix_{order}" for order in range(1, ORDERS)]
+_OTHER_PREFIXES = [f"prefix_{order}" for order in range(HASH_ORDERS)]
 
 
 class JaccardJoin:
@@ -51,24 +48,19 @@ class JaccardJoin:
     def __init__(self, docs: DataFrame, width: int = 5, percent: int = 80, tile_shingles: int = TILE_SHINGLES):
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("A shingle needs at least one word, and the similarity must be from 1 to 100 percent")
-        self._docs, self._tile_shingles = docs, tile_shingles
+        self._docs, self._similarity, self._tile_shingles = docs, Similarity(width, percent), tile_shingles
         texts = docs.select(row_key(), whole_text().alias("text"))
-        self._similarity = _with_common_shingles(Similarity(width, percent), texts)
-        self._sketches = pin(_sketch(texts, self._similarity).withColumn("node", F.monotonically_increasing_id()))
-        self._copies = pin(_equal_sets(self._sketches))
-        nodes = self._sketches.join(hint_if_small(self._copies), "node", "left_anti")
-        self._members = pin(_bucket_members(nodes, percent))
-        self._followers = pin(_candidate_followers(self._members, self._sketches))
-
-        crowded = self._members.where("bucket_size > 2").select("node")
-        needed = broadcast_if_small(self._followers.select(_both_ends()).union(crowded).distinct())
-        keys = self._sketches.join(needed, "node", "left_semi").select("row_key", "node", "size")
-        fetched = texts.join(broadcast_if_small(keys), "row_key")
-        self._texts = pin(fetched.select("node", "size", "text").distinct())
+        with transient_shuffles(docs.sparkSession):
+            self._outlines = pin(_outline(texts, self._similarity).withColumn("node", F.monotonically_increasing_id()))
+            self._copies = pin(_equal_sets(self._outlines))
+            nodes = sift(texts, self._outlines, self._similarity).join(self._copies, "node", "left_anti")
+            fetched = texts.join(broadcast_if_small(nodes.select("row_key", "node")), "row_key")
+            self._sets = pin(_sets_and_prefixes(fetched.select("node", "text").distinct(), self._similarity))
+            self._members = pin(_bucket_members(pin(_rarest_first_prefixes(self._sets, percent))))
 
     def components(self) -> DataFrame:
         """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
-        rows = self._sketches.select("row_key.doc_id", "size", "node").join(hint_if_small(self._labels), "node", "left")
+        rows = self._outlines.select("row_key.doc_id", "size", "node").join(hint_if_small(self._labels), "node", "left")
         smallest = rows.dropna(subset="component").groupBy("component")
         smallest = smallest.agg(F.min("doc_id").alias("smallest"), F.count("*").alias("members"))
         rows = rows.withColumn("component", F.coalesce("component", "node"))
@@ -77,7 +69,7 @@ class JaccardJoin:
 
     def survivors(self) -> DataFrame:
         """The document with the smallest id of each component, with all its columns. A null id comes last."""
-        groups = self._sketches.join(hint_if_small(self._labels), "node").selectExpr("row_key", "component AS group")
+        groups = self._outlines.join(hint_if_small(self._labels), "node").selectExpr("row_key", "component AS group")
         return keep_one_per_group(self._docs, groups.distinct(), smallest_id_first())
 
     def links(self) -> DataFrame:
@@ -91,14 +83,15 @@ class JaccardJoin:
         pairs = similar.where("a < b").distinct().withColumn("same_set", F.lit(False))
         pairs = pairs.union(self._copies.select("node", "original", F.lit(True)))
         for end in ("a", "b"):
-            pairs = lookup(pairs, self._sketches.selectExpr(f"node AS {end}", f"row_key.doc_id AS {end}_id"), [end])
+            pairs = lookup(pairs, self._outlines.selectExpr(f"node AS {end}", f"row_key.doc_id AS {end}_id"), [end])
         ids = F.array_sort(F.array("a_id", "b_id"))
         return pairs.select(ids[0].alias("doc_id"), ids[1].alias("other_id"), "same_set")
 
     @functools.cached_property
     def _labels(self) -> DataFrame:
         """The ``component`` of each ``node`` that links with another."""
-        ends = self._followers.select(F.col("leader").alias("group"), _both_ends()).distinct()
+        followers = _candidate_followers(self._members, self._sets)
+        ends = followers.selectExpr("leader AS group", "explode(array(leader, node)) AS node").distinct()
         ends = ends.selectExpr("*", "node AS label", "node = group AS is_left")
         to_leaders = pin(self._compare(ends, spanning=True))
         others = self._compare(_still_apart(self._members, connected_components(to_leaders)), spanning=True)
@@ -109,79 +102,73 @@ class JaccardJoin:
 
         If ``spanning``, a tile gives only as many as it takes to connect the same labels.
         """
-        rows = self._texts.join(broadcast_if_small(rows), "node")
+        rows = self._sets.drop(*_OTHER_PREFIXES).join(broadcast_if_small(rows), "node")
         tiles = deal_into_tiles(rows, F.col("size") + _SHINGLES_PER_TEXT, self._tile_shingles, spread_by=["node"])
         return compare_tiles(tiles, functools.partial(_link_tile, self._similarity, spanning), "a long, b long")
 
 
-def _with_common_shingles(similarity: Similarity, texts: DataFrame) -> Similarity:
-    """Shingles are counted wherever different sets of one batch share them, which finds boilerplate cheaply."""
+def _outline(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``size`` and the 128-bit ``digest`` of each text's set."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text", _CENSUS_BYTES):
-            sets = {xxhash.xxh3_128_digest(each): each for each in similarity.sets_of(batch["text"])}
-            shingles = np.sort(np.concatenate(list(sets.values())))
-            runs = run_offsets(shingles)
-            shared = np.flatnonzero(np.diff(runs) > 1)
-            yield pa.record_batch({"shingle": shingles[runs[shared]].view(np.int64), "count": np.diff(runs)[shared]})
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "text"):
+            sets = similarity.sets_of(batch["text"])
+            facts = {"size": [*map(len, sets)], "digest": [*map(xxhash.xxh3_128_digest, sets)]}
+            yield pa.record_batch({"row_key": batch["row_key"], **facts})
 
-    counts = texts.select("text").mapInArrow(count, "shingle long, count long")
-    counts = pin(counts.groupBy("shingle").agg(F.sum("count").alias("count")).where("count > 2"))
-    common = counts.where(F.col("count") >= least_count_to_fit(counts, MAX_COMMON_SHINGLES)).toArrow()
-    shingles = common["shingle"].to_numpy().view(np.uint64)
-    order = np.argsort(shingles)
-    return dataclasses.replace(similarity, common=shingles[order], counts=common["count"].to_numpy()[order])
+    return texts.mapInArrow(outline, f"row_key {dict(texts.dtypes)['row_key']}, size long, digest binary")
 
 
-def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The later prefixes keep 32 bits per shingle, which can let a pair through but never stop one."""
+def _sets_and_prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The prefixes keep 32 bits per shingle, which can let a pair through but never stop one."""
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
             sets = similarity.sets_of(batch["text"])
-            first, *others = zip(*map(similarity.prefixes_of, sets))
-            offsets = offsets_of([len(prefix) for prefix in first])
-            columns = {
-                "row_key": batch["row_key"],
-                "size": [len(each) for each in sets],
-                "digest": [xxhash.xxh3_128_digest(each) for each in sets],
-                "prefix": lists_of(np.concatenate(first).view(np.int64), offsets),
-            }
-            short = (lists_of(np.concatenate(prefixes).astype(np.int32), offsets) for prefixes in others)
-            yield pa.record_batch(columns | dict(zip(_OTHER_PREFIXES, short)))
-
-    columns = [f"row_key {dict(texts.dtypes)['row_key']}", "size long", "digest binary", "prefix array<long>"]
-    return texts.mapInArrow(sketch, ", ".join([*columns, *(f"{name} array<int>" for name in _OTHER_PREFIXES)]))
-
-
-def _equal_sets(sketches: DataFrame) -> DataFrame:
+            prefixes = zip(*(similarity.prefixes_of(each).astype(np.int32) for each in sets))
+            columns = {"node": batch["node"], "size": [*map(len, sets)], "shingles": sets}
+            yield pa.record_batch(columns | dict(zip(_OTHER_PREFIXES, map(list, prefixes))))
+
+    prefix_columns = ", ".join(f"{name} array<int>" for name in _OTHER_PREFIXES)
+    return texts.mapInArrow(describe, f"node long, size long, shingles array<long>, {prefix_columns}")
+
+
+def _equal_sets(outlines: DataFrame) -> DataFrame:
     """Each ``node`` that has the same set as an ``original`` with a smaller id."""
-    nodes = sketches.where("size > 0").select("digest", "node", "row_key.doc_id")
+    nodes = outlines.where("size > 0").select("digest", "node", "row_key.doc_id")
     first = F.min(F.struct(smallest_id_first(), "node"))["node"]
     groups = nodes.groupBy("digest").agg(first.alias("original"), F.count("*").alias("copies")).where("copies > 1")
     copies = attach_summary(nodes, groups, ["digest"], "copies", spread_by=["node"])
     return copies.where("node != original").select("node", "original")
 
 
-def _bucket_members(nodes: DataFrame, percent: int) -> DataFrame:
-    """Each ``node`` with the ``leader`` of a bucket in which it may link, and whether it ``may_follow`` the leader.
+def _rarest_first_prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """Each ``node`` with each ``shingle`` of its prefix that some other node has too.
 
-    If a shingle is the first that two sets share, they share none before it. That limits how large the other set may
-    be: the member's *reach*. The leader is the member with the most reach for its size.
+    If a shingle is the first that two sets share, they can share only those from there on. That limits how large the
+    other set may be: the entry's ``reach``.
     """
-    entries = nodes.select("node", "size", F.posexplode("prefix").alias("place", "shingle"))
+    entries = sets.select("node", "size", F.explode("shingles").alias("shingle"))
     shared = entries.groupBy("shingle").count().where("count > 1")
-    reach = F.expr(f"(size - place) * {100 + percent} DIV {percent} - size")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), F.desc("shingle"))
     entries = attach_summary(entries, shared, ["shingle"], "count", spread_by=["node"])
-    entries = pin(entries.select("shingle", "node", "size", reach.alias("reach")))
+    entries = entries.withColumn("rest", F.row_number().over(commonest_first).cast("long"))
+    prefixes = entries.where(f"100 * rest >= {percent} * size")
+    return prefixes.selectExpr("shingle", "node", "size", f"rest * {100 + percent} DIV {percent} - size AS reach")
 
+
+def _bucket_members(entries: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``leader`` of a bucket in which it may link, and whether it ``may_follow`` the leader.
+
+    The leader is the member with the most reach for its size.
+    """
     buckets = entries.groupBy("shingle").agg(
         F.max(F.struct(F.col("reach") / F.col("size"), "node", "size", "reach")).alias("best"),
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
         F.count("*").alias("bucket_size"),
     )
-    members = attach_summary(entries, buckets, ["shingle"], "bucket_size", spread_by=["node"])
+    members = attach_summary(entries, buckets.where("bucket_size > 1"), ["shingle"], "bucket_size", spread_by=["node"])
     members = members.where("reach >= least_size AND size <= most_reach")
     return members.groupBy(F.col("best.node").alias("leader"), "node").agg(
         F.bool_or(F.expr("reach >= best.size AND size <= best.reach")).alias("may_follow"),
@@ -189,21 +176,16 @@ def _bucket_members(nodes: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _candidate_followers(members: DataFrame, sketches: DataFrame) -> DataFrame:
+def _candidate_followers(members: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs of ``leader`` and ``node`` whose prefixes also meet under each of the other orders."""
     pairs = members.where("may_follow AND node != leader").select("leader", "node")
-    involved = broadcast_if_small(pairs.select(_both_ends()).distinct())
-    prefixes = sketches.join(involved, "node", "left_semi").select("node", F.struct(*_OTHER_PREFIXES))
+    prefixes = sets.select("node", F.struct(*_OTHER_PREFIXES))
     pairs = lookup(lookup(pairs, prefixes.toDF("node", "own"), ["node"]), prefixes.toDF("leader", "led"), ["leader"])
     for name in _OTHER_PREFIXES:
         pairs = pairs.where(F.arrays_overlap(f"own.{name}", f"led.{name}"))
     return pairs.select("leader", "node")
 
 
-def _both_ends() -> Column:
-    return F.explode(F.array("leader", "node")).alias("node")
-
-
 def _still_apart(members: DataFrame, components: DataFrame) -> DataFrame:
     """What remains to compare among each leader's members: those outside their largest component, against all."""
     rest = members.where("bucket_size > 2 AND node != leader").join(hint_if_small(components), "node", "left")
@@ -217,8 +199,8 @@ def _still_apart(members: DataFrame, components: DataFrame) -> DataFrame:
 
 def _link_tile(similarity: Similarity, spanning: bool, left: pa.Table, right: pa.Table) -> pa.Table:
     left_labels, right_labels = left["label"].to_numpy(), right["label"].to_numpy()
-    sets = similarity.sets_of(pa.concat_tables([left, right])["text"].combine_chunks())
-    i, j = np.nonzero(similarity.links(sets[: len(left)], sets[len(left) :], left_labels[:, None] != right_labels))
+    sets = (side["shingles"].to_numpy() for side in (left, right))
+    i, j = np.nonzero(similarity.links(*sets, left_labels[:, None] != right_labels))
     if not spanning:
         return pa.table({"a": left_labels[i], "b": right_labels[j]})
     labels, numbers = np.unique(np.concatenate([left_labels, right_labels]), return_inverse=True)

@@ -36,7 +36,7 @@ class ShortIds:
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The words of all texts, each text followed by ``END``, and the offsets that divide them."""
-    hashes, _, offsets = word_hashes(texts)
+    hashes, offsets = word_hashes(texts)
     return np.insert((hashes >> 2).astype(np.int64) | HASHED, offsets[1:], END), offsets + np.arange(len(offsets))
 
 

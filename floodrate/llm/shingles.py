@@ -7,7 +7,7 @@ order all sets are sorted in. So a pair can be dismissed as soon as its prefixes
 
 import itertools
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,59 +15,37 @@ import pyarrow as pa
 from floodrate.llm.batches import run_offsets
 from floodrate.llm.words import word_hashes
 
-# Odd numbers. Multiplying by one permutes the 64-bit hashes, which makes one further global order.
-_ORDER_FACTORS = np.array([0x9E3779B97F4A7C15, 0xD1B54A32D192ED03], np.uint64)
-ORDERS = 1 + len(_ORDER_FACTORS)
+# Odd numbers. Multiplying by one permutes the 64-bit hashes, which makes a global order that needs no statistics.
+_ORDER_FACTORS = np.array([0x9E3779B97F4A7C15, 0xD1B54A32D192ED03], np.uint64).view(np.int64)
+HASH_ORDERS = len(_ORDER_FACTORS)
 
 _MIXER = np.uint64(0xBF58476D1CE4E5B9)
-_LENGTH_BITS = 6
 _CELLS_AT_ONCE = 1 << 22
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Similarity:
-    """Texts link if their sets of ``width``-word shingles have a Jaccard similarity of at least ``percent``.
-
-    The ``common`` shingles, which ascend, come last in the first order, by their ``counts``. Any choice of them gives
-    the same links; a good one keeps boilerplate out of the prefixes.
-    """
+    """Texts link if their sets of ``width``-word shingles have a Jaccard similarity of at least ``percent``."""
 
     width: int
     percent: int
-    common: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
-    counts: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
 
     def sets_of(self, texts: pa.Array) -> list[np.ndarray]:
-        """Each text's distinct shingles as ascending 64-bit hashes. A text of fewer words is one shingle.
-
-        The top bits of a hash put long shingles first, since unrelated texts seldom share those.
-        """
-        words, lengths, offsets = word_hashes(texts)
-        gaps = np.repeat(offsets[1:], self.width - 1)
-        words, lengths = np.insert(words, gaps, 0), np.insert(lengths, gaps, 0)
-        count = max(len(words) - self.width + 1, 0)
-        hashes, sizes = np.zeros(count, np.uint64), np.zeros(count, np.int64)
+        """Each text's distinct shingles as ascending 64-bit hashes. A text of fewer words is one shingle."""
+        words, offsets = word_hashes(texts)
+        padded = np.insert(words, np.repeat(offsets[1:], self.width - 1), 0)
+        hashes = np.zeros(max(len(padded) - self.width + 1, 0), np.uint64)
         for step in range(self.width):
-            hashes = (hashes ^ words[step : step + count]) * _MIXER
+            hashes = (hashes ^ padded[step : step + len(hashes)]) * _MIXER
             hashes ^= hashes >> 32
-            sizes += lengths[step : step + count]
-        shortness = np.maximum((1 << _LENGTH_BITS) - 1 - sizes, 0).astype(np.uint64)
-        hashes = shortness << 64 - _LENGTH_BITS | hashes >> _LENGTH_BITS
-
         starts, sizes = offsets[:-1] + np.arange(len(texts)) * (self.width - 1), np.diff(offsets)
         ends = starts + np.maximum(sizes - self.width + 1, sizes > 0)
-        return [_distinct(hashes[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+        return [_distinct(hashes[start:end].view(np.int64)) for start, end in zip(starts.tolist(), ends.tolist())]
 
-    def prefixes_of(self, shingles: np.ndarray) -> list[np.ndarray]:
-        """A set's prefix under each of the ``ORDERS``. Only the first is sorted; the others hold permuted hashes."""
-        if not len(shingles):
-            return [shingles] * ORDERS
+    def prefixes_of(self, shingles: np.ndarray) -> np.ndarray:
+        """A set's prefix under each of the ``HASH_ORDERS``, as one row of permuted hashes per order."""
         length = len(shingles) * (100 - self.percent) // 100 + 1
-        others = np.partition(shingles * _ORDER_FACTORS[:, None], length - 1, axis=1)[:, :length].copy()
-        if len(self.common):
-            places = np.minimum(np.searchsorted(self.common, shingles), len(self.common) - 1)
-            shingles = shingles[np.argsort(self.counts[places] * (self.common[places] == shingles), kind="stable")]
-        return [shingles[:length], *others]
+        return np.sort(shingles * _ORDER_FACTORS[:, None], axis=1)[:, :length].copy()
 
     def links(self, left: Sequence[np.ndarray], right: Sequence[np.ndarray], wanted: np.ndarray) -> np.ndarray:
         """Which of the ``wanted`` pairs of a left and a right set link, verifying those that pass all filters."""

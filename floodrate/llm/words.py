@@ -8,12 +8,12 @@ import xxhash
 from floodrate.llm.batches import offsets_of
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The 64-bit hashes of all words one after another, their lengths in bytes, and the offsets of the texts."""
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of all words one after another, and the offsets that divide them into texts."""
     pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     words, offsets = pieces.flatten().cast(pa.binary()), offsets_of(pieces.value_lengths().to_numpy())
-    numbered, lengths = words.dictionary_encode(), pc.binary_length(words).to_numpy()
+    numbered = words.dictionary_encode()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, numbered.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
     # White space at either end of a text leaves an empty piece.
-    kept = np.flatnonzero(lengths)
-    return hashes.take(numbered.indices.to_numpy()[kept]), lengths[kept], np.searchsorted(kept, offsets)
+    kept = np.flatnonzero(pc.binary_length(words).to_numpy() > 0)
+    return hashes.take(numbered.indices.to_numpy()[kept]), np.searchsorted(kept, offsets)

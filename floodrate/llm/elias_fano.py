@@ -76,15 +76,13 @@ class EliasFano:
         bucket_ends = self._end_of(buckets)
         first = np.where(buckets > 0, self._end_of(np.maximum(buckets - 1, 0)), 0)
 
-        searching = np.flatnonzero(first < bucket_ends)
-        begin, end = first[searching], bucket_ends[searching]
-        while len(searching):
-            middle = begin + end >> 1
-            is_below = self._low[middle] < lows[searching]
-            begin, end = np.where(is_below, middle + 1, begin), np.where(is_below, end, middle)
-            first[searching] = begin
-            undecided = np.flatnonzero(begin < end)
-            searching, begin, end = searching[undecided], begin[undecided], end[undecided]
+        # A binary search within each bucket, by steps that halve. Each step concerns only the buckets that large.
+        sizes = bucket_ends - first
+        for step in (1 << power for power in reversed(range(int(sizes.max(initial=0)).bit_length()))):
+            able = np.flatnonzero(sizes >= step)
+            passing = able[np.flatnonzero(self._low[first[able] + (step - 1)] < lows[able])]
+            first[passing] += step
+            sizes[passing] -= step
 
         places, equal = np.full(len(targets), self._size), np.zeros(len(targets), bool)
         places[within], equal[within] = first, (first < bucket_ends) & (self._low[first] == lows)

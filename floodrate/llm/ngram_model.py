@@ -19,10 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodrate.llm.batches import bounded, flat_items, lists_of, places_in_runs
+from floodrate.llm.batches import bounded, flat_items, lists_of, places_in_runs, run_offsets
 from floodrate.llm.corpus import least_count_to_fit, texts_of
-from floodrate.llm.ngram_trie import SplitContext, Trie, encode_trie, has_context, tally
-from floodrate.llm.ngrams import ShortIds, ngrams_of, shortened, sort_keys, tokens_of
+from floodrate.llm.ngram_trie import SplitContext, Trie, encode_trie, has_context
+from floodrate.llm.ngrams import Block, ShortIds, sort_keys, tokens_of
 from floodrate.llm.packets import PACKET_TYPE, pack, unpack
 from floodrate.operators.parallel import task_count
 from floodrate.sources.folders import Folder
@@ -113,7 +113,9 @@ def _trie_name(order: int, shard: int) -> str:
 def _count_tokens(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", BLOCK_BYTES):
-            yield pa.record_batch(pc.value_counts(tokens_of(batch["text"])[0]).flatten(), ["token", "count"])
+            tokens = np.sort(tokens_of(batch["text"])[0])
+            equal = run_offsets(tokens)
+            yield pa.record_batch({"token": tokens[equal[:-1]], "count": np.diff(equal)})
 
     counts = texts.select("text").mapInArrow(count, "token long, count long")
     return counts.groupBy("token").agg(F.sum("count").alias("count"))
@@ -137,11 +139,11 @@ def _first_ngrams(texts: DataFrame, ids: ShortIds, order: int, shard_tokens: flo
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
-            tokens, offsets = tokens_of(batch["text"])
-            picked = places_in_runs(np.diff(offsets)) % stride == batch["start"].to_numpy().repeat(np.diff(offsets))
-            ngrams = [words[picked] for words in ngrams_of(ids.of(tokens), offsets, order)]
+            block = Block(batch["text"], ids)
+            sizes = np.diff(block.offsets)
+            picked = np.flatnonzero(places_in_runs(sizes) % stride == batch["start"].to_numpy().repeat(sizes))
             for length in range(2, order + 1):
-                flat = np.stack(shortened(ngrams, length), axis=1).ravel()
+                flat = np.stack([block.words[symbols[picked]] for symbols in block.ngrams(length)], axis=1).ravel()
                 yield pa.record_batch({"ngram": lists_of(flat, np.arange(0, len(flat) + 1, length))})
 
     started = texts.select("text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(stride)).alias("start"))
@@ -161,20 +163,21 @@ def _count_ngrams(texts: DataFrame, ids: ShortIds, firsts: list[np.ndarray]) ->
     """Packets of distinct n-grams with their counts. Each order's first shard gets one even if it stays empty."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cuts = [sort_keys(list(each.T)) for each in firsts]
-        for batch in bounded(batches, "text", BLOCK_BYTES):
-            tokens, offsets = tokens_of(batch["text"])
-            longest = ngrams_of(ids.of(tokens), offsets, len(firsts) + 1)
-            for order, order_cuts in enumerate(cuts, start=2):
-                ngrams, counts = tally(shortened(longest, order))
-                starts = np.searchsorted(sort_keys(ngrams), order_cuts)
-                shards = np.flatnonzero(np.diff(starts, append=len(counts))).astype(np.int32)
-                packets = pack([*ngrams, counts], np.append(starts[shards], len(counts)))
-                yield pa.record_batch({"order": np.full_like(shards, order), "shard": shards, "packet": packets})
+        for block in (Block(batch["text"], ids) for batch in bounded(batches, "text", BLOCK_BYTES)):
+            for order, order_firsts in enumerate(firsts, start=2):
+                keys = sort_keys(ngrams := block.ngrams(order))
+                in_order = np.argsort(keys)
+                equal = run_offsets(keys[in_order])
+                distinct = in_order[equal[:-1]]
+                shards = block.shards(order_firsts)[distinct].astype(np.int32)
+                starts = run_offsets(shards)
+                packets = pack([*(block.words[symbols[distinct]] for symbols in ngrams), np.diff(equal)], starts)
+                orders = np.full(len(packets), order, np.int32)
+                yield pa.record_batch({"order": orders, "shard": shards[starts[:-1]], "packet": packets})
 
     packets = texts.select("text").mapInArrow(count, f"order int, shard int, packet {PACKET_TYPE}")
     orders = texts.sparkSession.range(2, len(firsts) + 2, numPartitions=1).select(F.col("id").cast("int"))
-    return packets.union(orders.select("id", F.lit(0), F.array_repeat(F.lit(b""), F.col("id") + 1)))
+    return packets.union(orders.select("id", F.lit(0), F.lit(None)))
 
 
 def _build_tries(packets: DataFrame, firsts: list[np.ndarray], folder: str) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from floodrate.llm.batches import bounded, flat_items, lists_of, run_offsets
 from floodrate.llm.corpus import texts_of
 from floodrate.llm.ngram_model import BLOCK_BYTES, NgramModel, Shards
-from floodrate.llm.ngram_trie import Ngrams, Trie, ranked
-from floodrate.llm.ngrams import HASHED, ShortIds, ngrams_of, shortened, sort_keys, tokens_of
+from floodrate.llm.ngram_trie import Trie
+from floodrate.llm.ngrams import HASHED, Block, Ngrams, ShortIds, shortened, sort_keys
 from floodrate.llm.packets import PACKET_TYPE, pack, unpack
 from floodrate.operators.joins import hint_if_small, lookup
 from floodrate.workspace import pin
@@ -80,24 +80,18 @@ def _keyed(texts: DataFrame) -> DataFrame:
 
 def _ask(ids: ShortIds, shards: list[Shards], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One packet per *route*, which is a shard of each order. ``runs`` tells how many n-grams each key has in it."""
-    cuts = [sort_keys(list(each.firsts.T)) for each in shards]
     for batch in bounded(batches, "text", BLOCK_BYTES):
-        tokens, offsets = tokens_of(batch["text"])
-        ngrams = ngrams_of(ids.of(tokens), offsets, len(shards) + 1)
-        homes, routes = [], np.zeros(len(tokens), np.int64)
-        for order, order_cuts in enumerate(cuts, start=2):
-            homes.append(np.searchsorted(order_cuts, sort_keys(shortened(ngrams, order)), "right") - 1)
-            _, routes = ranked(routes << 32 | homes[-1])
-
-        by_route = np.sort(routes << 32 | np.arange(len(tokens))) & 0xFFFFFFFF
-        routes, owners = routes[by_route], np.repeat(np.arange(len(batch)), np.diff(offsets))[by_route]
-        packets, runs = run_offsets(routes), run_offsets(routes << 32 | owners)
+        block = Block(batch["text"], ids)
+        homes = [block.shards(each.firsts) for each in shards]
+        routes, owners = sort_keys(homes), np.repeat(np.arange(len(batch)), np.diff(block.offsets))
+        by_route = np.argsort(places := sort_keys([routes, owners]))
+        packets, runs = run_offsets(routes[by_route]), run_offsets(places[by_route])
         stops = np.stack([home[by_route[packets[:-1]]] for home in homes], axis=1)
-        keys = batch["key"].to_numpy()[owners[runs[:-1]]]
+        keys = batch["key"].to_numpy()[owners[by_route[runs[:-1]]]]
         yield pa.record_batch(
             {
                 "route": lists_of(stops.ravel(), np.arange(len(packets)) * len(homes)),
-                "ngrams": pack([words[by_route] for words in ngrams], packets),
+                "ngrams": pack((block.words[symbols[by_route]] for symbols in block.ngrams(len(homes) + 1)), packets),
                 "runs": pack([keys, np.diff(runs)], np.searchsorted(runs, packets)),
             }
         )
@@ -107,7 +101,7 @@ def _answer(shards: list[Shards], chances: np.ndarray, batches: Iterator[pa.Reco
     openers = [functools.lru_cache(maxsize=1)(each.open) for each in shards]
     for batch in bounded(batches, "ngrams"):
         routes = flat_items(batch["route"])[0].reshape(len(batch), -1)
-        for start, end in itertools.pairwise(run_offsets(sort_keys(list(routes.T)))):
+        for start, end in itertools.pairwise(run_offsets(sort_keys(routes.T))):
             tries = [open_trie(shard) for open_trie, shard in zip(openers, routes[start].tolist())]
             ngrams = unpack(batch["ngrams"][start:end], len(shards) + 1)
             yield from _scores(ngrams, *unpack(batch["runs"][start:end], 2), tries, chances)

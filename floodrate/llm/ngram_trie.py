@@ -10,24 +10,18 @@ weights are stored as whole steps of their negative logarithm.
 """
 
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 from floodrate.llm.batches import offsets_of, run_offsets
 from floodrate.llm.elias_fano import EliasFano, PackedIntegers
+from floodrate.llm.ngrams import HASHED, Ngrams, ranked, sort_keys
 
 DISCOUNT = 0.75
 STEPS_PER_DECADE = 128
 
-# Small word ids lie close together and large ones far apart, so each kind compresses best on its own.
-_LARGE_ID = 1 << 32
-
-# N-grams as one array of word ids per position: the context's, and last the predicted word's.
-Ngrams = Sequence[np.ndarray]
-
 
 class SplitContext(NamedTuple):
     """A context whose n-grams lie in several tries: their ``total`` count, its ``own`` part, and their number."""
@@ -38,15 +32,6 @@ class SplitContext(NamedTuple):
     distinct: int
 
 
-class Level(NamedTuple):
-    """The nodes of one level in order, and for each of the given n-grams the node that it passes through."""
-
-    words: np.ndarray
-    parents: np.ndarray
-    symbols: np.ndarray
-    node_of: np.ndarray
-
-
 class Trie:
     """Reads the words that ``encode_trie`` made, without unpacking them."""
 
@@ -59,9 +44,13 @@ class Trie:
 
     def look_up(self, ngrams: Ngrams) -> tuple[np.ndarray, np.ndarray]:
         """Each n-gram's share, which is 0 if it is unseen, and its context's weight, which is 1 if that is unseen."""
-        nodes = np.zeros(len(ngrams[0]), np.int64)
-        for level, words in zip(self._levels, ngrams, strict=True):
-            contexts, nodes = nodes, _children(nodes, words, *level)
+        words, symbols, order = _sorted(ngrams)
+        path = [np.zeros(len(order), np.int64)]
+        for level, *asked in zip(self._levels, words, symbols, strict=True):
+            path.append(_children(path[-1], *asked, *level))
+        contexts, nodes = np.empty_like(order), np.empty_like(order)
+        contexts[order], nodes[order] = path[-2:]
+
         share_steps = self._shares[np.maximum(nodes, 0)]
         weight_steps = np.where(contexts < 0, 0, self._weights[np.maximum(contexts, 0)])
         for split in self._split_contexts:
@@ -73,71 +62,59 @@ class Trie:
 
 def encode_trie(ngrams: Ngrams, counts: np.ndarray) -> np.ndarray:
     """The 64-bit words of the trie of ``ngrams``. The ``counts`` of repeated n-grams are added."""
-    parts = []
-    for level in _levels_of(ngrams):
-        pointers = run_offsets(level.parents)
-        bases = offsets_of(level.symbols[pointers[1:] - 1] + 1)
-        values = np.append(0, bases[level.parents] + level.symbols + 1)
-        small, large = np.split(level.words, [np.searchsorted(level.words, _LARGE_ID)])
-        parts += map(EliasFano.encode, (small, large, pointers, values))
-
-    counts = np.bincount(level.node_of, counts)
-    total_steps = _steps(np.bincount(level.parents, counts))
-    parts.append(PackedIntegers.encode(total_steps[level.parents] - _steps(counts - DISCOUNT)))
-    parts.append(PackedIntegers.encode(total_steps - _steps(DISCOUNT * np.diff(pointers))))
+    words, symbols, order = _sorted(ngrams)
+    parts, parents = [], np.array([0, len(order)])
+    for level_words, column in zip(words, symbols):
+        begins_node = np.zeros(len(order) + 1, bool)
+        begins_node[run_offsets(column)] = begins_node[parents] = True
+        nodes = np.flatnonzero(begins_node)
+        pointers, own = np.searchsorted(nodes, parents), np.append(0, column[nodes[:-1]] + 1)
+        own[1:] += np.repeat(np.cumsum(own[pointers[:-1]]), np.diff(pointers))
+        # Short ids lie close together and hashes far apart, so each kind compresses best on its own.
+        parts += map(EliasFano.encode, (*_short_and_hashed(level_words), pointers, own))
+        contexts, parents = parents, nodes
+
+    counted = offsets_of(counts[order])
+    total_steps, distinct = _steps(np.diff(counted[contexts])), np.diff(pointers)
+    parts.append(PackedIntegers.encode(total_steps.repeat(distinct) - _steps(np.diff(counted[nodes]) - DISCOUNT)))
+    parts.append(PackedIntegers.encode(total_steps - _steps(DISCOUNT * distinct)))
     bounds = offsets_of([len(part) for part in parts]) + len(parts) + 2
     return np.concatenate([[len(bounds)], bounds, *parts]).astype("<i8")
 
 
-def tally(ngrams: Ngrams) -> tuple[Ngrams, np.ndarray]:
-    """The distinct ``ngrams`` in ascending order, and how often each occurs."""
-    for level in _levels_of(ngrams):
-        leaves = level.node_of
-    counts = np.bincount(leaves)
-    examples = np.empty(len(counts), np.int64)
-    examples[leaves] = np.arange(len(leaves))
-    return [words[examples] for words in ngrams], counts
-
-
 def has_context(ngrams: Ngrams, context: Sequence[int]) -> np.ndarray:
     """Whether each of the ``ngrams`` has this ``context``."""
     return np.logical_and.reduce([words == word for words, word in zip(ngrams, context)])
 
 
-def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``values`` in ascending order, and each value's place among them. Fast if values recur often."""
-    numbered = pa.array(values).dictionary_encode()
-    distinct, places = np.unique(numbered.dictionary.to_numpy(), return_inverse=True)
-    return distinct, places.take(numbered.indices.to_numpy())
+def _sorted(ngrams: Ngrams) -> tuple[Sequence[np.ndarray], Ngrams, np.ndarray]:
+    """Each position's distinct words, the n-grams as places among these in ascending order, and that order."""
+    words, symbols = zip(*map(ranked, ngrams))
+    order = np.argsort(sort_keys(symbols))
+    return words, [column.astype(np.int32)[order] for column in symbols], order
 
 
-def _levels_of(ngrams: Ngrams) -> Iterator[Level]:
-    nodes = np.zeros(len(ngrams[0]), np.int64)
-    for column in ngrams:
-        words, symbols = ranked(column)
-        keys, nodes = np.unique(nodes << 32 | symbols, return_inverse=True)
-        yield Level(words, keys >> 32, keys & 0xFFFFFFFF, nodes)
+def _short_and_hashed(words: np.ndarray) -> list[np.ndarray]:
+    return np.split(words, [np.searchsorted(words, HASHED)])
 
 
-def _children(
-    parents: np.ndarray, words: np.ndarray, small: EliasFano, large: EliasFano, pointers: EliasFano, values: EliasFano
-) -> np.ndarray:
-    """The node of each word below its parent, with -1 for none. Each distinct question is asked once, in order."""
-    words, word_places = ranked(words)
-    small_words, large_words = np.split(words, [np.searchsorted(words, _LARGE_ID)])
-    places, is_known = map(np.concatenate, zip(small.successors(small_words), large.successors(large_words)))
-    symbols = np.where(is_known, places + len(small) * (words >= _LARGE_ID), -1)[word_places]
+def _children(parents: np.ndarray, words: np.ndarray, asked: np.ndarray, *level: EliasFano) -> np.ndarray:
+    """The node of each of ``words[asked]`` below its parent, or -1. Questions come sorted, and repeats cost nothing."""
+    short, hashed, pointers, values = level
+    found = (sequence.successors(some) for sequence, some in zip((short, hashed), _short_and_hashed(words)))
+    symbols, is_known = map(np.concatenate, zip(*found))
+    symbols += len(short) * (words >= HASHED)
 
-    asked = np.flatnonzero((parents >= 0) & (symbols >= 0))
-    keys, key_places = np.unique(parents[asked] << 32 | symbols[asked], return_inverse=True)
-    runs = run_offsets(keys >> 32)
-    contexts, repeats = keys[runs[:-1]] >> 32, np.diff(runs)
-    bases, ends = values[pointers[contexts]].repeat(repeats), pointers[contexts + 1].repeat(repeats)
-    places, is_equal = values.successors(bases + (keys & 0xFFFFFFFF) + 1)
+    questions = run_offsets(parents << 32 | asked)
+    parents, asked = parents[questions[:-1]], asked[questions[:-1]]
+    possible = np.flatnonzero((parents >= 0) & is_known[asked])
+    siblings = run_offsets(parents[possible])
+    contexts, repeats = parents[possible[siblings[:-1]]], np.diff(siblings)
+    places, is_equal = values.successors(values[pointers[contexts]].repeat(repeats) + symbols[asked[possible]] + 1)
 
     children = np.full(len(parents), -1)
-    children[asked] = np.where(is_equal & (places <= ends), places - 1, -1)[key_places]
-    return children
+    children[possible] = places * (is_equal & (places <= pointers[contexts + 1].repeat(repeats))) - 1
+    return children.repeat(np.diff(questions))
 
 
 def _steps(amounts: np.ndarray | float) -> np.ndarray:

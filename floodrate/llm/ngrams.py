@@ -1,11 +1,11 @@
-"""Turning a batch of texts into n-grams of word ids, and finding the shard that holds each."""
+"""N-grams of word ids as arrays: making them from texts, sorting them, and finding the shard that holds each."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from floodrate.llm.ngram_trie import Ngrams, ranked
 from floodrate.llm.words import word_hashes
 
 # A token is known by its 62-bit hash with this bit set. The bare bit is the token that ends every text.
@@ -14,6 +14,9 @@ HASHED = END = 1 << 62
 # The id that stands before the beginning of a text.
 BEGIN = 0
 
+# One array per position: the words of the context, nearest first so that all orders sort alike, then the next word.
+Ngrams = Sequence[np.ndarray]
+
 
 @dataclass(frozen=True, eq=False)
 class ShortIds:
@@ -29,24 +32,48 @@ class ShortIds:
         """The id of each token."""
         if not len(self.tokens):
             return tokens
+        found = np.minimum(np.searchsorted(self.tokens, tokens), len(self.tokens) - 1)
+        return np.where(self.tokens[found] == tokens, self.ids[found], tokens)
+
+
+class Block:
+    """A batch of texts. Its tokens are *symbols*: places in ``words``, the ascending ids that occur in it."""
+
+    def __init__(self, texts: pa.Array, short_ids: ShortIds):
+        tokens, self.offsets = tokens_of(texts)
         distinct, places = ranked(tokens)
-        found = np.minimum(np.searchsorted(self.tokens, distinct), len(self.tokens) - 1)
-        return np.where(self.tokens[found] == distinct, self.ids[found], distinct)[places]
+        self.words, symbols = ranked(np.append(short_ids.of(distinct), BEGIN))
+        self._symbols = symbols[places]
+
+    def ngrams(self, order: int) -> Ngrams:
+        """The symbols of the n-gram that ends at each token."""
+        shifted = [self._symbols]
+        for _ in range(order - 1):
+            shifted.append(np.roll(shifted[-1], 1))
+            shifted[-1][self.offsets[:-1]] = BEGIN
+        return [*shifted[1:], self._symbols]
+
+    def shards(self, firsts: np.ndarray) -> np.ndarray:
+        """The shard of the n-gram at each token, given the ids of each shard's first n-gram as a row.
+
+        Most n-grams are placed by their first word. Only where that begins several shards is the next one needed.
+        """
+        ngrams, cut_keys = self.ngrams(firsts.shape[1]), np.zeros(len(firsts), np.int64)
+        shards, undecided = np.zeros(len(self._symbols), np.int64), np.arange(len(self._symbols))
+        for symbols, cut_words in zip(ngrams, firsts.T):
+            # Odd numbers stand for the block's words, and even ones for the gaps between them.
+            cut_symbols = np.searchsorted(self.words, cut_words) + np.searchsorted(self.words, cut_words, "right")
+            same_so_far = np.searchsorted(cut_keys, cut_keys, "right") - 1 if cut_keys.any() else cut_keys
+            cut_keys, keys = same_so_far << 32 | cut_symbols, shards[undecided] << 32 | 2 * symbols[undecided] + 1
+            shards[undecided] = found = np.searchsorted(cut_keys, keys, "right") - 1
+            undecided = undecided[np.flatnonzero(cut_keys[found] == keys)]
+        return shards
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The words of all texts, each text followed by ``END``, and the offsets that divide them."""
     hashes, offsets = word_hashes(texts)
-    return np.insert((hashes >> 2).astype(np.int64) | HASHED, offsets[1:], END), offsets + np.arange(len(offsets))
-
-
-def ngrams_of(ids: np.ndarray, offsets: np.ndarray, order: int) -> Ngrams:
-    """The n-gram that ends at each token. The context comes nearest word first, so that all orders sort alike."""
-    shifted = [ids]
-    for _ in range(order - 1):
-        shifted.append(np.roll(shifted[-1], 1))
-        shifted[-1][offsets[:-1]] = BEGIN
-    return [*shifted[1:], ids]
+    return np.insert((hashes >> 2).view(np.int64) | HASHED, offsets[1:], END), offsets + np.arange(len(offsets))
 
 
 def shortened(ngrams: Ngrams, order: int) -> Ngrams:
@@ -54,6 +81,26 @@ def shortened(ngrams: Ngrams, order: int) -> Ngrams:
     return [*ngrams[: order - 1], ngrams[-1]]
 
 
-def sort_keys(ngrams: Ngrams) -> np.ndarray:
-    """Byte strings that sort as the ``ngrams`` do."""
-    return np.stack(ngrams, axis=1, dtype=">i8").view(f"S{8 * len(ngrams)}").ravel()
+def sort_keys(symbols: Ngrams) -> np.ndarray:
+    """One number per n-gram of ``symbols`` that sorts as the n-gram does."""
+    keys = symbols[0]
+    for column in symbols[1:]:
+        bits = int(column.max(initial=0)).bit_length()
+        keys = (np.unique(keys, return_inverse=True)[1] if keys.max(initial=0) >> 63 - bits else keys) << bits | column
+    return keys
+
+
+def ranked(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``ids`` in ascending order, and the place of each among them. Short ids need no sorting."""
+    is_hashed = ids >= HASHED
+    if is_hashed.all():
+        return np.unique(ids, return_inverse=True)
+    hashed, slots = np.flatnonzero(is_hashed), ids.copy()
+    slots[hashed] = 0
+    short_slots, (rare, rare_places) = slots.max() + 1, np.unique(ids[hashed], return_inverse=True)
+    slots[hashed] = short_slots + rare_places
+    is_used = np.zeros(short_slots + len(rare), bool)
+    is_used[slots] = True
+    used, places = np.flatnonzero(is_used), np.empty(len(is_used), np.int32)
+    places[used] = np.arange(len(used))
+    return np.append(used[: len(used) - len(rare)], rare), places[slots].astype(np.int64)

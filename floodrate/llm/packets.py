@@ -1,52 +1,50 @@
 """Many rows of small integers in one Spark row, for shuffles that would otherwise be mostly row overhead.
 
-A *packet* is an array with one byte string per column. A number takes 7 bits per byte, and the high bit marks all of
-its bytes but the last.
+A *packet* is an array of byte strings, a few *planes* for each column. The first plane has the lowest bits of every
+number, and its top bit marks the numbers that go on in the next plane.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from floodrate.llm.batches import byte_strings, flat_bytes, offsets_of
+from floodrate.llm.batches import byte_strings, flat_bytes
 
 PACKET_TYPE = "array<binary>"
 
-_FIRST_OF_EACH_LENGTH = 1 << 7 * np.arange(1, 9)
+# Each plane's type, and the bits of a number that it holds.
+_PLANES = (("<i1", 7), ("<i1", 7), ("<i1", 7), ("<i2", 15), ("<i4", 31))
 
 
-def pack(columns: Sequence[np.ndarray], offsets: np.ndarray) -> pa.ListArray:
+def pack(columns: Iterable[np.ndarray], offsets: np.ndarray) -> pa.ListArray:
     """One packet for each run of rows between two ``offsets``. The numbers must not be negative."""
-    encoded = (_encode(column) for column in columns)
-    strings = pa.concat_arrays([byte_strings(data, starts[offsets]).cast(pa.binary()) for data, starts in encoded])
-    by_packet = np.arange(len(strings)).reshape(len(columns), -1).T.ravel()
-    return pa.ListArray.from_arrays(np.arange(len(offsets), dtype=np.int32) * len(columns), strings.take(by_packet))
+    planes = [plane for column in columns for plane in _planes(column, offsets)]
+    by_packet = np.arange(len(planes) * (len(offsets) - 1)).reshape(len(planes), -1).T.ravel()
+    starts = np.arange(len(offsets), dtype=np.int32) * len(planes)
+    return pa.ListArray.from_arrays(starts, pa.concat_arrays(planes).take(by_packet))
 
 
 def unpack(packets: pa.ListArray, width: int) -> list[np.ndarray]:
     """The ``width`` columns of all ``packets`` together."""
-    return [_decode(flat_bytes(pc.list_element(packets, column))[0]) for column in range(width)]
-
-
-def _encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    numbered = pa.array(values).dictionary_encode()
-    rest = numbered.dictionary.to_numpy()
-    starts = offsets_of(1 + np.searchsorted(_FIRST_OF_EACH_LENGTH, rest, "right"))
-    data, places = np.empty(starts[-1], np.uint8), starts[:-1]
-    while len(rest):
-        more = np.flatnonzero(rest >= 0x80)
-        data[places] = rest & 0x7F
-        data[places[more]] |= 0x80
-        places, rest = places[more] + 1, rest[more] >> 7
-    return flat_bytes(byte_strings(data, starts).take(numbered.indices))
-
-
-def _decode(data: np.ndarray) -> np.ndarray:
-    places = np.flatnonzero(data < 0x80)
-    values, unfinished = data[places].astype(np.int64), np.arange(len(places))
-    while len(more := np.flatnonzero(data[places - 1] >= 0x80)):
-        places, unfinished = places[more] - 1, unfinished[more]
-        values[unfinished] = values[unfinished] << 7 | data[places] & 0x7F
+    return [_column(packets, column * len(_PLANES)) for column in range(width)]
+
+
+def _planes(values: np.ndarray, offsets: np.ndarray) -> Iterator[pa.Array]:
+    for kind, bits in _PLANES:
+        goes_on = values >= 1 << bits
+        plane = values.astype(kind) & (1 << bits) - 1 | goes_on.astype(kind) << bits
+        yield byte_strings(plane.view(np.uint8), offsets * plane.itemsize).cast(pa.binary())
+        longer = np.flatnonzero(goes_on)
+        values, offsets = values[longer] >> bits, np.searchsorted(longer, offsets)
+
+
+def _column(packets: pa.ListArray, first_plane: int) -> np.ndarray:
+    higher = np.zeros(0, np.int64)
+    for number, (kind, bits) in reversed(list(enumerate(_PLANES, start=first_plane))):
+        plane = flat_bytes(pc.list_element(packets, number))[0].view(kind)
+        values = (plane & (1 << bits) - 1).astype(np.int64)
+        values[np.flatnonzero(plane < 0)] |= higher << bits
+        higher = values
     return values

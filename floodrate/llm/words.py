@@ -5,15 +5,38 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from floodrate.llm.batches import offsets_of
+from floodrate.llm.batches import flat_bytes
+
+# Words up to this length are hashed together, eight bytes at a time. The few longer ones are hashed one by one.
+_SHORT_WORD_BYTES = 32
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
+# The increment and the two multipliers of the SplitMix64 generator.
+_GOLDEN, _FIRST_FACTOR, _SECOND_FACTOR = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of all words one after another, and the offsets that divide them into texts."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    words, offsets = pieces.flatten().cast(pa.binary()), offsets_of(pieces.value_lengths().to_numpy())
-    numbered = words.dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, numbered.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-    # White space at either end of a text leaves an empty piece.
-    kept = np.flatnonzero(pc.binary_length(words).to_numpy() > 0)
-    return hashes.take(numbered.indices.to_numpy()[kept]), np.searchsorted(kept, offsets)
+    data, offsets = flat_bytes(pc.ascii_lower(pc.binary_join_element_wise("", texts, " " * 7, " ")))
+    is_blank = (data == 0x20) | (data - 0x09 <= 0x0D - 0x09)
+    starts, ends = (np.flatnonzero(is_blank[1:] != is_blank[:-1]) + 1).reshape(-1, 2).T
+    eight_bytes_at, lengths = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)), ends - starts
+
+    def bytes_from(done: int, words: np.ndarray | slice) -> np.ndarray:
+        return eight_bytes_at[starts[words] + done] & _FIRST_BYTES.take(lengths[words] - done, mode="clip")
+
+    hashes, longer = mixed(lengths.view(np.uint64) * _GOLDEN ^ bytes_from(0, slice(None))), np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_WORD_BYTES, 8):
+        hashes[longer] = mixed(hashes[longer] ^ bytes_from(done, longer))
+        longer = longer[lengths[longer] > done + 8]
+    hashes[longer] = [xxhash.xxh3_64_intdigest(data[start:end]) for start, end in zip(starts[longer], ends[longer])]
+    return hashes, np.searchsorted(starts, offsets)
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """A permutation of the unsigned 64-bit numbers in which every bit depends on all."""
+    values = (values ^ values >> 30) * _FIRST_FACTOR
+    values ^= values >> 27
+    values *= _SECOND_FACTOR
+    values ^= values >> 31
+    return values

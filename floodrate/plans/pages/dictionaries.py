@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floodrate.functions.arrays import let
 from floodrate.functions.cells import is_null_text, without_label
 from floodrate.operators.sequences import with_neighbours
-from floodrate.plans.pages.tables import first_tables, with_headers
+from floodrate.plans.pages.tables import data_texts, first_tables, with_headers
 from floodrate.workspace import pin
 
 # The parts of a field definition, each with the header of the column that holds it.
@@ -59,17 +60,20 @@ def version_changes(pages: DataFrame) -> DataFrame:
 
 
 def _dictionaries(pages: DataFrame) -> DataFrame:
-    """Each page's data rows, emptied unless it is a dictionary, and the 1-based position of each wanted column."""
-    places = {name: F.array_position("headers", header).cast("int") for name, header in DEFINITION_HEADERS.items()}
-    placed = with_headers(first_tables(pages)).withColumns(places)
-    return placed.withColumn("data", F.expr("if(field_name > 0 and field_type > 0, data, array())"))
+    """Each page with the 0-based position of each wanted column, or -1."""
+    places = {name: F.array_position("headers", header) - 1 for name, header in DEFINITION_HEADERS.items()}
+    return with_headers(first_tables(pages)).withColumns(places)
 
 
 def _definitions() -> Column:
+    """The data rows of a page as definitions, or none unless it is a dictionary."""
+
     def cleaned(cell: Column) -> Column:
         return F.when(~is_null_text(cell), without_label(cell))
 
-    def definition(row: Column) -> Column:
-        return F.struct(*(F.get(row, F.col(name) - 1).alias(name) for name in DEFINITION_HEADERS))
+    def texts_of(name: str) -> Column:
+        band = F.get(F.filter("bands", lambda band: F.col(name).between(band["left"], band["right"] - 1)), 0)
+        return F.coalesce(F.transform(let(band, data_texts), cleaned), F.array()).alias(name)
 
-    return F.transform(F.transform("data", lambda row: F.transform(row, cleaned)), definition)
+    definitions = F.arrays_zip(*map(texts_of, DEFINITION_HEADERS))
+    return F.when(F.expr("field_name >= 0 AND field_type >= 0"), definitions).otherwise(F.array())

@@ -1,56 +1,74 @@
-"""Laying out the cells of one table, as ``markup`` finds them, in a rectangular grid of texts."""
+"""Giving the cells of one table, as ``markup`` finds them, their places in its grid.
 
+A few bytes of spans can describe an enormous grid, so the grid itself is never built here. Each cell is a *box*: its
+``top`` row, its number of ``rows``, its ``text``, and the columns from ``left`` up to ``right``. Rows are counted from
+the first header row. Neighbouring columns that no cell's edge divides are equal, and form a *band*.
+"""
+
+import itertools
 import re
+from collections.abc import Iterator
 
 # A cell's tag, the pieces of its text and its attributes.
 Cell = tuple[str, list[str], dict[str, str]]
-Grid = list[list[str]]
-
-# The widest span that the HTML standard allows.
-MAX_COLSPAN = 1_000
+Box = tuple[int, int, str, int, int]
 
-# A few bytes of spans can describe an enormous grid. Such a page is reported as failed rather than ending its task.
-MAX_IMPLIED_CELLS = 20_000_000
+BOXES_TYPE = "array<struct<top: int, rows: int, text: string, left: bigint, right: bigint>>"
+LAYOUT_FIELDS = f"""header_rows: int, data_rows: int, width: bigint, wide_boxes: {BOXES_TYPE},
+    bands: array<struct<left: bigint, right: bigint, boxes: {BOXES_TYPE}>>"""
 
 _BREAKS = re.compile(r"[\r\n]+|\s{2,}")
+_COLUMN_NUMBERS = 2**31
 
 
-def lay_out(head: list[list[Cell]], body: list[list[Cell]], foot: list[list[Cell]], repairs: set[str]) -> list[Grid]:
-    """The header and the data grid, equally wide. What had to be mended is added to ``repairs``.
+def lay_out(head: list[list[Cell]], body: list[list[Cell]], foot: list[list[Cell]], repairs: set[str]) -> dict | None:
+    """A table's ``LAYOUT_FIELDS``, or None if it has no text. What had to be mended is added to ``repairs``.
 
-    Without a head section, the leading rows that have no data cell are the header.
+    Each box is listed once: in its band, or among the ``wide_boxes`` if it covers several. Without a head section, the
+    leading rows that have no data cell are the header.
     """
     if not head:
         leading = next((index for index, row in enumerate(body) if any(tag == "td" for tag, _, _ in row)), len(body))
         head, body = body[:leading], body[leading:]
-    grids = [_expand_spans(rows, repairs) for rows in (head, body + foot)]
-    widths = [len(row) for grid in grids for row in grid]
-    width = max(widths, default=0)
-    if not _checked(width * len(widths) - sum(widths)):
-        return grids
-    repairs.add("short_rows")
-    return [[row + [""] * (width - len(row)) for row in grid] for grid in grids]
-
-
-def _expand_spans(rows: list[list[Cell]], repairs: set[str]) -> Grid:
-    if not any(attributes for row in rows for _, _, attributes in row):
-        return [[_cell_text(pieces) for _, pieces, _ in row] for row in rows]
-    grid, implied = [{} for _ in rows], 0
-    for top, row in enumerate(rows):
-        left = 0
+    data = body + foot
+    boxes = sorted([*_boxes(head, 0, repairs), *_boxes(data, len(head), repairs)])
+    if not any(text for _, _, text, _, _ in boxes):
+        return None
+
+    edges = sorted({edge for box in boxes for edge in box[3:]})
+    bands, wide_boxes = {columns: [] for columns in itertools.pairwise(edges)}, []
+    for box in boxes:
+        bands.get(box[3:], wide_boxes).append(box)
+    if sum(rows * (right - left) for _, rows, _, left, right in boxes) < (len(head) + len(data)) * edges[-1]:
+        repairs.add("short_rows")
+    shape = {"header_rows": len(head), "data_rows": len(data), "width": edges[-1]}
+    return shape | {"wide_boxes": wide_boxes, "bands": [(*columns, own) for columns, own in bands.items()]}
+
+
+def _boxes(rows: list[list[Cell]], first_row: int, repairs: set[str]) -> Iterator[Box]:
+    """Where spans overlap, the earlier cell keeps its place and the later one gets the boxes that remain."""
+    end_row, taken = first_row + len(rows), []
+    for top, row in enumerate(rows, start=first_row):
+        # Stretches of columns, as (left, right, first free row), that cells of earlier rows reach down into.
+        ahead, taken, left = [stretch for stretch in reversed(taken) if stretch[2] > top], [], 0
         for _, pieces, attributes in row:
-            while left in grid[top]:
-                left += 1
-            down = grid[top : top + _span(attributes, "rowspan")]
-            across = range(left, left + min(_span(attributes, "colspan"), MAX_COLSPAN))
-            implied = _checked(implied + len(down) * len(across) - 1)
-            text = _cell_text(pieces)
-            for slots in down:
-                free = [column for column in across if column not in slots]
-                if len(free) < len(across):
+            while ahead and ahead[-1][0] == left:
+                taken.append(ahead.pop())
+                left = taken[-1][1]
+            down, across = _spans(attributes, end_row - top) if attributes else (1, 1)
+            text, bottom, right = _cell_text(pieces), top + down, left + across
+            while left < right:
+                start, end, free = ahead.pop() if ahead else (right, right, top)
+                if start == left:
                     repairs.add("overlapping_spans")
-                slots.update(dict.fromkeys(free, text))
-    return [[slots.get(column, "") for column in range(max(slots, default=-1) + 1)] for slots in grid]
+                stop, own_top = (min(end, right), free) if start == left else (min(start, right), top)
+                if stop < end:
+                    ahead.append((max(start, stop), end, free))
+                if own_top < bottom:
+                    yield own_top, bottom - own_top, text, left, stop
+                taken.append((left, stop, max(own_top, bottom)))
+                left = stop
+        taken += reversed(ahead)
 
 
 def _cell_text(pieces: list[str]) -> str:
@@ -58,12 +76,8 @@ def _cell_text(pieces: list[str]) -> str:
     return text if text.isprintable() and "  " not in text else _BREAKS.sub(" ", text)
 
 
-def _span(attributes: dict[str, str], name: str) -> int:
-    digits = name in attributes and re.match(r"\s*([0-9]{1,9})", attributes[name])
-    return max(int(digits[1]), 1) if digits else 1
-
-
-def _checked(implied_cells: int) -> int:
-    if implied_cells > MAX_IMPLIED_CELLS:
-        raise ValueError(f"spans and padding would add more than {MAX_IMPLIED_CELLS} cells")
-    return implied_cells
+def _spans(attributes: dict[str, str], rows_left: int) -> tuple[int, int]:
+    """Rows and columns. What is no positive number, or no possible number of columns, counts as 1."""
+    numbers = (re.match(r"\s*\+?([0-9]+)", attributes.get(name, "")) for name in ("rowspan", "colspan"))
+    down, across = (max(float(number[1]), 1) if number else 1 for number in numbers)
+    return int(min(down, rows_left)), int(across if across < _COLUMN_NUMBERS else 1)

@@ -17,11 +17,14 @@ from floodrate.sources.sinks import write_csv, write_parquet
 
 
 def read_pages(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The files directly in a folder as (``source``, ``html``). Only pages are read; other files have no text."""
-    files = list_files(spark, input_dir, recursive=False).drop("modified_at")
-    wanted = is_page(F.col("filename"))
-    pages = with_content(files.where(wanted)).select("filename", utf8_text(F.col("content")))
-    return pages.union(files.where(~wanted).select("filename", F.lit(""))).toDF("source", "html")
+    """The pages directly in a folder, as (``source``, ``html``)."""
+    return _texts_of_pages(list_files(spark, input_dir, recursive=False))
+
+
+def read_page_folder(spark: SparkSession, input_dir: str) -> DataFrame:
+    """``read_pages`` together with the folder's other files, which are not read and have no text."""
+    files = list_files(spark, input_dir, recursive=False)
+    return _texts_of_pages(files).union(files.where(~is_page(F.col("filename"))).select("filename", F.lit("")))
 
 
 def convert_folder(
@@ -45,7 +48,7 @@ def convert_pages(
 
     A page that fails does not stop the others. ``conversion_report`` gets each page's status, and is returned.
     """
-    report = write_page_files(typed_tables(pages, infer_types, labels), output_dir)
+    report = write_page_files(typed_tables(pages, infer_types), output_dir, labels)
     return write_parquet(report, join_path(output_dir, "conversion_report"))
 
 
@@ -59,12 +62,12 @@ def publish_field_definitions(pages: DataFrame, output_dir: str) -> DataFrame:
     return stored
 
 
-def check_pages(pages: DataFrame, output_dir: str) -> DataFrame:
+def check_pages(page_folder: DataFrame, output_dir: str) -> DataFrame:
     """Report for every file whether it converts, and the shape of its table.
 
     Writes and returns ``page_status``. The pages that do not convert also go to ``rejected_pages`` with the reason.
     """
-    stored = write_parquet(page_status(pages), join_path(output_dir, "page_status"))
+    stored = write_parquet(page_status(page_folder), join_path(output_dir, "page_status"))
     rejected = stored.where(F.col("reason").isNotNull()).select("source", "status", "reason")
     write_parquet(rejected, join_path(output_dir, "rejected_pages"))
     return stored
@@ -82,3 +85,8 @@ def combine_by_layout(pages: DataFrame, output_dir: str) -> DataFrame:
     )
     index = layouts.select("first_source", "headers", "column_types", "page_count", "data_rows", "path")
     return write_parquet(index, join_path(output_dir, "layouts"))
+
+
+def _texts_of_pages(files: DataFrame) -> DataFrame:
+    pages = with_content(files.drop("modified_at").where(is_page(F.col("filename"))))
+    return pages.select(F.col("filename").alias("source"), utf8_text(F.col("content")).alias("html"))

@@ -1,12 +1,11 @@
 """The one step of table extraction that runs in Python: finding the tables and cells in a page's markup.
 
-Nesting and spans need a walk through the tags in order. Naming, typing and cleaning are Spark expressions.
+Nesting and spans need a walk through the tags in order. Expanding, naming, typing and cleaning are Spark expressions.
 """
 
-import re
 from collections import Counter
-from collections.abc import Iterator
-from html import unescape
+from contextlib import suppress
+from html.parser import HTMLParser
 
 from floodrate.plans.pages.grids import Cell, lay_out
 
@@ -16,21 +15,70 @@ _LEVELS = dict.fromkeys(("caption", "thead", "tbody", "tfoot"), _SECTION) | {"tr
 
 # Elements that have no end tag, as the HTML standard defines them.
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+_CODE = {"script", "style"}
 
-_MARKUP = re.compile(
-    r"""<(?:
-          !--.*?(?:-->|\Z)                                                     # a comment,
-        | (script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)                           # a script or style,
-        | [!?][^>]*>?                                                          # a declaration,
-        | td>((?:[^<]++ | <(a|b|em|i|span|strong)                              # a cell of text and plain formatting,
-            (?:\ (?:class|href)="[^"<>]*+")*+ >[^<]*+</\3>)++)</td>
-        | (/?)([a-z][^\s/>]*) ((?:[^>=]++ | =\s*+(?:"[^"]*"|'[^']*')?)*+) >?   # or a tag with its attributes,
-        ) ((?:[^<]++ | <(?![!?]|/?[a-z]))*+)                                   # and the text that follows
-    """,
-    re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
-)
-_PLAIN_TAG = re.compile("<[^>]*>")
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+
+def tables_in(page: str, lenient: bool = False) -> list[dict]:
+    """The first visible outermost table that has text, if any, as ``grids.lay_out`` describes it.
+
+    A nested table is only the text of its cell. If ``lenient``, all tables are given as they end, nested ones too, and
+    rows outside any table are taken to start one. Each also has its ``depth`` and the ``repairs`` that it needed.
+    """
+    finder = _TableFinder(lenient)
+    with suppress(_Found):
+        finder.feed(page)
+        finder.close()
+    return finder.tables
+
+
+class _Found(Exception):
+    """The rest of the page need not be read."""
+
+
+class _TableFinder(HTMLParser):
+    def __init__(self, lenient: bool):
+        super().__init__()
+        self.lenient, self.tables, self.nest, self.in_code = lenient, [], [], False
+
+    def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        attributes = {name: value or "" for name, value in reversed(attributes)}
+        self.in_code = tag in _CODE
+        if self.lenient and not self.nest and tag in _LEVELS:
+            self.nest.append(_OpenTable(False, "missing_table_tag"))
+        if tag == "table":
+            inside_hidden = bool(self.nest) and self.nest[-1].hidden_level is not None
+            self.nest.append(_OpenTable(inside_hidden or _is_hidden(attributes)))
+        elif self.nest:
+            self.nest[-1].start(tag, attributes)
+
+    # In HTML a closing slash does not end an element.
+    handle_startendtag = handle_starttag
+
+    def handle_endtag(self, tag: str) -> None:
+        self.in_code = False
+        if self.nest and tag == "table":
+            self._finish_innermost()
+        elif self.nest:
+            self.nest[-1].end(tag)
+
+    def handle_data(self, text: str) -> None:
+        if self.nest and not self.in_code:
+            self.nest[-1].write(text)
+
+    def close(self) -> None:
+        super().close()
+        while self.nest:
+            self.nest[-1].repairs.add("unclosed_or_misnested_tags")
+            self._finish_innermost()
+
+    def _finish_innermost(self) -> None:
+        table = self.nest.pop()
+        if self.nest:
+            self.nest[-1].write("".join(table.text))
+        if (self.lenient or not self.nest) and (layout := lay_out(*table.sections.values(), table.repairs)):
+            self.tables.append(layout | {"depth": len(self.nest), "repairs": sorted(table.repairs)})
+            if not self.lenient:
+                raise _Found
 
 
 class _OpenTable:
@@ -92,67 +140,6 @@ class _OpenTable:
             if self.cell is not None:
                 self.cell.append(text)
 
-    def add_plain_cell(self, markup: str) -> None:
-        """Take the most common kind of cell in one step instead of tag by tag."""
-        pieces = _PLAIN_TAG.split(markup) if "<" in markup else [markup]
-        if "&" in markup:
-            pieces = list(map(unescape, pieces))
-        if self.row is not None and self.cell is None and self.hidden_level is None and not self.inline_tags:
-            self.row.append(("td", pieces, {}))
-            self.text += pieces
-        else:
-            self.start("td", {})
-            self.write("".join(pieces))
-            self.end("td")
-
-
-def tables_in(page: str, lenient: bool = False) -> Iterator[dict]:
-    """The visible tables that have text, each as it ends: ``header`` and ``data`` rows, ``depth`` and ``repairs``.
-
-    A nested table also stays the text of its cell. If ``lenient``, rows outside any table are taken to start one.
-    """
-    nest: list[_OpenTable] = []
-    for match in _MARKUP.finditer(page):
-        _, plain_cell, _, closing, tag, attributes, text = match.groups("")
-        tag = tag.lower()
-        if lenient and not nest and not closing and (plain_cell or tag in _LEVELS):
-            nest.append(_OpenTable(False, "missing_table_tag"))
-        if tag == "table" and not closing:
-            inside_hidden = bool(nest) and nest[-1].hidden_level is not None
-            nest.append(_OpenTable(inside_hidden or _is_hidden(_attributes(attributes))))
-        elif not nest:
-            continue
-        elif plain_cell:
-            nest[-1].add_plain_cell(plain_cell)
-        elif tag == "table":
-            yield from _finish_innermost(nest)
-        elif closing:
-            nest[-1].end(tag)
-        elif tag:
-            nest[-1].start(tag, _attributes(attributes))
-        if text and nest:
-            nest[-1].write(unescape(text))
-    while nest:
-        nest[-1].repairs.add("unclosed_or_misnested_tags")
-        yield from _finish_innermost(nest)
-
-
-def _finish_innermost(nest: list[_OpenTable]) -> Iterator[dict]:
-    table = nest.pop()
-    if nest:
-        nest[-1].write("".join(table.text))
-    header, data = lay_out(*table.sections.values(), table.repairs)
-    if any(map(any, header + data)):
-        yield {"header": header, "data": data, "depth": len(nest), "repairs": sorted(table.repairs)}
-
-
-def _attributes(text: str) -> dict[str, str]:
-    """A tag's attributes, or none if it has neither a style nor a span. Of a repeated attribute the first counts."""
-    lowered = text.lower()
-    if "style" not in lowered and "span" not in lowered:
-        return {}
-    return {name.lower(): value.strip("\"'") for name, value in reversed(_ATTRIBUTE.findall(text))}
-
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "display:none" in attributes.get("style", "").replace(" ", "")

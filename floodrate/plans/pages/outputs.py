@@ -1,84 +1,103 @@
 """Writing tables that each have columns of their own.
 
 A DataFrame has one schema, and starting a Spark job per page or layout would not scale. So tasks write these files
-themselves, from the values that ``tables.typed_tables`` has already typed and cleaned. Every file appears whole under
-a name that follows from its content's place in the input, which makes retried tasks harmless.
+themselves, straight from the Arrow arrays that ``tables.typed_bands`` has typed and cleaned. Every file appears whole
+under a name that follows from its content's place in the input, which makes retried tasks harmless.
 """
 
-import csv
-import io
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from floodrate.plans.pages.tables import PAGE_SUFFIX, VALUE_COLUMNS
-from floodrate.sources.folders import Folder, UnusableName
+from floodrate.functions.cells import LABELS
+from floodrate.plans.pages.tables import PAGE_SUFFIX, VALUE_COLUMNS, typed_bands
+from floodrate.sources.folders import Folder, UnusableName, tasks_for
 from floodrate.sources.paths import qualified
+from floodrate.sources.sinks import distinct_names
 
-_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}
-_STORED = "source string, headers array<string>, column_types array<string>, values array<struct<{}>>".format(
-    ", ".join(f"{name}_value: array<{name}>" for name in _ARROW_TYPES)
+_TEXT, _TEXTS = pa.string(), pa.list_(pa.string())
+_ARROW_TYPES = {"string": _TEXT, "bigint": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}
+_TYPE_NAMES = {arrow_type: name for name, arrow_type in _ARROW_TYPES.items()}
+
+_REPORT = pa.schema({"source": _TEXT, "status": _TEXT, "reason": _TEXT, "size_bytes": pa.int64()})
+_LAYOUTS = pa.schema(
+    {"path": _TEXT, "source": _TEXT, "headers": _TEXTS, "column_types": _TEXTS, "data_rows": pa.int32()}
+)
+_BANDS = pa.schema(
+    {"source": _TEXT, "first_column": pa.int32(), "names": _TEXTS, "column_type": _TEXT}
+    | {f"{name}_value": pa.list_(arrow_type) for name, arrow_type in _ARROW_TYPES.items()}
 )
-_ADDED_COLUMNS = ("source", "row_index")
-_PAGES_PER_BATCH = 1_000
+_CELLS_AT_ONCE = 1_000_000
+
 
+class _Page(NamedTuple):
+    """A page's own columns, and its table. The columns of one band share their arrays."""
 
-def write_page_files(tables: DataFrame, output_dir: str) -> DataFrame:
-    """Write NAME.parquet and NAME.csv for each page NAME.html, and report its ``status`` and ``reason``.
+    facts: dict
+    names: list[str]
+    columns: list[pa.Array]
+    csv_columns: list[pa.Array]
 
-    The files are written when the report is computed. A page whose name cannot be used is reported as failed.
+
+def write_page_files(tables: DataFrame, output_dir: str, labels: Sequence[str] = LABELS) -> DataFrame:
+    """Write NAME.parquet and NAME.csv for each page NAME.html of ``typed_tables``.
+
+    Reports each page's ``status`` and ``reason``, and the ``size_bytes`` of its CSV file. The files are written when
+    the report is computed. A page whose name cannot be used is reported as failed.
     """
     location = qualified(tables.sparkSession, output_dir)
-    report = pa.schema([(name, pa.string()) for name in ("source", "status", "reason")])
-
-    def write(folder: Folder, page: dict) -> dict:
-        if page["status"] == "converted":
-            table, name = pa.table(_arrays(page), page["headers"]), page["source"].removesuffix(PAGE_SUFFIX)
-            try:
-                with folder.create(f"{name}.parquet") as stream:
-                    pq.write_table(table, stream)
-                with folder.create(f"{name}.csv") as stream:
-                    stream.write(_as_csv(page["headers"], _columns(page)))
-            except UnusableName as error:
-                return page | {"status": "failed", "reason": str(error)}
-        return page
+
+    def write(folder: Folder, page: _Page) -> dict:
+        if not page.names:
+            return page.facts
+        name = page.facts["source"].removesuffix(PAGE_SUFFIX)
+        try:
+            with folder.create(f"{name}.parquet") as stream:
+                pq.write_table(pa.table(page.columns, page.names), stream)
+            with folder.create(f"{name}.csv") as stream:
+                return page.facts | {"size_bytes": sum(map(stream.write, _csv_pieces(page)))}
+        except UnusableName as error:
+            return page.facts | {"status": "failed", "reason": str(error)}
 
     def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = Folder(location)
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([write(folder, page) for page in batch.to_pylist()], report)
+        for reports in itertools.batched((write(folder, page) for page in _pages(batches, with_csv=True)), 1_000):
+            yield pa.RecordBatch.from_pylist(reports, _REPORT)
 
-    return tables.mapInArrow(write_batches, "source string, status string, reason string")
+    return typed_bands(tables, "status", "reason", labels=labels).mapInArrow(write_batches, from_arrow_schema(_REPORT))
 
 
 def read_page_files(report: DataFrame, output_dir: str) -> DataFrame:
-    """The Parquet files of a report's converted pages, in the shape of ``tables.typed_tables``."""
-    location, schema = qualified(report.sparkSession, output_dir), StructType.fromDDL(_STORED)
-    arrow_schema = to_arrow_schema(schema)
-    type_names = {arrow_type: name for name, arrow_type in _ARROW_TYPES.items()}
-
-    def read(folder: Folder, source: str) -> dict:
-        with folder.open(f"{source.removesuffix(PAGE_SUFFIX)}.parquet") as stream:
-            table = pq.ParquetFile(stream).read(use_threads=False)
-        types = [type_names[field.type] for field in table.schema]
-        empty = dict.fromkeys(VALUE_COLUMNS, ())
-        values = [empty | {f"{name}_value": column.to_pylist()} for name, column in zip(types, table.columns)]
-        return {"source": source, "headers": table.column_names, "column_types": types, "values": values}
+    """The Parquet files of a report's converted pages, in the shape of ``tables.typed_bands``."""
+    location = qualified(report.sparkSession, output_dir)
 
-    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Array]]:
         folder = Folder(location)
-        for batch in batches:
-            for sources in itertools.batched(batch["source"].to_pylist(), _PAGES_PER_BATCH):
-                yield from pa.Table.from_pylist([read(folder, source) for source in sources], arrow_schema).to_batches()
+        for source in (source for batch in batches for source in batch["source"].to_pylist()):
+            with folder.open(f"{source.removesuffix(PAGE_SUFFIX)}.parquet") as stream:
+                stored = pq.ParquetFile(stream)
+                for place, field in enumerate(stored.schema_arrow):
+                    band = {"first_column": place, "names": [field.name], "column_type": _TYPE_NAMES[field.type]}
+                    yield {"source": source, **band}, stored.reader.read_column(place).combine_chunks()
+
+    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _portions(read_columns(batches), cells=lambda column: len(column[1])):
+            bands, arrays = zip(*some)
+            values = {f"{name}_value": _lists_of_type(arrays, kind) for name, kind in _ARROW_TYPES.items()}
+            yield pa.record_batch({key: [band[key] for band in bands] for key in bands[0]} | values, _BANDS)
 
-    return report.where(F.col("status") == "converted").select("source").mapInArrow(read_batches, schema)
+    converted = report.where(F.col("status") == "converted")
+    spread = converted.select("source").repartition(tasks_for(converted), "source")
+    return spread.mapInArrow(read_batches, from_arrow_schema(_BANDS))
 
 
 def write_layout_tables(tables: DataFrame, output_dir: str) -> DataFrame:
@@ -88,54 +107,96 @@ def write_layout_tables(tables: DataFrame, output_dir: str) -> DataFrame:
     task of its own. Rows start with ``source`` and ``row_index``. The files are written when the result is computed.
     """
     location = qualified(tables.sparkSession, output_dir)
-    layout = F.sha2(F.to_json(F.array("headers", "column_types")), 256)
-    grouped = tables.where(F.col("status") == "converted").withColumn("layout", layout).sortWithinPartitions("layout")
-    described = grouped.select("layout", "source", "headers", "column_types", "data_rows").schema
-    arrow_described = to_arrow_schema(described)
+
+    def described(page: _Page) -> dict:
+        types = [_TYPE_NAMES[column.type] for column in page.columns]
+        return page.facts | {"path": f"{location}/{page.facts['layout']}", "headers": page.names, "column_types": types}
 
     def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder, part = Folder(location), f"part-{TaskContext.get().partitionId():05}.parquet"
-        all_pages = (page for batch in batches for page in batch.to_pylist())
-        for name, pages in itertools.groupby(all_pages, key=lambda page: page["layout"]):
+        for name, pages in itertools.groupby(_pages(batches, with_csv=False), key=lambda page: page.facts["layout"]):
             first = next(pages)
-            schema = _combined([first]).schema
-            with folder.create(f"{name}/{part}") as stream, pq.ParquetWriter(stream, schema) as writer:
-                for some in itertools.batched(itertools.chain([first], pages), _PAGES_PER_BATCH):
-                    writer.write_table(_combined(some))
-                    yield pa.RecordBatch.from_pylist(some, arrow_described)
+            with folder.create(f"{name}/{part}") as stream, pq.ParquetWriter(stream, _numbered(first).schema) as writer:
+                for some in _portions(itertools.chain([first], pages), lambda page: sum(map(len, page.columns))):
+                    writer.write_table(pa.concat_tables(map(_numbered, some)))
+                    yield pa.RecordBatch.from_pylist([described(page) for page in some], _LAYOUTS)
 
-    written = grouped.mapInArrow(write_batches, described)
-    return written.withColumn("path", F.concat_ws("/", F.lit(location), "layout")).drop("layout")
-
-
-def distinct_names(names: Sequence[str]) -> list[str]:
-    """Suffix names with _1, _2, ... until they differ in more than case, as Spark needs them to."""
-    reserved, used, distinct = {name.lower() for name in names}, set(), []
-    for name in names:
-        if name.lower() in used:
-            name = next(new for count in itertools.count(1) if (new := f"{name}_{count}").lower() not in reserved)
-        reserved.add(name.lower())
-        used.add(name.lower())
-        distinct.append(name)
-    return distinct
-
-
-def _columns(page: dict) -> list[list]:
-    return [column[f"{name}_value"] for name, column in zip(page["column_types"], page["values"])]
-
-
-def _arrays(*pages: dict) -> list[pa.Array]:
-    joined = (list(itertools.chain(*parts)) for parts in zip(*map(_columns, pages)))
-    return [pa.array(values, _ARROW_TYPES[name]) for values, name in zip(joined, pages[0]["column_types"])]
-
-
-def _combined(pages: Sequence[dict]) -> pa.Table:
-    sources = pa.array([page["source"] for page in pages for _ in range(page["data_rows"])], pa.string())
-    rows = pa.array([row for page in pages for row in range(page["data_rows"])], pa.int32())
-    return pa.table([sources, rows, *_arrays(*pages)], distinct_names([*_ADDED_COLUMNS, *pages[0]["headers"]]))
-
-
-def _as_csv(headers: list[str], columns: list[list]) -> bytes:
-    text = io.StringIO()
-    csv.writer(text, lineterminator="\n").writerows([headers, *zip(*columns)])
-    return text.getvalue().encode()
+    layout = F.sha2(F.to_json(F.array("headers", "column_types")), 256)
+    bands = typed_bands(tables.where("status = 'converted'").withColumn("layout", layout), "layout", "data_rows")
+    grouped = bands.sortWithinPartitions("layout", "source", "first_column")
+    return grouped.mapInArrow(write_batches, from_arrow_schema(_LAYOUTS))
+
+
+def _pages(batches: Iterator[pa.RecordBatch], with_csv: bool) -> Iterator[_Page]:
+    """Put the consecutive rows of ``typed_bands`` together again. Their values stay in the Arrow buffers."""
+    page = None
+    for batch in batches:
+        values = {name: batch[f"{name}_value"] for name in _ARROW_TYPES}
+        fields = {name: _csv_lists(lists) for name, lists in values.items()} if with_csv else values
+        for row, band in enumerate(batch.drop_columns(VALUE_COLUMNS).to_pylist()):
+            if not band["first_column"]:
+                yield from [page] if page else []
+                page = _Page(band, [], [], [])
+            if names := band["names"]:
+                page.names.extend(names)
+                page.columns.extend([values[band["column_type"]][row].values] * len(names))
+                page.csv_columns.extend([fields[band["column_type"]][row].values] * len(names))
+    yield from [page] if page else []
+
+
+def _portions[T](items: Iterable[T], cells: Callable[[T], int]) -> Iterator[list[T]]:
+    portion, size = [], 0
+    for item in items:
+        portion.append(item)
+        if (size := size + cells(item) + 100) >= _CELLS_AT_ONCE:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
+
+
+def _lists_of_type(arrays: Sequence[pa.Array], kind: pa.DataType) -> pa.ListArray:
+    """One list per array, which is empty unless the array is of this type."""
+    offsets = np.cumsum([0, *(len(array) * (array.type == kind) for array in arrays)], dtype=np.int32)
+    items = pa.chunked_array([array for array in arrays if array.type == kind], kind)
+    return pa.ListArray.from_arrays(offsets, items.combine_chunks())
+
+
+def _numbered(page: _Page) -> pa.Table:
+    rows = np.arange(page.facts["data_rows"], dtype=np.int32)
+    columns = [pa.repeat(page.facts["source"], len(rows)), rows, *page.columns]
+    return pa.table(columns, distinct_names(["source", "row_index", *page.names]))
+
+
+def _csv_pieces(page: _Page) -> Iterator[pa.Buffer]:
+    header = _csv_fields(pa.array(page.names))
+    yield _csv_lines([header.slice(place, 1) for place in range(len(header))])
+    rows_at_once = _CELLS_AT_ONCE // len(header) + 1
+    for start in range(0, len(page.columns[0]), rows_at_once):
+        yield _csv_lines([fields.slice(start, rows_at_once) for fields in page.csv_columns])
+
+
+def _csv_lines(columns: list[pa.Array]) -> pa.Buffer:
+    lines = pc.binary_join_element_wise(*columns, ",")
+    if len(columns) == 1:
+        # Readers skip a line with nothing on it.
+        lines = pc.if_else(pc.equal(lines, ""), '""', lines)
+    ended = pa.concat_arrays([lines, pa.array([""])])
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(ended)], ended), "\n")[0].as_buffer()
+
+
+def _csv_lists(lists: pa.ListArray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(lists.offsets, _csv_fields(lists.values))
+
+
+def _csv_fields(values: pa.Array) -> pa.Array:
+    """Values spelled as pandas spells them, so that a whole double still reads back as a double."""
+    if values.type == _TEXT:
+        quoted = pc.binary_join_element_wise('"', pc.replace_substring(values, '"', '""'), '"', "")
+        values = pc.if_else(pc.match_substring_regex(values, '[",\r\n]'), quoted, values)
+    elif values.type == pa.float64():
+        numbers = values.to_numpy(zero_copy_only=False)
+        values = pa.array(numbers.astype(str), _TEXT, mask=np.isnan(numbers))
+    elif values.type == pa.bool_():
+        values = pc.if_else(values, "True", "False")
+    return values.cast(_TEXT).fill_null("")

@@ -1,11 +1,13 @@
 """A forgiving reading of pages whose markup does not say what its author meant."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from floodrate.functions.arrays import let
 from floodrate.functions.cells import clean_texts, is_null_text, is_number
-from floodrate.operators.columns import computed_once
-from floodrate.plans.pages.tables import parse_pages, with_headers
+from floodrate.operators.joins import lookup
+from floodrate.plans.pages.tables import data_texts, flat_name, grid_rows, parse_pages, unique_names
+from floodrate.workspace import pin
 
 
 def recovered_rows(pages: DataFrame) -> DataFrame:
@@ -16,68 +18,95 @@ def recovered_rows(pages: DataFrame) -> DataFrame:
     frames. Blank rows, spacer columns and repeats of the header are then dropped, and a header written in plain cells
     is recognised. Sound pages come through with no repairs.
     """
-    tables = _fullest_tables(parse_pages(pages, lenient=True))
+    tables = pin(_fullest_tables(parse_pages(pages, lenient=True)))
+    facts = tables.select("source", "repairs", _used_columns().alias("used"), _most_numbers().alias("most_numbers"))
+    rows = lookup(grid_rows(tables), facts, ["source"]).withColumn("is_data", F.col("section") == "data")
     for step in (_drop_blank_rows, _drop_spacer_columns, _promote_header, _drop_repeated_headers):
-        tables = step(tables)
-    named = with_headers(tables.withColumn("width", F.size(_all_rows()[0])))
-    cleaned = F.transform("data", lambda row: clean_texts(row))
-    rows = named.select("*", F.posexplode(cleaned).alias("row_index", "values"))
-    return rows.select("source", "row_index", "headers", "values", "repairs")
+        rows = step(rows)
+
+    def name_of(_: Column, column: Column) -> Column:
+        return let(F.transform("header", lambda level: level[column]), lambda levels: flat_name(levels, column))
+
+    return rows.select(
+        "source",
+        (F.row_number().over(_in_order()) - 1).alias("row_index"),
+        let(F.transform("cells", name_of), unique_names).alias("headers"),
+        clean_texts(F.col("cells")).alias("values"),
+        "repairs",
+    )
 
 
 def _fullest_tables(parsed: DataFrame) -> DataFrame:
-    """Each page's table with the most different texts in its rows. Ties go to the outermost, then the first."""
+    """Each page's table with the most filled cells, a wide one counting once. Ties go to the outermost."""
 
     def demerits(table: Column, index: Column) -> Column:
-        rows = F.concat(table["header"], table["data"])
-        filled = F.aggregate(rows, F.lit(0), lambda total, row: total + F.size(F.array_except(row, F.lit([""]))))
+        boxes = F.filter(F.concat(F.flatten(table["bands"]["boxes"]), table["wide_boxes"]), _has_text)
+        filled = F.aggregate(boxes, F.lit(0).cast("long"), lambda total, box: total + box["rows"])
         return F.struct(-filled, table["depth"], index.alias("index"))
 
     chosen = parsed.where("size(tables) > 0").withColumn("choice", F.array_min(F.transform("tables", demerits)))
     index, usual_index = F.col("choice.index"), F.array_position("tables.depth", 0) - 1
     tables = chosen.select("source", (index != usual_index).alias("unusual"), F.inline(F.slice("tables", index + 1, 1)))
-    return _repair(tables, "layout_tables", F.col("unusual"))
+    return _note(tables, "layout_tables", F.col("unusual"))
 
 
-def _all_rows() -> Column:
-    return F.concat("header", "data")
+def _has_text(box: Column) -> Column:
+    return box["text"] != ""
 
 
-def _repair(tables: DataFrame, name: str, needed: Column, **mended: Column) -> DataFrame:
-    """Where ``needed``, replace the ``mended`` grids and note the repair."""
-    mended["repairs"] = F.array_append("repairs", name)
-    return computed_once(tables, **{part: F.when(needed, new).otherwise(F.col(part)) for part, new in mended.items()})
+def _used_columns() -> Column:
+    """For each column of a table, whether it has any text."""
 
+    def of_band(band: Column) -> Column:
+        crossing = F.filter("wide_boxes", lambda box: band["left"].between(box["left"], box["right"] - 1))
+        is_used = F.exists(F.concat(band["boxes"], crossing), _has_text)
+        return F.array_repeat(is_used, (band["right"] - band["left"]).cast("int"))
 
-def _drop_blank_rows(tables: DataFrame) -> DataFrame:
-    def has_text(row: Column) -> Column:
-        return F.array_max(row) != ""
+    return F.flatten(F.transform("bands", of_band))
 
-    grids = {part: F.filter(part, has_text) for part in ("header", "data")}
-    return _repair(tables, "blank_rows", ~F.forall(_all_rows(), has_text), **grids)
 
+def _most_numbers() -> Column:
+    """The most numbers in any one column of a table."""
+    return F.array_max(F.transform("bands", lambda band: F.size(F.filter(data_texts(band), is_number))))
 
-def _drop_spacer_columns(tables: DataFrame) -> DataFrame:
-    def has_text(_: Column, index: Column) -> Column:
-        return F.exists("header", lambda row: row[index] != "") | F.exists("data", lambda row: row[index] != "")
 
-    def without_spacers(row: Column) -> Column:
-        return F.filter(row, lambda _, index: F.col("used")[index])
+def _note(rows: DataFrame, repair: str, needed: Column) -> DataFrame:
+    return rows.withColumn("repairs", F.when(needed, F.array_append("repairs", repair)).otherwise(F.col("repairs")))
 
-    marked = tables.withColumn("used", F.transform(_all_rows()[0], has_text))
-    grids = {part: F.transform(part, without_spacers) for part in ("header", "data")}
-    return _repair(marked, "spacer_columns", F.array_contains("used", False), **grids)
 
+def _in_order() -> WindowSpec:
+    return Window.partitionBy("source").orderBy(F.desc("section"), "row_index")
 
-def _promote_header(tables: DataFrame) -> DataFrame:
-    """A first row of nothing but words, above a column of nothing but numbers, is a header."""
-    first, rest = F.get("data", 0), F.slice("data", 2, F.size("data"))
-    only_words = F.forall(first, lambda cell: ~is_null_text(cell) & ~cell.rlike("[0-9]"))
-    numeric = F.transform(first, lambda _, column: F.forall(rest, lambda row: is_number(row[column])))
-    needed = (F.size("header") == 0) & (F.size("data") > 1) & only_words & F.array_contains(numeric, True)
-    return _repair(tables, "header_in_plain_cells", needed, header=F.array(first), data=rest)
+
+def _whole_table() -> WindowSpec:
+    return _in_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _drop_rows(rows: DataFrame, repair: str, unwanted: Column) -> DataFrame:
+    return _note(rows, repair, F.bool_or(unwanted).over(_whole_table())).where(~unwanted)
 
 
-def _drop_repeated_headers(tables: DataFrame) -> DataFrame:
-    others = F.expr("filter(data, r -> not array_contains(header, r))")
-    return _repair(tables, "repeated_headers", F.arrays_overlap("header", "data"), data=others)
+def _drop_blank_rows(rows: DataFrame) -> DataFrame:
+    return _drop_rows(rows, "blank_rows", F.array_max("cells") == "")
+
+
+def _drop_spacer_columns(rows: DataFrame) -> DataFrame:
+    narrowed = rows.withColumn("cells", F.filter("cells", lambda _, column: F.col("used")[column]))
+    return _note(narrowed, "spacer_columns", F.array_contains("used", False)).drop("used")
+
+
+def _promote_header(rows: DataFrame) -> DataFrame:
+    """A first row of nothing but words, above a column of nothing but numbers, is a header."""
+    counted = rows.withColumns({"place": F.row_number().over(_in_order()), "height": F.count("*").over(_whole_table())})
+    only_words = F.forall("cells", lambda cell: ~is_null_text(cell) & ~cell.rlike("[0-9]"))
+    above_numbers = F.expr("is_data AND place = 1 AND height > 1 AND most_numbers = height - 1")
+    marked = counted.withColumn("promoted", above_numbers & only_words)
+    noted = _note(marked, "header_in_plain_cells", F.bool_or("promoted").over(_whole_table()))
+    return noted.withColumn("is_data", F.col("is_data") & ~F.col("promoted"))
+
+
+def _drop_repeated_headers(rows: DataFrame) -> DataFrame:
+    """Leaves the data rows, each with the ``header`` rows of its table."""
+    header = F.collect_list(F.when(~F.col("is_data"), F.col("cells"))).over(_whole_table())
+    data = rows.withColumn("header", header).where("is_data")
+    return _drop_rows(data, "repeated_headers", F.array_contains("header", F.col("cells")))

@@ -1,7 +1,8 @@
 """The first table of each page: its grid, column names, column types and cleaned cells.
 
-Pages are rows of (``source``, ``html``). A table stays within its page's row as nested arrays until the last step,
-so nothing here shuffles, and no page affects another.
+Pages are rows of (``source``, ``html``). A page's row holds each cell once, with its place and spans (see ``grids``).
+Spans are expanded and short rows padded for one band of equal columns at a time, so no row ever holds a whole grid.
+Only ``grid_rows`` shuffles, and no page affects another.
 """
 
 import gc
@@ -14,16 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from floodrate.functions.arrays import let
 from floodrate.functions.cells import COLUMN_TYPES, LABELS, clean_texts, column_type, is_null_text, label_of
 from floodrate.operators.parallel import use_all_cores
+from floodrate.plans.pages.grids import LAYOUT_FIELDS
 from floodrate.plans.pages.markup import tables_in
 
 PAGE_SUFFIX = ".html"
 VALUE_COLUMNS = [f"{name}_value" for name in COLUMN_TYPES]
 
-_GRID = "array<array<string>>"
-_PARSED = f"""source string, error string,
-    tables array<struct<header: {_GRID}, data: {_GRID}, depth: int, repairs: array<string>>>"""
+_PARSED = f"source string, tables array<struct<{LAYOUT_FIELDS}, depth: int, repairs: array<string>>>"
 
 
 def is_page(source: Column) -> Column:
@@ -32,21 +33,15 @@ def is_page(source: Column) -> Column:
 
 
 def parse_pages(pages: DataFrame, lenient: bool = False) -> DataFrame:
-    """Per page, its first outermost table (if ``lenient``, all its tables) in ``tables``, or else an ``error``."""
+    """Per page, the ``tables`` that ``markup.tables_in`` finds."""
     schema = StructType.fromDDL(_PARSED)
     arrow_schema = to_arrow_schema(schema)
 
-    def parse(source: str, html: str) -> dict:
-        try:
-            found = (table for table in tables_in(html or "", lenient) if lenient or table["depth"] == 0)
-            return {"source": source, "tables": list(found) if lenient else [next(found, None)]}
-        except ValueError as error:
-            return {"source": source, "error": str(error)}
-
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             with _cycle_collector_paused():
-                parsed = pa.Table.from_pylist([parse(**page) for page in batch.to_pylist()], arrow_schema)
+                tables = [tables_in(html or "", lenient) for html in batch["html"].to_pylist()]
+                parsed = pa.table({"source": batch["source"], "tables": tables}, arrow_schema)
             yield from parsed.to_batches()
 
     wanted = use_all_cores(pages.where(is_page(F.col("source"))).select("source", "html"), "source")
@@ -54,133 +49,207 @@ def parse_pages(pages: DataFrame, lenient: bool = False) -> DataFrame:
 
 
 def first_tables(pages: DataFrame) -> DataFrame:
-    """Per page: ``status``, the ``reason`` for a failure, and the ``header`` and ``data`` rows and ``width``."""
-    table = F.get("tables", 0)
+    """Per page: its ``status``, the ``reason`` if it has no table, and else the table's ``grids.LAYOUT_FIELDS``."""
+    found = F.size("tables") > 0
     return parse_pages(pages).select(
         "source",
-        F.when(table.isNotNull(), "converted").when(F.isnull("error"), "no_table").otherwise("failed").alias("status"),
-        F.when(table.isNull(), F.coalesce("error", F.lit("no visible table with text"))).alias("reason"),
-        table["header"].alias("header"),
-        table["data"].alias("data"),
-        F.array_size(F.coalesce(F.get(table["header"], 0), F.get(table["data"], 0))).alias("width"),
+        F.when(found, "converted").otherwise("no_table").alias("status"),
+        F.when(~found, "no visible table with text").alias("reason"),
+        F.inline_outer("tables"),
     )
 
 
 def page_status(pages: DataFrame) -> DataFrame:
     """Every file's ``status`` and ``reason``, with the shape of its table. Files that are no pages are 'ignored'."""
-    shapes = first_tables(pages).select(
-        "source",
-        "status",
-        F.array_size("header").alias("header_rows"),
-        F.array_size("data").alias("data_rows"),
-        F.col("width").alias("column_count"),
-        "reason",
-    )
+    columns = F.col("width").try_cast("int").alias("column_count")
+    shapes = first_tables(pages).select("source", "status", "header_rows", "data_rows", columns, "reason")
     ignored = pages.where(~is_page(F.col("source"))).select("source", F.lit("ignored").alias("status"))
     return shapes.unionByName(ignored, allowMissingColumns=True)
 
 
 def grid_cells(tables: DataFrame) -> DataFrame:
     """The raw text of every cell of ``first_tables``, by section, row and column."""
-    sections = tables.selectExpr("source", "stack(2, 'header', header, 'data', data) AS (section, grid)")
-    rows = sections.select("source", "section", F.posexplode("grid").alias("row_index", "row"))
-    return rows.select("source", "section", "row_index", F.posexplode("row").alias("col_index", "cell_text"))
+    bands = tables.withColumn("band", F.explode("bands"))
+    texts = bands.select("*", F.posexplode(_texts_of(F.col("band"))).alias("row", "cell_text"))
+    columns = "explode(sequence(int(band.left), int(band.right - 1))) AS col_index"
+    return _in_sections(texts).selectExpr("source", "section", "row_index", columns, "cell_text")
+
+
+def grid_rows(tables: DataFrame) -> DataFrame:
+    """The raw texts of each row of ``first_tables`` as the array ``cells``, by section and row."""
+    # An empty box at the left edge gives even a row without cells something to be found by.
+    edge = "named_struct('top', 0, 'rows', header_rows + data_rows, 'text', '', 'left', 0L, 'right', 0L)"
+    boxes = tables.select("*", F.inline(F.concat(all_boxes(), F.array(F.expr(edge)))))
+    pieces = boxes.withColumn("row", F.explode(F.sequence("top", F.col("top") + F.col("rows") - 1)))
+    stretch = F.expr("named_struct('start', int(left), 'length', int(right - left), 'text', text)")
+    rows = pieces.groupBy("source", "header_rows", "width", "row").agg(F.collect_list(stretch).alias("stretches"))
+    cells = let(F.sort_array("stretches"), lambda stretches: _filled(stretches, "start", "length", F.col("width")))
+    return _in_sections(rows).select("source", "section", "row_index", cells.alias("cells"))
+
+
+def all_boxes() -> Column:
+    """Each box of a table once."""
+    return F.concat(F.flatten("bands.boxes"), "wide_boxes")
+
+
+def data_texts(band: Column) -> Column:
+    """The texts of the data rows in one of a table's ``bands``."""
+    return F.slice(_texts_of(band), F.col("header_rows") + 1, F.col("data_rows"))
 
 
 def with_headers(tables: DataFrame) -> DataFrame:
-    """Add ``headers``: a flat and unique name for each column.
+    """Add ``headers``: a flat and unique name for each column."""
 
-    Header levels are joined with '_', blanks are called 'Unnamed', and without a header the columns are numbered.
-    The n-th repeat of a name takes the n-th of the suffixes .1, .2, ... that no other column has.
-    """
-    flat = """transform(sequence(0, width - 1), c -> CASE size(header)
-        WHEN 0 THEN string(c)
-        WHEN 1 THEN if(header[0][c] = '', concat('Unnamed: ', c), header[0][c])
-        ELSE array_join(transform(header, (r, l) -> if(r[c] = '', concat('Unnamed: ', c, '_level_', l), r[c])), '_')
-        END)"""
-    unique = """transform(headers, (name, c) -> if(array_position(headers, name) > c, name, element_at(
-        array_except(transform(sequence(1, width), suffix -> concat(name, '.', suffix)), headers),
-        size(filter(slice(headers, 1, c), earlier -> earlier = name)))))"""
-    return tables.withColumn("headers", F.expr(flat)).withColumn("headers", F.expr(unique))
+    def names_in(band: Column) -> Column:
+        columns = F.sequence(band["left"], band["right"] - 1)
+        levels = F.slice(_texts_of(band), 1, F.col("header_rows"))
+        return let(levels, lambda levels: F.transform(columns, lambda column: flat_name(levels, column)))
+
+    return tables.withColumn("headers", let(F.flatten(F.transform("bands", names_in)), unique_names))
+
+
+def flat_name(levels: Column, column: Column) -> Column:
+    """A column's header ``levels`` joined with '_'. Blanks are called 'Unnamed', and no header gives its number."""
+
+    def named(text: Column, level: Column) -> Column:
+        suffix = F.when(F.size(levels) > 1, F.concat(F.lit("_level_"), level))
+        return F.when(text != "", text).otherwise(F.concat_ws("", F.lit("Unnamed: "), column, suffix))
+
+    return F.when(F.size(levels) > 0, F.array_join(F.transform(levels, named), "_")).otherwise(column.cast("string"))
+
+
+def unique_names(names: Column) -> Column:
+    """``names`` in which the n-th repeat of a name takes the n-th of the suffixes .1, .2, ... that no column has."""
 
+    def renamed(ordered: Column, suffixed: Column) -> Column:
+        def run_of_names(start: Column, end: Column) -> Column:
+            name, suffixes = ordered[start]["name"], F.sequence(F.lit(1), end - start + F.size(suffixed))
+            free = F.array_except(F.transform(suffixes, lambda suffix: F.concat_ws(".", name, suffix)), suffixed)
+            repeats = F.when(end - start > 1, F.slice(free, 1, end - start - 1)).otherwise(F.array())
+            return F.concat(F.array(name), repeats)
 
-def with_types(tables: DataFrame, infer_types: bool = True) -> DataFrame:
-    """Add ``cells``, the data by column, and ``column_types``. Turn inference off to keep codes such as 007 intact."""
-    by_column = tables.withColumn("cells", F.expr("transform(sequence(0, width - 1), c -> transform(data, r -> r[c]))"))
-    type_of = column_type if infer_types else lambda _: F.lit("string")
-    return by_column.withColumn("column_types", F.transform("cells", type_of))
+        def differs_from(step: int) -> Column:
+            places = F.sequence(F.lit(0), F.size(ordered) - 1)
+            return F.filter(places, lambda i: ~F.get(ordered, i + step)["name"].eqNullSafe(ordered[i]["name"]))
 
+        runs = F.zip_with(differs_from(-1), differs_from(1), lambda first, last: run_of_names(first, last + 1))
+        placed = F.zip_with(ordered["place"], F.flatten(runs), lambda place, name: F.struct(place, name.alias("name")))
+        return F.sort_array(placed)["name"]
 
-def typed_tables(pages: DataFrame, infer_types: bool = True, labels: Sequence[str] = LABELS) -> DataFrame:
-    """Per page: ``status``, ``reason``, ``data_rows``, ``headers``, ``column_types`` and the cleaned ``values``.
+    ordered = F.sort_array(F.transform(names, lambda name, place: F.struct(name.alias("name"), place.alias("place"))))
+    suffixed = F.array_distinct(F.filter(names, lambda name: name.rlike(r"\.[0-9]+\z")))
+    mended = let(suffixed, lambda suffixed: let(ordered, lambda ordered: renamed(ordered, suffixed)))
+    return F.when(F.size(F.array_distinct(names)) < F.size(names), mended).otherwise(names)
 
-    Each element of ``values`` is one column, with an array for each of ``VALUE_COLUMNS``; only the array of the
-    column's type is filled.
+
+def typed_tables(pages: DataFrame, infer_types: bool = True) -> DataFrame:
+    """``first_tables`` with ``headers``, ``column_types`` and the ``band_types``.
+
+    Turn inference off to keep codes such as 007 intact.
     """
+    types = F.transform("bands", lambda band: let(data_texts(band), column_type) if infer_types else F.lit("string"))
+    by_column = "flatten(zip_with(bands, band_types, (band, type) -> array_repeat(type, int(band.right - band.left))))"
+    typed = with_headers(first_tables(pages)).withColumn("band_types", types)
+    return typed.withColumn("column_types", F.expr(by_column))
 
-    def typed(cells: Column, type_name: Column) -> Column:
-        arrays = (F.when(type_name == name, cells).otherwise(F.array()).cast(f"array<{name}>") for name in COLUMN_TYPES)
-        return F.struct(*(array.alias(name) for array, name in zip(arrays, VALUE_COLUMNS)))
 
-    cleaned = F.transform("cells", lambda cells: clean_texts(cells, labels))
-    return with_types(with_headers(first_tables(pages)), infer_types).select(
-        "source",
-        "status",
-        "reason",
-        F.array_size("data").alias("data_rows"),
-        "headers",
-        "column_types",
-        F.zip_with(cleaned, "column_types", typed).alias("values"),
+def typed_bands(tables: DataFrame, *page_columns: str, labels: Sequence[str] = LABELS) -> DataFrame:
+    """``typed_tables`` with a row per band, or a single row if there is no table. A page's rows follow each other.
+
+    A band has the ``source``, the ``page_columns``, its ``first_column``, its columns' ``names``, their
+    ``column_type``, and their cleaned values in that one of the arrays ``VALUE_COLUMNS`` which has this type.
+    """
+    bands = _per_band(tables, column_type="band_types").withColumn("cleaned", clean_texts(F.col("cells"), labels))
+    values = (
+        f"cast(if(column_type = '{name}', cleaned, array()) AS array<{name}>) AS {column}"
+        for name, column in zip(COLUMN_TYPES, VALUE_COLUMNS)
     )
+    return bands.selectExpr("source", *page_columns, "first_column", "names", "column_type", *values)
 
 
-def typed_cells(tables: DataFrame) -> DataFrame:
-    """``typed_tables`` in long form, the one shape that holds all pages: a row per data cell."""
-    columns = _per_column(tables, header="headers", column_type="column_types", values="values")
-    zipped = F.arrays_zip(*(F.col("values")[name].alias(name) for name in VALUE_COLUMNS))
-    cells = columns.select("*", F.posexplode(zipped).alias("row_index", "cell"))
+def typed_cells(bands: DataFrame) -> DataFrame:
+    """``typed_bands`` in long form, the one shape that holds all pages: a row per data cell."""
+    cells = _per_column(bands).select("*", F.posexplode(F.arrays_zip(*VALUE_COLUMNS)).alias("row_index", "cell"))
     return cells.select("source", "row_index", "col_index", "header", "column_type", "cell.*")
 
 
 def cell_counts(tables: DataFrame) -> DataFrame:
-    """``typed_tables`` with the number of data cells, and of null ones among them, in place of the values."""
+    """What ``typed_tables`` tells of each page, with the number of its data cells and of the null ones among them."""
 
-    def total(size_of: str) -> Column:
-        sizes = " + ".join(size_of.format(f"column.{name}") for name in VALUE_COLUMNS)
-        return F.zeroifnull(F.expr(f"aggregate(values, 0L, (cells, column) -> cells + {sizes})"))
+    def add_nulls(total: Column, band: Column) -> Column:
+        return total + F.size(F.filter(data_texts(band), is_null_text)) * (band["right"] - band["left"])
 
-    counts = {"cell_count": total("size({})"), "null_cells": total("size(filter({}, value -> value is null))")}
-    return tables.withColumns(counts).drop("data_rows", "values")
+    cells = F.zeroifnull(F.col("width") * F.col("data_rows")).alias("cell_count")
+    nulls = F.zeroifnull(F.aggregate("bands", F.lit(0).cast("long"), add_nulls)).alias("null_cells")
+    return tables.select("source", "status", "reason", "headers", "column_types", cells, nulls)
 
 
 def column_headers(tables: DataFrame) -> DataFrame:
     """The name of every column of ``first_tables``."""
-    return _per_column(with_headers(tables), header="headers")
+    named = with_headers(tables.where("status = 'converted'"))
+    return named.select("source", F.posexplode_outer("headers").alias("col_index", "header"))
 
 
 def column_types(tables: DataFrame) -> DataFrame:
     """The type and the number of missing values of every column of ``first_tables``."""
-    columns = _per_column(with_types(tables), column_type="column_types", cells="cells")
-    return columns.withColumn("null_count", F.size(F.filter("cells", is_null_text)).cast("long")).drop("cells")
+    bands = tables.withColumn("band", F.explode("bands")).withColumn("cells", data_texts(F.col("band")))
+    nulls = F.size(F.filter("cells", is_null_text)).cast("long")
+    described = bands.withColumns({"column_type": column_type(F.col("cells")), "null_count": nulls})
+    columns = "explode(sequence(int(band.left), int(band.right - 1))) AS col_index"
+    return described.selectExpr("source", columns, "column_type", "null_count")
 
 
 def label_counts(tables: DataFrame) -> DataFrame:
     """Per column and label, the cells that lose it. A label unlike the column's name is probably real text."""
-    columns = _per_column(with_types(with_headers(tables)), header="headers", cells="cells")
-    labelled = columns.withColumn("labels", F.array_remove(F.transform("cells", lambda cell: label_of(cell)), ""))
-    return labelled.withColumn("label", F.explode(F.array_distinct("labels"))).select(
-        "source",
-        "col_index",
-        "label",
-        "header",
-        F.expr("bigint(size(filter(labels, other -> other = label))) AS cell_count"),
-        (F.col("label") != F.col("header")).alias("suspicious"),
+    labels = F.array_remove(F.transform("cells", lambda cell: label_of(cell)), "")
+    bands = _per_band(with_headers(tables)).withColumn("labels", labels)
+    counted = bands.withColumn("label", F.explode(F.array_distinct("labels")))
+    counted = counted.withColumn("cell_count", F.expr("bigint(size(filter(labels, other -> other = label)))"))
+    suspicious = (F.col("label") != F.col("header")).alias("suspicious")
+    return _per_column(counted).select("source", "col_index", "label", "header", "cell_count", suspicious)
+
+
+def _texts_of(band: Column) -> Column:
+    """The texts of all rows in a band, those of the header first."""
+    crossing = F.filter("wide_boxes", lambda box: (box["left"] <= band["left"]) & (band["left"] < box["right"]))
+    boxes, height = band["boxes"], F.col("header_rows") + F.col("data_rows")
+    expanded = let(F.sort_array(F.concat(boxes, crossing)), lambda boxes: _filled(boxes, "top", "rows", height))
+    return F.when(F.size(boxes) == height, boxes["text"]).otherwise(expanded)
+
+
+def _filled(stretches: Column, start: str, length: str, total: Column) -> Column:
+    """``total`` texts from ascending ``stretches``, whose fields ``start`` and ``length`` place their ``text``."""
+
+    def end_of_first(count: Column) -> Column:
+        return F.when(count > 0, stretches[count - 1][start] + stretches[count - 1][length]).otherwise(0)
+
+    def up_to(stretch: Column, place: Column) -> Column:
+        gap = F.array_repeat(F.lit(""), stretch[start] - end_of_first(place))
+        return F.concat(gap, F.array_repeat(stretch["text"], stretch[length]))
+
+    rest = F.array_repeat(F.lit(""), total.cast("int") - end_of_first(F.size(stretches)))
+    return F.concat(F.flatten(F.transform(stretches, up_to)), rest)
+
+
+def _in_sections(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(
+        "*",
+        "if(row < header_rows, 'header', 'data') AS section",
+        "if(row < header_rows, row, row - header_rows) AS row_index",
     )
 
 
-def _per_column(tables: DataFrame, **arrays: str) -> DataFrame:
-    zipped = F.arrays_zip(*(F.col(array).alias(name) for name, array in arrays.items()))
-    return tables.select("source", F.posexplode(zipped).alias("col_index", "of")).select("source", "col_index", "of.*")
+def _per_band(named_tables: DataFrame, **arrays: str) -> DataFrame:
+    names = F.expr("transform(bands, band -> slice(headers, int(band.left) + 1, int(band.right - band.left)))")
+    others = (F.col(array).alias(name) for name, array in arrays.items())
+    zipped = F.arrays_zip(F.col("bands").alias("band"), names.alias("names"), *others)
+    bands = named_tables.select("*", F.inline_outer(zipped))
+    return bands.withColumns({"first_column": F.col("band.left").cast("int"), "cells": data_texts(F.col("band"))})
+
+
+def _per_column(bands: DataFrame) -> DataFrame:
+    columns = bands.select("*", F.posexplode("names").alias("place", "header"))
+    return columns.withColumn("col_index", F.col("first_column") + F.col("place"))
 
 
 @contextmanager

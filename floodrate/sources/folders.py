@@ -9,6 +9,7 @@ A *file set* is a DataFrame with one row per ``filename`` that has either the by
 
 import errno
 import functools
+import itertools
 import math
 import os
 import posixpath
@@ -36,6 +37,12 @@ OPENING_BYTES = 64 << 10
 _LISTING = "filename string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz"
 _LISTING_BATCH_ROWS = 10_000
 
+# What common file systems allow, less room for the name under which a file is first written.
+_MAX_NAME_BYTES, _MAX_PATH_BYTES = 255, 4_000
+
+# The name of a file that is still being written, or whose task was lost before it could finish.
+_UNFINISHED = r"(\A|/)\.[0-9a-f]{32}\.partial\z"
+
 # Errors that come from the name of a file. Others are faults of the storage, which fail the task so that it is retried.
 _NAME_ERRORS = {
     errno.EBUSY,
@@ -62,10 +69,33 @@ class Folder:
         else:
             self.file_system, self.root = fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else location)
 
-    def entries(self, subfolder: str) -> list[fs.FileInfo]:
-        """The files and folders directly inside ``subfolder``."""
-        found = self.file_system.get_file_info(fs.FileSelector(self._path(subfolder)))
-        return [entry for entry in found if entry.type in (fs.FileType.File, fs.FileType.Directory)]
+    def entries(self, subfolder: str) -> Iterator[list[fs.FileInfo]]:
+        """The files and folders directly inside ``subfolder``, a bounded number at a time.
+
+        A mounted folder is also read that way. Arrow offers other stores' listings only as a whole.
+        """
+        if self._is_mounted():
+            paths = itertools.batched((entry.path for entry in os.scandir(self._path(subfolder))), _LISTING_BATCH_ROWS)
+            pieces = map(self.file_system.get_file_info, paths)
+        else:
+            whole = self.file_system.get_file_info(fs.FileSelector(self._path(subfolder)))
+            pieces = itertools.batched(whole, _LISTING_BATCH_ROWS)
+        for piece in pieces:
+            yield [entry for entry in piece if entry.type in (fs.FileType.File, fs.FileType.Directory)]
+
+    def obstacle(self, name: str) -> str | None:
+        """Why no file could be stored under ``name`` as the folder stands, or None if one could."""
+        try:
+            paths = [self._path(path) for path in (name, *folders_above(name))]
+        except UnusableName as error:
+            return str(error)
+        longest_part = max(len(part.encode()) for part in name.split("/"))
+        if longest_part > _MAX_NAME_BYTES or len(paths[0].encode()) > _MAX_PATH_BYTES:
+            return f"{name!r} is too long for a file name"
+        target, *above = self.file_system.get_file_info(paths)
+        if posixpath.basename(name) in ("", ".") or target.type == fs.FileType.Directory:
+            return f"{name!r} names a folder"
+        return f"{name!r} lies below a file" if any(entry.is_file for entry in above) else None
 
     def open(self, name: str) -> pa.NativeFile:
         """Open a file for reading its raw bytes."""
@@ -73,8 +103,7 @@ class Folder:
 
     def mapped(self, name: str) -> pa.Buffer:
         """A whole file for random access: mapped into memory if the folder is mounted, and fetched otherwise."""
-        is_mounted = isinstance(self.file_system, fs.LocalFileSystem)
-        with pa.memory_map(self._path(name)) if is_mounted else self.open(name) as stream:
+        with pa.memory_map(self._path(name)) if self._is_mounted() else self.open(name) as stream:
             return stream.read_buffer()
 
     def chunks(self, name: str) -> Iterator[bytes]:
@@ -101,12 +130,20 @@ class Folder:
                 raise UnusableName(f"{name!r} cannot be written: {os.strerror(error.errno)}") from error
             raise
 
+    def _is_mounted(self) -> bool:
+        return isinstance(self.file_system, fs.LocalFileSystem)
+
     def _path(self, name: str) -> str:
         if name.startswith("/") or ".." in name.split("/") or "\0" in name:
             raise UnusableName(f"{name!r} is no path within the folder")
         return posixpath.join(self.root, name)
 
 
+def folders_above(name: str) -> list[str]:
+    """The folders that a relative path leads through."""
+    return list(itertools.accumulate(posixpath.normpath(name).split("/")[:-1], posixpath.join))
+
+
 def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
     """The file set of ``folder``: ``filename`` (relative), ``size_bytes``, ``modified_at`` (UTC) and ``folder``.
 
@@ -121,13 +158,13 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> Data
         root = Folder(location)
         for batch in batches:
             for subfolder in batch["filename"].to_pylist():
-                yield from _listing(subfolder, root.entries(subfolder)).to_batches(_LISTING_BATCH_ROWS)
+                yield from (_listing(subfolder, piece) for piece in root.entries(subfolder))
 
     depths = [pin(spark.sql("SELECT '' AS filename").mapInArrow(list_subfolders, _LISTING))]
     while recursive and not (subfolders := depths[-1].where("is_folder")).isEmpty():
         depths.append(pin(_spread(subfolders).mapInArrow(list_subfolders, _LISTING)))
     files = functools.reduce(DataFrame.union, depths).where("not is_folder").drop("is_folder")
-    return files.withColumn("folder", F.lit(location))
+    return files.where(~F.col("filename").rlike(_UNFINISHED)).withColumn("folder", F.lit(location))
 
 
 def with_sizes(files: DataFrame) -> DataFrame:
@@ -204,8 +241,8 @@ def _digest_files(folders: pa.Array, names: pa.Array, algorithms: pa.Array) -> p
     return pa.array(digests, ARROW_DIGESTS_TYPE)
 
 
-def _listing(subfolder: str, entries: list[fs.FileInfo]) -> pa.Table:
-    return pa.table(
+def _listing(subfolder: str, entries: list[fs.FileInfo]) -> pa.RecordBatch:
+    return pa.record_batch(
         {
             "filename": pa.array([posixpath.join(subfolder, entry.base_name) for entry in entries], pa.string()),
             "is_folder": pa.array([not entry.is_file for entry in entries], pa.bool_()),

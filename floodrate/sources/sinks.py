@@ -1,6 +1,8 @@
 """Parquet and CSV output. Each writer replaces its earlier output and returns the table as stored."""
 
 import functools
+import itertools
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -72,3 +74,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def quoted(name: str) -> str:
     """A column name that Spark takes literally even if it holds dots or backticks."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def distinct_names(names: Sequence[str]) -> list[str]:
+    """Suffix names with _1, _2, ... until they differ in more than case, as Spark needs them to."""
+    reserved, used, distinct = {name.lower() for name in names}, {}, []
+    for name in names:
+        if suffixes := used.get(name.lower()):
+            name = next(new for suffix in suffixes if (new := f"{name}_{suffix}").lower() not in reserved)
+        reserved.add(name.lower())
+        used[name.lower()] = itertools.count(1)
+        distinct.append(name)
+    return distinct

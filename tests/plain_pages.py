@@ -5,9 +5,15 @@ import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
-from floodrate.functions.cells import NULL_TEXTS
 from tests.tables import rows_of
 
+COLUMN_TYPES = ("string", "bigint", "double", "boolean")
+
+# The cell texts that stand for a missing value.
+NULL_TEXTS = {
+    *("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN"),
+    *("<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"),
+}
 LABEL = re.compile(r"(Name|Title|Type|Description|Is\s+Searchable)\s+")
 _NUMBER = re.compile(r"[+-]?([0-9][0-9,]*\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 _CELLS, _SECTIONS = {"td", "th"}, {"thead", "tbody", "tfoot", "caption"}

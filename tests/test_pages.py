@@ -11,15 +11,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from floodrate.functions.cells import COLUMN_TYPES, NULL_TEXTS
-from floodrate.plans.pages import jobs, queries
+from floodrate.plans.pages import jobs, queries, tables
 from floodrate.plans.pages.markup import tables_in
 from floodrate.plans.pages.recovery import recovered_rows
 from floodrate.plans.steps import queries as steps
+from floodrate.sources.folders import Folder
 from floodrate.sources.tables import read_table
 from tests import awkward
 from tests.compare import assert_rows
-from tests.plain_pages import LABEL, first_table, tables_of, typed, unlabelled
+from tests.plain_pages import COLUMN_TYPES, LABEL, NULL_TEXTS, first_table, tables_of, typed, unlabelled
 from tests.tables import files_in, rows_of, write_files
 
 
@@ -48,6 +48,18 @@ def pages_frame(spark, **pages):
     return spark.createDataFrame([(f"{name}.html", html) for name, html in pages.items()], "source string, html string")
 
 
+def grids_in(page):
+    """The header and data rows that the boxes of a page's first table describe. No two boxes may overlap."""
+    for table in tables_in(page):
+        grid = [[None] * table["width"] for _ in range(table["header_rows"] + table["data_rows"])]
+        for top, rows, text, left, right in sum((boxes for _, _, boxes in table["bands"]), table["wide_boxes"]):
+            for row, column in itertools.product(range(top, top + rows), range(left, right)):
+                assert grid[row][column] is None
+                grid[row][column] = text
+        grid = [[text or "" for text in row] for row in grid]
+        yield grid[: table["header_rows"]], grid[table["header_rows"] :]
+
+
 def test_grid(spark, data_dir):
     expected = [
         (source, section, row, column, cell)
@@ -154,8 +166,7 @@ def test_version_changes(spark, any_dir):
     ],
 )
 def test_known_grids(source, header, data):
-    table = next(table for table in tables_in(awkward.PAGES[source]) if table["depth"] == 0)
-    assert (table["header"], table["data"]) == (header, data)
+    assert list(grids_in(awkward.PAGES[source])) == [(header, data)]
 
 
 CONTENT = st.lists(
@@ -163,7 +174,8 @@ CONTENT = st.lists(
 )
 CELL = st.tuples(
     st.sampled_from(["<td", "<th", "<TD"]),
-    st.sampled_from([">", ">", " colspan=2>", " rowspan='3'>", ' title="a>b">', ' style="display: none">']),
+    st.sampled_from(["", "", " colspan=2", " colspan=0000000004"]),
+    st.sampled_from([">", ">", " rowspan=2>", " rowspan='3'>", ' title="a>b">', ' style="display: none">']),
     CONTENT.map("".join),
     st.sampled_from(["", "</td>", "<!-- <td>x -->"]),
 ).map("".join)
@@ -176,22 +188,73 @@ ROW = st.tuples(ROW_START, st.lists(CELL).map("".join))
 def test_any_table_reads_as_with_the_standard_parser(rows):
     page = f"<table>{''.join(rows)}</table>"
     expected = first_table(page)
-    found = [(table["header"], table["data"]) for table in tables_in(page)]
-    assert found == ([(expected.header, expected.data)] if expected else [])
+    assert list(grids_in(page)) == ([(expected.header, expected.data)] if expected else [])
 
 
 def test_countless_unclosed_and_stray_tags_do_not_stall_a_page():
     page = "<table><tr><td>" + "<b>x" * 200_000 + "</i>" * 200_000 + "</b>" * 100_000
-    assert [table["data"] for table in tables_in(page)] == [[["x" * 200_000]]]
+    assert list(grids_in(page)) == [([], [["x" * 200_000]])]
+
+
+def test_an_abruptly_closed_comment_and_an_escaped_style():
+    assert list(grids_in("<!--><table><tr><td>a<td style='display&#58;none'>b</table>")) == [([], [["a"]])]
 
 
-def test_plain_cells_read_the_same_in_one_step_as_tag_by_tag():
-    """A space in the end tag changes nothing in HTML, but keeps a cell from being taken in one step."""
+def test_random_spans_and_repeated_names_are_expanded_by_spark(spark):
     rng = random.Random(1)
-    pieces = ["<b>", "</b>", "<b>", "</b>", "<td>", "</td>", "<", ">", "&", "amp", ";", "td", "<!--", "--", "a", " "]
-    for _ in range(20_000):
-        page = f"<table><tr><td>x{''.join(rng.choices(pieces, k=rng.randrange(13)))}</td>"
-        assert list(tables_in(page)) == list(tables_in(page.replace("</td>", "</td >")))
+
+    def row(tag):
+        spans = (f"colspan={rng.choice([1, 1, 2, 5])} rowspan={rng.choice([1, 1, 3])}" for _ in range(rng.randrange(5)))
+        return "<tr>" + "".join(f"<{tag} {span}>{rng.choice(['a', 'a.1', 'a.3', 'b', ''])}" for span in spans)
+
+    pages = {str(n): "<table>" + "".join(map(row, ["th"] * (n % 3) + ["td"] * (n % 5))) for n in range(300)}
+    found = tables.first_tables(pages_frame(spark, **pages))
+    plain = {f"{name}.html": table for name, html in pages.items() if (table := first_table(html))}
+    rows = [
+        (source, section, *numbered)
+        for source, table in plain.items()
+        for section in ("header", "data")
+        for numbered in enumerate(getattr(table, section))
+    ]
+    assert_rows(tables.grid_rows(found), rows)
+    assert_rows(tables.grid_cells(found), [(*place, *cell) for *place, cells in rows for cell in enumerate(cells)])
+    names = [(source, *column) for source, table in plain.items() for column in enumerate(table.names())]
+    assert_rows(tables.column_headers(found), names)
+
+
+def test_spans_of_any_size_are_honoured(spark):
+    pages = pages_frame(spark, wide="<table><tr><td colspan=1200 rowspan=99999999999>a<td>b<tr><td>c</table>")
+    rows = tables.grid_rows(tables.first_tables(pages)).select("cells")
+    assert_rows(rows, [(["a"] * 1200 + [last],) for last in "bc"])
+    shape = tables.page_status(pages_frame(spark, huge="<table><tr><td colspan=2000000000>a<td>b</table>"))
+    assert_rows(shape.drop("reason"), [("huge.html", "converted", 0, 1, 2_000_000_001)])
+
+
+def test_thirty_million_cells_from_a_small_page_convert_alone_and_nested(spark, tmp_path):
+    vast = "<table><tr>" + "<td colspan=1000>x" * 30 + "<tr><td>y" * 1000 + "</table>"
+    pages = pages_frame(spark, vast=vast, nested=f"<table><tr><td>{vast}<td>z</table>")
+    assert_rows(jobs.convert_pages(pages, str(tmp_path)).select("status"), [("converted",)] * 2)
+    assert pq.read_table(tmp_path / "vast.parquet", columns=["29999"])[0].to_pylist() == ["x"] + [None] * 1000
+    lines = (tmp_path / "vast.csv").read_text().splitlines()
+    assert lines[1:] == [",".join("x" * 30_000), *["y" + "," * 29_999] * 1000]
+    assert (tmp_path / "nested.csv").read_text() == f"0,1\n{'x' * 30}{'y' * 1000},z\n"
+
+
+def test_very_many_repeats_of_a_name_are_numbered_quickly(spark):
+    found = tables.first_tables(pages_frame(spark, wide="<table><tr><th colspan=100000>a<th>a.2</table>"))
+    assert tables.with_headers(found).first().headers == ["a", "a.1", *(f"a.{n}" for n in range(3, 100_001)), "a.2"]
+
+
+def test_only_pages_are_read_but_every_file_gets_a_status(spark, tmp_path):
+    folder = write_files(tmp_path, dict.fromkeys(["a.html", "b.htm", "c.HTML", "d.html.bak"], b"<table><tr><td>1"))
+    assert_rows(jobs.read_pages(spark, folder), [("a.html", "<table><tr><td>1")])
+    statuses = tables.page_status(jobs.read_page_folder(spark, folder)).select("status")
+    assert_rows(statuses, [("converted",), *[("ignored",)] * 3])
+
+
+def test_a_flat_folder_is_listed_in_bounded_pieces(tmp_path):
+    write_files(tmp_path, {f"{number}.html": b"" for number in range(10_001)})
+    assert [len(piece) for piece in Folder(f"file:{tmp_path}").entries("")] == [10_000, 1]
 
 
 def test_folder_is_converted_beside_its_pages(spark, tmp_path):
@@ -222,10 +285,9 @@ def test_codes_survive_without_type_inference(spark, tmp_path):
 
 def test_failing_pages_do_not_stop_the_rest(spark, tmp_path):
     (tmp_path / "blocked.parquet" / "in the way").mkdir(parents=True)
-    plain, vast = "<table><tr><td>1</table>", "<table><tr>" + "<td colspan=1000>x" * 30 + "<tr><td>y" * 1000
-    report = jobs.convert_pages(pages_frame(spark, blocked=plain, vast=vast, fine=plain), str(tmp_path))
-    expected = [("blocked.html", "failed"), ("vast.html", "failed"), ("fine.html", "converted")]
-    assert_rows(report.select("source", "status"), expected)
+    plain = "<table><tr><td>1</table>"
+    report = jobs.convert_pages(pages_frame(spark, blocked=plain, fine=plain), str(tmp_path))
+    assert_rows(report.select("source", "status"), [("blocked.html", "failed"), ("fine.html", "converted")])
     assert not list(tmp_path.glob("*.partial"))
 
 

@@ -12,25 +12,34 @@ from pyspark.sql.types import MapType, StringType
 _BUILT_IN = {"md5": F.md5, "sha1": F.sha1} | {
     f"sha{bits}": functools.partial(F.sha2, numBits=bits) for bits in (224, 256, 384, 512)
 }
-_PYTHON_ONLY = ["sha3_256", "blake2b"]
-ALGORITHMS = [*_BUILT_IN, *_PYTHON_ONLY]
+
+# The algorithms that a download plan may name. Under any other its checksum cannot be verified.
+CHECKSUM_ALGORITHMS = [*_BUILT_IN, "sha3_256", "blake2b"]
 
 DIGESTS_TYPE = MapType(StringType(), StringType())
 ARROW_DIGESTS_TYPE = pa.map_(pa.string(), pa.string())
 
 
 def known_algorithm(name: Column) -> Column:
-    """The name in lower case if it is one of ``ALGORITHMS``, else null."""
-    return F.when(F.lower(name).isin(ALGORITHMS), F.lower(name))
+    """The name in lower case if it is one of ``CHECKSUM_ALGORITHMS``, else null."""
+    return F.when(F.lower(name).isin(CHECKSUM_ALGORITHMS), F.lower(name))
+
+
+def is_available(algorithm: str) -> bool:
+    """Whether ``hashlib`` has a digest of a fixed length under this name."""
+    try:
+        return hashlib.new(algorithm).digest_size > 0
+    except ValueError:
+        return False
 
 
 def digests_of(content: Column, algorithms: Column) -> Column:
-    """A map from each name in the array ``algorithms`` to the digest of ``content``; other names give null.
+    """A map from each name in the array ``algorithms`` to the digest of ``content``.
 
     Bytes leave the JVM only for rows that ask for an algorithm that Spark lacks.
     """
     built_in = [F.when(F.array_contains(algorithms, name), digest(content)) for name, digest in _BUILT_IN.items()]
-    others = F.array_intersect(algorithms, F.lit(_PYTHON_ONLY))
+    others = F.array_except(algorithms, F.lit(list(_BUILT_IN)))
     from_python = F.arrow_udf(_digest_batch, DIGESTS_TYPE)(F.when(F.size(others) > 0, content), others)
     return F.map_concat(F.map_from_arrays(F.lit(list(_BUILT_IN)), F.array(*built_in)), from_python)
 

@@ -1,33 +1,49 @@
 """Checking landed files against download plans. Nothing here changes a file.
 
-``entries`` is the result of ``manifests.expectations``. However many entries list a file, it is read once and
-digested only under the algorithms that they ask for; after that only digests are joined.
+``entries`` is the result of ``manifests.expectations``. However many entries list a file, it is digested once, by the
+task that reads it. Only names, sizes and digests are ever shuffled.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floodrate.functions.digests import ALGORITHMS
+from floodrate.functions.digests import CHECKSUM_ALGORITHMS, is_available
 from floodrate.operators.joins import lookup
 from floodrate.sources.folders import with_digests, with_sizes
 from floodrate.workspace import pin
 
 INVENTORY_ALGORITHMS = ("sha256", "md5", "sha3_256")
 
+# Wanted file names are hashed into at most this many slots, which is what makes their list fit for a broadcast.
+NAME_SLOTS = 1 << 22
+
 _CLAIM = ["filename", "algorithm", "expected"]
 
 
-def listed_files(entries: DataFrame, files: DataFrame) -> DataFrame:
-    """The files that some entry lists, with the ``digests`` that their entries ask for."""
-    wanted = entries.groupBy("filename").agg(F.collect_set("algorithm").alias("algorithms"))
-    return with_digests(files.join(wanted, "filename"))
+def listed_files(entries: DataFrame, files: DataFrame, always: Sequence[str] = ()) -> DataFrame:
+    """``filename``, ``size_bytes`` and ``digests`` of at least the listed files, under at least their algorithms.
+
+    With algorithms to apply ``always``, every file is returned.
+    """
+    bit = F.expr(f"shiftleft(1, int(array_position(array{tuple(CHECKSUM_ALGORITHMS)}, algorithm)))")
+    wanted = entries.groupBy(_name_slot()).agg(F.bit_or(F.zeroifnull(bit)).alias("bits"))
+    found = files.select("*", _name_slot()).join(F.broadcast(wanted), "slot", "left" if always else "inner")
+    asked = F.filter(F.lit(CHECKSUM_ALGORITHMS), lambda _, place: F.getbit("bits", place + 1) == 1)
+    algorithms = F.array_union(asked, F.lit(list(always)).cast("array<string>"))
+    digested = with_digests(with_sizes(found).withColumn("algorithms", algorithms))
+    return digested.select("filename", "size_bytes", "digests")
+
+
+def narrowed_to(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least the ``files`` whose name is ``wanted``, picked out without a shuffle."""
+    slots = F.broadcast(wanted.select(_name_slot()).distinct())
+    return files.select("*", _name_slot()).join(slots, "slot", "left_semi").drop("slot")
 
 
 def audit_entries(entries: DataFrame, files: DataFrame) -> DataFrame:
     """Per entry: whether its file is present, its digest, how that compares with ``expected``, and whether to fetch."""
-    found = listed_files(entries, files).select("filename", "digests")
     present, digest = F.col("digests").isNotNull(), F.col("digests")[F.col("algorithm")]
     verification = (
         F.when(~present, "missing")
@@ -36,7 +52,7 @@ def audit_entries(entries: DataFrame, files: DataFrame) -> DataFrame:
         .when(digest == F.col("expected"), "ok")
         .otherwise("mismatch")
     )
-    return lookup(entries, found, ["filename"], "left").select(
+    return lookup(entries, listed_files(entries, files), ["filename"], "left").select(
         "manifest_id",
         "entry_index",
         "filename",
@@ -48,12 +64,11 @@ def audit_entries(entries: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def verified_files(entries: DataFrame, files: DataFrame) -> DataFrame:
-    """The files whose content matches the checksum of at least one entry, each once."""
-    claims = entries.where(F.col("algorithm").isNotNull()).select(*_CLAIM).distinct()
-    holds = (F.col("filename") == F.col("claimed")) & (F.col("digests")[F.col("algorithm")] == F.col("expected"))
-    digested = listed_files(claims, files)
-    return digested.join(claims.withColumnRenamed("filename", "claimed"), holds, "left_semi").drop("digests")
+def verified_files(entries: DataFrame, digested: DataFrame) -> DataFrame:
+    """The ``filename`` and ``size_bytes`` of those ``listed_files`` that match the checksum of at least one entry."""
+    offers = digested.select("filename", "size_bytes", F.explode_outer("digests").alias("algorithm", "expected"))
+    claims = entries.select(*_CLAIM).distinct()
+    return pin(offers).join(claims, _CLAIM, "left_semi").select("filename", "size_bytes").distinct()
 
 
 def claim_counts(entries: DataFrame) -> DataFrame:
@@ -67,15 +82,13 @@ def file_verdicts(claims: DataFrame, files: DataFrame) -> DataFrame:
     A file's few digests are looked up among the ``claim_counts``, so it does not matter how often it is listed.
     """
     listings = claims.groupBy("filename").agg(
-        F.collect_set("algorithm").alias("algorithms"),
         F.sum("count").alias("entry_count"),
         F.sum(F.when(F.col("algorithm").isNotNull(), F.col("count"))).alias("checked_count"),
     )
-    listed = files.join(listings, "filename", "left").withColumn("algorithms", F.coalesce("algorithms", F.array()))
-    totals = ["filename", "entry_count", "checked_count"]
-    digests = with_digests(listed).select(*totals, F.explode_outer("digests").alias("algorithm", "expected"))
-    met = digests.join(claims, _CLAIM, "left").groupBy(*totals).agg(F.sum("count").alias("ok_count")).fillna(0)
-    counts = met.withColumn("mismatch_count", F.col("checked_count") - F.col("ok_count")).drop("checked_count")
+    offers = listed_files(claims, files).select("filename", F.explode_outer("digests").alias("algorithm", "expected"))
+    met = offers.join(claims, _CLAIM, "left").groupBy("filename").agg(F.sum("count").alias("ok_count"))
+    found = files.select("filename").join(listings, "filename", "left").join(met, "filename", "left").fillna(0)
+    counts = found.withColumn("mismatch_count", F.col("checked_count") - F.col("ok_count")).drop("checked_count")
     verdict = (
         F.when(F.col("entry_count") == 0, "unlisted")
         .when(F.col("ok_count") > 0, "ok")
@@ -86,8 +99,8 @@ def file_verdicts(claims: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def inventory(files: DataFrame, algorithms: Sequence[str] = INVENTORY_ALGORITHMS) -> DataFrame:
-    """The size of every file and its digest under each of ``algorithms``; null under an unknown one."""
-    known = sorted({name.lower() for name in algorithms} & set(ALGORITHMS))
+    """The size of every file and its digest under each of ``algorithms``; null under one that ``hashlib`` lacks."""
+    known = sorted(filter(is_available, {name.lower() for name in algorithms}))
     digested = with_digests(with_sizes(files).withColumn("algorithms", F.lit(known).cast("array<string>")))
     rows = digested.withColumn("algorithm", F.explode(F.lit(list(algorithms))))
     return rows.select("filename", "algorithm", "size_bytes", F.col("digests")[F.lower("algorithm")].alias("digest"))
@@ -100,3 +113,7 @@ def unlisted_files(entries: DataFrame, files: DataFrame) -> DataFrame:
     originals = known.where("listed and size_bytes > 0").groupBy("digest").agg(F.min("filename").alias("copy_of"))
     unlisted = known.where("listed is null")
     return lookup(unlisted, originals, ["digest"], "left").select("filename", "size_bytes", "copy_of")
+
+
+def _name_slot() -> Column:
+    return F.pmod(F.xxhash64("filename"), F.lit(NAME_SLOTS)).alias("slot")

@@ -16,30 +16,31 @@ from pyspark.sql.types import DecimalType, DoubleType
 from floodrate.functions.fields import is_invalid, parse_field, split_fields
 from floodrate.functions.text import BYTE_ORDER_MARK, utf8_text
 from floodrate.operators.columns import computed_once
+from floodrate.operators.joins import hint_if_small
 from floodrate.operators.latest import latest_per_key
 from floodrate.operators.parallel import task_count
 from floodrate.schemas import POLICIES
-from floodrate.sources.folders import CHUNK_BYTES, read_pieces
+from floodrate.sources.folders import CHUNK_BYTES, read_pieces, with_sizes
+from floodrate.sources.sinks import distinct_names, quoted
 
 EXTRACT_SUFFIX = ".csv"
 DELIVERY_ORDER = ["modified_at", "filename", "line_number"]
 
-# Files are dealt out to tasks in blocks of this many lines, so that one large file is parsed by many.
-BLOCK_LINES = 1_000
+# The columns that loaded records have beside the dictionary's fields.
+OWN_COLUMNS = [*DELIVERY_ORDER, "reason", "line", "outcome"]
 
-# The dictionary describes the columns of one table. It is loaded into the query plan, so its size is checked.
-MAX_DICTIONARY_FIELDS = 2_000
+# A file is parsed by the task that reads it. Only one with more bytes than a block of this many long lines is dealt out
+# in such blocks, so that it is parsed by many.
+BLOCK_LINES = 1_000
+_LONG_LINE_BYTES = 256
 
 # Field names with their dictionary types.
 Fields = Mapping[str, str]
 
 
 def dictionary_fields(dictionary: DataFrame) -> dict[str, str]:
-    """The ``field_name`` and ``field_type`` of a data dictionary, by name."""
-    rows = dictionary.select("field_name", "field_type").take(MAX_DICTIONARY_FIELDS + 1)
-    if len(rows) > MAX_DICTIONARY_FIELDS:
-        raise ValueError(f"A data dictionary may define at most {MAX_DICTIONARY_FIELDS} fields")
-    return dict(sorted(rows))
+    """The ``field_name`` and ``field_type`` of a data dictionary, by name. They make up the records' schema."""
+    return dict(sorted(dictionary.select("field_name", "field_type").collect()))
 
 
 def extracts_among(files: DataFrame) -> DataFrame:
@@ -65,19 +66,33 @@ def schema_drift(extracts: DataFrame, fields: Fields) -> DataFrame:
 
 
 def extract_lines(
-    extracts: DataFrame, fields: Fields, piece_bytes: int = CHUNK_BYTES, block_lines: int = BLOCK_LINES
+    extracts: DataFrame,
+    fields: Fields,
+    only: DataFrame | None = None,
+    piece_bytes: int = CHUNK_BYTES,
+    block_lines: int = BLOCK_LINES,
 ) -> DataFrame:
     """One row per record line: its file, ``line_number`` (from 1), ``line`` and ``values``, and facts of its header.
 
     ``width`` is the header's number of fields, and ``places`` gives the index of each of ``fields`` in it, or -1.
-    A file in a folder may have any size; it is streamed in pieces of about ``piece_bytes``.
+    ``only`` is a pinned table of the ``filename`` and ``size_bytes`` of the files to read; by default all are. A file
+    in a folder may have any size; it is streamed in pieces of about ``piece_bytes``.
     """
-    if "content" in extracts.columns:
-        pieces = extracts.withColumn("lines_skipped", F.lit(0))
-    else:
+
+    def blocks_of(size_class: Column) -> DataFrame:
+        files = with_sizes(extracts).where(size_class)
+        if only is not None:
+            files = files.join(hint_if_small(only.where(size_class).select("filename")), "filename", "left_semi")
+        if "content" in files.columns:
+            return _blocks(files.withColumn("lines_skipped", F.lit(0)), block_lines)
         read = functools.partial(_pieces, piece_bytes=piece_bytes)
-        pieces = read_pieces(extracts, read, "content binary, lines_skipped bigint")
-    blocks = _blocks(pieces, block_lines).repartition(task_count(extracts.sparkSession), "filename", "first_line")
+        return _blocks(read_pieces(files, read, "content binary, lines_skipped bigint"), block_lines)
+
+    is_large = F.col("size_bytes") > block_lines * _LONG_LINE_BYTES
+    blocks = blocks_of(~is_large)
+    if only is None or not only.where(is_large).isEmpty():
+        spread = blocks_of(is_large).repartition(task_count(extracts.sparkSession), "filename", "first_line")
+        blocks = blocks.union(spread)
 
     places = F.transform(_texts(fields), lambda name: F.array_position("header", name).cast("int") - 1)
     headed = blocks.withColumn("header", split_fields(F.col("header_line")))
@@ -105,18 +120,23 @@ def _blocks(pieces: DataFrame, block_lines: int) -> DataFrame:
 
 
 def typed_records(lines: DataFrame, fields: Fields) -> DataFrame:
-    """``extract_lines`` with a typed column per field. A line to be rejected also has a ``reason`` and its ``line``."""
+    """``extract_lines`` with a typed column per field. A line to be rejected also has a ``reason`` and its ``line``.
+
+    A field's column gets a suffix, as in ``reason_1``, if Spark could not tell it from one of the ``OWN_COLUMNS``,
+    from a policy column or from another field.
+    """
     count, width = F.size("values"), F.col("width")
     faults = [F.when(count != width, F.format_string("%d fields under a header of %d", count, width))]
-    columns = []
+    by_precedence = [*OWN_COLUMNS, *dict.fromkeys([*POLICIES, *fields])]
+    columns, column_names = [], dict(zip(by_precedence, distinct_names(by_precedence)))
     for index, (name, kind) in enumerate(fields.items()):
         text = F.expr(f"get(values, places[{index}])")
         value = parse_field(text, kind)
-        columns.append(value.alias(name))
+        columns.append(value.alias(column_names[name]))
         faults.append(F.when(value.isNull() & (text != ""), f"{name} is not a valid {kind}"))
-    reason = F.get(F.array_compact(F.array(*faults)), 0)
-    records = lines.select("filename", "modified_at", "line_number", *columns, reason.alias("reason"), "line")
-    return records.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    judged = lines.withColumn("reason", F.get(F.array_compact(F.array(*faults)), 0))
+    rejected_line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    return judged.select("filename", "modified_at", "line_number", *columns, "reason", rejected_line)
 
 
 def value_findings(lines: DataFrame, fields: Fields) -> DataFrame:
@@ -155,8 +175,9 @@ def conflicting_records(records: DataFrame) -> DataFrame:
     """The ids that were delivered with different values: how often, in which fields, and the file that prevails."""
     fields = [name for name in records.columns if name not in ("id", *DELIVERY_ORDER)]
     # Unlike the values themselves, their hashes tell null from everything else.
-    differing = (F.when(F.min(F.xxhash64(name)) != F.max(F.xxhash64(name)), name) for name in fields)
-    named = records.select(*policy_columns(records, ["id"]), *DELIVERY_ORDER, *fields).where(F.col("id").isNotNull())
+    hashes = {name: F.xxhash64(quoted(name)) for name in fields}
+    differing = (F.when(F.min(value) != F.max(value), name) for name, value in hashes.items())
+    named = records.withColumn("id", *policy_columns(records, ["id"])).where(F.col("id").isNotNull())
     deliveries = named.groupBy("id").agg(
         F.count("*").alias("delivery_count"),
         F.array_compact(F.array(*differing)).alias("differing_fields"),

@@ -4,10 +4,13 @@ The ``_folder`` jobs take paths. The others take ``manifests``, rows of (``manif
 file set, so they also serve downloads that are kept in a table.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodrate import schemas
+from floodrate.functions.digests import is_available
 from floodrate.functions.text import utf8_text
 from floodrate.plans.cohorts import RATING_COLUMNS, rating_cohort
 from floodrate.plans.landing import audit, extracts, sync
@@ -22,6 +25,9 @@ from floodrate.workspace import pin
 # Outcome of a download plan.
 DONE, FAILED_ENTRY, INVALID_PLAN = 0, 1, 2
 
+SYNC_COLUMNS = ["manifest_id", "entry_index", "filename", "status", "bytes_written"]
+ACCOUNT_ALGORITHM = "sha3_512"
+
 
 class ChecksumMismatch(ValueError):
     """A landed file does not have the digest that a download plan lists for it."""
@@ -35,11 +41,26 @@ def audit_folder(
 
 
 def sync_folder(spark: SparkSession, plans_dir: str, landing_dir: str, mirror_path: str, output_dir: str) -> int:
-    """Carry out the download plans from a mirror table, and give the worst outcome code of any plan."""
-    mirror = read_checked(spark, mirror_path, schemas.REMOTE_FILES)
-    sync_files(read_manifest_folder(spark, plans_dir), list_files(spark, landing_dir), mirror, output_dir)
-    outcomes = spark.read.parquet(join_path(output_dir, "sync_outcomes"))
-    return outcomes.agg(F.max("outcome")).first()[0] or DONE
+    """Carry out each download plan into a folder of its own, and give the worst outcome code of any plan."""
+    manifests, mirror = read_manifest_folder(spark, plans_dir), read_mirror(spark, mirror_path)
+    sync_files(manifests, list_files(spark, landing_dir), mirror, output_dir)
+    return _worst_outcome(spark, output_dir)
+
+
+def refresh_folder(
+    spark: SparkSession,
+    plans_dir: str,
+    landing_dir: str,
+    mirror_path: str,
+    dictionary_path: str,
+    output_dir: str,
+    algorithm: str = ACCOUNT_ALGORITHM,
+) -> int:
+    """Bring the landing folder itself up to date and load its extracts; give the worst outcome code of any plan."""
+    manifests, mirror = read_manifest_folder(spark, plans_dir), read_mirror(spark, mirror_path)
+    dictionary = read_checked(spark, dictionary_path, schemas.POLICY_DICTIONARY)
+    refresh_files(manifests, list_files(spark, landing_dir), mirror, dictionary, landing_dir, output_dir, algorithm)
+    return _worst_outcome(spark, output_dir)
 
 
 def summarize_folder(
@@ -61,6 +82,12 @@ def read_manifest_folder(spark: SparkSession, plans_dir: str) -> DataFrame:
     )
 
 
+def read_mirror(spark: SparkSession, mirror_path: str) -> DataFrame:
+    """A mirror table if the path ends in .parquet, and otherwise a folder with each URL's file as ``HOST/PATH``."""
+    is_table = mirror_path.rstrip("/").endswith(".parquet")
+    return read_checked(spark, mirror_path, schemas.REMOTE_FILES) if is_table else list_files(spark, mirror_path)
+
+
 def load_plans(manifests: DataFrame, output_dir: str) -> DataFrame:
     """Check every download plan before use, and set aside those that cannot be used.
 
@@ -77,12 +104,13 @@ def audit_files(manifests: DataFrame, files: DataFrame, output_dir: str, strict:
     Writes and returns ``audit``; invalid plans go to ``invalid_manifests``. If ``strict``, a checksum mismatch raises
     ``ChecksumMismatch`` once the report is written.
     """
-    entries = expectations(load_plans(manifests, output_dir))
-    report = write_parquet(audit.audit_entries(entries, files), join_path(output_dir, "audit"))
+    plans = load_plans(manifests, output_dir)
+    audited = _with_plan_files(audit.audit_entries(expectations(plans), files), plans)
+    report = write_parquet(audited, join_path(output_dir, "audit"))
     if strict:
         mismatches = report.where(F.col("verification") == "mismatch").orderBy("manifest_id", "entry_index")
-        if first := mismatches.select(_mismatch_text(F.col("digest"))).first():
-            raise ChecksumMismatch(first[0])
+        if first := mismatches.first():
+            raise ChecksumMismatch(f"{first.filename}: expected digest {first.expected}, found {first.digest}")
     return report
 
 
@@ -95,19 +123,49 @@ def sync_files(manifests: DataFrame, files: DataFrame, mirror: DataFrame, output
     spark, downloads_dir = manifests.sparkSession, join_path(output_dir, "downloads")
     earlier = list_files(spark, downloads_dir) if is_folder(spark, downloads_dir) else None
     plans = pin(parse_manifests(manifests).drop("body"))
-    planned = pin(sync.plan_downloads(expectations(plans), files, mirror, earlier))
-    write_errors = pin(sync.copy_downloads(planned, mirror, downloads_dir))
-
-    status = F.col("status")
-    problem = (
-        F.when(status == "mismatch", _mismatch_text(F.col("fetched")[F.col("algorithm")]))
-        .when(status == "fetch_failed", F.format_string("%s: the mirror does not serve %s", "filename", "url"))
-        .otherwise(F.col("write_error"))
-    )
-    entries = planned.join(write_errors, ["manifest_id", "entry_index"], "left").select(
-        "manifest_id", "entry_index", "filename", "status", "bytes_written", problem.alias("problem")
-    )
-    return write_tables(output_dir, sync_entries=entries, sync_outcomes=_outcomes(plans, entries))["sync_entries"]
+    entries = expectations(plans).withColumn("target", sync.own_path())
+    planned = pin(sync.plan_downloads(entries, files, mirror, downloads_dir, earlier))
+    sync.copy_downloads(planned, mirror, downloads_dir)
+    return _report_sync(plans, planned, downloads_dir, output_dir)
+
+
+def refresh_files(
+    manifests: DataFrame,
+    files: DataFrame,
+    mirror: DataFrame,
+    dictionary: DataFrame,
+    landing_dir: str,
+    output_dir: str,
+    algorithm: str = ACCOUNT_ALGORITHM,
+) -> DataFrame:
+    """Carry out all download plans into one folder, load its verified extracts, and account for every file.
+
+    Downloads are stored in ``landing_dir`` and take the place of the landed ``files`` of the same name; of several,
+    that of the greatest ``manifest_id`` does. Writes the reports of ``sync_files``, the ``records`` of
+    ``ingest_extracts`` and ``file_account``, each replacing earlier output, so a stopped run can simply be repeated.
+
+    Returns the account: each file's ``origin``, size and digest under ``algorithm``, whether it is ``verified``, and
+    for a verified extract its accepted and rejected lines.
+    """
+    if not is_available(algorithm := algorithm.lower()):
+        raise ValueError(f"There is no digest algorithm {algorithm}")
+    plans, fields = load_plans(manifests, output_dir), extracts.dictionary_fields(dictionary)
+    entries = expectations(plans).withColumn("target", F.col("filename"))
+    planned = pin(sync.without_nested_targets(pin(sync.plan_downloads(entries, files, mirror, landing_dir))))
+    now = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+    written = sync.copy_downloads(planned, mirror, landing_dir).withColumn("modified_at", now)
+    _report_sync(plans, planned, landing_dir, output_dir)
+
+    old, new = (audit.listed_files(entries, some, always=[algorithm]) for some in (files, written))
+    current = [(files, pin(old.join(written, "filename", "left_anti"))), (written, pin(new))]
+    digests, lines = [], []
+    for some, digested in current:
+        verified = pin(audit.verified_files(entries, digested))
+        digests.append(digested.join(verified.select("filename", F.lit(True).alias("verified")), "filename", "left"))
+        lines.append(extracts.extract_lines(extracts.extracts_among(some), fields, only=verified))
+    records = _store_records(DataFrame.union(*lines), fields, output_dir)
+    account = _account(DataFrame.union(*digests), files, written, records, algorithm)
+    return write_parquet(account, join_path(output_dir, "file_account"))
 
 
 def ingest_extracts(manifests: DataFrame, files: DataFrame, dictionary: DataFrame, output_dir: str) -> DataFrame:
@@ -117,11 +175,10 @@ def ingest_extracts(manifests: DataFrame, files: DataFrame, dictionary: DataFram
     line number and reason to ``outcome=rejected``. Invalid plans go to ``invalid_manifests``. Returns the accepted
     records as stored.
     """
+    entries, candidates = expectations(load_plans(manifests, output_dir)), extracts.extracts_among(files)
+    verified = pin(audit.verified_files(entries, audit.listed_files(entries, candidates)))
     fields = extracts.dictionary_fields(dictionary)
-    verified = audit.verified_files(expectations(load_plans(manifests, output_dir)), extracts.extracts_among(files))
-    records = extracts.typed_records(extracts.extract_lines(verified, fields), fields)
-    outcome = F.when(F.isnull("reason"), "accepted").otherwise("rejected")
-    stored = write_split(records.withColumn("outcome", outcome), join_path(output_dir, "records"), "outcome")
+    stored = _store_records(extracts.extract_lines(candidates, fields, only=verified), fields, output_dir)
     return stored.where(F.col("outcome") == "accepted").drop("outcome", "reason", "line")
 
 
@@ -155,16 +212,52 @@ def validate_values(files: DataFrame, dictionary: DataFrame, output_dir: str) ->
     return dictionary.select("field_name", "field_type").join(counts, "field_name", "left").fillna(0)
 
 
-def _outcomes(plans: DataFrame, entries: DataFrame) -> DataFrame:
-    first_problem = F.min_by("problem", "entry_index").alias("problem")
-    problems = entries.where("problem is not null").groupBy("manifest_id").agg(first_problem)
+def _store_records(lines: DataFrame, fields: extracts.Fields, output_dir: str) -> DataFrame:
+    outcome = F.when(F.isnull("reason"), "accepted").otherwise("rejected")
+    records = extracts.typed_records(lines, fields).withColumn("outcome", outcome)
+    return write_split(records, join_path(output_dir, "records"), "outcome")
+
+
+def _account(
+    digested: DataFrame, before: DataFrame, written: DataFrame, records: DataFrame, algorithm: str
+) -> DataFrame:
+    outcomes, verified = ("accepted", "rejected"), F.col("verified").isNotNull()
+    counts = records.groupBy("filename").agg(*(F.count_if(F.col("outcome") == each).alias(each) for each in outcomes))
+    for facts in (before.selectExpr("filename", "true AS existed"), written.select("filename", "manifest_id"), counts):
+        digested = digested.join(facts, "filename", "left")
+    is_loaded = verified & F.col("filename").endswith(extracts.EXTRACT_SUFFIX)
+    return digested.select(
+        "filename",
+        F.when(F.isnull("manifest_id"), "kept").when(F.col("existed"), "replaced").otherwise("added").alias("origin"),
+        "manifest_id",
+        "size_bytes",
+        F.col("digests")[algorithm].alias("digest"),
+        verified.alias("verified"),
+        *(F.when(is_loaded, F.zeroifnull(each)).alias(f"{each}_lines") for each in outcomes),
+    )
+
+
+def _report_sync(plans: DataFrame, planned: DataFrame, folder: str, output_dir: str) -> DataFrame:
+    """``path`` tells where an entry's download is stored, whether or not it had to be fetched."""
+    path = F.concat(F.lit(join_path(folder, "")), "target").alias("path")
+    entries = planned.select(*SYNC_COLUMNS, "problem", "name", path)
+    problems = planned.where("problem is not null").select("manifest_id", "problem")
     invalid = F.col("status") != VALID
-    return plans.join(problems, "manifest_id", "left").select(
+    outcomes = plans.join(problems, "manifest_id", "left").select(
         "manifest_id",
         F.when(invalid, INVALID_PLAN).when(F.isnull("problem"), DONE).otherwise(FAILED_ENTRY).alias("outcome"),
         F.when(invalid, F.col("status")).otherwise(F.col("problem")).alias("problem"),
     )
+    reports = {"sync_entries": _with_plan_files(entries, plans), "sync_outcomes": _with_plan_files(outcomes, plans)}
+    return write_tables(output_dir, **reports)["sync_entries"]
+
+
+def _with_plan_files(report: DataFrame, plans: DataFrame) -> DataFrame:
+    """Plans that came from a folder are also named by their ``manifest_file``."""
+    if "manifest_file" not in plans.columns:
+        return report
+    return report.join(plans.select("manifest_id", "manifest_file"), "manifest_id")
 
 
-def _mismatch_text(actual: Column) -> Column:
-    return F.format_string("%s: expected digest %s, found %s", "filename", "expected", actual)
+def _worst_outcome(spark: SparkSession, output_dir: str) -> int:
+    return spark.read.parquet(join_path(output_dir, "sync_outcomes")).agg(F.max("outcome")).first()[0] or DONE

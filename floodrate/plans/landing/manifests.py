@@ -53,9 +53,8 @@ def expectations(plans: DataFrame) -> DataFrame:
     """The entries with their ``expected`` lower-case digest, and the ``algorithm`` if it can be checked."""
     expected = F.lower("checksum")
     algorithm = F.when(expected.isNotNull(), known_algorithm(F.col("checksum_algorithm")))
-    return plan_entries(plans).select(
-        "manifest_id", "entry_index", "filename", "url", expected.alias("expected"), algorithm.alias("algorithm")
-    )
+    entries = plan_entries(plans).withColumns({"expected": expected, "algorithm": algorithm})
+    return entries.drop("checksum", "checksum_algorithm")
 
 
 def conflicts(plans: DataFrame) -> DataFrame:

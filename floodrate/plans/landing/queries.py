@@ -71,7 +71,13 @@ def check_plans_against_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_landing_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the download plans against the publisher's mirror, and return what became of each entry."""
     inputs = _tables(spark, data_dir, "manifests", "landed_files", "remote_files")
-    return jobs.sync_files(*inputs, new_folder(spark, "sync")).drop("problem")
+    return jobs.sync_files(*inputs, new_folder(spark, "sync")).select(*jobs.SYNC_COLUMNS)
+
+
+def sync_and_ingest_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the downloads up to date from the mirror, load the verified extracts, and account for every file."""
+    inputs = _tables(spark, data_dir, "manifests", "landed_files", "remote_files", "policy_dictionary")
+    return jobs.refresh_files(*inputs, new_folder(spark, "landing"), new_folder(spark, "refresh"))
 
 
 def extract_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

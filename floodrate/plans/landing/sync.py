@@ -1,20 +1,27 @@
 """Carrying out download plans against a mirror of the publisher's files.
 
 A plan runs in entry order, stops at its first failure, and later entries see its earlier downloads. All of that
-follows from digests alone, so every entry's outcome is worked out first, in parallel, and then each file is copied
-once, in its final version. Order only matters within one plan, whose size is that of a single input row.
+follows from digests and names alone, so every entry's outcome is worked out first, in parallel, and then each file is
+copied once, in its final version. Order only matters within one plan, whose size is that of a single input row.
+
+A *mirror* is either a table of ``url``, ``http_status`` and ``content``, or the file set of a folder that holds what
+``https://HOST/PATH`` serves as ``HOST/PATH``. The files of a folder are streamed, and may have any size.
 """
 
-from collections.abc import Iterator
+import functools
+import itertools
+import posixpath
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from floodrate.functions.digests import digest_chunks
 from floodrate.operators.joins import hot_keys, lookup, salted_lookup
-from floodrate.plans.landing.audit import audit_entries, listed_files
-from floodrate.sources.folders import TASK_BYTES, Folder, UnusableName, file_work, tasks_for, with_digests, with_sizes
+from floodrate.plans.landing.audit import audit_entries, listed_files, narrowed_to
+from floodrate.sources.folders import TASK_BYTES, Folder, file_work, folders_above, tasks_for
 from floodrate.sources.paths import qualified
 from floodrate.workspace import pin
 
@@ -24,30 +31,30 @@ FETCHES = ("downloaded", "mismatch")
 # Every copy is read back and compared with the mirror under this algorithm, whatever its plan lists.
 COPY_CHECK = "sha256"
 
-_FILE = ["manifest_id", "filename"]
-_ENTRY = [*_FILE, "entry_index", "url", "expected", "algorithm"]
+_ENTRY_KEY = ["manifest_id", "entry_index"]
+_ENTRY = [*_ENTRY_KEY, "name", "filename", "target", "url", "expected", "algorithm"]
 
 
 def own_path() -> Column:
-    """Where an entry's download lies, relative to the folder of all downloads."""
-    return F.concat_ws("/", *_FILE)
+    """Where an entry's download lies if every plan has a folder of its own."""
+    return F.concat_ws("/", "manifest_id", "filename")
 
 
 def check_mirror(entries: DataFrame, mirror: DataFrame) -> DataFrame:
     """Per entry, how what the mirror serves compares with its checksum, in the terms of ``audit.audit_entries``."""
-    served = _available(mirror).withColumnRenamed("url", "filename")
-    audited = audit_entries(entries.withColumn("filename", F.col("url")), served)
+    audited = audit_entries(entries.withColumn("filename", _served_as(mirror)), _served_files(mirror))
     return audited.withColumnRenamed("filename", "url").drop("present", "needs_download")
 
 
 def plan_downloads(
-    entries: DataFrame, files: DataFrame, mirror: DataFrame, earlier: DataFrame | None = None
+    entries: DataFrame, files: DataFrame, mirror: DataFrame, folder: str, earlier: DataFrame | None = None
 ) -> DataFrame:
-    """Each entry's ``status`` and ``bytes_written``, with the ``fetched`` digests of what it downloads.
+    """Each entry's ``status``, ``bytes_written`` and ``problem``, with the ``fetched`` digests of what it downloads.
 
-    Every plan starts from the landed ``files``, overlaid with its own downloads in the file set ``earlier``.
+    An entry is to be stored in ``folder`` under its ``target``; if no file can be, it counts as 'fetch_failed'. Every
+    plan starts from the landed ``files``, overlaid with the targets in the file set ``earlier``.
     """
-    same_file, held, expected = Window.partitionBy(*_FILE), F.col("held"), F.col("expected")
+    same_file, held, expected = Window.partitionBy("manifest_id", "filename"), F.col("held"), F.col("expected")
     satisfied = held.isNotNull() & (expected.isNull() | held[F.col("algorithm")].eqNullSafe(expected))
     facts_of_file = {
         "settled": F.bool_and(satisfied).over(same_file),
@@ -56,103 +63,130 @@ def plan_downloads(
     entries = pin(_with_held_digests(entries, files, earlier).withColumns(facts_of_file))
     # A file that satisfies all of a plan's entries for it is never fetched, so their order does not matter.
     settled = entries.where("settled").select(*_ENTRY, F.lit("cached").alias("status"))
-    unsettled = _with_status(_with_fetched_digests(entries.where("not settled"), mirror))
+    unsettled = _with_status(_with_fetched_digests(entries.where("not settled"), mirror), folder)
     return _stop_at_first_failure(unsettled.unionByName(settled, allowMissingColumns=True))
 
 
-def copy_downloads(planned: DataFrame, mirror: DataFrame, downloads_dir: str) -> DataFrame:
-    """Write the last download of each plan's files, and return the entries whose name could not be used for a file.
+def without_nested_targets(planned: DataFrame) -> DataFrame:
+    """For plans that share a folder: fail each download that would lie below the file of another."""
+    fetches = planned.where(F.col("status").isin(*FETCHES))
+    above = "transform(sequence(1, regexp_count(target, '/')), depth -> substring_index(target, '/', depth))"
+    below = fetches.where("contains(target, '/')").select(*_ENTRY_KEY, F.explode(F.expr(above)).alias("target"))
+    nested = below.join(fetches, "target", "left_semi").select(*_ENTRY_KEY, F.lit(True).alias("nested")).distinct()
+    failure = {"status": F.lit("fetch_failed"), "problem": F.format_string("'%s' lies below a file", "target")}
+    failed = {name: F.when(F.col("nested"), value).otherwise(F.col(name)) for name, value in failure.items()}
+    return _stop_at_first_failure(planned.join(nested, _ENTRY_KEY, "left").withColumns(failed).drop("nested"))
+
+
+def copy_downloads(planned: DataFrame, mirror: DataFrame, folder: str) -> DataFrame:
+    """Write the last download of each target, and return the written files as a file set with their ``manifest_id``.
 
-    A file appears under its name only once it is whole. The files are written when the result is computed.
+    A file appears under its name only once it is whole. Of a mirror table, only the wanted rows are shuffled.
     """
-    location = qualified(planned.sparkSession, downloads_dir)
-    targets = _final_downloads(planned)
-    popular = hot_keys(targets, ["url"], file_work(), TASK_BYTES)
-    copies = salted_lookup(targets, _available(mirror), ["url"], popular, ["path"], tasks=tasks_for(targets))
-    errors = pa.schema({"manifest_id": pa.int64(), "entry_index": pa.int32(), "write_error": pa.string()})
+    location, source = qualified(planned.sparkSession, folder), _served_as(mirror).alias("filename")
+    size, digest = F.col("bytes_written").alias("size_bytes"), F.col("fetched")[COPY_CHECK].alias("digest")
+    last = F.max(F.struct(*_ENTRY_KEY, source, size, digest)).alias("last")
+    targets = pin(planned.where(F.col("status").isin(*FETCHES)).groupBy("target").agg(last).select("target", "last.*"))
+    if targets.isEmpty():
+        return targets.select(F.col("target").alias("filename"), "size_bytes", "manifest_id", F.lit("").alias("folder"))
+    served = narrowed_to(_served_files(mirror), targets).drop("size_bytes")
+    popular = hot_keys(targets, ["filename"], file_work(), TASK_BYTES)
+    copies = salted_lookup(targets, served, ["filename"], popular, ["target"], tasks=tasks_for(targets))
 
     def copy_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder = Folder(location)
+        folder_at = functools.cache(Folder)
         for batch in batches:
-            outcomes = [copy | {"write_error": _write_checked(folder, copy)} for copy in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist([outcome for outcome in outcomes if outcome["write_error"]], errors)
+            for copy in batch.to_pylist():
+                chunks = [copy["content"]] if "content" in copy else folder_at(copy["folder"]).chunks(copy["filename"])
+                _write_checked(folder_at(location), copy["target"], chunks, copy["digest"])
+            yield batch.select(["target", "size_bytes", "manifest_id"]).rename_columns({"target": "filename"})
+
+    written = pin(copies.mapInArrow(copy_batches, "filename string, size_bytes bigint, manifest_id bigint"))
+    return written.withColumn("folder", F.lit(location))
 
-    return copies.mapInArrow(copy_batches, "manifest_id bigint, entry_index int, write_error string")
 
+def _served_files(mirror: DataFrame) -> DataFrame:
+    if "url" not in mirror.columns:
+        return mirror
+    return mirror.where("http_status = 200 and content is not null").selectExpr("url AS filename", "content")
 
-def _available(mirror: DataFrame) -> DataFrame:
-    return mirror.where("http_status = 200 and content is not null").select("url", "content")
+
+def _served_as(mirror: DataFrame) -> Column:
+    """The name of an entry's ``url`` among the ``_served_files``."""
+    return F.col("url") if "url" in mirror.columns else F.regexp_replace("url", r"\A[A-Za-z][A-Za-z0-9+.-]*://", "")
 
 
 def _with_held_digests(entries: DataFrame, files: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    landed = listed_files(entries, files).select("filename", F.col("digests").alias("held"))
+    landed = listed_files(entries, files).selectExpr("filename", "digests AS held")
     started = lookup(entries, landed, ["filename"], "left")
     if earlier is None:
         return started
-    own = listed_files(entries.withColumn("filename", own_path()), earlier).selectExpr("filename AS path", "digests")
-    resumed = started.withColumn("path", own_path()).join(own, "path", "left")
-    return resumed.withColumn("held", F.coalesce("digests", "held")).drop("path", "digests")
+    own = listed_files(entries.withColumn("filename", F.col("target")), earlier)
+    resumed = started.join(own.selectExpr("filename AS target", "digests"), "target", "left")
+    return resumed.withColumn("held", F.coalesce("digests", "held")).drop("digests")
 
 
 def _with_fetched_digests(entries: DataFrame, mirror: DataFrame) -> DataFrame:
     """Add the size and digests of what the mirror serves for each entry. Each served file is digested once."""
-    requests = entries.select("url", F.explode("algorithms").alias("algorithm"))
-    wanted = requests.groupBy("url").agg(F.collect_set("algorithm").alias("algorithms"))
-    served = with_digests(with_sizes(_available(mirror)).join(wanted, "url"))
-    offers = served.select("url", "size_bytes", F.col("digests").alias("fetched"))
-    return lookup(entries.select(*_ENTRY, "held"), offers, ["url"], "left")
-
-
-def _with_status(offered: DataFrame) -> DataFrame:
-    """Stream through a plan's entries for each file, every one seeing what the one before it left there."""
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file, held = None, None
-        for batch in batches:
-            statuses = []
-            for entry in batch.to_pylist():
-                if file != (entry["manifest_id"], entry["filename"]):
-                    file, held = (entry["manifest_id"], entry["filename"]), entry["held"]
-                statuses.append(_status(entry, held))
-                if statuses[-1] in FETCHES:
-                    held = entry["fetched"]
-            yield batch.append_column("status", pa.array(statuses, pa.string()))
-
-    in_order = offered.repartition(*_FILE).sortWithinPartitions(*_FILE, "entry_index")
-    return in_order.mapInArrow(walk, offered.withColumn("status", F.lit("")).schema).drop("held")
-
-
-def _status(entry: dict, held: list[tuple[str, str]] | None) -> str:
-    claim = (entry["algorithm"], entry["expected"])
-    if held is not None and (entry["expected"] is None or claim in held):
-        return "cached"
+    requests = entries.select(_served_as(mirror).alias("filename"), F.explode("algorithms").alias("algorithm"))
+    offers = listed_files(requests, _served_files(mirror)).toDF("source", "bytes_written", "fetched")
+    asking = entries.select(*_ENTRY, "held", _served_as(mirror).alias("source"))
+    return lookup(asking, offers, ["source"], "left").drop("source")
+
+
+def _with_status(offered: DataFrame, folder: str) -> DataFrame:
+    location = qualified(offered.sparkSession, folder)
+    schema = offered.withColumns(dict.fromkeys(["status", "problem"], F.lit(None).cast("string"))).drop("held").schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def walk_plans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        root, entries = Folder(location), (entry for batch in batches for entry in batch.to_pylist())
+        plans = itertools.groupby(entries, key=lambda entry: entry["manifest_id"])
+        for some in itertools.batched((entry for _, plan in plans for entry in _walk(plan, root)), 10_000):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    return offered.repartition("manifest_id").sortWithinPartitions(*_ENTRY_KEY).mapInArrow(walk_plans, schema)
+
+
+def _walk(plan: Iterable[dict], folder: Folder) -> Iterator[dict]:
+    """Go through one plan's entries, each seeing the files and folders that those before it will have made."""
+    files, folders = {}, set()
+    for entry in plan:
+        target = posixpath.normpath(entry["target"])
+        status, problem = _outcome(entry, files.get(target, entry["held"]))
+        if status in FETCHES:
+            collides = target in folders or any(above in files for above in folders_above(target))
+            obstacle = f"{target!r} collides with an earlier download" if collides else folder.obstacle(entry["target"])
+            status, problem = ("fetch_failed", obstacle) if obstacle else (status, problem)
+            files[target] = entry["fetched"]
+            folders.update(folders_above(target))
+        yield entry | {"status": status, "problem": problem}
+
+
+def _outcome(entry: dict, held: list[tuple[str, str]] | None) -> tuple[str, str | None]:
+    algorithm, expected = entry["algorithm"], entry["expected"]
+    if held is not None and (expected is None or (algorithm, expected) in held):
+        return "cached", None
     if entry["fetched"] is None:
-        return "fetch_failed"
-    return "mismatch" if entry["algorithm"] and claim not in entry["fetched"] else "downloaded"
+        return "fetch_failed", f"{entry['filename']}: the mirror does not serve {entry['url']}"
+    if algorithm and (found := dict(entry["fetched"])[algorithm]) != expected:
+        return "mismatch", f"{entry['filename']}: expected digest {expected}, found {found}"
+    return "downloaded", None
 
 
 def _stop_at_first_failure(entries: DataFrame) -> DataFrame:
     status, index = F.col("status"), F.col("entry_index")
     first_failure = F.min(F.when(status.isin(*FAILURES), index)).over(Window.partitionBy("manifest_id"))
     stopped = entries.withColumn("status", F.when(index > first_failure, "skipped").otherwise(status))
-    written = F.when(status.isin(*FETCHES), F.col("size_bytes")).otherwise(0)
-    return stopped.withColumn("bytes_written", written).drop("size_bytes")
-
-
-def _final_downloads(planned: DataFrame) -> DataFrame:
-    size, digest = F.col("bytes_written").alias("size_bytes"), F.col("fetched")[COPY_CHECK].alias("digest")
-    fetches = planned.where(F.col("status").isin(*FETCHES))
-    finals = fetches.groupBy(*_FILE).agg(F.max(F.struct("entry_index", "url", size, digest)).alias("last"))
-    return finals.select("manifest_id", own_path().alias("path"), "last.*")
-
-
-def _write_checked(folder: Folder, copy: dict) -> str | None:
-    try:
-        with folder.create(copy["path"]) as stream:
-            stream.write(copy["content"])
-    except UnusableName as error:
-        return str(error)
-    stored = digest_chunks(folder.chunks(copy["path"]), [COPY_CHECK])[COPY_CHECK]
-    if stored != copy["digest"]:
-        raise OSError(f"{copy['path']} was damaged in writing: expected {copy['digest']}, found {stored}")
-    return None
+    written = F.when(status.isin(*FETCHES), F.col("bytes_written")).otherwise(0)
+    return stopped.withColumns({"bytes_written": written, "problem": F.when(status != "skipped", F.col("problem"))})
+
+
+def _write_checked(folder: Folder, name: str, chunks: Iterable[bytes], digest: str) -> None:
+    """A failure here is the storage's, so it fails the task, which is then tried again."""
+    with folder.create(name) as stream:
+        for chunk in chunks:
+            stream.write(chunk)
+    stored = digest_chunks(folder.chunks(name), [COPY_CHECK])[COPY_CHECK]
+    if stored != digest:
+        raise OSError(f"{name} was damaged in writing: expected {digest}, found {stored}")

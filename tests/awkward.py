@@ -6,8 +6,8 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from floodrate.functions.digests import ALGORITHMS
 from floodrate.functions.rates import RATES
+from tests.plain_landing import ALGORITHMS
 
 _BOUNDARY_DAYS = [
     date(2021, 3, 31),

@@ -1,6 +1,7 @@
 """Comparing a DataFrame with expected rows, whatever their order."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 
 import duckdb
@@ -49,6 +50,22 @@ def final_plan(query: DataFrame) -> str:
     return query._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def plan_nodes(plans: Iterable, name: str) -> list:
+    """The operators in physical ``plans`` whose name starts with ``name``."""
+    found = []
+    for plan in plans:
+        children = plan.children()
+        found += [plan] if plan.nodeName().startswith(name) else []
+        found += plan_nodes(map(children.apply, range(children.size())), name)
+    return found
+
+
+def shuffles_of(plans: Iterable, *columns: str) -> list:
+    """The shuffles in physical ``plans`` that carry any of the ``columns``."""
+    carried = re.compile(rf"\b({'|'.join(columns)})#")
+    return [node for node in plan_nodes(plans, "Exchange") if carried.search(node.output().toString())]
+
+
 def largest_share(rows: DataFrame) -> float:
     """The part of all rows that the busiest task produces."""
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]

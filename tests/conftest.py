@@ -1,11 +1,11 @@
 """The shared Spark session and the three data folders that tests run over."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import chdir, contextmanager
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from floodrate.session import build_session
 from tests import awkward
@@ -49,9 +49,31 @@ def configured(spark: SparkSession):
     return change
 
 
+@pytest.fixture
+def plans_run(spark: SparkSession, monkeypatch: pytest.MonkeyPatch, configured) -> Iterator[list]:
+    """The physical plan of every action during a test, with automatic broadcasts off as if all tables were large."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(action: Callable, rows_of: Callable) -> Callable:
+        def record(self, *arguments, **options):
+            plan = rows_of(self)._jdf.queryExecution().executedPlan()
+            plans.append(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+            return action(self, *arguments, **options)
+
+        return record
+
+    for name in ("checkpoint", "collect", "count", "isEmpty"):
+        monkeypatch.setattr(frame, name, recording(getattr(frame, name), lambda rows: rows))
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording(DataFrameWriter.parquet, lambda writer: writer._df))
+    with configured({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 2000}):
+        yield plans
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

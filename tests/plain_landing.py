@@ -7,11 +7,13 @@ import re
 from collections.abc import Iterator
 from datetime import date
 
-from floodrate.functions.digests import ALGORITHMS
 from tests.tables import rows_of
 
 INVALID = object()
 
+# The digest algorithms that a download plan may name.
+ALGORITHMS = ("md5", "sha1", "sha224", "sha256", "sha384", "sha512", "sha3_256", "blake2b")
+
 
 def judge_manifest(body: str) -> tuple[str, int | None, int | None]:
     """Status, number of entries and index of the first faulty one."""
@@ -88,6 +90,22 @@ def sync(data_dir: str, downloads: dict[str, bytes]) -> list[tuple]:
     return rows
 
 
+def refresh(data_dir: str) -> Iterator[tuple]:
+    """The account of each file once all plans have been carried out into one folder."""
+    landed, downloads, plans, types = landed_in(data_dir), {}, plans_of(data_dir), field_types(data_dir)
+    writers = {row[2]: row[0] for row in sorted(sync(data_dir, downloads)) if row[3] in ("downloaded", "mismatch")}
+    folder = landed | {name: downloads[f"{plan}/{name}"] for name, plan in writers.items()}
+    entries = [entry for plan in plans.values() for entry in plan]
+    verified = {entry["filename"] for entry in entries if verify(entry, folder.get(entry["filename"]))[0] == "ok"}
+    for name, content in folder.items():
+        origin, counts = "kept" if name not in writers else "replaced" if name in landed else "added", (None, None)
+        if name in verified and name.endswith(".csv"):
+            fit = [record is not None and INVALID not in record.values() for _, record in records(content, types)]
+            counts = fit.count(True), fit.count(False)
+        digest = hashlib.sha3_512(content).hexdigest()
+        yield name, origin, writers.get(name), len(content), digest, name in verified, *counts
+
+
 def field_types(data_dir: str) -> dict[str, str]:
     return {row["field_name"]: row["field_type"] for row in rows_of(data_dir, "policy_dictionary")}
 

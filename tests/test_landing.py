@@ -8,7 +8,6 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from floodrate.functions.digests import ALGORITHMS
 from floodrate.functions.fields import split_fields
 from floodrate.plans.landing import audit, extracts, jobs, queries
 from floodrate.plans.landing.manifests import expectations, parse_manifests
@@ -18,7 +17,7 @@ from floodrate.sources.folders import CHUNK_BYTES, list_files
 from floodrate.sources.tables import read_table
 from tests import awkward
 from tests import plain_landing as plain
-from tests.compare import assert_matches_sql, assert_rows, largest_share
+from tests.compare import assert_matches_sql, assert_rows, largest_share, plan_nodes, shuffles_of
 from tests.tables import files_in, rows_of, to_decimals, write_files, write_tables
 
 
@@ -93,7 +92,7 @@ def test_inventory(spark, any_dir):
 
 def test_every_algorithm_on_stored_and_streamed_files(spark, tmp_path):
     contents = {"deep/er/large.gz": random.Random(1).randbytes(2 * CHUNK_BYTES + 1), "_empty": b""}
-    algorithms = [*ALGORITHMS, "MD5", "crc32"]
+    algorithms = [*plain.ALGORITHMS, "MD5", "sha3_512", "blake2s", "crc32"]
     expected = [
         (name, algorithm, len(content), None if algorithm == "crc32" else hashlib.new(algorithm, content).hexdigest())
         for name, content in contents.items()
@@ -115,7 +114,7 @@ def test_a_plan_that_keeps_replacing_one_file(spark, tmp_path, configured):
         checksum = rng.choice([None, hashlib.new(algorithm, versions[url]).hexdigest()])
         return {"name": "a", "url": url, "checksum": checksum, "checksum_algorithm": rng.choice([algorithm] * 9 + [""])}
 
-    plan = [entry(rng.choice(list(versions)), rng.choice(ALGORITHMS)) for _ in range(20_000)]
+    plan = [entry(rng.choice(list(versions)), rng.choice(plain.ALGORITHMS)) for _ in range(20_000)]
     data_dir = write_tables(
         tmp_path,
         manifests=[{"manifest_id": 1, "body": json.dumps(plan)}],
@@ -156,7 +155,8 @@ def test_sync_writes_files_and_resumes_after_a_stop(spark, awkward_dir, tmp_path
         if index % 3
     }
     write_files(tmp_path / "stopped" / "downloads", survivors)
-    assert_rows(jobs.sync_files(*tables, str(tmp_path / "stopped")).drop("problem"), plain.sync(awkward_dir, survivors))
+    resumed = jobs.sync_files(*tables, str(tmp_path / "stopped")).drop("problem", "name", "path")
+    assert_rows(resumed, plain.sync(awkward_dir, survivors))
     assert files_in(tmp_path / "stopped" / "downloads") == survivors
 
 
@@ -173,6 +173,91 @@ def test_a_name_that_no_file_can_have_fails_only_its_own_plan(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/out/sync_outcomes").drop("problem"), enumerate([0, 1, 1, 1, 1, 1]))
 
 
+def test_a_download_that_cannot_be_stored_writes_nothing_and_ends_its_plan(spark, tmp_path):
+    plans = [["a", "x" * 300, "z"], ["a", "a/b", "z"], ["a/b", "a", "z"], ["a", "taken", "z"]]
+    bodies = [json.dumps([{"name": name, "url": "u"} for name in names]) for names in plans]
+    data_dir = write_tables(
+        tmp_path,
+        manifests=[{"manifest_id": plan, "body": body} for plan, body in enumerate(bodies)],
+        remote_files=[{"url": "u", "http_status": 200, "content": b"abc"}],
+    )
+    (tmp_path / "out/downloads/3/taken").mkdir(parents=True)
+    report = jobs.sync_files(*inputs(spark, data_dir, "manifests", "landed_files", "remote_files"), f"{tmp_path}/out")
+    outcomes = [(0, "downloaded", 3), (1, "fetch_failed", 0), (2, "skipped", 0)]
+    assert_rows(report.select("entry_index", "status", "bytes_written"), outcomes * len(plans))
+    assert files_in(tmp_path / "out/downloads") == dict.fromkeys(["0/a", "1/a", "2/a/b", "3/a"], b"abc")
+
+
+def test_refreshing_the_one_folder(spark, any_dir):
+    assert_rows(queries.sync_and_ingest_extracts(spark, any_dir), plain.refresh(any_dir))
+
+
+def test_a_file_that_was_absent_is_fetched_from_a_mirror_folder_and_loaded(spark, awkward_dir, tmp_path):
+    extract, large = b"id,policyCost\n1,100\nx,5\n", random.Random(1).randbytes(2 * CHUNK_BYTES + 1)
+    wanted = {"name": "Extract", "url": "https://host.example/a", "filename": "new/a.csv"}
+    plans = {
+        "first.json": [wanted | {"checksum": hashlib.sha256(extract).hexdigest()}],
+        "second.json": [{"name": "large.bin", "url": "https://host.example/large"}],
+        "third.json": [wanted | {"filename": "large.bin/below"}],
+    }
+    paths = [
+        write_files(tmp_path / "plans", {name: json.dumps(plan).encode() for name, plan in plans.items()}),
+        write_files(tmp_path / "landed", {"old.txt": b"", f".{'0' * 32}.partial": b"left by a lost task"}),
+        write_files(tmp_path / "mirror", {"host.example/a": extract, "host.example/large": large}),
+        f"{awkward_dir}/policy_dictionary.parquet",
+        f"{tmp_path}/out",
+    ]
+    for origin, status in (("added", "downloaded"), ("kept", "cached")):
+        assert jobs.refresh_folder(spark, *paths, algorithm="blake2s") == jobs.FAILED_ENTRY
+        account, entries, records = (
+            spark.read.parquet(f"{tmp_path}/out/{name}") for name in ("file_account", "sync_entries", "records")
+        )
+        assert_rows(
+            account.select("filename", "origin", "digest", "accepted_lines", "rejected_lines"),
+            [
+                ("new/a.csv", origin, hashlib.blake2s(extract).hexdigest(), 1, 1),
+                ("large.bin", origin, hashlib.blake2s(large).hexdigest(), None, None),
+                ("old.txt", "kept", hashlib.blake2s().hexdigest(), None, None),
+            ],
+        )
+        assert_rows(entries.select("manifest_file", "status"), zip(plans, [status, status, "fetch_failed"]))
+        assert entries.where("manifest_file = 'first.json'").first().path == f"{tmp_path}/landed/new/a.csv"
+        assert_rows(records.select("id", "policyCost", "outcome"), [(1, 100, "accepted"), (None, 5, "rejected")])
+
+
+@pytest.mark.parametrize(
+    "query", [queries.audit_landing_area, queries.check_plans_against_mirror, queries.ingest_verified_extracts]
+)
+def test_file_bytes_are_not_shuffled(spark, awkward_dir, plans_run, query):
+    query(spark, awkward_dir).collect()
+    assert shuffles_of(plans_run, "filename") and not shuffles_of(plans_run, "content", "lines")
+
+
+def test_ingestion_shuffles_bytes_once_if_the_verified_files_are_too_many_to_broadcast(
+    spark, awkward_dir, plans_run, monkeypatch
+):
+    monkeypatch.setattr(extracts, "hint_if_small", lambda names: names)
+    queries.ingest_verified_extracts(spark, awkward_dir)
+    assert len(shuffles_of(plans_run, "content", "lines")) == 1
+
+
+def test_a_sync_with_nothing_to_fetch_moves_no_mirror_bytes(spark, tmp_path, plans_run):
+    data_dir = write_tables(
+        tmp_path,
+        manifests=[{"manifest_id": 1, "body": '[{"name": "a", "url": "u"}]'}],
+        landed_files=[{"filename": "a", "content": b"x"}],
+        remote_files=[{"url": url, "http_status": 200, "content": b"x"} for url in "uvw"],
+    )
+    assert queries.sync_landing_area(spark, data_dir).first().status == "cached"
+    assert not shuffles_of(plans_run, "content")
+
+
+def test_a_mirror_is_narrowed_before_it_is_shuffled(spark, awkward_dir, plans_run):
+    queries.sync_landing_area(spark, awkward_dir)
+    (shuffle,) = shuffles_of(plans_run, "content")
+    assert any(join.joinType().toString() == "LeftSemi" for join in plan_nodes([shuffle], "BroadcastHashJoin"))
+
+
 def test_fields_split_as_with_the_standard_reader(spark):
     rng = random.Random(1)
     lines = {"".join(rng.choices('"",,a \\$', k=rng.randrange(1, 9))) for _ in range(3000)}
@@ -270,8 +355,21 @@ def test_summary_from_extracts(spark, any_dir, tmp_path):
     assert_matches_sql(queries.tract_summary_from_extracts(spark, any_dir), counted_summary_of("policies"), loaded_dir)
 
 
-def test_an_oversized_dictionary_is_refused(spark):
-    numbers = spark.range(extracts.MAX_DICTIONARY_FIELDS + 1)
-    dictionary = numbers.selectExpr("string(id) AS field_name", "'text' AS field_type")
-    with pytest.raises(ValueError, match="at most"):
-        extracts.dictionary_fields(dictionary)
+def test_a_dictionary_may_be_large_and_have_any_names(spark, tmp_path):
+    names = ["Id", "a.b", "filename", "id", "line", "outcome", "reason"]
+    content = f"{','.join(names)}\n1,2,3,4,5,6,7\n0,2,3,4,5,6,8\n".encode()
+    plan = [{"name": "a.csv", "url": "u", "checksum": hashlib.sha256(content).hexdigest()}]
+    data_dir = write_tables(
+        tmp_path,
+        manifests=[{"manifest_id": 1, "body": json.dumps(plan)}],
+        landed_files=[{"filename": "a.csv", "content": content}],
+        policy_dictionary=[{"field_name": name, "field_type": "integer"} for name in names],
+    )
+    tables = inputs(spark, data_dir, "manifests", "landed_files", "policy_dictionary")
+    accepted = jobs.ingest_extracts(*tables, str(tmp_path))
+    assert accepted.columns[3:] == ["Id_1", "a.b", "filename_1", "id", "line_1", "outcome_1", "reason_1"]
+    assert accepted.where("line_number = 2").first()[3:] == (1, 2, 3, 4, 5, 6, 7)
+    assert_rows(extracts.conflicting_records(accepted), [(4, 2, ["Id_1", "reason_1"], "a.csv")])
+
+    large = spark.range(5_000).selectExpr("string(id) AS field_name", "'text' AS field_type")
+    assert len(extracts.schema_drift(tables[1], extracts.dictionary_fields(large)).first().missing_columns) == 5_000

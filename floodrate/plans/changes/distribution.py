@@ -18,9 +18,6 @@ from floodrate.workspace import pin
 RANK_ERROR = 0.008
 PREVIEW_ERROR = 0.016
 
-# A percentile sketch misplaces at most one in this many values.
-SKETCH_ACCURACY = 1_000
-
 REPORTED_PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 PREVIEW_PERCENTS = range(-100, RATIO_CAP * 100 + 1, 5)
 
@@ -30,7 +27,7 @@ def change_histograms(pairing: Pairing, states: Sequence[str] = (), bins: int =
 
     Every state that has terms is reported, as is each of ``states``, even without a single pair.
     """
-    binning = Binning(_ratio_extremes(pairing.terms, pairing.years, states), STATE_YEAR, bins)
+    binning = Binning(_ratio_extremes(pairing.counts, pairing.years, states), STATE_YEAR, bins)
     edges = F.transform(F.sequence(F.lit(0), F.lit(bins - 1)), lambda index: cost_at(binning.edge(index)))
     runs = pairing.runs(cuts=edges, attach=binning.attach)
     return binning.count(runs, F.col("ratio"), F.col("pair_count")).withColumnRenamed("count", "pair_count")
@@ -98,14 +95,8 @@ def _runs_for_median(pairing: Pairing) -> DataFrame:
 def estimated_percentiles(pairing: Pairing, fractions: Mapping[str, float] = REPORTED_PERCENTILES) -> DataFrame:
     """Per state and later year, the exact number of pairs and percentiles of their ratio within ``RANK_ERROR``."""
     runs = pairing.estimated_runs(RANK_ERROR).select(*STATE_YEAR, "ratio", "pair_count")
-    if pairing.has_crowded_keys:
-        weighted = percentiles(pin(runs), STATE_YEAR, "ratio", fractions, weight="pair_count")
-        return weighted.withColumnRenamed("total", "pair_count")
-
-    # Every run is a single pair, so Spark's one-pass sketch, which takes no weights, will do.
-    sketch = F.percentile_approx("ratio", list(fractions.values()), SKETCH_ACCURACY)
-    estimates = (sketch[index].alias(name) for index, name in enumerate(fractions))
-    return runs.groupBy(*STATE_YEAR).agg(pair_count(), *estimates)
+    weighted = percentiles(pin(runs), STATE_YEAR, "ratio", fractions, weight="pair_count")
+    return weighted.withColumnRenamed("total", "pair_count")
 
 
 def change_preview(pairing: Pairing, percents: range = PREVIEW_PERCENTS) -> DataFrame:

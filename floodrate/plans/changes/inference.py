@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from floodrate.operators.least_squares import least_squares
 from floodrate.operators.sampling import poisson_draw, uniform_draw
 from floodrate.plans.changes.pairing import Pairing, pair_count, run_totals
-from floodrate.plans.changes.terms import KEY, LATER_YEARS
+from floodrate.plans.changes.terms import JOIN_KEY, LATER_YEARS
 from floodrate.plans.cohorts import SUBSIDIZED
 
 RESAMPLES = 1_000
-KEY_BUNDLES = 2_048
 
 
 def mean_ratio_intervals(
@@ -24,21 +23,18 @@ def mean_ratio_intervals(
 ) -> DataFrame:
     """Per later year, the mean ratio with a bootstrap confidence interval that keeps the pairs of a key together.
 
-    Whole keys are dealt at random into ``KEY_BUNDLES`` bundles, and each resample takes every bundle a Poisson number
-    of times. Random bundles have the same sampling variance as the keys in them, so the resampling costs the same
-    for any amount of data.
+    Each resample takes the totals of every key a Poisson number of times.
     """
-    bundle = F.pmod(F.xxhash64(F.lit(seed), *KEY), F.lit(KEY_BUNDLES)).alias("bundle")
-    bundles = Pairing(terms, years).runs().groupBy("policy_year", bundle).agg(*run_totals())
+    keys = Pairing(terms, years).runs().groupBy(*JOIN_KEY, "policy_year").agg(*run_totals())
 
-    # Resample 0 takes every bundle once, and so is the data itself.
+    # Resample 0 takes every key once, and so is the data itself.
     is_original = F.col("resample") == 0
     times = F.when(is_original, 1).otherwise(poisson_draw(F.col("draw")))
     sums = (F.sum(F.col(name) * F.col("times")).alias(name) for name in ("pair_count", "ratio_sum"))
     resampled = (
-        bundles.repartition(terms.sparkSession.sparkContext.defaultParallelism, "bundle")
+        keys.withColumn("key", F.xxhash64(*JOIN_KEY))
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("draw", uniform_draw(seed, "bundle", "resample"))
+        .withColumn("draw", uniform_draw(seed, "key", "resample"))
         .withColumn("times", times)
         .groupBy("policy_year", "resample")
         .agg(*sums)

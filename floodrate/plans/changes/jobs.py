@@ -1,4 +1,4 @@
-"""The jobs that publish the histograms of cost changes."""
+"""The jobs that publish cost changes and their histograms."""
 
 from collections.abc import Sequence
 
@@ -9,11 +9,13 @@ from floodrate.operators.histogram import DEFAULT_BINS
 from floodrate.plans.changes.distribution import change_histograms
 from floodrate.plans.changes.figures import histogram_figures
 from floodrate.plans.changes.pairing import Pairing
-from floodrate.plans.changes.terms import LATER_YEARS, STATE_YEAR, renewal_terms
+from floodrate.plans.changes.redrawn import redrawn_pairs
+from floodrate.plans.changes.terms import BASE_YEAR, LATER_YEARS, STATE_YEAR, in_years, renewal_terms
 from floodrate.plans.cohorts import DEFAULT_STATE, RENEWAL_COLUMNS
+from floodrate.plans.records.linkage import MOVE_COLUMNS, tract_moves
 from floodrate.sources.folders import write_files
 from floodrate.sources.paths import join_path
-from floodrate.sources.sinks import write_split
+from floodrate.sources.sinks import write_parquet, write_split
 from floodrate.sources.tables import read_policies
 
 
@@ -31,6 +33,9 @@ def publish_national_histograms(
     folders of these ``years``; a run for all states replaces everything. Returns this run's bins as stored.
     """
     terms = renewal_terms(read_policies(spark, policies_path, RENEWAL_COLUMNS), states)
+    if states is not None:
+        # Terms of other years only tell which states exist.
+        terms = terms.where(in_years([BASE_YEAR, *years]))
     histograms = change_histograms(Pairing(terms, years), states or (), bins)
     path = join_path(output_dir, "change_histograms")
     by_folder = histograms.repartition(spark.sparkContext.defaultParallelism, *STATE_YEAR)
@@ -70,3 +75,15 @@ def draw_histograms(
     figures = histogram_figures(publish_national_histograms(spark, policies_path, output_dir, states, years, bins))
     write_files(figures.withColumnRenamed("svg", "content"), join_path(output_dir, "figures"))
     return figures
+
+
+def publish_redrawn_pairs(
+    spark: SparkSession, policies_path: str, output_dir: str, years: Sequence[int] = LATER_YEARS
+) -> DataFrame:
+    """Infer the moves between tracts, and recover the cost changes of homes whose tract was redrawn.
+
+    Writes ``tract_crosswalk`` and ``redrawn_pairs``, replacing earlier output, and returns the latter as stored.
+    """
+    policies = read_policies(spark, policies_path, [*RENEWAL_COLUMNS, *MOVE_COLUMNS, "id"])
+    moves = write_parquet(tract_moves(policies), join_path(output_dir, "tract_crosswalk"))
+    return write_parquet(redrawn_pairs(renewal_terms(policies), moves, years), join_path(output_dir, "redrawn_pairs"))

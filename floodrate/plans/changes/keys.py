@@ -54,12 +54,6 @@ def mean_cost(in_year: Callable[[Column], Column]) -> dict[str, Column]:
     return {"cost": mean_of(F.sum(cost), F.count(cost))}
 
 
-def base_and_later_means(terms: DataFrame, last_year: int = LAST_YEAR) -> DataFrame:
-    """Per key and later year, the mean ``base_cost`` and ``later_cost`` of its terms, where it has both."""
-    years = by_later_year(terms, mean_cost, last_year)
-    return years.selectExpr(*KEY, "policy_year", "base.cost AS base_cost", "later.cost AS later_cost").dropna()
-
-
 def key_fanout(terms: DataFrame, last_year: int = LAST_YEAR) -> DataFrame:
     """Per state and later year, how ambiguous the key is and how many pairs that produces."""
     m, n = F.col("base.terms"), F.col("later.terms")

@@ -3,12 +3,14 @@
 A key with m base terms and n later terms has m x n pairs, and in a large tract both m and n grow with the data.
 Analyses therefore work on *runs*: rows that each stand for one or more pairs and carry their count and sums.
 
-An ordinary key has at most a fixed number of terms, and each of its pairs is a run. For a *crowded* key no pairs are
-formed: equal terms are counted together, and ``ladders`` turns those counts into runs. The result is exact.
+The terms are read once, and those that pair alike are counted together. An ordinary key has at most a fixed number of
+such counts, and each pair of them is a run. For a *crowded* key not even those pairs are formed: ``ladders`` turns the
+counts into runs. The result is exact either way.
 
 Pairs with a null cost have no ratio, nor have those with a zero base and a negative later cost. They are left out.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,20 +18,23 @@ from pyspark.sql import functions as F
 
 from floodrate.functions.costs import RATIO_CAP
 from floodrate.operators.joins import split_crowded
-from floodrate.operators.parallel import task_count
 from floodrate.operators.ranking import thinned
 from floodrate.plans.changes.ladders import cut_ladders, with_ladders
-from floodrate.plans.changes.terms import BASE_YEAR, JOIN_KEY, KEY, LATER_YEARS, base_and_later, checked_years, in_years
+from floodrate.plans.changes.terms import BASE_YEAR, JOIN_KEY, KEY, LATER_YEARS, checked_years
 from floodrate.workspace import pin
 
-# Beyond this many terms of a key, its ladders are cheaper than its pairs.
+# Beyond this many distinct terms of a key, its ladders are cheaper than its pairs.
 ORDINARY_KEY_TERMS = 1_000
 
+# A join of counts gets a task for each time this many runs, since its output may be far larger than its input.
+RUNS_PER_TASK = 2_000_000
+
 
 class Pairing:
     """The pairs of the base year and the later ``years`` among the result of ``terms.renewal_terms``.
 
-    Making one takes a pass over the keys to find the crowded ones. ``traits`` are further columns of the base term.
+    Making one reads the terms into the pinned ``counts``. Of terms that cannot pair, those keep just the state.
+    ``traits`` are further columns of the base term.
 
     A run has the key, ``policy_year``, the traits, ``base_cost``, the ``later_cost`` and capped ``ratio`` of one of
     its pairs, its ``pair_count``, and the sums ``change_sum`` and ``ratio_sum`` over its pairs.
@@ -42,13 +47,18 @@ class Pairing:
         traits: Sequence[str] = (),
         ordinary_key_terms: int | None = None,
     ):
-        self.terms, self.years, self.traits = terms, checked_years(years), list(traits)
+        self.years, self.traits = checked_years(years), list(traits)
         limit = ORDINARY_KEY_TERMS if ordinary_key_terms is None else ordinary_key_terms
-        priced = terms.where(in_years([BASE_YEAR, *self.years]) & F.col("policyCost").isNotNull())
-        ordinary, crowded = split_crowded(priced, KEY, limit)
-        self.has_crowded_keys = crowded is not None
-        self._ordinary = ordinary.withColumn("count", F.lit(1).cast("long"))
-        self._crowded = pin(self._counted(crowded)) if self.has_crowded_keys else None
+        self.counts = pin(self._counted(terms))
+        self._priced = self.counts.where(F.col("policyCost").isNotNull())
+
+        is_base, size, base = F.col("policy_year") == BASE_YEAR, F.col("size"), F.col("base")
+        keys = self._priced.groupBy(F.xxhash64(*KEY)).agg(F.count("*").alias("size"), F.count_if(is_base).alias("base"))
+        runs = size + F.least(base, F.lit(limit)) * F.least(size - base, F.lit(limit))
+        crowded, work = keys.agg(F.count_if(size > limit), F.zeroifnull(F.sum(runs))).first()
+        self._tasks = max(math.ceil(work / RUNS_PER_TASK), terms.sparkSession.sparkContext.defaultParallelism)
+        self._ordinary, self._crowded = split_crowded(self._priced, KEY, limit) if crowded else (self._priced, None)
+        self.has_crowded_keys = crowded > 0
 
     def runs(
         self,
@@ -61,7 +71,7 @@ class Pairing:
         Later costs between the two amounts ``singly`` are not merged at all. Amounts may depend on ``base_cost`` and
         on columns that ``attach`` adds by state and year; those stay in the result.
         """
-        runs = attach(self._pair_up(self._ordinary))
+        runs = attach(self._pair_up(self._ordinary.repartition(self._tasks, *JOIN_KEY)))
         if self.has_crowded_keys:
             all_cuts = F.array_append(F.array() if cuts is None else cuts, cost_at(F.lit(RATIO_CAP)))
             runs = runs.unionByName(cut_ladders(attach(with_ladders(*self._sides(self._crowded))), all_cuts, singly))
@@ -70,34 +80,35 @@ class Pairing:
     def estimated_runs(self, rank_error: float) -> DataFrame:
         """Runs with the exact number of pairs, whose distribution of ``ratio`` is off by at most ``rank_error``.
 
-        Each side of a crowded key is thinned to a bounded number of representative costs, which are then paired.
+        Each side of every key is thinned to a bounded number of representative costs, which are then paired. What
+        becomes of a key depends on that key alone.
         """
-        runs = self._pair_up(self._ordinary)
-        if self.has_crowded_keys:
-            signed = self._crowded.withColumn("sign", F.signum("policyCost"))
-            few = thinned(signed, [*KEY, *self.traits, "policy_year", "sign"], "policyCost", rank_error / 2)
-            runs = runs.unionByName(self._pair_up(few.repartition(task_count(few.sparkSession), *JOIN_KEY)))
-        return _with_ratios(runs)
+        signed = self._priced.withColumn("sign", F.signum("policyCost")).repartition(self._tasks, *JOIN_KEY)
+        few = thinned(signed, [*JOIN_KEY, *self.traits, "policy_year", "sign"], "policyCost", rank_error / 2)
+        return _with_ratios(self._pair_up(few))
 
     def _counted(self, terms: DataFrame) -> DataFrame:
         """One row with a ``count`` for all terms that pair alike. Only the traits of base terms matter."""
-        base_traits = (F.when(F.col("policy_year") == BASE_YEAR, F.col(name)).alias(name) for name in self.traits)
-        return terms.groupBy(*KEY, *base_traits, "policy_year", "policyCost").agg(
-            F.count("*").alias("count"), F.min("policyEffectiveDate").alias("policyEffectiveDate")
-        )
+        year = F.col("policy_year")
+        can_pair = year.isin(BASE_YEAR, *self.years) & F.col("policyCost").isNotNull()
+        details = (F.when(can_pair, F.col(name)).alias(name) for name in (*KEY[1:], "policy_year", "policyCost"))
+        base_traits = (F.when(can_pair & (year == BASE_YEAR), F.col(name)).alias(name) for name in self.traits)
+        return terms.groupBy("propertyState", *details, *base_traits).count()
 
     def _sides(self, counted: DataFrame) -> tuple[DataFrame, DataFrame]:
-        base, later = base_and_later(counted, self.years)
+        is_base = F.col("policy_year") == BASE_YEAR
+        base, later = counted.where(is_base), counted.where(~is_base)
         return (
-            base.select(*KEY, *self.traits, "base_cost", F.col("count").alias("base_terms")),
-            later.select(*KEY, "policy_year", F.col("later_cost").cast("double"), F.col("count").alias("later_terms")),
+            base.select(*KEY, *self.traits, F.col("policyCost").alias("base_cost"), F.col("count").alias("base_terms")),
+            later.selectExpr(*KEY, "policy_year", "double(policyCost) AS later_cost", "count AS later_terms"),
         )
 
     def _pair_up(self, counted: DataFrame) -> DataFrame:
+        """Join the sides of counts that are partitioned by key already, and keep them so."""
         base, later = self._sides(counted)
         pairs = F.col("base_terms") * F.col("later_terms")
         sums = {"pair_count": pairs, "change_sum": pairs * (F.col("later_cost") - F.col("base_cost"))}
-        return base.join(later, JOIN_KEY).withColumns(sums).drop("base_terms", "later_terms")
+        return base.join(later.hint("merge"), JOIN_KEY).withColumns(sums).drop("base_terms", "later_terms")
 
 
 def cost_at(ratio: Column) -> Column:

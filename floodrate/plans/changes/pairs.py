@@ -13,6 +13,7 @@ from floodrate.plans.cohorts import has_text, has_values, is_single_family
 
 BASE_SIDE = [*KEY, "base_id", "base_cost"]
 LATER_SIDE = [*KEY, "later_id", "policy_year", "later_cost"]
+PAIR_COLUMNS = ["base_id", "later_id", *KEY, "policy_year", "base_cost", "later_cost"]
 
 
 def with_changes(pairs: DataFrame) -> DataFrame:
@@ -24,8 +25,18 @@ def with_changes(pairs: DataFrame) -> DataFrame:
 def term_pairs(terms: DataFrame, years: Sequence[int] = LATER_YEARS) -> DataFrame:
     """Every pair of a base term and a later term of the same key, with both ids and both costs."""
     base, later = base_and_later(terms, years)
-    pairs = tiled_join(base.select(*BASE_SIDE), later.select(*LATER_SIDE), JOIN_KEY)
-    return pairs.select("base_id", "later_id", *KEY, "policy_year", "base_cost", "later_cost")
+    return tiled_join(base.select(*BASE_SIDE), later.select(*LATER_SIDE), JOIN_KEY).select(*PAIR_COLUMNS)
+
+
+def added_pairs(new: DataFrame, earlier: DataFrame, years: Sequence[int] = LATER_YEARS) -> DataFrame:
+    """The ``term_pairs`` that ``new`` terms add to those of the ``earlier`` ones, which are never formed."""
+    is_new = F.col("is_new")
+    terms = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+    base, later = base_and_later(terms, years)
+    # New base terms meet all later terms, and earlier ones only the new later terms.
+    base = base.select(*BASE_SIDE, is_new.alias("new_base"))
+    later = later.select(*LATER_SIDE, F.explode(F.array_distinct(F.array(F.lit(True), ~is_new))).alias("new_base"))
+    return tiled_join(base, later, [*JOIN_KEY, "new_base"]).select(*PAIR_COLUMNS)
 
 
 def changes_of_year(terms: DataFrame, year: int) -> DataFrame:

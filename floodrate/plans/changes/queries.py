@@ -1,11 +1,13 @@
 """The cost change analyses over the ``policies`` table of a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from floodrate.plans import cohorts
 from floodrate.plans.changes import distribution, inference, jobs, keys, pairs, places, turnover
 from floodrate.plans.changes.pairing import Pairing
-from floodrate.plans.changes.terms import renewal_terms
+from floodrate.plans.changes.terms import BASE_YEAR, LATER_YEARS, in_years, renewal_terms
 from floodrate.plans.rates.summary import tract_means
 from floodrate.sources.tables import read_table, table_path
 from floodrate.workspace import new_folder
@@ -15,6 +17,10 @@ def _national_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return renewal_terms(read_table(spark, data_dir, "policies"))
 
 
+def _pairing(spark: SparkSession, data_dir: str, years: Sequence[int] = LATER_YEARS) -> Pairing:
+    return Pairing(_national_terms(spark, data_dir).where(in_years([BASE_YEAR, *years])), years)
+
+
 def rate_change_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish Florida's histograms of cost changes for policy years 1 to 4, and return them as stored."""
     return jobs.publish_state_histograms(spark, table_path(data_dir, "policies"), new_folder(spark, "histograms"))
@@ -45,6 +51,11 @@ def cost_change_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.with_changes(pairs.term_pairs(_national_terms(spark, data_dir)))
 
 
+def recover_redrawn_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the cost changes that the pairing loses where a home's tract was redrawn, and return them as stored."""
+    return jobs.publish_redrawn_pairs(spark, table_path(data_dir, "policies"), new_folder(spark, "redrawn"))
+
+
 def rating_method_switch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each policy's first cost under the new rating method beside its last cost under the old one."""
     return pairs.method_switches(read_table(spark, data_dir, "policies"))
@@ -52,22 +63,22 @@ def rating_method_switch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_cost_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state and policy year, how many policies got dearer or cheaper, and by how much."""
-    return distribution.change_summary(Pairing(_national_terms(spark, data_dir)))
+    return distribution.change_summary(_pairing(spark, data_dir))
 
 
 def approx_cost_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of cost change per state and policy year."""
-    return distribution.estimated_percentiles(Pairing(_national_terms(spark, data_dir)))
+    return distribution.estimated_percentiles(_pairing(spark, data_dir))
 
 
 def approx_rate_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick estimate of the national cumulative distribution of first-year cost changes."""
-    return distribution.change_preview(Pairing(_national_terms(spark, data_dir), years=[1]))
+    return distribution.change_preview(_pairing(spark, data_dir, years=[1]))
 
 
 def cost_change_by_base_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether cheap or expensive policies bear the larger increases, by national decile of base cost."""
-    return distribution.changes_by_base_decile(Pairing(_national_terms(spark, data_dir)))
+    return distribution.changes_by_base_decile(_pairing(spark, data_dir))
 
 
 def pair_key_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,12 +123,12 @@ def renewal_cost_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tract_cost_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tract's mean cost change in policy years 1 to 4 side by side, ready for mapping."""
-    return places.tract_trajectories(Pairing(_national_terms(spark, data_dir)))
+    return places.tract_trajectories(_pairing(spark, data_dir))
 
 
 def top_increase_tracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten tracts of each state with the steepest mean cost increase by policy year 4."""
-    return places.steepest_tracts(Pairing(_national_terms(spark, data_dir), years=[4]))
+    return places.steepest_tracts(_pairing(spark, data_dir, years=[4]))
 
 
 def legacy_rate_vs_cost_change(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The cost change analyses in plain DuckDB SQL. These list every pair, which the Spark code avoids."""
 
 from floodrate.plans.rates.sql import TRACT_MEANS, ZONE_TYPE, histogram_of
+from floodrate.plans.records.sql import TRACT_MOVES
 
 _KEY = "propertyState, censusTract, originalNBDate"
 _POLICY_YEAR = "floor((policyEffectiveDate - DATE '2021-03-01') / 365)"
@@ -28,6 +29,18 @@ FINITE_PAIRS = f"SELECT * FROM ({_PAIRS}) WHERE isfinite(ratio)"
 
 COST_CHANGE_PAIRS = f"SELECT * EXCLUDE (FloodZoneType, latitude, longitude) FROM ({_PAIRS})"
 
+REDRAWN_PAIRS = f"""
+WITH terms AS ({RENEWAL_TERMS}), pairs AS ({_PAIRS}), moves AS ({TRACT_MOVES})
+SELECT b.id AS base_id, l.id AS later_id, propertyState, from_tract, to_tract, l.policy_year,
+    b.policyCost AS base_cost, l.policyCost AS later_cost,
+    CASE WHEN later_cost - base_cost IS NULL THEN NULL
+        WHEN base_cost <> 0 THEN least((later_cost - base_cost) / base_cost, 2)
+        WHEN later_cost < 0 THEN '-inf'::DOUBLE ELSE 2 END AS ratio
+FROM terms b JOIN terms l USING (propertyState, originalNBDate)
+    JOIN moves ON from_tract = b.censusTract AND to_tract = l.censusTract
+WHERE b.policy_year = 0 AND l.policy_year BETWEEN 1 AND 4 AND l.id NOT IN (SELECT later_id FROM pairs)
+    AND NOT EXISTS (SELECT 1 FROM pairs WHERE pairs.base_id = b.id AND pairs.policy_year = l.policy_year)"""
+
 FLORIDA_RENEWAL_COHORT = f"""
 SELECT *, year(policyEffectiveDate)::INT AS Year, month(policyEffectiveDate)::INT AS Month,
     (policyEffectiveDate - DATE '2021-03-01')::INT AS DaysSinceMarch2021, {_POLICY_YEAR}::BIGINT AS YearsSinceMarch2021

@@ -4,6 +4,8 @@ Records carry no policy number, so state, tract and inception date stand in for
 term of the base year (policy year 0) is paired with every later term of its key, and m and n terms give m x n pairs.
 """
 
+import functools
+import operator
 from collections.abc import Sequence
 from datetime import date
 
@@ -38,9 +40,11 @@ def checked_years(years: Sequence[int]) -> list[int]:
 
 def in_years(years: Sequence[int]) -> Column:
     """Whether a term is of one of these policy years. Its date is tested too, which lets Parquet skip data."""
-    effective = F.col("policyEffectiveDate")
-    in_period = (effective >= policy_year_start(min(years))) & (effective < policy_year_start(max(years) + 1))
-    return in_period & F.col("policy_year").isin(list(years))
+    effective, years = F.col("policyEffectiveDate"), sorted(set(years))
+    starts = (policy_year_start(year) for year in years if year - 1 not in years)
+    ends = (policy_year_start(year + 1) for year in years if year + 1 not in years)
+    periods = ((effective >= start) & (effective < end) for start, end in zip(starts, ends))
+    return functools.reduce(operator.or_, periods) & F.col("policy_year").isin(years)
 
 
 def base_and_later(terms: DataFrame, years: Sequence[int]) -> tuple[DataFrame, DataFrame]:

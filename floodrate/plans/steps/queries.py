@@ -11,7 +11,6 @@ from floodrate.functions.cells import without_label
 from floodrate.functions.rates import RATES
 from floodrate.operators import histogram as binning
 from floodrate.plans import cohorts
-from floodrate.plans.changes.keys import base_and_later_means
 from floodrate.plans.changes.pairs import term_pairs
 from floodrate.plans.changes.terms import BASE_YEAR, KEY, in_years, renewal_terms
 from floodrate.plans.landing.audit import audit_entries
@@ -147,31 +146,27 @@ def pair_policy_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return term_pairs(renewal_terms(parquet_scan(spark, data_dir)))
 
 
-def _per_key_and_year(spark: SparkSession, data_dir: str, measure: Column) -> DataFrame:
-    return base_and_later_means(renewal_terms(parquet_scan(spark, data_dir))).select("*", measure)
-
-
 def cost_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change in dollars of each key's mean cost from the base year to each later year."""
+    """The change in dollars of each pair of a base term and a later one."""
     change = costs.cost_change(F.col("base_cost"), F.col("later_cost"))
-    return _per_key_and_year(spark, data_dir, change.alias("cost_change"))
+    return pair_policy_years(spark, data_dir).select("*", change.alias("cost_change"))
 
 
 def cost_change_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The relative change of each key's mean cost before the cap."""
+    """The relative change of each pair's cost before the cap."""
     ratio = costs.change_ratio(F.col("base_cost"), F.col("later_cost"))
-    return _per_key_and_year(spark, data_dir, ratio.alias("uncapped_ratio"))
+    return pair_policy_years(spark, data_dir).select("*", ratio.alias("uncapped_ratio"))
 
 
 def cap_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The relative change of each key's mean cost before and after the cap."""
+    """The relative change of each pair's cost before and after the cap."""
     return cost_change_ratio(spark, data_dir).withColumn("ratio", costs.cap_ratio(F.col("uncapped_ratio")))
 
 
 def extract_first_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data rows of each page's first table, as arrays of raw cell texts."""
-    found = tables.first_tables(read_table(spark, data_dir, "html_pages"))
-    return found.select("source", F.posexplode("data").alias("row_index", "cells"))
+    rows = tables.grid_rows(tables.first_tables(read_table(spark, data_dir, "html_pages")))
+    return rows.where("section = 'data'").drop("section")
 
 
 def strip_label_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +178,7 @@ def strip_label_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed and cleaned data cells of every page, without storing anything."""
-    return tables.typed_cells(tables.typed_tables(read_table(spark, data_dir, "html_pages")))
+    return tables.typed_cells(tables.typed_bands(tables.typed_tables(read_table(spark, data_dir, "html_pages"))))
 
 
 def _audit(spark: SparkSession, data_dir: str, *findings: str) -> DataFrame:

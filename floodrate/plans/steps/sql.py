@@ -66,19 +66,12 @@ SELECT id, propertyState, censusTract, originalNBDate, policyCost FROM ({RENEWAL
 
 TERM_PAIRS = f"SELECT * EXCLUDE (cost_change, ratio) FROM ({COST_CHANGE_PAIRS})"
 
-DOLLAR_CHANGES = f"""
-WITH means AS (
-    SELECT propertyState, censusTract, originalNBDate, policy_year, sum(policyCost)::DOUBLE / count(*) AS cost
-    FROM ({RENEWAL_TERMS}) WHERE policyCost IS NOT NULL GROUP BY ALL)
-SELECT propertyState, censusTract, originalNBDate, later.policy_year, base.cost AS base_cost, later.cost AS later_cost,
-    later.cost - base.cost AS cost_change
-FROM means AS base JOIN means AS later USING (propertyState, censusTract, originalNBDate)
-WHERE base.policy_year = 0 AND later.policy_year BETWEEN 1 AND 4"""
+DOLLAR_CHANGES = f"SELECT * EXCLUDE (ratio) FROM ({COST_CHANGE_PAIRS})"
 
 UNCAPPED_RATIOS = f"""
 SELECT * EXCLUDE (cost_change),
     CASE WHEN base_cost <> 0 THEN cost_change / base_cost WHEN cost_change > 0 THEN 'inf'::DOUBLE
-        WHEN cost_change < 0 THEN '-inf'::DOUBLE ELSE 'nan'::DOUBLE END AS uncapped_ratio
+        WHEN cost_change < 0 THEN '-inf'::DOUBLE WHEN cost_change = 0 THEN 'nan'::DOUBLE END AS uncapped_ratio
 FROM ({DOLLAR_CHANGES})"""
 
 RATIOS_BEFORE_AND_AFTER_CAP = f"""

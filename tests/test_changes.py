@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from floodrate.functions.costs import capped_ratio
 from floodrate.functions.dates import policy_year
 from floodrate.plans.changes import jobs, pairing, queries, sql
-from floodrate.plans.changes.distribution import change_histograms, change_summary
+from floodrate.plans.changes.distribution import change_histograms, change_summary, estimated_percentiles
 from floodrate.plans.changes.terms import renewal_terms
 from floodrate.sources.tables import read_table, table_path
-from tests.compare import assert_matches_sql, assert_near_rank, assert_rows, run_sql
+from tests.compare import assert_matches_sql, assert_near_rank, assert_rows, plan_nodes, run_sql
 from tests.tables import files_in, in_year, terms, write_tables
 
 PAIR_STATISTICS = {
@@ -129,6 +129,31 @@ def test_estimated_percentiles(spark, paired_dir):
     assert not groups
 
 
+def test_a_crowded_key_leaves_the_estimates_of_other_states_alone(spark, sample_dir, crowded_dir):
+    usual, crowd = (read_table(spark, folder, "policies") for folder in (sample_dir, crowded_dir))
+    before, after = (
+        estimated_percentiles(pairing.Pairing(renewal_terms(policies))).where("propertyState != 'FL'").collect()
+        for policies in (usual, usual.unionByName(crowd))
+    )
+    assert len(before) > 50 and sorted(before) == sorted(after)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [queries.rate_change_distribution, queries.national_rate_change_distribution, queries.approx_rate_change_preview],
+)
+def test_the_policies_are_read_once_even_with_a_crowded_key(spark, crowded_dir, plans_run, query):
+    query(spark, crowded_dir).collect()
+    assert sum("policies.parquet" in scan.toString() for scan in plan_nodes(plans_run, "Scan parquet")) == 1
+
+
+def test_the_join_of_ordinary_keys_is_spread_by_its_output(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pairing, "RUNS_PER_TASK", 10_000)
+    rows = terms(*(in_year(n % 2, n + 1, censusTract=str(key)) for key in range(20) for n in range(200)))
+    policies = read_table(spark, write_tables(tmp_path, policies=rows), "policies")
+    assert pairing.Pairing(renewal_terms(policies)).runs().rdd.getNumPartitions() >= 20
+
+
 def test_preview(spark, paired_dir):
     ratios = run_sql(f"SELECT ratio FROM ({sql.FINITE_PAIRS}) WHERE policy_year = 1", paired_dir).df().ratio
     percents, shares = zip(*sorted(queries.approx_rate_change_preview(spark, paired_dir).collect()))

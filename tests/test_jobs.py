@@ -21,7 +21,7 @@ from floodrate.plans.report.jobs import publish_report, read_section
 from floodrate.plans.steps import queries as steps
 from floodrate.schemas import SchemaError
 from floodrate.sources.tables import read_table, table_path
-from tests.compare import assert_matches_sql, assert_rows, final_plan, run_sql
+from tests.compare import assert_matches_sql, assert_rows, final_plan, plan_nodes, run_sql
 from tests.tables import files_in, in_year, terms, write_files, write_table, write_tables
 
 
@@ -139,11 +139,11 @@ def test_tract_means_take_one_shuffle_over_a_pruned_and_filtered_scan(spark, sam
     assert set(re.findall(r"(\w+):", plan.partition("ReadSchema: ")[2].splitlines()[0])) == set(RATING_COLUMNS)
 
 
-def test_each_side_of_a_pairing_scans_only_its_own_dates(spark, sample_dir, configured):
-    with configured({"spark.sql.maxMetadataStringLength": 2000}):
-        plan = final_plan(changes.top_increase_tracts(spark, sample_dir))
-    assert "LessThan(policyEffectiveDate,2022-03-01)" in plan
-    assert "GreaterThanOrEqual(policyEffectiveDate,2025-02-28)" in plan
+def test_a_pairing_scans_only_the_dates_of_its_years(spark, sample_dir, plans_run):
+    changes.top_increase_tracts(spark, sample_dir).collect()
+    (scan,) = (node.toString() for node in plan_nodes(plans_run, "Scan parquet"))
+    assert "LessThan(policyEffectiveDate,2022-03-01)" in scan
+    assert "GreaterThanOrEqual(policyEffectiveDate,2025-02-28)" in scan
 
 
 @pytest.mark.parametrize(

@@ -31,6 +31,7 @@ COMMANDS = {
     "tract-summary": rates.publish_tract_summary,
     "change-histograms": changes.publish_national_histograms,
     "draw-histograms": changes.draw_histograms,
+    "redrawn-pairs": changes.publish_redrawn_pairs,
     "report": report.publish_report,
     "partition": records.partition_policies,
     "export-csv": records.export_policies,
@@ -38,12 +39,14 @@ COMMANDS = {
     "merge-updates": updates.merge_updates,
     "version-history": updates.publish_version_history,
     "refresh-summary": updates.refresh_summary,
+    "restate-study": updates.restate_study,
     "convert-html": pages.convert_folder,
     "dictionaries": pages.publish_field_definitions,
     "check-pages": pages.check_pages,
     "combine-pages": pages.combine_by_layout,
     "audit": landing.audit_folder,
     "sync": landing.sync_folder,
+    "refresh-downloads": landing.refresh_folder,
     "ingest": landing.summarize_folder,
     "model-costs": models.model_costs,
     "model-lapses": models.model_lapses,
@@ -58,10 +61,16 @@ COMMANDS = {
 }
 
 # Parameters that take a DataFrame, each with the reader for the path that the command line gives instead.
-_READERS = {"policies": read_policies, "pages": pages.read_pages, "manifests": landing.read_manifest_folder}
+_READERS = {
+    "policies": read_policies,
+    "pages": pages.read_pages,
+    "page_folder": pages.read_page_folder,
+    "manifests": landing.read_manifest_folder,
+}
 
 # Parameters that have a default, each with the form of its option.
 _OPTIONS = {
+    "algorithm": {"help": "digest algorithm of the file account, by its name in hashlib"},
     "batches": {"type": int, "help": "number of batches to apply the updates in"},
     "bins": {"type": int, "help": "number of bins per histogram"},
     "clusters": {"type": int, "help": "number of segments"},

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodrate.plans.updates.stores import PolicyStore, TractSummaryStore
+from floodrate.plans.updates.study import CostChangeStudy
 from floodrate.plans.updates.versions import version_history
 from floodrate.schemas import POLICY_UPDATES
 from floodrate.sources.paths import join_path
@@ -51,6 +52,19 @@ def refresh_summary(
     return store.read()
 
 
+def restate_study(spark: SparkSession, policies_path: str, updates_path: str, output_dir: str) -> DataFrame:
+    """Carry corrections and withdrawals into the stored study of cost changes.
+
+    The study is created from ``policies_path`` on the first run. Each run adds an edition to ``pairs`` and
+    ``change_histograms``. Returns the pairs that differ from the original study's.
+    """
+    updates = read_checked(spark, updates_path, POLICY_UPDATES)
+    study = CostChangeStudy(spark, output_dir)
+    study.create(read_policies(spark, policies_path))
+    study.apply(updates)
+    return study.restatements()
+
+
 def arrival_batches(updates: DataFrame, count: int) -> list[DataFrame]:
     """The updates cut into at most ``count`` consecutive stretches of ``received_at``, which Parquet can prune by."""
     if count < 1:

@@ -31,6 +31,11 @@ def refresh_tract_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.refresh_summary(spark, *_paths(data_dir), new_folder(spark, "refreshed-summary"))
 
 
+def restate_cost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the study of cost changes, carry all later releases into it, and return the pairs that were restated."""
+    return jobs.restate_study(spark, *_paths(data_dir), new_folder(spark, "study"))
+
+
 def revised_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which policy fields each release revised, filled in or blanked."""
     return versions.revised_fields(*_tables(spark, data_dir))

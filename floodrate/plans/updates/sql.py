@@ -1,5 +1,6 @@
 """The effect of updates in plain DuckDB SQL, always recomputed from scratch."""
 
+from floodrate.plans.changes.sql import COST_CHANGE_PAIRS, NATIONAL_CHANGE_HISTOGRAMS
 from floodrate.plans.rates.sql import RATE_LIST, counted_summary_of, rate_means, rating_cohort_of
 from floodrate.plans.updates.versions import RECORD_COLUMNS
 
@@ -22,6 +23,20 @@ FROM ({_VERSIONS})"""
 
 UPDATED_TRACT_SUMMARY = counted_summary_of(f"({MERGED_POLICIES})")
 
+UPDATED_PAIRS = f"WITH updated AS ({MERGED_POLICIES}) {COST_CHANGE_PAIRS.replace('policies', 'updated')}"
+
+UPDATED_HISTOGRAMS = f"""
+WITH updated AS ({MERGED_POLICIES}) SELECT * FROM ({NATIONAL_CHANGE_HISTOGRAMS.replace("policies", "updated")})"""
+
+RESTATED_PAIRS = f"""
+SELECT base_id, later_id, propertyState, policy_year,
+    CASE WHEN old.base_id IS NULL THEN 'added' WHEN new.base_id IS NULL THEN 'removed' ELSE 'revised' END AS change,
+    old.base_cost AS old_base_cost, old.later_cost AS old_later_cost, old.ratio AS old_ratio,
+    new.base_cost AS new_base_cost, new.later_cost AS new_later_cost, new.ratio AS new_ratio
+FROM ({COST_CHANGE_PAIRS}) old FULL JOIN ({UPDATED_PAIRS}) new USING (base_id, later_id, propertyState, policy_year)
+WHERE change <> 'revised' OR old_base_cost IS DISTINCT FROM new_base_cost
+    OR old_later_cost IS DISTINCT FROM new_later_cost"""
+
 _DIFFERENCES = " UNION ALL ".join(
     f"""
     SELECT this.released_at, '{name}' AS column_name, prior.{name} IS NULL AS filled, this.{name} IS NULL AS cleared

@@ -23,7 +23,7 @@ class PolicyStore:
     """The policy table under ``path``. A merge writes only the records that it touches, and becomes visible whole."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._versions = UpsertTable(spark, join_path(path, "policies"), ["id"], RELEASE_ORDER)
+        self._versions = UpsertTable(spark, join_path(path, "policies"), ["id"], RELEASE_ORDER, bucketed=True)
         self.quarantine = AppendTable(spark, join_path(path, "updates_without_id"))
 
     def create(self, policies: DataFrame) -> None:
@@ -33,7 +33,7 @@ class PolicyStore:
     def merge(self, updates: DataFrame) -> None:
         """Apply updates in any order, and quarantine those without an id. Applying them again changes nothing."""
         batch = self._versions.next_batch()
-        without_id = updates.where(F.col("id").isNull())
+        without_id = updates.where(F.col("id").isNull()).dropDuplicates(["update_id"])
         if earlier := [number for number in self.quarantine.batches() if number < batch]:
             without_id = without_id.join(self.quarantine.read(earlier), "update_id", "left_anti")
         self.quarantine.append(without_id, batch, replace=True)
@@ -44,6 +44,26 @@ class PolicyStore:
         return live_records(self._versions.read())
 
 
+class Ledger(UpsertTable):
+    """What the last released version of each record ``contributes`` to a stored result, and what that ``replaces``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, ["id"])
+
+    def open(self, originals: DataFrame) -> None:
+        """Enter the original records that contribute anything as batch 0, unless that was done before."""
+        members = originals.where("contributes is not null")
+        self.upsert(members.withColumn("replaces", F.when(F.lit(False), F.col("contributes"))), batch=0)
+
+    def enter(self, versions: DataFrame) -> None:
+        """Enter as the next batch those ``versions`` that are newer than the ledger's."""
+        known = self.read(only=versions).select(
+            "id", F.struct(*RELEASE_ORDER).alias("known_release"), F.col("contributes").alias("replaces")
+        )
+        is_newer = F.isnull("known_release") | (F.struct(*RELEASE_ORDER) > F.col("known_release"))
+        self.upsert(winning_versions(versions).join(known, "id", "left").where(is_newer).drop("known_release"))
+
+
 class TractSummaryStore:
     """The tract rate summary under ``path``, refreshed without going back to the policy table.
 
@@ -53,24 +73,18 @@ class TractSummaryStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._ledger = UpsertTable(spark, join_path(path, "ledger"), ["id"])
+        self._ledger = Ledger(spark, join_path(path, "ledger"))
         self._totals = UpsertTable(spark, join_path(path, "totals"), TRACT_ZONE)
 
     def create(self, policies: DataFrame) -> None:
         """Store the summary of the original records, unless that was done before."""
-        members = contributions(original_versions(policies)).where("contributes is not null")
-        self._ledger.upsert(members.withColumn("replaces", F.when(F.lit(False), F.col("contributes"))), batch=0)
+        self._ledger.open(contributions(original_versions(policies)))
         self._totals.upsert(rate_totals(self._ledger.read().select("contributes.*")), batch=0)
 
     def apply(self, updates: DataFrame) -> None:
         """Apply a batch of updates. Those no newer than the ledger's version, replays included, change nothing."""
         self._post()
-        offered = winning_versions(contributions(update_versions(updates)))
-        known = self._ledger.read(only=update_versions(updates)).select(
-            "id", F.struct(*RELEASE_ORDER).alias("known_release"), F.col("contributes").alias("replaces")
-        )
-        is_newer = F.isnull("known_release") | (F.struct(*RELEASE_ORDER) > F.col("known_release"))
-        self._ledger.upsert(offered.join(known, "id", "left").where(is_newer).drop("known_release"))
+        self._ledger.enter(contributions(update_versions(updates)))
         self._post()
 
     def read(self) -> DataFrame:

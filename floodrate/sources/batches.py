@@ -6,26 +6,34 @@ expects one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from floodrate.operators.latest import latest_per_key
-from floodrate.sources.paths import join_path, matching_paths
+from floodrate.operators.parallel import task_count
+from floodrate.sources.paths import join_path, make_folder, matching_paths, qualified
 
 BATCH = "batch"
 
+_MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class AppendTable:
     """A table that is the union of its batches. Read rows carry their batch number in the column ``batch``.
 
-    If its ``schema`` is declared, the table reads as empty until the first batch is stored.
+    If its ``schema`` is declared, the table reads as empty until the first batch is stored. Within a batch, rows may
+    be kept in ``folders`` by the values of some columns.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
-        self.spark = spark
-        self.path = str(path)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str | None = None, folders: Sequence[str] = ()
+    ):
+        self.spark, self.path, self._folders = spark, str(path), list(folders)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def batches(self) -> list[int]:
@@ -37,8 +45,7 @@ class AppendTable:
         """Store ``rows`` as the given batch. A batch that is already complete is kept, unless told to ``replace``."""
         self._schema = rows.schema
         if replace or not matching_paths(self.spark, join_path(self._folder(batch), "_SUCCESS")):
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(self._folder(batch), mode="overwrite")
+            self._write(rows, self._folder(batch))
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of ``batches``, by default of all complete ones."""
@@ -50,16 +57,66 @@ class AppendTable:
             raise FileNotFoundError(f"No complete batch in {self.path}")
         return reader.parquet(*map(self._folder, batches))
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows = rows.hint("rebalance", *self._folders) if self._folders else rows
+        rows.write.options(**_MARK_COMPLETE).parquet(folder, mode="overwrite", partitionBy=self._folders or None)
+
     def _folder(self, batch: int | str) -> str:
         return join_path(self.path, f"{BATCH}={batch}")
 
 
+class BucketedTable(AppendTable):
+    """Batches that are bucketed by ``keys``, so that one of them joins on those without being shuffled.
+
+    Spark knows of buckets only through its catalog, so a batch is entered there just while it is written or opened.
+    The number of buckets is that of the shuffle partitions when the table is first written.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | str | None = None):
+        super().__init__(spark, path, schema)
+        self._keys = list(keys)
+
+    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
+        """The rows of ``batches``, by default of all complete ones."""
+        if not batches or len(batches) > 1:
+            return super().read(batches)
+        columns = super().read(batches).drop(BATCH).schema.toDDL()
+        layout = f"CLUSTERED BY ({', '.join(self._keys)}) INTO {self._buckets()} BUCKETS"
+        location = qualified(self.spark, self._folder(batches[0])).replace("\\", "\\\\").replace("'", "\\'")
+        with self._catalog_name() as name:
+            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION '{location}'")
+            return self.spark.table(name).withColumn(BATCH, F.lit(batches[0]).cast("long"))
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        buckets = self._buckets()
+        writer = rows.repartition(buckets, *self._keys).write.bucketBy(buckets, *self._keys).options(**_MARK_COMPLETE)
+        with self._catalog_name() as name:
+            writer.saveAsTable(name, "parquet", mode="overwrite", path=qualified(self.spark, folder))
+
+    def _buckets(self) -> int:
+        marker = join_path(self.path, "_buckets-")
+        if not matching_paths(self.spark, f"{marker}*"):
+            make_folder(self.spark, f"{marker}{task_count(self.spark)}")
+        return int(matching_paths(self.spark, f"{marker}*")[0].rpartition("-")[2])
+
+    @contextmanager
+    def _catalog_name(self) -> Iterator[str]:
+        """A name for an external table. Dropping that leaves its files alone."""
+        name = f"floodrate_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 class UpsertTable:
     """A table with one row per key: a snapshot, overlaid on reading with the batches of changes that followed it.
 
     An upsert writes only the changed rows, however large the table is. Among the rows of a key the one with the
     greatest ``precedence`` columns wins, by default that of the last batch. After ``compact_after`` batches of
     changes the table is written as a new snapshot; folders older than the newest snapshot are no longer read.
+
+    A large table should be ``bucketed``. Its snapshot is then shuffled once when written, and never when read.
     """
 
     def __init__(
@@ -70,11 +127,13 @@ class UpsertTable:
         precedence: Sequence[str] = (BATCH,),
         schema: StructType | str | None = None,
         compact_after: int = 32,
+        bucketed: bool = False,
     ):
         self.keys = list(keys)
         self.precedence = list(precedence)
         self.compact_after = compact_after
-        self.snapshots = AppendTable(spark, join_path(path, "snapshots"), schema)
+        folder = join_path(path, "snapshots")
+        self.snapshots = BucketedTable(spark, folder, keys, schema) if bucketed else AppendTable(spark, folder, schema)
         self.changes = AppendTable(spark, join_path(path, "changes"), schema)
 
     def next_batch(self) -> int:

@@ -12,18 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from floodrate import schemas
-from floodrate.operators.joins import tiled_join
-from floodrate.plans.changes.pairs import BASE_SIDE, LATER_SIDE, with_changes
-from floodrate.plans.changes.terms import BASE_YEAR, JOIN_KEY, KEY, LATER_YEARS, base_and_later, in_years, renewal_terms
+from floodrate.plans.changes.pairs import added_pairs, with_changes
+from floodrate.plans.changes.terms import BASE_YEAR, JOIN_KEY, KEY, LATER_YEARS, in_years, renewal_terms
 from floodrate.plans.cohorts import DEFAULT_STATE, rating_cohort
 from floodrate.plans.landing.audit import claim_counts, file_verdicts
 from floodrate.plans.landing.manifests import expectations, parse_manifests
-from floodrate.plans.pages.tables import cell_counts, typed_cells, typed_tables
+from floodrate.plans.pages.tables import cell_counts, typed_bands, typed_cells, typed_tables
 from floodrate.plans.rates.summary import TRACT_ZONE, rate_totals, summary_of_totals
 from floodrate.plans.updates.stores import PolicyStore
 from floodrate.sources.batches import BATCH, AppendTable, UpsertTable
 from floodrate.sources.paths import join_path
 from floodrate.streaming.arrivals import Arrivals
+from floodrate.streaming.terms import WaitingTerms
 from floodrate.workspace import cached, pin
 
 # An update is late if it arrives more than this many hours after its release.
@@ -97,21 +97,16 @@ def follow_cost_changes(
 
     Terms wait in the table ``terms`` rather than in a stream-to-stream join, whose state for a key lives in one task.
     """
-    seen = AppendTable(spark, join_path(output_dir, "terms"))
+    terms = renewal_terms(arrivals.read(spark, schemas.POLICIES), [state]).where(in_years([BASE_YEAR, *years]))
+    stream = terms.select("id", *KEY, "policyEffectiveDate", "policy_year", "policyCost")
+    waiting = WaitingTerms(spark, join_path(output_dir, "terms"), stream.schema)
     pairs = AppendTable(spark, join_path(output_dir, "pairs"), PAIRS_SCHEMA)
 
     def store(arrived: DataFrame, batch: int) -> None:
-        seen.append(arrived, batch)
-        concerned = seen.read().join(seen.read([batch]).select(*KEY), JOIN_KEY, "left_semi")
-        base, later = base_and_later(concerned, years)
-        # New base terms meet all later terms, and old ones only the new later terms, so old pairs are never formed.
-        is_new = F.col(BATCH) == batch
-        base = base.select(*BASE_SIDE, is_new.alias("new_base"))
-        later = later.select(*LATER_SIDE, F.explode(F.array_distinct(F.array(F.lit(True), ~is_new))).alias("new_base"))
-        pairs.append(with_changes(tiled_join(base, later, [*JOIN_KEY, "new_base"])).drop("new_base"), batch)
+        new = waiting.add(arrived, batch)
+        concerned = pin(waiting.partners(new, batch).join(new, JOIN_KEY, "left_semi"))
+        pairs.append(with_changes(added_pairs(new, concerned, years)), batch)
 
-    terms = renewal_terms(arrivals.read(spark, schemas.POLICIES), [state]).where(in_years([BASE_YEAR, *years]))
-    stream = terms.select("id", *KEY, "policyEffectiveDate", "policy_year", "policyCost")
     return RunningJob(arrivals.start(stream, store, output_dir), lambda: pairs.read().drop(BATCH))
 
 
@@ -131,7 +126,7 @@ def follow_pages(spark: SparkSession, arrivals: Arrivals, output_dir: str) -> Ru
 
     def store(arrived: DataFrame, batch: int) -> None:
         with cached(typed_tables(arrived)) as tables:
-            cells.append(typed_cells(tables), batch)
+            cells.append(typed_cells(typed_bands(tables)), batch)
             log.append(cell_counts(tables), batch)
 
     query = arrivals.start(arrivals.read(spark, schemas.HTML_PAGES), store, output_dir)

@@ -37,6 +37,7 @@ ANALYSES = {
     changes.renewal_cohort: changes_sql.FLORIDA_RENEWAL_COHORT,
     changes.first_year_cost_changes: changes_sql.FLORIDA_FIRST_YEAR_CHANGES,
     changes.cost_change_pairs: changes_sql.COST_CHANGE_PAIRS,
+    changes.recover_redrawn_pairs: changes_sql.REDRAWN_PAIRS,
     changes.pair_key_fanout: changes_sql.KEY_FANOUT,
     changes.flood_zone_transitions: changes_sql.ZONE_TRANSITIONS,
     changes.state_cost_change_summary: changes_sql.CHANGE_SUMMARY,
@@ -67,6 +68,7 @@ ANALYSES = {
     updates.merge_policy_updates: updates_sql.MERGED_POLICIES,
     updates.policy_version_history: updates_sql.VERSION_HISTORY,
     updates.refresh_tract_summary: updates_sql.UPDATED_TRACT_SUMMARY,
+    updates.restate_cost_changes: updates_sql.RESTATED_PAIRS,
     updates.revised_field_counts: updates_sql.REVISED_FIELDS,
     updates.zone_rates_by_release: updates_sql.RATES_BY_RELEASE,
     landing.validate_manifests: landing_sql.MANIFEST_STATUS,

@@ -3,21 +3,24 @@
 import collections
 import itertools
 import json
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from floodrate.functions.cells import NULL_TEXTS
+from floodrate.plans.changes.sql import COST_CHANGE_PAIRS
 from floodrate.plans.updates import sql as updates_sql
 from floodrate.plans.updates.jobs import arrival_batches, publish_version_history
 from floodrate.plans.updates.stores import PolicyStore, TractSummaryStore
+from floodrate.plans.updates.study import CostChangeStudy
 from floodrate.schemas import POLICIES
 from floodrate.sources.batches import AppendTable, UpsertTable
 from floodrate.sources.tables import read_table, table_path
 from floodrate.streaming import jobs, queries, sql
 from floodrate.streaming.arrivals import Arrivals, replay
+from floodrate.streaming.terms import WaitingTerms
 from tests import plain_landing, plain_pages
-from tests.compare import assert_matches_sql, assert_rows, run_sql
+from tests.compare import assert_matches_sql, assert_rows, plan_nodes, run_sql
 from tests.tables import rows_of, write_table
 
 
@@ -56,7 +59,7 @@ def page_log(data_dir):
     for source, table in plain_pages.tables_of(data_dir).items():
         cells = list(itertools.chain(*table.data)) if table else []
         shape = ("converted", table.names(), table.types()) if table else ("no_table", None, None)
-        yield source, *shape, len(cells), sum(cell in NULL_TEXTS for cell in cells)
+        yield source, *shape, len(cells), sum(cell in plain_pages.NULL_TEXTS for cell in cells)
 
 
 def test_upserts_replays_unfinished_batches_and_compaction(spark, tmp_path):
@@ -89,11 +92,63 @@ def test_merging_newest_first_twice_and_across_a_stop(spark, awkward_dir, tmp_pa
 
     for day in (15, 8, 1):
         store.merge(updates.where(f"day(released_at) = {day}"))
-    assert_rows(store.quarantine.read().drop("batch"), updates.where("id is null").collect())
+    assert_rows(store.quarantine.read().drop("batch"), updates.where("id is null").distinct().collect())
     store.create(policies.limit(0))
     store.merge(updates.where("day(released_at) = 8"))
     assert_matches_sql(store.read(), updates_sql.MERGED_POLICIES, awkward_dir)
-    assert_rows(store.quarantine.read().drop("batch"), updates.where("id is null").collect())
+    assert_rows(store.quarantine.read().drop("batch"), updates.where("id is null").distinct().collect())
+
+
+def test_an_update_without_id_is_quarantined_once_however_it_is_delivered(spark, awkward_dir, tmp_path):
+    policies, updates = (read_table(spark, awkward_dir, name) for name in ("policies", "policy_updates"))
+    store, without_id = PolicyStore(spark, str(tmp_path)), updates.where("id is null").distinct()
+    store.create(policies)
+    store.merge(without_id.union(without_id))
+    assert_rows(store.quarantine.read().drop("batch"), without_id.collect())
+
+
+def test_reading_the_merged_table_shuffles_only_what_changed(spark, awkward_dir, tmp_path, plans_run):
+    store = PolicyStore(spark, path := str(tmp_path / "it's stored"))
+    store.create(read_table(spark, awkward_dir, "policies"))
+    store.merge(read_table(spark, awkward_dir, "policy_updates"))
+    plans_run.clear()
+    assert_matches_sql(PolicyStore(spark, path).read(), updates_sql.MERGED_POLICIES, awkward_dir)
+    for shuffle in plan_nodes(plans_run, "Exchange"):
+        assert "snapshots" not in shuffle.toString() or "LeftSemi" in shuffle.toString()
+    assert not spark.catalog.listTables()
+
+
+def test_the_study_survives_a_stop_and_ignores_order_and_replays(spark, awkward_dir, tmp_path, stop_after):
+    early, late = arrival_batches(read_table(spark, awkward_dir, "policy_updates"), 2)
+    study = CostChangeStudy(spark, str(tmp_path))
+    study.create(read_table(spark, awkward_dir, "policies"))
+    stop_after(2)
+    with pytest.raises(Stop):
+        study.apply(late)
+    assert study.restatements().isEmpty()
+    assert_matches_sql(study.pairs(), COST_CHANGE_PAIRS, awkward_dir)
+
+    study = CostChangeStudy(spark, str(tmp_path))
+    study.apply(early)
+    study.apply(late)
+    assert study.restatements(since=2).isEmpty()
+    assert_matches_sql(study.restatements(), updates_sql.RESTATED_PAIRS, awkward_dir)
+    assert_matches_sql(study.pairs(), updates_sql.UPDATED_PAIRS, awkward_dir)
+    assert_matches_sql(study.histograms(), updates_sql.UPDATED_HISTOGRAMS, awkward_dir)
+
+
+def test_a_batch_reads_only_the_waiting_terms_that_it_can_pair_with(spark, tmp_path):
+    def arrival(*terms):
+        rows = [(name, date(2010, month, 1), year) for name, month, year in terms]
+        return spark.createDataFrame(rows, "id string, originalNBDate date, policy_year int")
+
+    batches = [arrival(("a", 5, 0), ("b", 6, 0)), arrival(), arrival(("c", 5, 1), ("d", 5, 0)), arrival(("e", 5, 2))]
+    waiting = WaitingTerms(spark, str(tmp_path), batches[0].schema, merge_every=2)
+    added = [waiting.add(terms, batch) for batch, terms in enumerate(batches)]
+    for unneeded in ("recent/batch=0/*/*.parquet", "*/*/slot=-6/*.parquet", "recent/batch=2/slot=5/*.parquet"):
+        for path in tmp_path.glob(unneeded):
+            path.write_bytes(b"made-up damage that shows if the file is read")
+    assert_rows(waiting.partners(added[3], 3).select("id"), [("a",), ("d",)])
 
 
 def test_summary_refresh_completes_a_stopped_batch_and_ignores_a_replay(spark, awkward_dir, tmp_path, stop_after):

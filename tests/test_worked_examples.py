@@ -1,5 +1,6 @@
 """Small made-up cases whose answers were worked out by hand, so that they rest on no second implementation."""
 
+import json
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -7,15 +8,19 @@ import pytest
 
 from floodrate.functions.rates import RATES
 from floodrate.plans.changes import queries as changes
+from floodrate.plans.landing import queries as landing
 from floodrate.plans.pages import queries as pages
 from floodrate.plans.pages.jobs import convert_pages
 from floodrate.plans.rates import queries as rates
 from floodrate.plans.records import queries as records
+from floodrate.plans.steps import queries as steps
 from floodrate.plans.updates import queries as updates
 from floodrate.sources.tables import read_table
 from tests.compare import assert_rows
 from tests.tables import PLAIN_TERM, in_year, terms, write_tables
 
+TRACT = PLAIN_TERM["censusTract"]
+
 
 @pytest.fixture
 def run(spark, tmp_path):
@@ -37,6 +42,11 @@ def term_of(year, **changed):
     return dates | building | {"reportedZipCode": "00001"} | changed
 
 
+def update(day, **changed):
+    times = dict.fromkeys(("released_at", "received_at"), datetime(2026, 4, day))
+    return PLAIN_TERM | times | {"update_id": day, "withdrawn": False} | changed
+
+
 def test_the_cohorts_begin_and_end_on_their_days(run):
     days = [date(2021, 3, 31), date(2021, 4, 1), date(2022, 3, 31), date(2022, 4, 1), None]
     starting = [{"policyEffectiveDate": day} for day in days]
@@ -69,6 +79,109 @@ def test_every_base_term_of_a_key_meets_every_later_one(run):
     assert_rows(pairs.select("PolicyCostChangePercent_year_1"), zip([0.0, 0.0, 2.0, -0.5, -0.5, 2.0]))
 
 
+def test_the_single_steps_work_pair_by_pair(run):
+    shared = [in_year(0, 100), in_year(0, 200), in_year(1, 100), in_year(1, 150), in_year(1, 900)]
+    expected = [(0, 0.0, 0.0), (50, 0.5, 0.5), (800, 8.0, 2.0)]
+    expected += [(-100, -0.5, -0.5), (-50, -0.25, -0.25), (700, 3.5, 2.0)]
+    assert_rows(run(steps.cost_change, *shared).select("cost_change"), [row[:1] for row in expected])
+    assert_rows(run(steps.cap_ratio, *shared).select("uncapped_ratio", "ratio"), [row[1:] for row in expected])
+
+
+def test_a_repeated_record_counts_once_but_a_second_home_makes_a_match_ambiguous(run):
+    sold_late = [in_year(year, 100, originalNBDate=date(2022, 2, 1)) for year in (0, 1)]
+    rows = [in_year(0, 100), in_year(0, 100), in_year(1, 130), in_year(2, 140), in_year(2, 150), in_year(3, 0)]
+    assert_rows(run(changes.one_to_one_cost_changes, *rows, *sold_late), [(1, 1, 3, "FL", TRACT, 100, 130, 0.3)])
+
+
+def test_yearly_growth_compares_mean_costs_and_bridges_no_gap(run):
+    rows = [*homes(a={0: 100, 1: 150}, b={0: 100, 1: 1000}, c={0: 50, 1: 100}, gap={0: 1, 2: 1}), *homes(c={0: 150})]
+    assert_rows(run(changes.year_over_year_cost_changes, *rows), [("FL", 1, 3, 2.5 / 3, 0.5, 1.7)])
+
+
+def test_zone_moves_count_unambiguous_homes(run):
+    zones = {"a": ["A01", "A30"], "b": ["A07", "X"], "c": ["A", "X"], "twice": ["A", "X", "X"]}
+    rows = [
+        in_year(min(place, 1), 100, censusTract=home, ratedFloodZone=zone)
+        for home, own in zones.items()
+        for place, zone in enumerate(own)
+    ]
+    assert_rows(run(changes.flood_zone_transitions, *rows), [(1, "A", "A", 1, 1 / 3), (1, "A", "X", 2, 2 / 3)])
+
+
+def test_the_switch_compares_with_the_last_strictly_earlier_old_term(run):
+    new = [in_year(year, 125, rateMethod="RatingEngine") for year in (1, 2)]
+    rows = [in_year(-1, 80), in_year(0, 100), in_year(0, 90), in_year(1, 70), *new]
+    expected = (TRACT, date(2010, 6, 1), date(2022, 6, 1), 365, 2, 5, 100, 125, 0.25)
+    assert_rows(run(changes.rating_method_switch, *rows), [expected])
+
+
+def test_the_trailing_mean_covers_twelve_months_of_rows(run):
+    may = {"policyEffectiveDate": date(2022, 5, 31), "policyCost": 800}
+    rows = [in_year(0, 100), in_year(0, 300), in_year(0, 0), may, in_year(1, 300, rateMethod="RatingEngine")]
+    expected = [
+        ("FL", date(2021, 6, 1), 2, 200.0, 0.0, 200.0, None),
+        ("FL", date(2022, 5, 1), 1, 800.0, 0.0, 400.0, None),
+        ("FL", date(2022, 6, 1), 1, 300.0, 1.0, 550.0, 0.5),
+    ]
+    assert_rows(run(records.monthly_cost_trend, *rows), expected)
+
+
+def test_a_term_is_in_force_from_its_first_day_until_before_its_end(run):
+    ending = term_of(2020, policyTerminationDate=date(2021, 7, 1), totalBuildingInsuranceCoverage=None)
+    cancelled = term_of(2021, cancellationDate=date(2021, 8, 1), rateMethod="RatingEngine")
+    counts = {4: (1, 0, 0), 5: (1, 0, 0), 6: (2, 1, 1), 7: (1, 1, 1)}
+    expected = [(TRACT, date(2021, month, 1), *figures) for month, figures in counts.items()]
+    assert_rows(run(records.policies_in_force_by_month, ending, cancelled), expected)
+
+
+def test_a_rate_on_the_limit_is_no_outlier(run):
+    # The quartiles are 2 and 4, which puts the upper limit at 10.
+    groups = {"on": ["1", "2", "3", "4", "10"], "over": ["1", "2", "3", "4", "10.001"], "few": ["1", "1", "1", "99"]}
+    rows = [{"censusTract": name, "basicBuildingRate": Decimal(rate)} for name, own in groups.items() for rate in own]
+    assert_rows(run(rates.tract_rate_outliers, *rows), [(10, "over", "AE", Decimal("10.001"), 5, 2.0, 4.0)])
+
+
+def test_plans_conflict_over_addresses_or_checksums_of_one_algorithm(run):
+    def plan(*entries):
+        fields = ("name", "url", "checksum", "checksum_algorithm")
+        return json.dumps([dict(zip(fields, entry)) for entry in entries])
+
+    first = plan(("sums", "u", "aa"), ("urls", "u"), ("urls", "v"), ("fine", "u", "aa"), ("fine", "u", "bb", "md5"))
+    second = plan(("sums", "u", "bb", "SHA256"), ("fine", "u", "AA"), ("fine", "u", ""))
+    manifests = [{"manifest_id": 1, "body": first}, {"manifest_id": 2, "body": second}]
+    conflicts = run(landing.manifest_conflicts, manifests=manifests)
+    assert_rows(conflicts, [("sums", 2, 2, 1, True), ("urls", 2, 1, 2, False)])
+
+
+def test_each_update_is_compared_with_the_version_before_it(run):
+    first = update(1, id=1, policyCost=1100, reportedCity="")
+    released = [first, first, update(2, id=1, policyCost=1100), update(3, id=1, withdrawn=True), update(4, id=1)]
+    expected = [
+        (date(2026, 4, 1), "policyCost", 0, 0, 1),
+        (date(2026, 4, 1), "reportedCity", 1, 0, 0),
+        (date(2026, 4, 2), "reportedCity", 0, 1, 0),
+    ]
+    assert_rows(run(updates.revised_field_counts, {}, policy_updates=released), expected)
+
+
+def test_only_the_net_effect_of_corrections_is_restated(run):
+    rows = [in_year(0, 100), in_year(1, 110), in_year(2, 120), in_year(3, 130)]
+    undone = [update(3, id=4, withdrawn=True), update(4, id=4, **in_year(3, 130))]
+    released = [update(1, id=2, **in_year(1, 150)), update(2, id=3, **in_year(4, 120)), *undone]
+    expected = [
+        (1, 2, "FL", 1, "revised", 100, 110, 0.1, 100, 150, 0.5),
+        (1, 3, "FL", 2, "removed", 100, 120, 0.2, None, None, None),
+        (1, 3, "FL", 4, "added", None, None, None, 100, 120, 0.2),
+    ]
+    assert_rows(run(updates.restate_cost_changes, *rows, policy_updates=released), expected)
+
+
+def test_a_pair_is_recovered_only_for_the_years_after_a_tract_was_redrawn(run):
+    moved = term_of(2023, censusTract="12000000002", policyCost=1500)
+    pairs = run(changes.recover_redrawn_pairs, term_of(2021), term_of(2022), moved)
+    assert_rows(pairs, [(1, 3, "FL", TRACT, "12000000002", 2, 1000, 1500, 0.5)])
+
+
 def test_a_falling_mean_can_hide_rising_prices(run):
     parts = run(changes.cost_change_decomposition, *homes(stays={0: 100, 1: 120}, leaves={0: 300}, enters={1: 80}))
     assert_rows(parts.where("policy_year = 1"), [("FL", 1, 1, 1, 1, 200.0, 100.0, 20.0, -100.0, -20.0)])
@@ -96,8 +209,7 @@ def test_a_cancelled_term_stops_earning(run):
 
 
 def test_a_correction_moves_a_rate_to_another_zone(run):
-    times = dict.fromkeys(("released_at", "received_at"), datetime(2026, 4, 1))
-    correction = PLAIN_TERM | times | {"update_id": 1, "withdrawn": False, "id": 1, "ratedFloodZone": "X"}
+    correction = update(1, id=1, ratedFloodZone="X")
     history = run(updates.zone_rates_by_release, {}, {"basicBuildingRate": Decimal(3)}, policy_updates=[correction])
     expected = [("AE", None, 2, 2.0), ("AE", date(2026, 4, 1), 1, 3.0), ("X", date(2026, 4, 1), 1, 1.0)]
     assert_rows(history.select(history.columns[:4]), expected)

@@ -23,6 +23,8 @@ _BUILDING = ["reportedZipCode", "originalConstructionDate", "totalBuildingInsura
 _HANDOVER = [*_BUILDING, "day"]
 _BOTH_ENDS = "stack(2, policyEffectiveDate, true, policyTerminationDate, false) AS (day, starts)"
 
+MOVE_COLUMNS = ("censusTract", "reportedZipCode", *_HOME_DATES, "policyEffectiveDate", "policyTerminationDate")
+
 
 def policy_histories(policies: DataFrame) -> DataFrame:
     """Per ``id``: its history's smallest id, number of terms and earliest effective date."""

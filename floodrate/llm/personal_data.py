@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floodrate.llm.arrays import let, running
+from floodrate.functions.arrays import let
 from floodrate.llm.corpus import texts_of, whole_text
 from floodrate.llm.recognizers import CONTRARY_CUES, RECOGNIZERS, Recognizer
 
@@ -24,7 +24,7 @@ CONTEXT_CHARS = 40
 
 # Matches are set off by a control character. Where a text has that itself, another stands in for it during the search.
 _MARK, _STAND_IN = "\x01", "\x02"
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 def find_personal_data(
@@ -106,7 +106,7 @@ def _matches(text: Column, patterns: Sequence[str]) -> Column:
             )
 
         places = F.sequence(F.lit(1), F.size(parts) - 1, F.lit(2))
-        ends = running(F.transform(parts, lambda part: F.length(part)), lambda before, own: before + own)
+        ends = _running(F.transform(parts, lambda part: F.length(part)), lambda before, own: before + own)
         return F.when(F.size(parts) > 1, let(ends, lambda ends: F.transform(places, lambda i: match_at(ends, i))))
 
     found = F.transform(let(F.replace(text, F.lit(_MARK), F.lit(_STAND_IN)), cut), locate)
@@ -120,7 +120,20 @@ def _mentions(context: Column, words: Sequence[str]) -> Column:
 
 def _reach_before(spans: Column) -> Column:
     """Element i is the furthest end among the first i spans."""
-    return running(F.concat(F.array(F.lit(0)), spans["end"]), F.greatest)
+    return _running(F.concat(F.array(F.lit(0)), spans["end"]), F.greatest)
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element combined with all before it, by doubling. Appending to an array would take quadratic time."""
+
+    def double(totals: Column, power: Column) -> Column:
+        step = F.pow(F.lit(2), power).cast("int")
+        return F.transform(totals, lambda own, i: F.when(i >= step, combine(totals[i - step], own)).otherwise(own))
+
+    def scan(items: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(items) + 1).cast("int")), items, double)
+
+    return let(values, scan)
 
 
 def _with_placeholders(text: Column, spans: Column) -> Column:

@@ -28,8 +28,10 @@ from floodrate.llm.tiles import compare_tiles, deal_into_tiles
 SAMPLE_QUERIES = 200
 BUCKET_ROWS = 32
 
-# A cell has 2 ** _CELL_BITS buckets. A tile has about this many queries, and as many rows, at most.
+# A tile has about this many queries, and as many rows, at most.
 TILE_ROWS = 2_048
+
+# A cell has up to 2 ** _CELL_BITS buckets, all of one table, so that it holds no row twice.
 _CELL_BITS = 5
 _NUMBERS_PER_BATCH = 1 << 19
 _MATCHES = "query_id long, vec_id long, score double"
@@ -132,9 +134,10 @@ def _to_cells(vectors: DataFrame, hashing: CrossPolytopes, dimension: int, depth
             units = Vectors(pa.table(batch), dimension).units
             buckets = hashing.buckets(units) if depth == 1 else hashing.probes(units, depth).reshape(len(batch), -1)
             buckets = np.sort(buckets, axis=1)
-            starts = np.flatnonzero(np.diff(buckets >> _CELL_BITS, axis=1, prepend=-1))
+            cells = buckets >> min(_CELL_BITS, hashing.bits)
+            starts = np.flatnonzero(np.diff(cells, axis=1, prepend=-1))
             rows = batch.take(starts // buckets.shape[1])
-            rows = rows.append_column("group", pa.array(buckets.ravel()[starts] >> _CELL_BITS))
+            rows = rows.append_column("group", pa.array(cells.ravel()[starts]))
             yield rows.append_column("buckets", lists_of(buckets.ravel(), np.append(starts, buckets.size)))
 
     return vectors.mapInArrow(probe, _extended(vectors, "group long, buckets array<long>"))

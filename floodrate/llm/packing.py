@@ -19,6 +19,7 @@ from floodrate.llm.batches import bounded, byte_strings, flat_items, offsets_of,
 from floodrate.llm.bpe import Encoder
 from floodrate.llm.corpus import texts_of
 from floodrate.llm.vocabulary import Vocabulary
+from floodrate.operators.joins import attach_summary
 from floodrate.workspace import pin
 
 ID_TYPE = np.dtype("<u4")
@@ -158,6 +159,7 @@ def _ranked_by_length(rows: DataFrame, stock: Mapping[int, int]) -> DataFrame:
     dealt = rows.join(F.broadcast(groups), "length").withColumn("group", F.pmod(F.xxhash64("row"), "n"))
 
     before = F.sum("count").over(Window.partitionBy("length").orderBy("group")) - F.col("count")
-    starts = dealt.groupBy("length", "group").count().select("length", "group", before.alias("before"))
+    starts = dealt.groupBy("length", "group").count().withColumn("before", before)
     within = F.row_number().over(Window.partitionBy("length", "group").orderBy("row"))
-    return dealt.join(starts, ["length", "group"]).select("row", "length", (F.col("before") + within - 1).alias("rank"))
+    started = attach_summary(dealt, starts, ["length", "group"], "count", spread_by=["row"])
+    return started.select("row", "length", (F.col("before") + within - 1).alias("rank"))

@@ -69,10 +69,8 @@ def cut_windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
     Windows are a little longer than ``WINDOW_BYTES``, so that at that stride no filter misses any place.
     """
-    length = WINDOW_BYTES + _WIDEST - 1
-    windows = sliding_window_view(np.append(data, np.zeros(length, np.uint8)), length)[starts]
-    windows[np.arange(length) >= (ends - starts)[:, None]] = _PADDING
-    return windows
+    places = starts[:, None] + np.arange(WINDOW_BYTES + _WIDEST - 1)
+    return np.where(places < ends[:, None], data.take(places, mode="clip"), _PADDING)
 
 
 def fit_network(data: np.ndarray, offsets: np.ndarray, labels: np.ndarray, steps: int, seed: int) -> ByteNetwork:

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from floodrate.llm import queries, sql
+from floodrate.llm.__main__ import main
 from floodrate.llm.exact_dedup import drop_copies, find_copies
 from tests.compare import assert_rows
 from tests.llm.samples import ODD_ROWS, assert_matches_sql, prose, with_clashing_columns
@@ -57,3 +58,9 @@ def test_very_long_texts_are_compared_to_their_end(corpus):
 
 def test_empty_corpus(corpus):
     assert find_copies(corpus([])).collect() == drop_copies(corpus([])).collect() == []
+
+
+def test_the_query_runs_from_the_command_line(spark, corpus, tmp_path):
+    corpus(["a b", "ab"]).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["exact_copies", str(tmp_path), f"{tmp_path}/out"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/exact_copies").select("doc_id", "kept"), [(0, True), (1, False)])

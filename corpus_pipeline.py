@@ -14,7 +14,7 @@ from floodrate.llm.personal_data import redact
 from floodrate.llm.queries import packing_layout
 from floodrate.sources.paths import join_path
 from floodrate.sources.tables import table_path
-from floodrate.workspace import new_folder, release_unused
+from floodrate.workspace import new_folder, transient_shuffles
 
 # An even mixture of two known languages scores just under a half, and is still good text.
 MIN_LANGUAGE_SCORE = 0.4
@@ -39,11 +39,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and recount ``n_chars``. Every row stays, and a null text stays null."""
-    redacted = redact(docs)
+    """Replace personal data by placeholders, and adjust ``n_chars`` to that. Every row stays, and null stays null."""
     if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+        return redact(docs)
+    stated, length = F.col("n_chars"), F.zeroifnull(F.length("text"))
+    return redact(docs.withColumn("n_chars", stated - length)).withColumn("n_chars", stated + length)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Da
     output_dir = output_dir or new_folder(spark, "corpus")
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     for name, stage in STAGES:
-        stage(spark, docs, data_dir).write.parquet(join_path(output_dir, name))
-        release_unused(spark)
+        with transient_shuffles(spark):
+            stage(spark, docs, data_dir).write.parquet(join_path(output_dir, name))
         docs = spark.read.parquet(join_path(output_dir, name))
     return docs

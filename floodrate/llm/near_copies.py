@@ -19,13 +19,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floodrate.llm.batches import bounded
 from floodrate.llm.corpus import keep_one_per_group, row_key, smallest_id_first, whole_text
-from floodrate.llm.shingles import HASH_ORDERS, Similarity
+from floodrate.llm.shingles import HASH_ORDERS, Similarity, digest_of
 from floodrate.llm.sifting import sift
 from floodrate.llm.tiles import compare_tiles, deal_into_tiles
 from floodrate.operators.components import connected_components, lowest_reachable
@@ -53,7 +52,7 @@ class JaccardJoin:
         with transient_shuffles(docs.sparkSession):
             self._outlines = pin(_outline(texts, self._similarity).withColumn("node", F.monotonically_increasing_id()))
             self._copies = pin(_equal_sets(self._outlines))
-            nodes = sift(texts, self._outlines, self._similarity).join(self._copies, "node", "left_anti")
+            nodes = sift(texts, self._outlines.join(self._copies, "node", "left_anti"), self._similarity)
             fetched = texts.join(broadcast_if_small(nodes.select("row_key", "node")), "row_key")
             self._sets = pin(_sets_and_prefixes(fetched.select("node", "text").distinct(), self._similarity))
             self._members = pin(_bucket_members(pin(_rarest_first_prefixes(self._sets, percent))))
@@ -90,7 +89,7 @@ class JaccardJoin:
     @functools.cached_property
     def _labels(self) -> DataFrame:
         """The ``component`` of each ``node`` that links with another."""
-        followers = _candidate_followers(self._members, self._sets)
+        followers = pin(_candidate_followers(self._members, self._sets))
         ends = followers.selectExpr("leader AS group", "explode(array(leader, node)) AS node").distinct()
         ends = ends.selectExpr("*", "node AS label", "node = group AS is_left")
         to_leaders = pin(self._compare(ends, spanning=True))
@@ -113,7 +112,7 @@ def _outline(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
             sets = similarity.sets_of(batch["text"])
-            facts = {"size": [*map(len, sets)], "digest": [*map(xxhash.xxh3_128_digest, sets)]}
+            facts = {"size": [*map(len, sets)], "digest": [*map(digest_of, sets)]}
             yield pa.record_batch({"row_key": batch["row_key"], **facts})
 
     return texts.mapInArrow(outline, f"row_key {dict(texts.dtypes)['row_key']}, size long, digest binary")
@@ -151,8 +150,7 @@ def _rarest_first_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     entries = sets.select("node", "size", F.explode("shingles").alias("shingle"))
     shared = entries.groupBy("shingle").count().where("count > 1")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), F.desc("shingle"))
-    entries = attach_summary(entries, shared, ["shingle"], "count", spread_by=["node"])
-    entries = entries.withColumn("rest", F.row_number().over(commonest_first).cast("long"))
+    entries = lookup(entries, shared, ["shingle"]).withColumn("rest", F.row_number().over(commonest_first).cast("long"))
     prefixes = entries.where(f"100 * rest >= {percent} * size")
     return prefixes.selectExpr("shingle", "node", "size", f"rest * {100 + percent} DIV {percent} - size AS reach")
 

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 from floodrate.llm.batches import run_offsets
 from floodrate.llm.words import word_hashes
@@ -58,6 +59,11 @@ class Similarity:
         return wanted & ((100 + self.percent) * shared >= self.percent * (left_sizes + right_sizes))
 
 
+def digest_of(shingles: np.ndarray) -> bytes:
+    """128 bits that stand for a set."""
+    return xxhash.xxh3_128_digest(shingles)
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
     return ordered[run_offsets(ordered)[:-1]]

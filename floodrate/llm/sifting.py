@@ -1,8 +1,8 @@
-"""Setting aside the texts that have too many shingles of their own to link with any other.
+"""Setting aside the sets that have too many shingles of their own to link with any other.
 
-With the rarest shingles first, such a text's whole prefix is unique. Most texts are like that, and finding them takes
-only four bytes per shingle: short fingerprints travel in packets, and only a number per text comes back. Fingerprints
-or tags that coincide can only make a text look more shared than it is, so none is set aside wrongly.
+With the rarest shingles first, such a set's whole prefix is unique. Most sets are like that, and finding them takes
+only four bytes per shingle: short fingerprints travel in packets under the short *tag* of their set, and only counts
+come back. Fingerprints or tags that coincide can only make a set look more shared than it is, so none is lost.
 """
 
 import functools
@@ -15,59 +15,67 @@ from pyspark.sql import functions as F
 
 from floodrate.llm.batches import bounded, byte_strings, flat_bytes, run_offsets
 from floodrate.llm.packets import PACKET_TYPE, pack, unpack
-from floodrate.llm.shingles import Similarity
-from floodrate.operators.joins import attach_summary
+from floodrate.llm.partial_sums import PARTIAL_SUMS, added_up, partial_sums
+from floodrate.llm.shingles import Similarity, digest_of
 from floodrate.operators.parallel import task_count
 
 SHARD_SHINGLES = 2_000_000
 
 _BLOCK_BYTES = 6 << 20
-_TAGS_PER_TEXT = 256
+_TAGS_PER_SET = 256
 _NOBODY = 0
 
 
-def sift(texts: DataFrame, outlines: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``outlines`` that may link. There is one for each row of ``texts``, with its ``row_key`` and ``size``."""
-    count, shingles = outlines.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
-    tag = (F.pmod(F.xxhash64("row_key"), F.lit(_TAGS_PER_TEXT * count + 1)) + 1).alias("tag")
-    tasks = task_count(texts.sparkSession)
-    scatter = functools.partial(_scatter, similarity, max(shingles // SHARD_SHINGLES + 1, tasks))
-    packets = texts.select(tag, "text").mapInArrow(scatter, f"shard long, prints binary, runs {PACKET_TYPE}")
-    unique = packets.repartition(tasks, "shard").groupBy("shard").applyInArrow(_count_unique, "tag long, count long")
+def sift(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``sets`` that may link. They are the distinct sets of the ``texts``, by ``digest`` and ``size``."""
+    count, shingles = sets.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    tags, tasks = _TAGS_PER_SET * count + 1, task_count(texts.sparkSession)
+    shards = max(shingles // SHARD_SHINGLES + 1, tasks)
 
-    changes = outlines.select(tag, "size", F.lit(1).alias("texts")).union(unique.selectExpr("tag", "-count", "0"))
-    totals = changes.groupBy("tag").agg(F.sum("size").alias("shared"), F.sum("texts").alias("texts"))
-    tagged = attach_summary(outlines.withColumn("tag", tag), totals, ["tag"], "texts", spread_by=outlines.columns)
-    return tagged.where(f"size > 0 AND 100 * shared >= {similarity.percent} * size").select(*outlines.columns)
+    def count_unique(packets: pa.Table) -> pa.Table:
+        return pa.table(partial_sums(*_unique_per_tag(packets), buckets=shards))
 
+    scatter = functools.partial(_scatter, similarity, tags, shards)
+    packets = texts.select("text").mapInArrow(scatter, f"shard long, prints binary, runs {PACKET_TYPE}")
+    unique = added_up(packets.repartition(tasks, "shard").groupBy("shard").applyInArrow(count_unique, PARTIAL_SUMS))
 
-def _scatter(similarity: Similarity, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A fingerprint is sent once per batch however common it is. If it recurs in the batch, it is nobody's own."""
+    tagged = sets.withColumn("tag", F.conv(F.hex(F.substring("digest", 1, 7)), 16, 10).cast("long") % tags + 1)
+    shared = tagged.select("tag", "size").union(unique.selectExpr("key", "-amount")).groupBy("tag")
+    judged = tagged.join(shared.agg(F.sum("size").alias("shared")), "tag")
+    return judged.where(f"size > 0 AND 100 * shared >= {similarity.percent} * size").select(*sets.columns)
+
+
+def _scatter(
+    similarity: Similarity, tags: int, shards: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A fingerprint is sent once per batch however common it is. If several sets have it, it is nobody's own."""
     for batch in bounded(batches, "text", _BLOCK_BYTES):
-        sets = similarity.sets_of(batch["text"])
-        prints = np.concatenate(sets) % (shards << 32)
+        sets = {digest_of(each): each for each in similarity.sets_of(batch["text"])}
+        tag_of = np.array([_NOBODY, *(int.from_bytes(digest[:7]) % tags + 1 for digest in sets)])
+        prints = np.concatenate([*sets.values()]) % (shards << 32)
         order = np.argsort(prints)
         equal = run_offsets(prints[order])
-        owners = np.repeat(np.arange(1, len(sets) + 1), [*map(len, sets)])[order[equal[:-1]]]
+        owners = np.repeat(np.arange(1, len(sets) + 1), [*map(len, sets.values())])[order[equal[:-1]]]
         prints, owners = prints[order[equal[:-1]]], np.where(np.diff(equal) > 1, _NOBODY, owners)
 
-        places = prints >> 32 << 32 | owners
-        order = np.argsort(places)
-        packets, runs = run_offsets(places[order] >> 32), run_offsets(places[order])
-        tags = np.append(_NOBODY, batch["tag"].to_numpy())[owners[order[runs[:-1]]]]
+        order = np.argsort(places := prints >> 32 << 32 | owners)
+        prints, owners, places = prints[order], owners[order], places[order]
+        packets, runs = run_offsets(places >> 32), run_offsets(places)
         yield pa.record_batch(
             {
-                "shard": places[order[packets[:-1]]] >> 32,
-                "prints": byte_strings(prints[order].astype("<u4").view(np.uint8), 4 * packets).cast(pa.binary()),
-                "runs": pack([tags, np.diff(runs)], np.searchsorted(runs, packets)),
+                "shard": places[packets[:-1]] >> 32,
+                "prints": byte_strings(prints.astype("<u4").view(np.uint8), 4 * packets).cast(pa.binary()),
+                "runs": pack([tag_of[owners[runs[:-1]]], np.diff(runs)], np.searchsorted(runs, packets)),
             }
         )
 
 
-def _count_unique(packets: pa.Table) -> pa.Table:
+def _unique_per_tag(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The tags of a shard, and for each the number of distinct fingerprints that came under no other."""
     prints = flat_bytes(packets["prints"].combine_chunks())[0].view("<u4").astype(np.int64)
-    tags, run_lengths = unpack(packets["runs"].combine_chunks(), 2)
-    ordered = np.sort(prints << 32 | np.repeat(np.arange(len(tags)), run_lengths))
+    run_tags, run_lengths = unpack(packets["runs"].combine_chunks(), 2)
+    tags, owners = np.unique(run_tags, return_inverse=True)
+    ordered = np.sort(prints << 32 | owners.repeat(run_lengths))
     equal = run_offsets(ordered >> 32)
-    counts = np.bincount(ordered[equal[:-1][np.diff(equal) == 1]] & 0xFFFFFFFF, minlength=len(tags))
-    return pa.table({"tag": tags, "count": counts}).filter((tags != _NOBODY) & (counts > 0))
+    first, last = ordered[equal[:-1]], ordered[equal[1:] - 1]
+    return tags, np.bincount(first[first == last] & 0xFFFFFFFF, minlength=len(tags))

@@ -1,5 +1,7 @@
 """What the operators over a corpus have in common: reading its texts, and applying decisions to its rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,16 +29,16 @@ def smallest_id_first() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("is_null"), F.col("doc_id"))
 
 
-def keep_one_per_group(docs: DataFrame, groups: DataFrame, order: Column) -> DataFrame:
-    """The rows of ``docs`` that are in no group, and of each group the row that comes first in ``order``.
+def keep_one_per_group(docs: DataFrame, listed: DataFrame, group: Sequence[Column], order: Column) -> DataFrame:
+    """The rows of ``docs`` that are not ``listed``, and of each ``group`` of the others the first in ``order``.
 
-    ``groups`` gives the ``group`` of each ``row_key`` at most once. A group is reduced before it is shuffled, so it
-    may be of any size. All columns of ``docs`` pass through.
+    ``listed`` has each ``row_key`` at most once. The expressions may use its other columns, ``doc_id`` and ``text``. A
+    group is reduced before it is shuffled, so it may be of any size. All columns of ``docs`` pass through.
     """
-    rows = docs.select(F.struct("*").alias("row"), row_key(), order.alias("order"))
-    rows = rows.join(broadcast_if_small(groups.select("row_key", "group")), "row_key", "left")
-    firsts = rows.where(F.col("group").isNotNull()).groupBy("group").agg(F.min_by("row", "order").alias("row"))
-    return rows.where(F.col("group").isNull()).select("row.*").union(firsts.select("row.*"))
+    rows, listed = docs.select(F.struct("*").alias("row"), row_key()), broadcast_if_small(listed)
+    members = rows.join(listed, "row_key").select("*", "row.doc_id", "row.text")
+    firsts = members.groupBy(*group).agg(F.min_by("row", order).alias("row"))
+    return rows.join(listed, "row_key", "left_anti").select("row.*").union(firsts.select("row.*"))
 
 
 def least_count_to_fit(counts: DataFrame, max_rows: int) -> int:

@@ -16,7 +16,7 @@ class CrossPolytopes:
     """Hash functions for ``tables`` tables of 2 ** ``bits`` buckets each. Buckets are numbered across all tables."""
 
     def __init__(self, dimension: int, bits: int, tables: int, seed: int):
-        self.bits, self.tables = bits, tables
+        self.dimension, self.bits, self.tables = dimension, bits, tables
         self._padded = 1 << (dimension - 1).bit_length()
         # The last polytope may use only some of the axes, so that any number of bits can be met.
         full, rest = divmod(bits, self._padded.bit_length())

@@ -7,7 +7,7 @@ import functools
 
 import numpy as np
 
-from floodrate.llm.batches import offsets_of
+from floodrate.llm.batches import offsets_of, run_offsets
 
 # A value must fit into the 8 bytes that start with the byte holding its first bit.
 _MAX_WIDTH = 56
@@ -70,22 +70,24 @@ class EliasFano:
         return self._select(places, self._ones_before, 0) - places << self._low.width | self._low[places]
 
     def successors(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place of the first value that is at least each target, and whether that value equals the target."""
-        within = np.flatnonzero(targets <= self._last)
-        buckets, lows = targets[within] >> self._low.width, targets[within] & (1 << self._low.width) - 1
-        bucket_ends = self._end_of(buckets)
-        first = np.where(buckets > 0, self._end_of(np.maximum(buckets - 1, 0)), 0)
-
-        # A binary search within each bucket, by steps that halve. Each step concerns only the buckets that large.
-        sizes = bucket_ends - first
-        for step in (1 << power for power in reversed(range(int(sizes.max(initial=0)).bit_length()))):
-            able = np.flatnonzero(sizes >= step)
-            passing = able[np.flatnonzero(self._low[first[able] + (step - 1)] < lows[able])]
-            first[passing] += step
-            sizes[passing] -= step
+        """The place of the first value that is at least each target, and whether that value equals the target.
+
+        Only the targets' buckets are unpacked, each of them once.
+        """
+        width, within = self._low.width, np.flatnonzero(targets <= self._last)
+        within = within[np.argsort(targets[within], kind="stable")]
+        buckets = targets[within] >> width
+        same_bucket = run_offsets(buckets)
+        buckets = buckets[same_bucket[:-1]]
+        begins = np.where(buckets > 0, self._end_of(np.maximum(buckets - 1, 0)), 0)
+        sizes = self._end_of(buckets) - begins
+        skipped = begins - offsets_of(sizes)[:-1]
+        unpacked = (buckets << width).repeat(sizes) | self._low[np.arange(sizes.sum()) + skipped.repeat(sizes)]
+        found = np.searchsorted(unpacked, targets[within])
 
         places, equal = np.full(len(targets), self._size), np.zeros(len(targets), bool)
-        places[within], equal[within] = first, (first < bucket_ends) & (self._low[first] == lows)
+        places[within] = found + skipped.repeat(np.diff(same_bucket))
+        equal[within] = np.append(unpacked, -1)[found] == targets[within]
         return places, equal
 
     @functools.cached_property

@@ -32,7 +32,7 @@ def find_copies(docs: DataFrame, content_hash: ContentHash = md5_bytes) -> DataF
     """
     digests = content_hash(_content()).alias("hash"), F.sha2(_content(), 256).alias("text_sha256")
     fingerprints = pin(docs.select(row_key(), *digests))
-    suspects = _sharing_a_hash(fingerprints)
+    suspects = broadcast_if_small(_sharing_a_hash(fingerprints))
     alone = fingerprints.join(suspects, "row_key", "left_anti").select(
         "row_key.doc_id",
         F.col("row_key.doc_id").alias("keep_id"),
@@ -55,10 +55,7 @@ def find_copies(docs: DataFrame, content_hash: ContentHash = md5_bytes) -> DataF
 def drop_copies(docs: DataFrame, content_hash: ContentHash = md5_bytes) -> DataFrame:
     """The rows that ``find_copies`` keeps, with all their columns."""
     suspects = _sharing_a_hash(pin(docs.select(row_key(), content_hash(_content()).alias("hash"))))
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", row_key())
-    members = rows.join(suspects, "row_key", "left_semi")
-    firsts = members.groupBy(content_hash(_content()), _content()).agg(F.min_by("row", _longest_first()).alias("row"))
-    return rows.join(suspects, "row_key", "left_anti").select("row.*").union(firsts.select("row.*"))
+    return keep_one_per_group(docs, suspects.distinct(), [content_hash(_content()), _content()], _longest_first())
 
 
 def _content() -> Column:
@@ -71,5 +68,4 @@ def _longest_first() -> Column:
 
 def _sharing_a_hash(fingerprints: DataFrame) -> DataFrame:
     shared = fingerprints.groupBy("hash").count().where("count > 1")
-    suspects = attach_summary(fingerprints, shared, ["hash"], "count", spread_by=["row_key"])
-    return broadcast_if_small(suspects.select("row_key"))
+    return attach_summary(fingerprints, shared, ["hash"], "count", spread_by=["row_key"]).select("row_key")

@@ -68,8 +68,8 @@ class JaccardJoin:
 
     def survivors(self) -> DataFrame:
         """The document with the smallest id of each component, with all its columns. A null id comes last."""
-        groups = self._outlines.join(hint_if_small(self._labels), "node").selectExpr("row_key", "component AS group")
-        return keep_one_per_group(self._docs, groups.distinct(), smallest_id_first())
+        groups = self._outlines.join(hint_if_small(self._labels), "node").select("row_key", "component")
+        return keep_one_per_group(self._docs, groups.distinct(), [F.col("component")], smallest_id_first())
 
     def links(self) -> DataFrame:
         """Every link as ``doc_id``, ``other_id`` and ``same_set``, with the smaller id first.

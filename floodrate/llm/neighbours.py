@@ -24,15 +24,14 @@ from floodrate.llm.batches import bounded, flat_items, lists_of, run_offsets
 from floodrate.llm.cross_polytope import CrossPolytopes
 from floodrate.llm.reranking import Vectors, best_matches
 from floodrate.llm.tiles import compare_tiles, deal_into_tiles
+from floodrate.operators.parallel import task_count
 
 SAMPLE_QUERIES = 200
 BUCKET_ROWS = 32
 
-# A tile has about this many queries, and as many rows, at most.
-TILE_ROWS = 2_048
+# Each side of a tile holds vectors with about this many components in all, at most.
+TILE_NUMBERS = 1 << 21
 
-# A cell has up to 2 ** _CELL_BITS buckets, all of one table, so that it holds no row twice.
-_CELL_BITS = 5
 _NUMBERS_PER_BATCH = 1 << 19
 _MATCHES = "query_id long, vec_id long, score double"
 
@@ -44,7 +43,7 @@ def nearest_neighbours(
     recall: float = 0.97,
     tables: int = 3,
     sample_queries: int = SAMPLE_QUERIES,
-    tile_rows: int = TILE_ROWS,
+    tile_numbers: int = TILE_NUMBERS,
     seed: int = 0,
 ) -> DataFrame:
     """Each query's ``k`` nearest found among the rows of another id: ``query_id``, ``rank``, ``vec_id``, ``score``.
@@ -56,11 +55,14 @@ def nearest_neighbours(
     count, dimension = _extent(vectors, queries)
     hashing = CrossPolytopes(dimension, max((count // BUCKET_ROWS).bit_length(), 1), tables, seed)
     sample = _sample(queries, sample_queries, seed)
-    depth = _depth_for(recall, hashing, sample, _by_brute_force(vectors, sample, k, dimension).toArrow(), dimension)
-
-    sides = _to_cells(queries, hashing, dimension, depth).withColumn("is_left", F.lit(True))
-    sides = sides.union(_to_cells(vectors, hashing, dimension, 1).withColumn("is_left", F.lit(False)))
-    tiles = deal_into_tiles(sides, F.lit(1), tile_rows, spread_by=["vec_id"])
+    depth = _depth_for(recall, hashing, sample, _by_brute_force(vectors, sample, k, dimension).toArrow())
+
+    # The larger the cells, the fewer a query travels to, as long as there are enough of them for all tasks.
+    cell_rows = min(tile_numbers // dimension // 2, count * tables // task_count(vectors.sparkSession))
+    cell_bits = min((cell_rows // BUCKET_ROWS).bit_length(), hashing.bits)
+    sides = _to_cells(queries, hashing, depth, cell_bits).withColumn("is_left", F.lit(True))
+    sides = sides.union(_to_cells(vectors, hashing, 1, cell_bits).withColumn("is_left", F.lit(False)))
+    tiles = deal_into_tiles(sides, F.lit(dimension), tile_numbers, spread_by=["vec_id"])
     found = compare_tiles(tiles, functools.partial(_search_tile, k=k, dimension=dimension), _MATCHES)
     return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
 
@@ -112,10 +114,10 @@ def _by_brute_force(vectors: DataFrame, sample: pa.Table, k: int, dimension: int
     return _ranked(vectors.mapInArrow(search, _extended(vectors, "query_id long, place long, score double")), k)
 
 
-def _depth_for(recall: float, hashing: CrossPolytopes, sample: pa.Table, truth: pa.Table, dimension: int) -> int:
+def _depth_for(recall: float, hashing: CrossPolytopes, sample: pa.Table, truth: pa.Table) -> int:
     """The fewest probes per table that find the share ``recall`` of the true neighbours of the sample."""
-    units, places = Vectors(sample, dimension).units, truth["place"].to_numpy()
-    homes = hashing.buckets(Vectors(truth, dimension).units)
+    units, places = Vectors(sample, hashing.dimension).units, truth["place"].to_numpy()
+    homes = hashing.buckets(Vectors(truth, hashing.dimension).units)
     needed, wanted, depth = np.full(len(truth), np.inf), math.ceil(min(recall, 1) * len(truth)), 1
     while np.isfinite(needed).sum() < wanted:
         depth *= 4
@@ -125,16 +127,19 @@ def _depth_for(recall: float, hashing: CrossPolytopes, sample: pa.Table, truth:
     return int(np.sort(needed)[:wanted].max(initial=1))
 
 
-def _to_cells(vectors: DataFrame, hashing: CrossPolytopes, dimension: int, depth: int) -> DataFrame:
-    """One row per vector and cell (``group``) in which it probes, with the ``buckets`` that it probes there."""
+def _to_cells(vectors: DataFrame, hashing: CrossPolytopes, depth: int, cell_bits: int) -> DataFrame:
+    """One row per vector and cell (``group``) in which it probes, with the ``buckets`` that it probes there.
+
+    A cell has 2 ** ``cell_bits`` buckets. They must be of one table, so that it holds no vector twice.
+    """
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at_once = _NUMBERS_PER_BATCH // max(dimension, depth * hashing.tables) + 1
+        at_once = _NUMBERS_PER_BATCH // max(hashing.dimension, depth * hashing.tables) + 1
         for batch in (part for whole in batches for part in pa.table(whole).to_batches(at_once)):
-            units = Vectors(pa.table(batch), dimension).units
+            units = Vectors(pa.table(batch), hashing.dimension).units
             buckets = hashing.buckets(units) if depth == 1 else hashing.probes(units, depth).reshape(len(batch), -1)
             buckets = np.sort(buckets, axis=1)
-            cells = buckets >> min(_CELL_BITS, hashing.bits)
+            cells = buckets >> cell_bits
             starts = np.flatnonzero(np.diff(cells, axis=1, prepend=-1))
             rows = batch.take(starts // buckets.shape[1])
             rows = rows.append_column("group", pa.array(cells.ravel()[starts]))

@@ -23,11 +23,11 @@ from floodrate.llm.batches import bounded, flat_items, lists_of, places_in_runs,
 from floodrate.llm.corpus import least_count_to_fit, texts_of
 from floodrate.llm.ngram_trie import SplitContext, Trie, encode_trie, has_context
 from floodrate.llm.ngrams import Block, ShortIds, sort_keys, tokens_of
-from floodrate.llm.packets import PACKET_TYPE, pack, unpack
+from floodrate.llm.packets import pack, unpack
 from floodrate.operators.parallel import task_count
 from floodrate.sources.folders import Folder
 from floodrate.sources.paths import join_path, qualified
-from floodrate.workspace import pin, release_unused
+from floodrate.workspace import pin, transient_shuffles
 
 SHARD_TOKENS = 2_500_000
 BLOCK_BYTES = 6 << 20
@@ -79,15 +79,16 @@ def train_model(
     if order < 2:
         raise ValueError("The order of the model must be at least 2")
     spark, texts, folder = docs.sparkSession, texts_of(docs), qualified(docs.sparkSession, folder)
-    words = _stored(_count_tokens(texts), folder, "words")
-    sizes = F.zeroifnull(F.sum("count")).alias("tokens"), F.count("*").alias("distinct_tokens")
-    least = F.lit(least_count_to_fit(words, short_ids)).alias("short_id_count")
-    totals = _stored(words.agg(*sizes, least), folder, "totals").first()
-    ids, _ = _short_ids(words, totals.short_id_count)
-
-    firsts = _first_ngrams(texts, ids, order, max(shard_tokens, totals.tokens / MAX_SHARDS))
-    _stored(_build_tries(_count_ngrams(texts, ids, firsts), firsts, folder), folder, "shards")
-    release_unused(spark)
+    with transient_shuffles(spark):
+        words = _stored(_count_tokens(texts), folder, "words")
+        sizes = F.zeroifnull(F.sum("count")).alias("tokens"), F.count("*").alias("distinct_tokens")
+        # A word that occurs once gains less from a short id than its entry in the table costs.
+        least = F.lit(max(least_count_to_fit(words, short_ids), 2)).alias("short_id_count")
+        totals = _stored(words.agg(*sizes, least), folder, "totals").first()
+        ids, _ = _short_ids(words, totals.short_id_count)
+
+        firsts = _first_ngrams(texts, ids, order, max(shard_tokens, totals.tokens / MAX_SHARDS))
+        _stored(_build_tries(_count_ngrams(texts, ids, firsts), firsts, folder), folder, "shards")
     return open_model(spark, folder)
 
 
@@ -175,7 +176,7 @@ def _count_ngrams(texts: DataFrame, ids: ShortIds, firsts: list[np.ndarray]) ->
                 orders = np.full(len(packets), order, np.int32)
                 yield pa.record_batch({"order": orders, "shard": shards[starts[:-1]], "packet": packets})
 
-    packets = texts.select("text").mapInArrow(count, f"order int, shard int, packet {PACKET_TYPE}")
+    packets = texts.select("text").mapInArrow(count, "order int, shard int, packet binary")
     orders = texts.sparkSession.range(2, len(firsts) + 2, numPartitions=1).select(F.col("id").cast("int"))
     return packets.union(orders.select("id", F.lit(0), F.lit(None)))
 

@@ -12,25 +12,27 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from floodrate.llm.batches import bounded, flat_items, lists_of, run_offsets
 from floodrate.llm.corpus import texts_of
 from floodrate.llm.ngram_model import BLOCK_BYTES, NgramModel, Shards
 from floodrate.llm.ngram_trie import Trie
 from floodrate.llm.ngrams import HASHED, Block, Ngrams, ShortIds, shortened, sort_keys
-from floodrate.llm.packets import PACKET_TYPE, pack, unpack
+from floodrate.llm.packets import pack, unpack
+from floodrate.llm.partial_sums import PARTIAL_SUMS, added_up, partial_sums
 from floodrate.operators.joins import hint_if_small, lookup
-from floodrate.workspace import pin
+from floodrate.operators.parallel import task_count
+from floodrate.workspace import pin, transient_shuffles
 
 # Each token's score is rounded to a multiple of this, so that sums are exact and do not depend on their order.
-_SCORE_UNIT = 2.0**-20
+_SCORE_UNIT = -(2.0**-20)
 
-# Either sums over a document's frequent tokens, or a rare token with the terms that its count is still missing from.
-_ANSWERS = pa.schema(
-    dict.fromkeys(["key", "tokens", "rare"], pa.int64())
-    | dict.fromkeys(["base", "score", "share", "weight"], pa.float64())
-)
+# A row has the columns of just one kind of message, and nulls in the others.
+_FREQUENT_TOKENS = "key long, tokens long, base double"
+_QUESTIONS = f"{_FREQUENT_TOKENS}, route array<long>, ngrams binary, runs binary"
+_ANSWERS = f"{_FREQUENT_TOKENS}, {PARTIAL_SUMS}, token long, share double, weight double"
 
 
 def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
@@ -41,28 +43,28 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
     token. Rows with null or repeated ids are scored by their own text, and an empty table gives no rows.
     """
     texts, denominator = _keyed(texts_of(docs)), model.tokens + 0.5 * (model.distinct_tokens + 1)
-    ask = functools.partial(_ask, model.short_ids, model.shards)
-    answer = functools.partial(_answer, model.shards, (model.short_id_counts + 0.5) / denominator)
-    asked = texts.select("key", "text").mapInArrow(ask, f"route array<long>, ngrams {PACKET_TYPE}, runs {PACKET_TYPE}")
-    asked = asked.hint("rebalance", "route").sortWithinPartitions("route")
-    answers = asked.mapInArrow(answer, from_arrow_schema(_ANSWERS))
-
-    # Keys and tokens never coincide, so the finished sums pass through this join, evenly spread.
-    answers = lookup(answers.withColumn("token", F.coalesce("rare", "key")), model.words, ["token"], "left")
-    tokens, chance = F.col("tokens"), (F.zeroifnull("count") + 0.5) / denominator
-    rare_score = F.rint(F.log10(F.col("share") + F.col("weight") * chance) / _SCORE_UNIT) * _SCORE_UNIT
-    sums = answers.groupBy("key").agg(
-        F.sum(tokens).alias("tokens"),
-        F.sum(F.when(F.col("base").isNull() & F.col("count").isNull(), 0).otherwise(tokens)).alias("known"),
-        F.sum(F.coalesce("base", tokens * F.log10(chance))).alias("base"),
-        F.sum(F.coalesce("score", tokens * rare_score)).alias("score"),
+    with transient_shuffles(docs.sparkSession):
+        answers = pin(_consult_shards(texts, model, (model.short_id_counts + 0.5) / denominator))
+
+    # A token without a short id comes back with the terms of its probability that do not depend on its count.
+    chance = (F.zeroifnull("count") + 0.5) / denominator
+    probability = F.least(F.col("share") + F.col("weight") * chance, F.lit(1.0))
+    rare = lookup(answers.dropna(subset="token"), model.words, ["token"], "left").select(
+        "key",
+        F.lit(1).alias("tokens"),
+        F.isnull("count").cast("int").alias("unknown"),
+        F.log10(chance).alias("base"),
+        F.rint(F.log10(probability) / _SCORE_UNIT).cast("long").alias("amount"),
     )
+    parts = [rare, answers.select("key", "tokens", "base").dropna(), added_up(answers.dropna(subset="bucket"))]
+    parts = functools.reduce(functools.partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    sums = parts.groupBy("key").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in rare.columns[1:]))
     return texts.join(sums, "key").selectExpr(
         "doc_id",
         "tokens DIV copies AS n_tokens",
-        "known DIV copies AS n_known",
+        "(tokens - unknown) DIV copies AS n_known",
         "base / copies AS base_score",
-        "score / copies AS score",
+        f"amount DIV copies * {_SCORE_UNIT} AS score",
     )
 
 
@@ -78,38 +80,58 @@ def _keyed(texts: DataFrame) -> DataFrame:
     return plain.unionByName(lookup(odd, odd.groupBy("key").agg(F.count("*").alias("copies")), ["key"]))
 
 
-def _ask(ids: ShortIds, shards: list[Shards], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _consult_shards(texts: DataFrame, model: NgramModel, chances: np.ndarray) -> DataFrame:
+    """Rows of ``_ANSWERS``. ``chances`` has the probability of each short id on its own."""
+    ids, shards = model.short_ids, model.shards
+    buckets = max(task_count(texts.sparkSession), len(shards[-1].firsts))
+    questions, answers = (to_arrow_schema(StructType.fromDDL(columns)) for columns in (_QUESTIONS, _ANSWERS))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "text", BLOCK_BYTES):
+            block, keys = Block(batch["text"], ids), batch["key"].to_numpy()
+            yield _messages(questions, _frequent_tokens(block, keys, chances))
+            yield _messages(questions, _packets(block, keys, shards))
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        openers = [functools.lru_cache(maxsize=1)(each.open) for each in shards]
+        for batch in bounded(batches, "ngrams", BLOCK_BYTES):
+            yield _messages(answers, {name: batch[name].drop_null() for name in ("key", "tokens", "base")})
+            asked = batch.select(["route", "ngrams", "runs"]).drop_null()
+            routes = flat_items(asked["route"])[0].reshape(-1, len(shards))
+            for start, end in itertools.pairwise(run_offsets(sort_keys(routes.T))):
+                tries = [open_trie(shard) for open_trie, shard in zip(openers, routes[start].tolist())]
+                ngrams, runs = unpack(asked["ngrams"][start:end], len(shards) + 1), unpack(asked["runs"][start:end], 2)
+                yield from (_messages(answers, columns) for columns in _scores(ngrams, *runs, tries, chances, buckets))
+
+    sent = texts.select("key", "text").mapInArrow(ask, _QUESTIONS)
+    return sent.hint("rebalance", "route", "key").sortWithinPartitions("route").mapInArrow(answer, _ANSWERS)
+
+
+def _frequent_tokens(block: Block, keys: np.ndarray, chances: np.ndarray) -> dict:
+    """How many tokens of each text have a short id, and their part of its ``base`` score."""
+    is_frequent, (symbols,), starts = block.words < HASHED, block.ngrams(1), block.offsets[:-1]
+    logarithms = np.log10(chances[block.words * is_frequent]) * is_frequent
+    tokens = np.add.reduceat(is_frequent[symbols], starts, dtype=np.int64)
+    return {"key": keys, "tokens": tokens, "base": np.add.reduceat(logarithms[symbols], starts)}
+
+
+def _packets(block: Block, keys: np.ndarray, shards: list[Shards]) -> dict:
     """One packet per *route*, which is a shard of each order. ``runs`` tells how many n-grams each key has in it."""
-    for batch in bounded(batches, "text", BLOCK_BYTES):
-        block = Block(batch["text"], ids)
-        homes = [block.shards(each.firsts) for each in shards]
-        routes, owners = sort_keys(homes), np.repeat(np.arange(len(batch)), np.diff(block.offsets))
-        by_route = np.argsort(places := sort_keys([routes, owners]))
-        packets, runs = run_offsets(routes[by_route]), run_offsets(places[by_route])
-        stops = np.stack([home[by_route[packets[:-1]]] for home in homes], axis=1)
-        keys = batch["key"].to_numpy()[owners[by_route[runs[:-1]]]]
-        yield pa.record_batch(
-            {
-                "route": lists_of(stops.ravel(), np.arange(len(packets)) * len(homes)),
-                "ngrams": pack((block.words[symbols[by_route]] for symbols in block.ngrams(len(homes) + 1)), packets),
-                "runs": pack([keys, np.diff(runs)], np.searchsorted(runs, packets)),
-            }
-        )
-
-
-def _answer(shards: list[Shards], chances: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    openers = [functools.lru_cache(maxsize=1)(each.open) for each in shards]
-    for batch in bounded(batches, "ngrams"):
-        routes = flat_items(batch["route"])[0].reshape(len(batch), -1)
-        for start, end in itertools.pairwise(run_offsets(sort_keys(routes.T))):
-            tries = [open_trie(shard) for open_trie, shard in zip(openers, routes[start].tolist())]
-            ngrams = unpack(batch["ngrams"][start:end], len(shards) + 1)
-            yield from _scores(ngrams, *unpack(batch["runs"][start:end], 2), tries, chances)
+    homes = [block.shards(each.firsts) for each in shards]
+    routes, owners = sort_keys(homes), np.repeat(np.arange(len(keys)), np.diff(block.offsets))
+    order = np.argsort(places := sort_keys([routes, owners]))
+    packets, runs = run_offsets(routes[order]), run_offsets(places[order])
+    stops = np.stack([home[order[packets[:-1]]] for home in homes], axis=1)
+    return {
+        "route": lists_of(stops.ravel(), np.arange(len(packets)) * len(homes)),
+        "ngrams": pack((block.words[symbols[order]] for symbols in block.ngrams(len(homes) + 1)), packets),
+        "runs": pack([keys[owners[order[runs[:-1]]]], np.diff(runs)], np.searchsorted(runs, packets)),
+    }
 
 
 def _scores(
-    ngrams: Ngrams, keys: np.ndarray, run_lengths: np.ndarray, tries: list[Trie], chances: np.ndarray
-) -> Iterator[pa.RecordBatch]:
+    ngrams: Ngrams, keys: np.ndarray, run_lengths: np.ndarray, tries: list[Trie], chances: np.ndarray, buckets: int
+) -> Iterator[dict]:
     """A token's probability is ``share + weight x chance``, where ``chance`` is that of the token on its own."""
     shares, weights, words = 0, 1, ngrams[-1]
     for order, trie in enumerate(tries, start=2):
@@ -118,16 +140,14 @@ def _scores(
 
     owners, is_rare = np.repeat(np.arange(len(keys)), run_lengths), words >= HASHED
     rare, frequent = np.flatnonzero(is_rare), np.flatnonzero(~is_rare)
-    yield _answers(
-        key=keys[owners[rare]], tokens=np.ones_like(rare), rare=words[rare], share=shares[rare], weight=weights[rare]
-    )
+    yield {"key": keys[owners[rare]], "token": words[rare], "share": shares[rare], "weight": weights[rare]}
 
-    chance = chances[words[frequent]]
-    scores = np.rint(np.log10(shares[frequent] + weights[frequent] * chance) / _SCORE_UNIT) * _SCORE_UNIT
-    per_key = functools.partial(np.bincount, owners[frequent], minlength=len(keys))
-    yield _answers(key=keys, tokens=per_key(), base=per_key(np.log10(chance)), score=per_key(scores))
+    # Quantising can lift a near certainty just above 1.
+    probabilities = np.minimum(shares[frequent] + weights[frequent] * chances[words[frequent]], 1)
+    amounts = np.bincount(owners[frequent], np.rint(np.log10(probabilities) / _SCORE_UNIT), len(keys))
+    yield partial_sums(keys, amounts.astype(np.int64), buckets)
 
 
-def _answers(**columns: np.ndarray) -> pa.RecordBatch:
-    rows = len(columns["key"])
-    return pa.record_batch([columns.get(field.name, pa.nulls(rows, field.type)) for field in _ANSWERS], _ANSWERS)
+def _messages(schema: pa.Schema, columns: dict) -> pa.RecordBatch:
+    rows = len(next(iter(columns.values())))
+    return pa.record_batch([columns.get(field.name, pa.nulls(rows, field.type)) for field in schema], schema)

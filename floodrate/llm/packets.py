@@ -1,50 +1,61 @@
 """Many rows of small integers in one Spark row, for shuffles that would otherwise be mostly row overhead.
 
-A *packet* is an array of byte strings, a few *planes* for each column. The first plane has the lowest bits of every
-number, and its top bit marks the numbers that go on in the next plane.
+A *packet* is a byte string: its number of rows, and then a few *planes* for each column. The first plane has the lowest
+bits of every number, and its top bit marks the numbers that go on in the next plane. Even a packet of a single row is
+no larger than that row would be.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from floodrate.llm.batches import byte_strings, flat_bytes
+from floodrate.llm.batches import byte_strings, flat_bytes, offsets_of
 
-PACKET_TYPE = "array<binary>"
+_ROW_COUNT = np.dtype("<i4")
 
 # Each plane's type, and the bits of a number that it holds.
-_PLANES = (("<i1", 7), ("<i1", 7), ("<i1", 7), ("<i2", 15), ("<i4", 31))
+_PLANES = [(np.dtype(f"<i{size}"), 8 * size - 1) for size in (1, 1, 1, 2, 4)]
 
 
-def pack(columns: Iterable[np.ndarray], offsets: np.ndarray) -> pa.ListArray:
+def pack(columns: Iterable[np.ndarray], offsets: np.ndarray) -> pa.Array:
     """One packet for each run of rows between two ``offsets``. The numbers must not be negative."""
-    planes = [plane for column in columns for plane in _planes(column, offsets)]
-    by_packet = np.arange(len(planes) * (len(offsets) - 1)).reshape(len(planes), -1).T.ravel()
-    starts = np.arange(len(offsets), dtype=np.int32) * len(planes)
-    return pa.ListArray.from_arrays(starts, pa.concat_arrays(planes).take(by_packet))
-
-
-def unpack(packets: pa.ListArray, width: int) -> list[np.ndarray]:
-    """The ``width`` columns of all ``packets`` together."""
-    return [_column(packets, column * len(_PLANES)) for column in range(width)]
-
-
-def _planes(values: np.ndarray, offsets: np.ndarray) -> Iterator[pa.Array]:
-    for kind, bits in _PLANES:
-        goes_on = values >= 1 << bits
-        plane = values.astype(kind) & (1 << bits) - 1 | goes_on.astype(kind) << bits
-        yield byte_strings(plane.view(np.uint8), offsets * plane.itemsize).cast(pa.binary())
-        longer = np.flatnonzero(goes_on)
-        values, offsets = values[longer] >> bits, np.searchsorted(longer, offsets)
-
-
-def _column(packets: pa.ListArray, first_plane: int) -> np.ndarray:
-    higher = np.zeros(0, np.int64)
-    for number, (kind, bits) in reversed(list(enumerate(_PLANES, start=first_plane))):
-        plane = flat_bytes(pc.list_element(packets, number))[0].view(kind)
-        values = (plane & (1 << bits) - 1).astype(np.int64)
-        values[np.flatnonzero(plane < 0)] |= higher << bits
-        higher = values
+    parts = [_divided(np.diff(offsets).astype(_ROW_COUNT), np.arange(len(offsets)))]
+    for values in columns:
+        cuts = offsets
+        for kind, bits in _PLANES:
+            goes_on = values >= 1 << bits
+            parts.append(_divided(values.astype(kind) & (1 << bits) - 1 | goes_on.astype(kind) << bits, cuts))
+            longer = np.flatnonzero(goes_on)
+            values, cuts = values[longer] >> bits, np.searchsorted(longer, cuts)
+    return pc.binary_join_element_wise(*parts, b"")
+
+
+def unpack(packets: pa.Array, width: int) -> list[np.ndarray]:
+    """The ``width`` columns of all ``packets`` together. A null packet has no rows."""
+    data, offsets = flat_bytes(packets.drop_null())
+    cursors = offsets[:-1]
+
+    def read(counts: np.ndarray | int, kind: np.dtype) -> np.ndarray:
+        """The next ``counts`` numbers of each packet."""
+        nonlocal cursors
+        starts, cursors = cursors, cursors + counts * kind.itemsize
+        pieces = byte_strings(data, np.append(np.stack([starts, cursors], axis=1), len(data)))
+        return flat_bytes(pieces.take(np.arange(0, len(pieces), 2)))[0].view(kind)
+
+    rows = read(1, _ROW_COUNT)
+    return [_column(read, rows) for _ in range(width)]
+
+
+def _divided(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return byte_strings(numbers.view(np.uint8), offsets * numbers.itemsize).cast(pa.binary())
+
+
+def _column(read: Callable[[np.ndarray, np.dtype], np.ndarray], counts: np.ndarray, plane: int = 0) -> np.ndarray:
+    kind, bits = _PLANES[plane]
+    stored = read(counts, kind)
+    values, longer = (stored & (1 << bits) - 1).astype(np.int64), np.flatnonzero(stored < 0)
+    if len(longer):
+        values[longer] |= _column(read, np.diff(np.searchsorted(longer, offsets_of(counts))), plane + 1) << bits
     return values

@@ -9,10 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from floodrate.llm.batches import run_offsets
-from floodrate.llm.packets import PACKET_TYPE, pack, unpack
+from floodrate.llm.packets import pack, unpack
 from floodrate.llm.words import mixed
 
-PARTIAL_SUMS = f"bucket long, amounts {PACKET_TYPE}"
+PARTIAL_SUMS = "bucket long, amounts binary"
 
 
 def partial_sums(keys: np.ndarray, amounts: np.ndarray, buckets: int) -> dict[str, pa.Array]:

@@ -45,8 +45,8 @@ def best_matches(
     """
     best, contends = np.full((len(queries.ids), k), -2.0), rows.contenders(k)
     shortlist = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
-    for asking, held in blocks:
-        held = held[contends[held]]
+    blocks = ((asking, held[contends[held]]) for asking, held in blocks)
+    for asking, held in ((some, held) for asking, held in blocks for some in _in_parts(asking, len(held))):
         rough = queries.units[asking] @ rows.units[held].T
         rough[queries.ids[asking, None] == rows.ids[held]] = -np.inf
         best[asking] = np.partition(np.hstack([best[asking], rough]), -k, axis=1)[:, -k:]
@@ -56,7 +56,7 @@ def best_matches(
     close = rough >= best[asking, 0] - _TOLERANCE
     asking, held = asking[close], held[close]
 
-    parts = np.array_split(np.arange(len(held)), len(held) * rows.values.shape[1] // _NUMBERS_AT_ONCE + 1)
+    parts = _in_parts(np.arange(len(held)), rows.values.shape[1])
     products = np.concatenate([(queries.values[asking[part]] * rows.values[held[part]]).sum(axis=1) for part in parts])
     cosines = products / (queries.norms[asking] * rows.norms[held])
     order = np.lexsort((rows.ids[held], -cosines, asking))
@@ -64,5 +64,9 @@ def best_matches(
     return asking[kept], held[kept], cosines[kept]
 
 
+def _in_parts(items: np.ndarray, numbers_each: int) -> list[np.ndarray]:
+    return np.array_split(items, len(items) * numbers_each // _NUMBERS_AT_ONCE + 1)
+
+
 def _places_among_equals(ordered: np.ndarray) -> np.ndarray:
     return places_in_runs(np.diff(run_offsets(ordered)))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floodrate.llm.batches import bounded, byte_strings, flat_bytes, run_offsets
-from floodrate.llm.packets import PACKET_TYPE, pack, unpack
+from floodrate.llm.packets import pack, unpack
 from floodrate.llm.partial_sums import PARTIAL_SUMS, added_up, partial_sums
 from floodrate.llm.shingles import Similarity, digest_of
 from floodrate.operators.parallel import task_count
@@ -36,7 +36,7 @@ def sift(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame
         return pa.table(partial_sums(*_unique_per_tag(packets), buckets=shards))
 
     scatter = functools.partial(_scatter, similarity, tags, shards)
-    packets = texts.select("text").mapInArrow(scatter, f"shard long, prints binary, runs {PACKET_TYPE}")
+    packets = texts.select("text").mapInArrow(scatter, "shard long, prints binary, runs binary")
     unique = added_up(packets.repartition(tasks, "shard").groupBy("shard").applyInArrow(count_unique, PARTIAL_SUMS))
 
     tagged = sets.withColumn("tag", F.conv(F.hex(F.substring("digest", 1, 7)), 16, 10).cast("long") % tags + 1)

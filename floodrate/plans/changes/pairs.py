@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from floodrate.functions.costs import capped_ratio, cost_change
 from floodrate.functions.rates import uses_new_method
 from floodrate.operators.joins import tiled_join
-from floodrate.plans.changes.terms import JOIN_KEY, KEY, LATER_YEARS, base_and_later
+from floodrate.plans.changes.terms import BASE_YEAR, JOIN_KEY, KEY, LATER_YEARS, base_and_later, in_years
 from floodrate.plans.cohorts import has_text, has_values, is_single_family
+from floodrate.workspace import pin
 
+TERM_COLUMNS = ["id", *KEY, "policyEffectiveDate", "policy_year", "policyCost"]
 BASE_SIDE = [*KEY, "base_id", "base_cost"]
 LATER_SIDE = [*KEY, "later_id", "policy_year", "later_cost"]
 PAIR_COLUMNS = ["base_id", "later_id", *KEY, "policy_year", "base_cost", "later_cost"]
@@ -24,7 +26,8 @@ def with_changes(pairs: DataFrame) -> DataFrame:
 
 def term_pairs(terms: DataFrame, years: Sequence[int] = LATER_YEARS) -> DataFrame:
     """Every pair of a base term and a later term of the same key, with both ids and both costs."""
-    base, later = base_and_later(terms, years)
+    paired = terms.where(in_years([BASE_YEAR, *years]))
+    base, later = base_and_later(pin(paired.select(*TERM_COLUMNS)), years)
     return tiled_join(base.select(*BASE_SIDE), later.select(*LATER_SIDE), JOIN_KEY).select(*PAIR_COLUMNS)
 
 

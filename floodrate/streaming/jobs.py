@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from floodrate import schemas
-from floodrate.plans.changes.pairs import added_pairs, with_changes
-from floodrate.plans.changes.terms import BASE_YEAR, JOIN_KEY, KEY, LATER_YEARS, in_years, renewal_terms
+from floodrate.plans.changes.pairs import TERM_COLUMNS, added_pairs, with_changes
+from floodrate.plans.changes.terms import BASE_YEAR, JOIN_KEY, LATER_YEARS, in_years, renewal_terms
 from floodrate.plans.cohorts import DEFAULT_STATE, rating_cohort
 from floodrate.plans.landing.audit import claim_counts, file_verdicts
 from floodrate.plans.landing.manifests import expectations, parse_manifests
@@ -98,7 +98,7 @@ def follow_cost_changes(
     Terms wait in the table ``terms`` rather than in a stream-to-stream join, whose state for a key lives in one task.
     """
     terms = renewal_terms(arrivals.read(spark, schemas.POLICIES), [state]).where(in_years([BASE_YEAR, *years]))
-    stream = terms.select("id", *KEY, "policyEffectiveDate", "policy_year", "policyCost")
+    stream = terms.select(*TERM_COLUMNS)
     waiting = WaitingTerms(spark, join_path(output_dir, "terms"), stream.schema)
     pairs = AppendTable(spark, join_path(output_dir, "pairs"), PAIRS_SCHEMA)
 

@@ -1,7 +1,8 @@
 """Small corpora, and the tokenizer library that token results are held against."""
 
+import math
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from floodrate.llm.vocabulary import Vocabulary, load_vocabulary
+from floodrate.operators import joins
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +25,16 @@ def corpus(spark: SparkSession) -> Callable[[Iterable], DataFrame]:
     return make
 
 
+@pytest.fixture
+def as_if_large(monkeypatch: pytest.MonkeyPatch, configured) -> Iterator[None]:
+    """Make small inputs take the paths of large ones: no table fits a broadcast, and small groups are salted."""
+    monkeypatch.setattr(joins, "_size_in_bytes", lambda _: math.inf)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with configured(settings):
+        yield
+
+
 @pytest.fixture(scope="session")
 def vocabulary() -> Vocabulary:
     return load_vocabulary()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from floodrate.llm import queries, sql
 from floodrate.llm.__main__ import main
 from floodrate.llm.exact_dedup import drop_copies, find_copies
-from tests.compare import assert_rows
+from tests.compare import assert_rows, final_plan, largest_share
 from tests.llm.samples import ODD_ROWS, assert_matches_sql, prose, with_clashing_columns
 
 
@@ -56,6 +56,16 @@ def test_very_long_texts_are_compared_to_their_end(corpus):
     assert_rows(found.select("doc_id", "keep_id"), [(0, 0), (1, 1), (2, 0)])
 
 
+def test_a_prevailing_text_is_spread_and_the_corpus_is_shuffled_once(corpus, as_if_large):
+    docs = corpus(["same"] * 3_000 + ["other", "other ", "alone"])
+    found = find_copies(docs)
+    assert_rows(found.groupBy("keep_id", "group_size").count(), [(0, 3_000, 3_000), (3_001, 2, 2), (3_002, 1, 1)])
+    assert largest_share(found) < 0.4
+    kept = drop_copies(docs)
+    assert_rows(kept, [(0, "same"), (3_001, "other "), (3_002, "alone")])
+    assert "ReusedExchange [row#" in final_plan(kept)
+
+
 def test_empty_corpus(corpus):
     assert find_copies(corpus([])).collect() == drop_copies(corpus([])).collect() == []
 

@@ -9,9 +9,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from floodrate.llm import queries, sql
+from floodrate.llm import near_copies, queries, sql
 from floodrate.llm.near_copies import JaccardJoin
 from floodrate.llm.shingles import Similarity
+from floodrate.llm.tiles import compare_tiles
 from tests.compare import assert_rows
 from tests.llm.samples import ODD_ROWS, assert_matches_sql, prose, with_clashing_columns, words_of
 
@@ -88,6 +89,23 @@ def test_the_threshold_itself_links_and_very_long_texts_count_to_their_end(corpu
     assert_rows(found.select("doc_id", "component_id"), enumerate([0, 0, 2, 3, 3, 5]))
 
 
+def test_large_groups_of_near_copies_and_a_common_passage_cost_linear_work(corpus, as_if_large, monkeypatch):
+    compared = []
+
+    def counting(tiles, *arguments):
+        sides = tiles.groupBy("group", "left_block", "right_block").pivot("is_left", [True, False]).count()
+        compared.extend(row["true"] * row["false"] for row in sides.collect())
+        return compare_tiles(tiles, *arguments)
+
+    monkeypatch.setattr(near_copies, "compare_tiles", counting)
+    page, passage = prose(100, seed=1), prose(100, seed=2)
+    texts = [f"{page} visit {number}" for number in range(1_000)]
+    texts += [f"{passage} {prose(14, seed=number)}" for number in range(1_000, 2_000)]
+    found = JaccardJoin(corpus(texts), width=4, percent=85).components().select("doc_id", "component_id")
+    assert_rows(found, enumerate([0] * 1_000 + list(range(1_000, 2_000))))
+    assert sum(compared) < 2 * len(texts)
+
+
 def test_odd_rows(corpus):
     docs = with_clashing_columns(corpus(ODD_ROWS))
     join = JaccardJoin(docs)

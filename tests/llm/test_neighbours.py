@@ -41,7 +41,7 @@ def test_recall_carries_over_from_the_sample_even_with_a_crowded_bucket(spark):
     vectors[:2_000] = vectors[0] + 0.01 * chance.normal(size=(2_000, 24))
     table = spark.createDataFrame(enumerate(vectors.tolist()), VECTORS)
     asked = table.where("vec_id % 10 = 0")
-    found = nearest_neighbours(table, asked, 5, sample_queries=100, tile_rows=150)
+    found = nearest_neighbours(table, asked, 5, sample_queries=100, tile_numbers=150 * 24)
     recall = checked_recall(found.collect(), vectors, range(0, 6_000, 10))
     assert 0.9 <= recall < 1
     assert measure_recall(found, table, asked, 5, sample_queries=600) == pytest.approx(recall)
@@ -63,7 +63,7 @@ def test_probes_start_at_home_and_finally_cover_every_bucket(dimension, bits):
 
 def test_ties_go_to_the_smaller_id_among_many_copies(spark):
     table = spark.createDataFrame([(number, [0.1, 0.7, 0.3]) for number in range(400)], VECTORS)
-    found = nearest_neighbours(table, table.where("vec_id IN (1, 300)"), 3, tile_rows=50).drop("score")
+    found = nearest_neighbours(table, table.where("vec_id IN (1, 300)"), 3, tile_numbers=50 * 3).drop("score")
     assert_rows(found, [(1, 1, 0), (1, 2, 2), (1, 3, 3), (300, 1, 0), (300, 2, 1), (300, 3, 2)])
 
 

@@ -54,7 +54,7 @@ def test_odd_and_very_long_pages_come_back(spark, tmp_path, compress):
     assert_rows(found, [(page, html or "", len(html or ""), originals.get(page)) for page, _, html in rows])
 
 
-def test_small_payloads_may_be_exempt_from_revisits(spark, tmp_path):
+def test_small_payloads_may_be_exempt_from_revisits(spark, tmp_path, as_if_large):
     pages = spark.createDataFrame([(page, "u", html) for page, html in enumerate(["ab", "ab", "abc", "abc"])], PAGES)
     records = read_archives(write_archives(pages, str(tmp_path), revisit_min_bytes=3))
     expected = [(2, "response"), (2, "response"), (3, "response"), (3, "revisit")]

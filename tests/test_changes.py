@@ -140,7 +140,12 @@ def test_a_crowded_key_leaves_the_estimates_of_other_states_alone(spark, sample_
 
 @pytest.mark.parametrize(
     "query",
-    [queries.rate_change_distribution, queries.national_rate_change_distribution, queries.approx_rate_change_preview],
+    [
+        queries.rate_change_distribution,
+        queries.national_rate_change_distribution,
+        queries.approx_rate_change_preview,
+        queries.cost_change_pairs,
+    ],
 )
 def test_the_policies_are_read_once_even_with_a_crowded_key(spark, crowded_dir, plans_run, query):
     query(spark, crowded_dir).collect()

@@ -19,7 +19,7 @@ from floodrate.llm.batches import bounded, flat_items, lists_of, run_offsets
 from floodrate.llm.corpus import texts_of
 from floodrate.llm.ngram_model import BLOCK_BYTES, NgramModel, Shards
 from floodrate.llm.ngram_trie import Trie
-from floodrate.llm.ngrams import HASHED, Block, Ngrams, ShortIds, shortened, sort_keys
+from floodrate.llm.ngrams import HASHED, Block, Ngrams, shortened, sort_keys
 from floodrate.llm.packets import pack, unpack
 from floodrate.llm.partial_sums import PARTIAL_SUMS, added_up, partial_sums
 from floodrate.operators.joins import hint_if_small, lookup

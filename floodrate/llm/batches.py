@@ -22,7 +22,9 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str, limit: int = BATCH_B
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these ``lengths`` begin, followed by where the last one ends."""
-    return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    offsets[1:] = lengths
+    return offsets.cumsum(out=offsets)
 
 
 def places_in_runs(lengths: np.ndarray) -> np.ndarray:

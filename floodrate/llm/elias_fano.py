@@ -9,86 +9,82 @@ import numpy as np
 
 from floodrate.llm.batches import offsets_of, run_offsets
 
-# A value must fit into the 8 bytes that start with the byte holding its first bit.
-_MAX_WIDTH = 56
-
-# Element 8 * byte + r is the place of the r-th set bit of that byte.
-_SELECT_IN_BYTE = np.argsort(~np.arange(256)[:, None] >> np.arange(8) & 1, axis=1, kind="stable").ravel()
+# So many values fill whole words at any width, and their working arrays stay in the processor's cache.
+_VALUES_AT_ONCE = 1 << 14
 
 
 class PackedIntegers:
     """Non-negative integers of the same number of bits each."""
 
     def __init__(self, words: np.ndarray):
-        self.width = int(words[0])
-        self._from_each_byte = np.ndarray(8 * len(words) - 15, "<i8", words, offset=8, strides=(1,))
+        self.width, self._words = int(words[0]), words[1:].view(np.uint64)
 
     @staticmethod
     def encode(values: np.ndarray, width: int | None = None) -> np.ndarray:
-        """The words for ``values``, by default in as few bits as the largest needs."""
+        """The words for the lowest ``width`` bits of ``values``, by default as many as the largest needs."""
         width = int(values.max(initial=0)).bit_length() if width is None else width
-        bits, values = np.arange(len(values)) * width + 64, values.astype(np.uint64)
-        shifts = (bits & 63).astype(np.uint64)
         words = np.zeros(len(values) * width // 64 + 3, np.uint64)
         words[0] = width
-        np.add.at(words, bits >> 6, values << shifts)
-        np.add.at(words[1:], bits >> 6, values >> 64 - shifts)
+        homes, shifts = _locate(np.arange(_VALUES_AT_ONCE), width)
+        for start in range(0, len(values), _VALUES_AT_ONCE):
+            some = (values[start : start + _VALUES_AT_ONCE] & (1 << width) - 1).astype(np.uint64)
+            homes, shifts, onward = homes[: len(some)], shifts[: len(some)], words[1 + start * width // 64 :]
+            np.add.at(onward, homes, some << shifts)
+            np.add.at(onward[1:], homes, some >> 64 - shifts)
         return words.view(np.int64)
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        bits = places * self.width
-        return self._from_each_byte[bits >> 3] >> (bits & 7) & (1 << self.width) - 1
+        homes, shifts = _locate(places, self.width)
+        bits = self._words.take(homes) >> shifts | self._words[1:].take(homes) << 64 - shifts
+        return bits.view(np.int64) & (1 << self.width) - 1
 
 
 class EliasFano:
     """An ascending sequence of n integers up to u, in 2 + log2(u / n) bits each.
 
     The low bits of each value are stored as they are. The rest is its *bucket*; value i sets bit i + bucket of a bit
-    vector, in which every zero thus closes a bucket.
+    vector, in which every zero thus closes a bucket. A read unpacks only the words of that vector which it touches,
+    each of them once, so it pays to ask for neighbouring places or targets together.
     """
 
     def __init__(self, words: np.ndarray):
         self._size, self._last, high_words = words[:3].tolist()
-        self._high = words[3 : 3 + high_words].view("<u4")
+        self._high = words[3 : 3 + high_words].view("<u8")
         self._low = PackedIntegers(words[3 + high_words :])
 
     @staticmethod
     def encode(values: np.ndarray) -> np.ndarray:
         """The words for non-negative ``values`` that never descend."""
         last = int(values[-1]) if len(values) else -1
-        width = min(max(last // max(len(values), 1), 1).bit_length() - 1, _MAX_WIDTH)
+        width = max(last // max(len(values), 1), 1).bit_length() - 1
         bits = np.zeros(((last >> width) + len(values) + 64) // 64 * 64, bool)
-        bits[(values >> width) + np.arange(len(values))] = True
+        for start in range(0, len(values), _VALUES_AT_ONCE):
+            buckets = values[start : start + _VALUES_AT_ONCE] >> width
+            bits[buckets + np.arange(start, start + len(buckets))] = True
         high = np.packbits(bits, bitorder="little").view("<i8")
-        low = PackedIntegers.encode(values & (1 << width) - 1, width)
-        return np.concatenate([[len(values), last, len(high)], high, low])
+        return np.concatenate([[len(values), last, len(high)], high, PackedIntegers.encode(values, width)])
 
     def __len__(self) -> int:
         return self._size
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        return self._select(places, self._ones_before, 0) - places << self._low.width | self._low[places]
+        if not places.size:
+            return places
+        held, buckets = self._unpack(_words_touched(self._ones_before, places))
+        nearby = np.empty(held[-1] - held[0] + 1, np.int64)
+        nearby[held - held[0]] = buckets
+        return nearby.take(places - held[0]) << self._low.width | self._low[places]
 
     def successors(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place of the first value that is at least each target, and whether that value equals the target.
-
-        Only the targets' buckets are unpacked, each of them once.
-        """
-        width, within = self._low.width, np.flatnonzero(targets <= self._last)
-        within = within[np.argsort(targets[within], kind="stable")]
-        buckets = targets[within] >> width
-        same_bucket = run_offsets(buckets)
-        buckets = buckets[same_bucket[:-1]]
-        begins = np.where(buckets > 0, self._end_of(np.maximum(buckets - 1, 0)), 0)
-        sizes = self._end_of(buckets) - begins
-        skipped = begins - offsets_of(sizes)[:-1]
-        unpacked = (buckets << width).repeat(sizes) | self._low[np.arange(sizes.sum()) + skipped.repeat(sizes)]
-        found = np.searchsorted(unpacked, targets[within])
-
-        places, equal = np.full(len(targets), self._size), np.zeros(len(targets), bool)
-        places[within] = found + skipped.repeat(np.diff(same_bucket))
-        equal[within] = np.append(unpacked, -1)[found] == targets[within]
-        return places, equal
+        """The place of the first value that is at least each target, and whether that value equals the target."""
+        words = _words_touched(self._zeros_before, targets >> self._low.width)
+        # A successor that is not in its target's bucket is the next value after it, however far on that is.
+        onward = np.searchsorted(self._ones_before[:-1], self._ones_before[words + 1], "right") - 1
+        words = np.sort(np.append(words, onward))
+        held, buckets = self._unpack(words[run_offsets(words)[:-1]])
+        values = buckets << self._low.width | self._low[held]
+        found = np.searchsorted(values, targets)
+        return np.append(held, self._size).take(found), np.append(values, -1).take(found) == targets
 
     @functools.cached_property
     def _ones_before(self) -> np.ndarray:
@@ -96,17 +92,27 @@ class EliasFano:
 
     @functools.cached_property
     def _zeros_before(self) -> np.ndarray:
-        return 32 * np.arange(len(self._high) + 1) - self._ones_before
-
-    def _end_of(self, buckets: np.ndarray) -> np.ndarray:
-        return self._select(buckets, self._zeros_before, 0xFFFFFFFF) - buckets
-
-    def _select(self, ranks: np.ndarray, before: np.ndarray, flip: int) -> np.ndarray:
-        """The places of the set bits of these ``ranks``, after each 32 bits have been xor-ed with ``flip``."""
-        words = np.searchsorted(before, ranks, "right") - 1
-        bits, ranks, skipped = self._high[words] ^ flip, (ranks - before[words]).astype(np.uint8), 0
-        for half in (16, 8):
-            in_half = np.bitwise_count(bits & (1 << half) - 1)
-            beyond = (ranks >= in_half).view(np.uint8)
-            bits, ranks, skipped = bits >> beyond * half, ranks - beyond * in_half, skipped + beyond * half
-        return 32 * words + skipped + _SELECT_IN_BYTE.take((bits & 0xFF) << 3 | ranks)
+        return 64 * np.arange(len(self._high) + 1) - self._ones_before
+
+    def _unpack(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places and the buckets of the values whose bits lie in these ``words`` of the vector, which ascend."""
+        high = self._high[words]
+        counts, ones = np.bitwise_count(high), np.unpackbits(high.view(np.uint8), bitorder="little").view(bool)
+        skipped_bits, skipped = 64 * (words - np.arange(len(words))), self._ones_before[words] - offsets_of(counts)[:-1]
+        ranks = np.arange(counts.sum(dtype=np.int64))
+        return ranks + skipped.repeat(counts), np.flatnonzero(ones) - ranks + (skipped_bits - skipped).repeat(counts)
+
+
+def _locate(places: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The word in which the value at each of the ``places`` begins, and its first bit there."""
+    bits = places * width
+    return bits >> 6, (bits & 63).view(np.uint64)
+
+
+def _words_touched(before: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The words in which a count that stands at ``before`` at each one's beginning equals any of the ``ranks``."""
+    ranks = np.sort(ranks, axis=None)
+    if not len(ranks):
+        return ranks
+    words = np.arange(np.searchsorted(before[1:], ranks[0]), np.searchsorted(before[:-1], ranks[-1], "right"))
+    return words[ranks[np.searchsorted(ranks, before[words])] <= before[words + 1]]

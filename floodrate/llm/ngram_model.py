@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from floodrate.llm.batches import bounded, flat_items, lists_of, places_in_runs, run_offsets
 from floodrate.llm.corpus import least_count_to_fit, texts_of
 from floodrate.llm.ngram_trie import SplitContext, Trie, encode_trie, has_context
-from floodrate.llm.ngrams import Block, ShortIds, sort_keys, tokens_of
+from floodrate.llm.ngrams import Block, ShortIds, distinct_ngrams, tokens_of
 from floodrate.llm.packets import pack, unpack
 from floodrate.operators.parallel import task_count
 from floodrate.sources.folders import Folder
@@ -166,13 +166,10 @@ def _count_ngrams(texts: DataFrame, ids: ShortIds, firsts: list[np.ndarray]) ->
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (Block(batch["text"], ids) for batch in bounded(batches, "text", BLOCK_BYTES)):
             for order, order_firsts in enumerate(firsts, start=2):
-                keys = sort_keys(ngrams := block.ngrams(order))
-                in_order = np.argsort(keys)
-                equal = run_offsets(keys[in_order])
-                distinct = in_order[equal[:-1]]
-                shards = block.shards(order_firsts)[distinct].astype(np.int32)
+                ngrams, counts = distinct_ngrams(block.ngrams(order))
+                shards = block.shards(ngrams, order_firsts).astype(np.int32)
                 starts = run_offsets(shards)
-                packets = pack([*(block.words[symbols[distinct]] for symbols in ngrams), np.diff(equal)], starts)
+                packets = pack([*map(block.words.take, ngrams), counts], starts)
                 orders = np.full(len(packets), order, np.int32)
                 yield pa.record_batch({"order": orders, "shard": shards[starts[:-1]], "packet": packets})
 

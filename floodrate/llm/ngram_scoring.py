@@ -19,7 +19,7 @@ from floodrate.llm.batches import bounded, flat_items, lists_of, run_offsets
 from floodrate.llm.corpus import texts_of
 from floodrate.llm.ngram_model import BLOCK_BYTES, NgramModel, Shards
 from floodrate.llm.ngram_trie import Trie
-from floodrate.llm.ngrams import HASHED, Block, Ngrams, shortened, sort_keys
+from floodrate.llm.ngrams import HASHED, Block, Ngrams, rough_order, shortened, sort_keys
 from floodrate.llm.packets import pack, unpack
 from floodrate.llm.partial_sums import PARTIAL_SUMS, added_up, partial_sums
 from floodrate.operators.joins import hint_if_small, lookup
@@ -117,15 +117,16 @@ def _frequent_tokens(block: Block, keys: np.ndarray, chances: np.ndarray) -> dic
 
 def _packets(block: Block, keys: np.ndarray, shards: list[Shards]) -> dict:
     """One packet per *route*, which is a shard of each order. ``runs`` tells how many n-grams each key has in it."""
-    homes = [block.shards(each.firsts) for each in shards]
-    routes, owners = sort_keys(homes), np.repeat(np.arange(len(keys)), np.diff(block.offsets))
-    order = np.argsort(places := sort_keys([routes, owners]))
-    packets, runs = run_offsets(routes[order]), run_offsets(places[order])
+    ngrams = block.ngrams(len(shards) + 1)
+    homes = [block.shards(shortened(ngrams, order), each.firsts) for order, each in enumerate(shards, start=2)]
+    order = rough_order(routes := sort_keys(homes))
+    routes, owners = routes.take(order), np.arange(len(keys), dtype=np.int32).repeat(np.diff(block.offsets)).take(order)
+    packets, runs = run_offsets(routes), run_offsets(sort_keys([routes, owners]))
     stops = np.stack([home[order[packets[:-1]]] for home in homes], axis=1)
     return {
         "route": lists_of(stops.ravel(), np.arange(len(packets)) * len(homes)),
-        "ngrams": pack((block.words[symbols[order]] for symbols in block.ngrams(len(homes) + 1)), packets),
-        "runs": pack([keys[owners[order[runs[:-1]]]], np.diff(runs)], np.searchsorted(runs, packets)),
+        "ngrams": pack((block.words.take(symbols.take(order)) for symbols in ngrams), packets),
+        "runs": pack([keys[owners[runs[:-1]]], np.diff(runs)], np.searchsorted(runs, packets)),
     }
 
 

@@ -17,11 +17,14 @@ import numpy as np
 
 from floodrate.llm.batches import offsets_of, run_offsets
 from floodrate.llm.elias_fano import EliasFano, PackedIntegers
-from floodrate.llm.ngrams import HASHED, Ngrams, ranked, sort_keys
+from floodrate.llm.ngrams import HASHED, Ngrams, ranked, rough_order, sort_keys
 
 DISCOUNT = 0.75
 STEPS_PER_DECADE = 128
 
+# Questions descend in runs of neighbours whose working arrays stay in the processor's cache.
+_QUESTIONS_AT_ONCE = 1 << 14
+
 
 class SplitContext(NamedTuple):
     """A context whose n-grams lie in several tries: their ``total`` count, its ``own`` part, and their number."""
@@ -44,42 +47,45 @@ class Trie:
 
     def look_up(self, ngrams: Ngrams) -> tuple[np.ndarray, np.ndarray]:
         """Each n-gram's share, which is 0 if it is unseen, and its context's weight, which is 1 if that is unseen."""
-        words, symbols, order = _sorted(ngrams)
-        path = [np.zeros(len(order), np.int64)]
-        for level, *asked in zip(self._levels, words, symbols, strict=True):
-            path.append(_children(path[-1], *asked, *level))
-        contexts, nodes = np.empty_like(order), np.empty_like(order)
-        contexts[order], nodes[order] = path[-2:]
-
-        share_steps = self._shares[np.maximum(nodes, 0)]
-        weight_steps = np.where(contexts < 0, 0, self._weights[np.maximum(contexts, 0)])
+        symbols = [_symbols_of(words, *level[:2]) for words, level in zip(ngrams, self._levels, strict=True)]
+        order = rough_order(sort_keys(symbols))
+        share_steps, weight_steps = np.empty((2, len(order)), np.int16)
+        for some in np.array_split(order, len(order) // _QUESTIONS_AT_ONCE + 1):
+            nodes = np.zeros(len(some), np.int64)
+            for asked, level in zip(symbols, self._levels):
+                contexts, nodes = nodes, _children(nodes, asked.take(some), *level[2:])
+            share_steps[some] = np.where(nodes < 0, -1, self._shares[np.maximum(nodes, 0)])
+            weight_steps[some] = np.where(contexts < 0, 0, self._weights[np.maximum(contexts, 0)])
+
+        is_seen = share_steps >= 0
         for split in self._split_contexts:
             concerned = has_context(ngrams, split.words)
             share_steps[concerned] += _steps(split.total) - _steps(max(split.own, 1))
             weight_steps[concerned] = _steps(split.total) - _steps(DISCOUNT * split.distinct)
-        return np.where(nodes < 0, 0, _fractions(share_steps)), _fractions(weight_steps)
+        return _fractions(share_steps) * is_seen, _fractions(weight_steps)
 
 
 def encode_trie(ngrams: Ngrams, counts: np.ndarray) -> np.ndarray:
     """The 64-bit words of the trie of ``ngrams``. The ``counts`` of repeated n-grams are added."""
-    words, symbols, order = _sorted(ngrams)
-    parts, parents = [], np.array([0, len(order)])
+    words, symbols, counted = _sorted(ngrams, counts)
+    parts, parents, begins_node = [], np.array([0, len(counts)]), np.zeros(len(counts) + 1, bool)
+    begins_node[parents] = True
     for level_words, column in zip(words, symbols):
-        begins_node = np.zeros(len(order) + 1, bool)
-        begins_node[run_offsets(column)] = begins_node[parents] = True
+        begins_parent = begins_node.copy()
+        begins_node[1:-1] |= column[1:] != column[:-1]
         nodes = np.flatnonzero(begins_node)
-        pointers, own = np.searchsorted(nodes, parents), np.append(0, column[nodes[:-1]] + 1)
-        own[1:] += np.repeat(np.cumsum(own[pointers[:-1]]), np.diff(pointers))
+        # The root is there even if it has no child.
+        pointers = np.flatnonzero(begins_parent[nodes]) if parts else np.array([0, len(nodes) - 1])
         # Short ids lie close together and hashes far apart, so each kind compresses best on its own.
-        parts += map(EliasFano.encode, (*_short_and_hashed(level_words), pointers, own))
+        parts += map(EliasFano.encode, (*_short_and_hashed(level_words), pointers))
+        parts.append(EliasFano.encode(_context_relative(column.take(nodes[:-1]) + 1, pointers[:-1])))
         contexts, parents = parents, nodes
 
-    counted = offsets_of(counts[order])
     total_steps, distinct = _steps(np.diff(counted[contexts])), np.diff(pointers)
     parts.append(PackedIntegers.encode(total_steps.repeat(distinct) - _steps(np.diff(counted[nodes]) - DISCOUNT)))
     parts.append(PackedIntegers.encode(total_steps - _steps(DISCOUNT * distinct)))
     bounds = offsets_of([len(part) for part in parts]) + len(parts) + 2
-    return np.concatenate([[len(bounds)], bounds, *parts]).astype("<i8")
+    return np.concatenate([[len(bounds)], bounds, *parts], dtype="<i8")
 
 
 def has_context(ngrams: Ngrams, context: Sequence[int]) -> np.ndarray:
@@ -87,39 +93,51 @@ def has_context(ngrams: Ngrams, context: Sequence[int]) -> np.ndarray:
     return np.logical_and.reduce([words == word for words, word in zip(ngrams, context)])
 
 
-def _sorted(ngrams: Ngrams) -> tuple[Sequence[np.ndarray], Ngrams, np.ndarray]:
-    """Each position's distinct words, the n-grams as places among these in ascending order, and that order."""
+def _sorted(ngrams: Ngrams, counts: np.ndarray) -> tuple[Sequence[np.ndarray], Ngrams, np.ndarray]:
+    """Each position's distinct words, the n-grams as places among these in ascending order, and the running count."""
     words, symbols = zip(*map(ranked, ngrams))
     order = np.argsort(sort_keys(symbols))
-    return words, [column.astype(np.int32)[order] for column in symbols], order
+    return words, [column.take(order) for column in symbols], offsets_of(counts.take(order))
+
+
+def _context_relative(symbols: np.ndarray, first_children: np.ndarray) -> np.ndarray:
+    """0, and then each of the ``symbols`` plus the last value of the preceding context."""
+    gaps, first_children = np.diff(symbols, prepend=symbols[:1]), first_children[: len(symbols)]
+    gaps[first_children] = symbols[first_children]
+    return offsets_of(gaps)
 
 
 def _short_and_hashed(words: np.ndarray) -> list[np.ndarray]:
     return np.split(words, [np.searchsorted(words, HASHED)])
 
 
-def _children(parents: np.ndarray, words: np.ndarray, asked: np.ndarray, *level: EliasFano) -> np.ndarray:
-    """The node of each of ``words[asked]`` below its parent, or -1. Questions come sorted, and repeats cost nothing."""
-    short, hashed, pointers, values = level
-    found = (sequence.successors(some) for sequence, some in zip((short, hashed), _short_and_hashed(words)))
+def _symbols_of(words: np.ndarray, short: EliasFano, hashed: EliasFano) -> np.ndarray:
+    """The number from 1 that a level knows each of the ``words`` by, or 0 if it has no such word."""
+    distinct, places = ranked(words)
+    found = (sequence.successors(some) for sequence, some in zip((short, hashed), _short_and_hashed(distinct)))
     symbols, is_known = map(np.concatenate, zip(*found))
-    symbols += len(short) * (words >= HASHED)
+    return ((symbols + 1 + len(short) * (distinct >= HASHED)) * is_known).astype(np.int32).take(places)
+
 
+def _children(parents: np.ndarray, asked: np.ndarray, pointers: EliasFano, values: EliasFano) -> np.ndarray:
+    """The node of each ``asked`` symbol below its parent, or -1. Repeats of a question in a row cost nothing."""
     questions = run_offsets(parents << 32 | asked)
     parents, asked = parents[questions[:-1]], asked[questions[:-1]]
-    possible = np.flatnonzero((parents >= 0) & is_known[asked])
+    possible = np.flatnonzero((parents >= 0) & (asked > 0))
     siblings = run_offsets(parents[possible])
     contexts, repeats = parents[possible[siblings[:-1]]], np.diff(siblings)
-    places, is_equal = values.successors(values[pointers[contexts]].repeat(repeats) + symbols[asked[possible]] + 1)
+    begins, ends = pointers[np.stack([contexts, contexts + 1])]
+    places, is_equal = values.successors(values[begins].repeat(repeats) + asked[possible])
 
     children = np.full(len(parents), -1)
-    children[possible] = places * (is_equal & (places <= pointers[contexts + 1].repeat(repeats))) - 1
+    children[possible] = places * (is_equal & (places <= ends.repeat(repeats))) - 1
     return children.repeat(np.diff(questions))
 
 
 def _steps(amounts: np.ndarray | float) -> np.ndarray:
-    return np.rint(np.log10(amounts) * STEPS_PER_DECADE).astype(np.int64)
+    steps = np.asarray(np.log10(amounts) * STEPS_PER_DECADE)
+    return np.rint(steps, out=steps).astype(np.int16)
 
 
 def _fractions(steps: np.ndarray) -> np.ndarray:
-    return (10.0 ** -(np.arange(steps.max(initial=0) + 1) / STEPS_PER_DECADE))[steps]
+    return (10.0 ** -(np.arange(steps.max(initial=0) + 1) / STEPS_PER_DECADE)).take(steps)

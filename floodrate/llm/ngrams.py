@@ -6,6 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+from floodrate.llm.batches import run_offsets
 from floodrate.llm.words import word_hashes
 
 # A token is known by its 62-bit hash with this bit set. The bare bit is the token that ends every text.
@@ -41,9 +42,10 @@ class Block:
 
     def __init__(self, texts: pa.Array, short_ids: ShortIds):
         tokens, self.offsets = tokens_of(texts)
-        distinct, places = ranked(tokens)
+        numbered = pa.array(tokens).dictionary_encode()
+        distinct, places = ranked(numbered.dictionary.to_numpy())
         self.words, symbols = ranked(np.append(short_ids.of(distinct), BEGIN))
-        self._symbols = symbols[places]
+        self._symbols = symbols[places].take(numbered.indices)
 
     def ngrams(self, order: int) -> Ngrams:
         """The symbols of the n-gram that ends at each token."""
@@ -53,17 +55,18 @@ class Block:
             shifted[-1][self.offsets[:-1]] = BEGIN
         return [*shifted[1:], self._symbols]
 
-    def shards(self, firsts: np.ndarray) -> np.ndarray:
-        """The shard of the n-gram at each token, given the ids of each shard's first n-gram as a row.
+    def shards(self, ngrams: Ngrams, firsts: np.ndarray) -> np.ndarray:
+        """The shard of each of the ``ngrams`` of symbols, given the ids of each shard's first n-gram as a row.
 
         Most n-grams are placed by their first word. Only where that begins several shards is the next one needed.
         """
-        ngrams, cut_keys = self.ngrams(firsts.shape[1]), np.zeros(len(firsts), np.int64)
-        shards, undecided = np.zeros(len(self._symbols), np.int64), np.arange(len(self._symbols))
-        for symbols, cut_words in zip(ngrams, firsts.T):
-            # Odd numbers stand for the block's words, and even ones for the gaps between them.
-            cut_symbols = np.searchsorted(self.words, cut_words) + np.searchsorted(self.words, cut_words, "right")
-            same_so_far = np.searchsorted(cut_keys, cut_keys, "right") - 1 if cut_keys.any() else cut_keys
+        # Odd numbers stand for the block's words, and even ones for the gaps between them.
+        cut_keys, *later = np.searchsorted(self.words, firsts.T) + np.searchsorted(self.words, firsts.T, "right")
+        keys = 2 * np.arange(len(self.words)) + 1
+        found = np.searchsorted(cut_keys, keys, "right") - 1
+        shards, undecided = found.take(ngrams[0]), np.flatnonzero((cut_keys[found] == keys).take(ngrams[0]))
+        for symbols, cut_symbols in zip(ngrams[1:], later):
+            same_so_far = np.searchsorted(cut_keys, cut_keys, "right") - 1
             cut_keys, keys = same_so_far << 32 | cut_symbols, shards[undecided] << 32 | 2 * symbols[undecided] + 1
             shards[undecided] = found = np.searchsorted(cut_keys, keys, "right") - 1
             undecided = undecided[np.flatnonzero(cut_keys[found] == keys)]
@@ -83,24 +86,45 @@ def shortened(ngrams: Ngrams, order: int) -> Ngrams:
 
 def sort_keys(symbols: Ngrams) -> np.ndarray:
     """One number per n-gram of ``symbols`` that sorts as the n-gram does."""
-    keys = symbols[0]
+    keys = symbols[0].astype(np.int64)
     for column in symbols[1:]:
-        bits = int(column.max(initial=0)).bit_length()
-        keys = (np.unique(keys, return_inverse=True)[1] if keys.max(initial=0) >> 63 - bits else keys) << bits | column
+        if _bits(keys) + (bits := _bits(column)) > 63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys <<= bits
+        keys |= column
     return keys
 
 
+def rough_order(keys: np.ndarray) -> np.ndarray:
+    """A stable order by as many leading bits of the ``keys`` as fit beside a place; far quicker than ``argsort``."""
+    bits = len(keys).bit_length()
+    return np.sort(keys >> max(_bits(keys) + bits - 63, 0) << bits | np.arange(len(keys))) & (1 << bits) - 1
+
+
+def distinct_ngrams(symbols: Ngrams) -> tuple[Ngrams, np.ndarray]:
+    """The distinct n-grams of ``symbols`` in ascending order, and how often each occurs."""
+    keys, widths = sort_keys(symbols), [*map(_bits, symbols)]
+    if sum(widths) > 63:
+        _, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
+        return [column[firsts] for column in symbols], counts
+    keys.sort()
+    equal = run_offsets(keys)
+    keys = keys[equal[:-1]]
+    return [keys >> sum(widths[place + 1 :]) & (1 << bits) - 1 for place, bits in enumerate(widths)], np.diff(equal)
+
+
 def ranked(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``ids`` in ascending order, and the place of each among them. Short ids need no sorting."""
-    is_hashed = ids >= HASHED
-    if is_hashed.all():
-        return np.unique(ids, return_inverse=True)
-    hashed, slots = np.flatnonzero(is_hashed), ids.copy()
+    hashed, slots = np.flatnonzero(ids >= HASHED), ids.copy()
     slots[hashed] = 0
-    short_slots, (rare, rare_places) = slots.max() + 1, np.unique(ids[hashed], return_inverse=True)
+    short_slots, (rare, rare_places) = slots.max(initial=0) + 1, np.unique(ids[hashed], return_inverse=True)
     slots[hashed] = short_slots + rare_places
     is_used = np.zeros(short_slots + len(rare), bool)
     is_used[slots] = True
     used, places = np.flatnonzero(is_used), np.empty(len(is_used), np.int32)
     places[used] = np.arange(len(used))
-    return np.append(used[: len(used) - len(rare)], rare), places[slots].astype(np.int64)
+    return np.append(used[: len(used) - len(rare)], rare), places.take(slots)
+
+
+def _bits(values: np.ndarray) -> int:
+    return int(values.max(initial=0)).bit_length()

@@ -16,6 +16,7 @@ from floodrate.llm.elias_fano import EliasFano
 from floodrate.llm.ngram_model import open_model, train_model
 from floodrate.llm.ngram_scoring import score_documents
 from floodrate.llm.ngram_trie import Trie, encode_trie
+from floodrate.llm.ngrams import distinct_ngrams
 from floodrate.llm.packets import pack, unpack
 from tests.compare import assert_rows
 from tests.llm.samples import ODD_ROWS, prose, read_rows, with_clashing_columns, words_of
@@ -134,3 +135,20 @@ def test_packets_come_back_unchanged(rows, cut):
     columns, cut = np.array(rows, np.int64).reshape(-1, 2).T.copy(), min(cut, len(rows))
     packets = pack(list(columns), np.array([0, cut, len(rows)]))
     assert np.array_equal(unpack(packets, 2), columns) and np.array_equal(unpack(packets[1:], 2), columns[:, cut:])
+
+
+def test_long_clustered_sequences_are_searched_across_their_empty_stretches():
+    draw = np.random.default_rng(0).integers
+    values = np.sort(draw(0, 9, 70_000) * 10**9 + draw(0, 10**6, 70_000))
+    sequence, places = EliasFano(EliasFano.encode(values)), draw(0, len(values), 300)
+    assert (sequence[places] == values[places]).all()
+    for targets in (values[places], values[places] + 1, draw(0, 10**10, 300), draw(0, 10**10, 1)):
+        found, is_equal = sequence.successors(targets)
+        assert (found == np.searchsorted(values, targets)).all() and (is_equal == np.isin(targets, values)).all()
+
+
+@pytest.mark.parametrize("spacing", [1, 1 << 27])
+def test_ngrams_are_counted_alike_whether_or_not_they_fit_one_number(spacing):
+    symbols = np.random.default_rng(0).integers(0, 6, (3, 500)) * spacing
+    ngrams, counts = distinct_ngrams(symbols)
+    assert list(zip(zip(*ngrams), counts)) == sorted(Counter(zip(*symbols)).items())

@@ -27,7 +27,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, tokenizer)
     assert_rows(packed.groupBy("doc_id").sum("length"), tokens)
 
 
-@pytest.mark.parametrize("place, rows_left", enumerate([7, 6, 9, 11, 11]))
+@pytest.mark.parametrize("place, rows_left", list(enumerate([7, 6, 9, 11, 11])))
 def test_every_stage_takes_odd_rows_and_an_empty_table(spark, place, rows_left):
     _, stage = corpus_pipeline.STAGES[place]
     rows = [(doc_id, text, "en" if doc_id else None, None, None) for doc_id, text in ODD_ROWS]

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floodrate.llm.batches import bounded, flat_items, lists_of, offsets_of
+from floodrate.llm.batches import bounded, flat_bytes, flat_items, lists_of, offsets_of, places_in_runs
 from floodrate.llm.corpus import texts_of
 from floodrate.llm.splitting import SplitTexts, WordMemo
 from floodrate.llm.vocabulary import NO_MERGE, Vocabulary
@@ -82,7 +82,7 @@ def measure_against_budget(docs: DataFrame, vocabulary: Vocabulary, limit: int)
 
 
 class PrefixCounter:
-    """Builds the prefix tables of one task. The recurrence runs once per distinct word; the rest is array work."""
+    """Builds the prefix tables of one task. The recurrence runs only over new words; the rest is array work."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
@@ -118,20 +118,25 @@ class PrefixCounter:
         return within_words, offsets_of(within_words[split.word_offsets[1:] - 1]).astype(np.int32)
 
     def _count_words(self, words: pa.Array) -> pa.ListArray:
-        counts = []
-        for word in words.to_pylist():
-            counts += [1] * len(word) if word in self._vocabulary.specials else self._count_prefixes(word)
-        return lists_of(np.array(counts, np.int32), offsets_of(pc.binary_length(words).to_numpy()))
-
-    def _count_prefixes(self, word: bytes) -> list[int]:
-        last, counts = [None], [0]
-        for end, byte in enumerate(word, start=1):
-            token, start = self._byte_ids[byte], end - 1
-            while start and (longer := self._grown(last[start], token)) is not None:
-                token, start = longer, end - self._lengths[longer]
+        """Words are taken in alphabetical order, so that each keeps the entries that it shares with the one before."""
+        order = pc.sort_indices(words)
+        words, last, counts, all_counts = words.take(order), [None], [0], []
+        data, offsets = flat_bytes(words)
+        for word, shared in zip(words.to_pylist(), _shared_with_previous(data, offsets).tolist()):
+            del last[shared + 1 :], counts[shared + 1 :]
+            self._extend(last, counts, word[shared:])
+            all_counts += [1] * len(word) if word in self._vocabulary.specials else counts[1:]
+        return lists_of(np.array(all_counts, np.int32), offsets).take(np.argsort(order))
+
+    def _extend(self, last: list[int | None], counts: list[int], more: bytes) -> None:
+        """Append the ``last`` token and the count of the prefix that ends at each of the bytes of ``more``."""
+        byte_ids, lengths, grown = self._byte_ids, self._lengths, self._grown
+        for end, byte in enumerate(more, start=len(last)):
+            token, start = byte_ids[byte], end - 1
+            while start and (longer := grown(last[start], token)) is not None:
+                token, start = longer, end - lengths[longer]
             last.append(token)
             counts.append(counts[start] + 1)
-        return counts[1:]
 
     def _grow(self, previous: int, token: int) -> int | None:
         """What ``token`` next merges into if it follows a prefix whose own encoding ends in ``previous``.
@@ -146,3 +151,11 @@ class PrefixCounter:
                 grown = merged
             used_up_at, part = self._origin_of.get(part, (None, None))
         return grown
+
+
+def _shared_with_previous(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many first bytes each word has in common with the word before it. No word may be empty."""
+    lengths = np.diff(offsets)
+    places, previous = places_in_runs(lengths), np.append(0, lengths)[:-1].repeat(lengths)
+    is_same = (places < previous) & (data == data[np.arange(len(data)) - previous])
+    return np.minimum.reduceat(np.where(is_same, lengths.repeat(lengths), places), offsets[:-1])

@@ -113,7 +113,7 @@ def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.encode(_documents(spark, data_dir), load_vocabulary(), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
 

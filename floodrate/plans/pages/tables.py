@@ -20,12 +20,16 @@ from floodrate.functions.cells import COLUMN_TYPES, LABELS, clean_texts, column_
 from floodrate.operators.parallel import use_all_cores
 from floodrate.plans.pages.grids import LAYOUT_FIELDS
 from floodrate.plans.pages.markup import tables_in
+from floodrate.plans.pages.portions import portions
 
 PAGE_SUFFIX = ".html"
 VALUE_COLUMNS = [f"{name}_value" for name in COLUMN_TYPES]
 
 _PARSED = f"source string, tables array<struct<{LAYOUT_FIELDS}, depth: int, repairs: array<string>>>"
 
+# As Python objects, a page's cells take many times the room of its markup.
+_CHARACTERS_AT_ONCE = 250_000
+
 
 def is_page(source: Column) -> Column:
     """Whether a relative path names a page: directly in the input folder, and ending in lower-case .html."""
@@ -33,15 +37,19 @@ def is_page(source: Column) -> Column:
 
 
 def parse_pages(pages: DataFrame, lenient: bool = False) -> DataFrame:
-    """Per page, the ``tables`` that ``markup.tables_in`` finds."""
+    """Per page, the ``tables`` that ``markup.tables_in`` finds. A task holds those of only a few pages at a time."""
     schema = StructType.fromDDL(_PARSED)
     arrow_schema = to_arrow_schema(schema)
 
+    def parse(texts: list[tuple[str, str]]) -> pa.Table:
+        rows = [{"source": source, "tables": tables_in(html, lenient)} for source, html in texts]
+        return pa.Table.from_pylist(rows, arrow_schema)
+
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        texts = ((source.as_py(), html.as_py() or "") for batch in batches for source, html in zip(*batch.columns))
+        for some in portions(texts, lambda page: len(page[1]), _CHARACTERS_AT_ONCE):
             with _cycle_collector_paused():
-                tables = [tables_in(html or "", lenient) for html in batch["html"].to_pylist()]
-                parsed = pa.table({"source": batch["source"], "tables": tables}, arrow_schema)
+                parsed = parse(some)
             yield from parsed.to_batches()
 
     wanted = use_all_cores(pages.where(is_page(F.col("source"))).select("source", "html"), "source")

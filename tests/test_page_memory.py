@@ -41,6 +41,7 @@ def parsed_within_a_megabyte(spark, monkeypatch):
     "query, rows",
     [
         (queries.html_page_status, PAGES),
+        (queries.refresh_field_dictionaries, PAGES),
     ],
 )
 def test_pages_are_parsed_a_few_at_a_time(spark, long_pages_dir, parsed_within_a_megabyte, query, rows):

@@ -42,6 +42,7 @@ def parsed_within_a_megabyte(spark, monkeypatch):
     [
         (queries.html_page_status, PAGES),
         (queries.refresh_field_dictionaries, PAGES),
+        (queries.html_label_cleanup, PAGES),
     ],
 )
 def test_pages_are_parsed_a_few_at_a_time(spark, long_pages_dir, parsed_within_a_megabyte, query, rows):

@@ -6,6 +6,7 @@ import pytest
 
 from floodrate.plans.pages import queries, tables
 from floodrate.plans.pages.markup import tables_in
+from floodrate.plans.steps import queries as steps
 from tests.tables import write_tables
 
 PAGES = 120
@@ -43,6 +44,7 @@ def parsed_within_a_megabyte(spark, monkeypatch):
         (queries.html_page_status, PAGES),
         (queries.refresh_field_dictionaries, PAGES),
         (queries.html_label_cleanup, PAGES),
+        (steps.extract_first_table, PAGES),
     ],
 )
 def test_pages_are_parsed_a_few_at_a_time(spark, long_pages_dir, parsed_within_a_megabyte, query, rows):

@@ -50,6 +50,7 @@ def parsed_within_a_megabyte(spark, monkeypatch):
         (queries.html_table_grid, 6 * PAGES),
         (queries.html_column_headers, 3 * PAGES),
         (steps.strip_label_prefix, 3 * PAGES),
+        (queries.recover_malformed_tables, PAGES),
     ],
 )
 def test_pages_are_parsed_a_few_at_a_time(spark, long_pages_dir, parsed_within_a_megabyte, query, rows):

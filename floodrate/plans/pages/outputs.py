@@ -6,7 +6,7 @@ under a name that follows from its content's place in the input, which makes ret
 """
 
 import itertools
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from floodrate.functions.cells import LABELS
+from floodrate.plans.pages.portions import portions
 from floodrate.plans.pages.tables import PAGE_SUFFIX, VALUE_COLUMNS, typed_bands
 from floodrate.sources.folders import Folder, UnusableName, tasks_for
 from floodrate.sources.paths import qualified
@@ -37,6 +38,11 @@ _BANDS = pa.schema(
     | {f"{name}_value": pa.list_(arrow_type) for name, arrow_type in _ARROW_TYPES.items()}
 )
 _CELLS_AT_ONCE = 1_000_000
+_BYTES_AT_ONCE = 4_000_000
+_ROW_GROUP_BYTES = 32_000_000
+
+# NumPy spells every double in a field of this size.
+_SPELLED_CELL_BYTES = 128
 
 
 class _Page(NamedTuple):
@@ -90,7 +96,7 @@ def read_page_files(report: DataFrame, output_dir: str) -> DataFrame:
                     yield {"source": source, **band}, stored.reader.read_column(place).combine_chunks()
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in _portions(read_columns(batches), cells=lambda column: len(column[1])):
+        for some in portions(read_columns(batches), lambda column: _size(column[1]), _BYTES_AT_ONCE):
             bands, arrays = zip(*some)
             values = {f"{name}_value": _lists_of_type(arrays, kind) for name, kind in _ARROW_TYPES.items()}
             yield pa.record_batch({key: [band[key] for band in bands] for key in bands[0]} | values, _BANDS)
@@ -117,7 +123,7 @@ def write_layout_tables(tables: DataFrame, output_dir: str) -> DataFrame:
         for name, pages in itertools.groupby(_pages(batches, with_csv=False), key=lambda page: page.facts["layout"]):
             first = next(pages)
             with folder.create(f"{name}/{part}") as stream, pq.ParquetWriter(stream, _numbered(first).schema) as writer:
-                for some in _portions(itertools.chain([first], pages), lambda page: sum(map(len, page.columns))):
+                for some in portions(itertools.chain([first], pages), _page_size, _ROW_GROUP_BYTES):
                     writer.write_table(pa.concat_tables(map(_numbered, some)))
                     yield pa.RecordBatch.from_pylist([described(page) for page in some], _LAYOUTS)
 
@@ -130,7 +136,7 @@ def write_layout_tables(tables: DataFrame, output_dir: str) -> DataFrame:
 def _pages(batches: Iterator[pa.RecordBatch], with_csv: bool) -> Iterator[_Page]:
     """Put the consecutive rows of ``typed_bands`` together again. Their values stay in the Arrow buffers."""
     page = None
-    for batch in batches:
+    for batch in _few_bands_at_a_time(batches):
         values = {name: batch[f"{name}_value"] for name in _ARROW_TYPES}
         fields = {name: _csv_lists(lists) for name, lists in values.items()} if with_csv else values
         for row, band in enumerate(batch.drop_columns(VALUE_COLUMNS).to_pylist()):
@@ -144,15 +150,23 @@ def _pages(batches: Iterator[pa.RecordBatch], with_csv: bool) -> Iterator[_Page]
     yield from [page] if page else []
 
 
-def _portions[T](items: Iterable[T], cells: Callable[[T], int]) -> Iterator[list[T]]:
-    portion, size = [], 0
-    for item in items:
-        portion.append(item)
-        if (size := size + cells(item) + 100) >= _CELLS_AT_ONCE:
-            yield portion
-            portion, size = [], 0
-    if portion:
-        yield portion
+def _few_bands_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows of ``typed_bands``, copied into batches that stay small when their values are spelled as text."""
+    for batch in batches:
+        cells = sum(batch[column].value_lengths().fill_null(0).to_numpy().astype(np.int64) for column in VALUE_COLUMNS)
+        lengths = pc.binary_length(batch["string_value"].flatten()).fill_null(0)
+        text_bytes = np.bincount(batch["string_value"].value_parent_indices(), lengths, len(batch))
+        for rows in portions(range(len(batch)), (text_bytes + cells * _SPELLED_CELL_BYTES).item, _BYTES_AT_ONCE):
+            yield batch.take(rows)
+
+
+def _size(values: pa.Array) -> int:
+    """The bytes of a column, with some more for each cell, since a truth value or a null takes next to none."""
+    return values.nbytes + 8 * len(values)
+
+
+def _page_size(page: _Page) -> int:
+    return sum(map(_size, page.columns))
 
 
 def _lists_of_type(arrays: Sequence[pa.Array], kind: pa.DataType) -> pa.ListArray:
@@ -196,7 +210,8 @@ def _csv_fields(values: pa.Array) -> pa.Array:
         values = pc.if_else(pc.match_substring_regex(values, '[",\r\n]'), quoted, values)
     elif values.type == pa.float64():
         numbers = values.to_numpy(zero_copy_only=False)
-        values = pa.array(numbers.astype(str), _TEXT, mask=np.isnan(numbers))
+        # Arrow returns chunks instead of one array when the texts exceed 16 MB.
+        values = pa.chunked_array(pa.array(numbers.astype(str), _TEXT, mask=np.isnan(numbers))).combine_chunks()
     elif values.type == pa.bool_():
         values = pc.if_else(values, "True", "False")
     return values.cast(_TEXT).fill_null("")

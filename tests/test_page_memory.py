@@ -2,11 +2,13 @@
 
 import weakref
 
+import pyarrow.parquet as pq
 import pytest
 
-from floodrate.plans.pages import queries, tables
+from floodrate.plans.pages import jobs, outputs, queries, tables
 from floodrate.plans.pages.markup import tables_in
 from floodrate.plans.steps import queries as steps
+from floodrate.sources.tables import read_table
 from tests.tables import write_tables
 
 PAGES = 120
@@ -51,8 +53,42 @@ def parsed_within_a_megabyte(spark, monkeypatch):
         (queries.html_column_headers, 3 * PAGES),
         (steps.strip_label_prefix, 3 * PAGES),
         (queries.recover_malformed_tables, PAGES),
+        (queries.convert_html_tables, 3 * PAGES),
     ],
 )
 def test_pages_are_parsed_a_few_at_a_time(spark, long_pages_dir, parsed_within_a_megabyte, query, rows):
     assert len(query(spark, long_pages_dir).collect()) == rows
     assert parsed_within_a_megabyte.value == PAGES
+
+
+def test_long_texts_are_written_and_read_back_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch):
+    written, read = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def counting_cells_of_small_results(make_lists, count):
+        def watched(*arguments):
+            lists = make_lists(*arguments)
+            count.add(len(lists.values) * (lists.nbytes <= 5_000_000))
+            return lists
+
+        return watched
+
+    monkeypatch.setattr(outputs, "_csv_lists", counting_cells_of_small_results(outputs._csv_lists, written))
+    monkeypatch.setattr(outputs, "_lists_of_type", counting_cells_of_small_results(outputs._lists_of_type, read))
+    pages = [{"source": f"{n}.html", "html": "<table><tr>" + f"<td>{'x' * 100_000}" * 3} for n in range(PAGES)]
+    cells = queries.convert_html_tables(spark, write_tables(tmp_path, html_pages=pages))
+    assert cells.where("string_value = repeat('x', 100000)").count() == 3 * PAGES
+    assert (written.value, read.value) == (3 * PAGES, 3 * PAGES)
+
+
+def test_row_groups_of_a_layout_are_bounded_by_their_bytes(spark, long_pages_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "_ROW_GROUP_BYTES", 1_000_000)
+    jobs.combine_by_layout(read_table(spark, long_pages_dir, "html_pages"), str(tmp_path))
+    parts = [pq.read_metadata(part) for part in (tmp_path / "layout_tables").rglob("*.parquet")]
+    heights = [part.row_group(group).num_rows for part in parts for group in range(part.num_row_groups)]
+    assert sum(heights) == PAGES and max(heights) == 10
+
+
+def test_a_column_of_a_million_doubles_is_written_whole(spark, tmp_path):
+    page = "<table><tr><td rowspan=1000000>0.1234567890123456" + "<tr>" * 999_999
+    jobs.convert_pages(spark.createDataFrame([("tall.html", page)], "source string, html string"), str(tmp_path))
+    assert (tmp_path / "tall.csv").read_text().splitlines() == ["0", *["0.1234567890123456"] * 1_000_000]
